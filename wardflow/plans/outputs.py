@@ -1,0 +1,70 @@
+"""A folder of outputs that a stopped run can come back to."""
+
+import json
+from collections.abc import Callable, Mapping
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from wardflow.operators.concurrency import side_by_side
+from wardflow.sources.delimited import read_csv, write_csv
+from wardflow.sources.files import Location
+from wardflow.sources.tables import read_table, save_table
+from wardflow.sources.workspace import new_folder
+
+Plan = Callable[[], DataFrame]
+
+
+class OutputFolder:
+    """Outputs by name, each written once. An output that exists is complete and is only read.
+
+    The folder remembers the `settings` of its first run and refuses others, because finishing it
+    with those would mix outputs that do not belong together.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str | None, settings: Mapping) -> None:
+        self.spark = spark
+        self.folder = str(folder or new_folder(spark, "run")).rstrip("/")
+        record = self._location("_settings.json")
+        if not record.exists():
+            record.write_text(json.dumps(settings))
+        elif (begun_with := json.loads(record.read_text())) != settings:
+            raise ValueError(f"{self.folder} was begun with other settings: {begun_with}")
+
+    def has(self, name: str) -> bool:
+        """Whether an output is finished."""
+        output = self._location(name)
+        if output.exists() and not self._location(f"{name}/_SUCCESS").exists():
+            raise FileExistsError(f"{output.path} is in the way and is not a finished output")
+        return output.exists()
+
+    def table(self, name: str, plan: Plan) -> DataFrame:
+        """The stored Parquet table, planned and written first if it is missing."""
+        path = self._location(name).path
+        return read_table(self.spark, path) if self.has(name) else save_table(plan(), path)
+
+    def tables(self, plans: Mapping[str, Plan]) -> dict[str, DataFrame]:
+        """Like `table`, for several independent tables at once."""
+        stored = side_by_side(self.spark, lambda name: self.table(name, plans[name]), plans)
+        return dict(zip(plans, stored, strict=True))
+
+    def csv(self, name: str, plan: Plan, schema: StructType) -> DataFrame:
+        """The stored CSV folder, planned and written first if it is missing."""
+        path = self._location(name).path
+        if not self.has(name):
+            write_csv(plan(), path)
+        return read_csv(self.spark, path, schema)
+
+    def _location(self, name: str) -> Location:
+        return Location(self.spark, f"{self.folder}/{name}")
+
+
+def row_counts(tables: Mapping[str, DataFrame], name_column: str) -> DataFrame:
+    """One row per table, also for an empty one, with its name and its `row_count`."""
+    counts = (
+        table.agg(F.lit(name).alias(name_column), F.expr("count(*) AS row_count"))
+        for name, table in tables.items()
+    )
+    return reduce(DataFrame.union, counts)
