@@ -7,7 +7,6 @@ pass lays finer cells over what is left.
 """
 
 from collections.abc import Callable
-from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -16,6 +15,7 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.numbers import is_finite
 from wardflow.operators.joins import dictionary_join
+from wardflow.operators.unions import concatenate
 from wardflow.sources.workspace import materialize
 
 # A value must be this much farther out than the limit, so that rounding noise removes nothing.
@@ -52,7 +52,7 @@ def derive_ranges(
         finished.append(progress.where("settled").drop("settled"))
         unsettled = progress.where("NOT settled")
         if unsettled.isEmpty():
-            return reduce(DataFrame.unionByName, finished)
+            return concatenate(*finished)
 
 
 def _cells(histogram: DataFrame, items: DataFrame, cells: int) -> DataFrame:

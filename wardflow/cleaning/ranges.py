@@ -19,18 +19,21 @@ def ranges_with_item(ranges: DataFrame, items: DataFrame) -> DataFrame:
     return ranges.join(items, F.expr("label = level2"), "left_semi")
 
 
+def one_range_per_name(ranges: DataFrame) -> DataFrame:
+    """Each name once, as `label`, with the least of its ranges."""
+    least = ranges.groupBy("level2").agg(F.min(F.struct(*BOUNDS)).alias("bounds"))
+    return least.selectExpr("level2 AS label", "bounds.*")
+
+
 def item_ranges(items: DataFrame, ranges: DataFrame, one_item_per_label: bool = False) -> DataFrame:
     """One row per item that has a range: `itemid`, `label`, the bounds and `is_label_pick`.
 
     All items of a label get its range. `is_label_pick` marks the highest id of each label, which
     is the only one kept with `one_item_per_label`.
     """
-    chosen = ranges.groupBy(F.col("level2").alias("label")).agg(
-        F.min(F.struct(*BOUNDS)).alias("bounds")
-    )
     is_pick = F.col("itemid") == F.max("itemid").over(Window.partitionBy("label"))
-    resolved = dictionary_join(items, chosen, ["label"]).select(
-        "itemid", "label", "bounds.*", is_pick.alias("is_label_pick")
+    resolved = dictionary_join(items, one_range_per_name(ranges), ["label"]).select(
+        "itemid", "label", *BOUNDS, is_pick.alias("is_label_pick")
     )
     return resolved.where("is_label_pick") if one_item_per_label else resolved
 

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.cleaning.outliers import cleaned_value, is_implausible, with_ranges
+from wardflow.cleaning.outliers import cleaned_value, is_implausible, of_ranged_items, with_ranges
+from wardflow.preparation.events import chart_events, lab_events
 
 CHART, LAB = "chart", "lab"
 
@@ -26,3 +27,19 @@ def variable_readings(
     )
     # Tested after cleaning: a test of the uncleaned value would move to the scan and parse twice.
     return cleaned.where("value IS NOT NULL")
+
+
+def chart_readings(
+    chartevents: DataFrame, stays: DataFrame, ranged_items: DataFrame, carry: Sequence[str] = ()
+) -> DataFrame:
+    """From raw bedside readings to `variable_readings`."""
+    events = chart_events(of_ranged_items(chartevents, ranged_items), stays, carry)
+    return variable_readings(events, CHART, ranged_items, carry)
+
+
+def lab_readings(
+    labevents: DataFrame, stays: DataFrame, ranged_items: DataFrame, carry: Sequence[str] = ()
+) -> DataFrame:
+    """From raw lab results to `variable_readings`."""
+    events = lab_events(of_ranged_items(labevents, ranged_items), stays, carry=carry)
+    return variable_readings(events, LAB, ranged_items, carry)

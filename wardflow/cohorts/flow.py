@@ -13,6 +13,7 @@ from wardflow.functions.times import (
 )
 from wardflow.operators.intervals import merge_intervals
 from wardflow.operators.ordered import ACROSS_YEARS, as_of_join
+from wardflow.operators.unions import concatenate
 
 RETURN_WINDOW_HOURS = 30 * 24
 
@@ -69,7 +70,7 @@ def care_unit_occupancy(stays: DataFrame, ventilation_durations: DataFrame) -> D
         for time, sign in (("since", 1), ("until", -1))
     ]
     changes = (
-        in_bed.unionByName(ventilated)
+        concatenate(in_bed, ventilated)
         .where("since < until")
         .select("*", F.inline(F.array(*edges)))
         .groupBy("first_careunit", "hour")

@@ -7,12 +7,12 @@ few admissions with the same thirty codes would make it list a billion sets.
 
 import math
 from fractions import Fraction
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.operators.joins import dictionary_join
+from wardflow.operators.unions import concatenate
 from wardflow.preparation.codes import admission_codes
 from wardflow.sources.workspace import materialize
 
@@ -40,7 +40,7 @@ def frequent_sets(
         counted = growing.groupBy("chosen", "expected").agg(F.sum("copies").alias("admission_count"))
         levels.append(materialize(counted.where(is_frequent)))
         growing = dictionary_join(growing, levels[-1].select("chosen"), ["chosen"], "left_semi")
-    return reduce(DataFrame.unionByName, levels).select(
+    return concatenate(*levels).select(
         F.array_join("chosen", "+").alias("codes"),
         F.size("chosen").alias("set_size"),
         "admission_count",

@@ -15,6 +15,7 @@ from pyspark.sql.window import WindowSpec
 
 from wardflow.functions.times import DAY, MINUTE, micros, period_number
 from wardflow.operators.sizing import is_small
+from wardflow.operators.unions import concatenate
 
 # Block widths, in microseconds, that cut a key's timeline into at most a few thousand blocks.
 WITHIN_STAY = micros(10 * MINUTE)
@@ -69,8 +70,7 @@ def running_totals(
     blocked = staged.withColumn("_block", F.floor(F.col("_at") / block_width))
     carried = _earlier_blocks(blocked, keys, totals, Window.unboundedPreceding)
     return (
-        blocked.withColumn("_own", F.lit(True))
-        .unionByName(carried, allowMissingColumns=True)
+        concatenate(blocked.withColumn("_own", F.lit(True)), carried)
         .withColumns(_over(totals, so_far.partitionBy(*keys, "_block")))
         .where("_own")
         .drop("_at", "_block", "_own")
@@ -115,8 +115,7 @@ def trailing_totals(
         name: total.combine(F.col(name), F.col(f"_tail_{name}")) for name, total in totals.items()
     }
     return (
-        own.unionByName(leaving, allowMissingColumns=True)
-        .unionByName(whole_blocks, allowMissingColumns=True)
+        concatenate(own, leaving, whole_blocks)
         .withColumns(_over(tails, block.orderBy(F.desc("_at"))))
         .where("_own OR _at IS NULL")
         .withColumns(_over(totals, block.orderBy("_at")))
@@ -148,7 +147,7 @@ def as_of_join(
         F.struct(candidate_at.alias("at"), *payload).alias(name),
     )
     asking = probes.withColumns({"_position": probe_at, "_probe": F.lit(True)})
-    both = asking.unionByName(offered.where("_position IS NOT NULL"), allowMissingColumns=True)
+    both = concatenate(asking, offered.where("_position IS NOT NULL"))
     position, nearest = F.col("_position"), Total.max(F.col(name))
     if forward:
         position, nearest = -position, Total.min(F.col(name))

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.cleaning import outliers, ranges
-from wardflow.cleaning.readings import CHART, LAB, variable_readings
+from wardflow.cleaning.readings import chart_readings, lab_readings
 from wardflow.cohorts import selection
 from wardflow.cohorts.selection import STUDY_CRITERIA, Criteria
+from wardflow.operators.unions import concatenate
 from wardflow.preparation import codes, episodes, events, notes
 from wardflow.series import hourly, stay_hours
 from wardflow.sources.raw import RawTables
@@ -94,17 +95,15 @@ class Dataset:
 
     def chart_readings(self, carry: Sequence[str] = ()) -> DataFrame:
         """Cleaned bedside readings under their variable's name."""
-        return variable_readings(self.ranged_chart_events(carry), CHART, self.ranged_items, carry)
+        return chart_readings(self.raw["chartevents"], self.stays, self.ranged_items, carry)
 
     def lab_readings(self, carry: Sequence[str] = ()) -> DataFrame:
         """Cleaned lab results under their variable's name."""
-        rows = outliers.of_ranged_items(self.raw["labevents"], self.ranged_items)
-        in_stay = events.lab_events(rows, self.stays, carry=carry)
-        return variable_readings(in_stay, LAB, self.ranged_items, carry)
+        return lab_readings(self.raw["labevents"], self.stays, self.ranged_items, carry)
 
     def readings(self, carry: Sequence[str] = ()) -> DataFrame:
         """Cleaned bedside and lab readings together; `carry` names columns of the stays to keep."""
-        return self.chart_readings(carry).unionByName(self.lab_readings(carry))
+        return concatenate(self.chart_readings(carry), self.lab_readings(carry))
 
     def stay_hours(self) -> DataFrame:
         """Readings per stay, variable and hour since ICU admission."""
@@ -124,7 +123,8 @@ class Dataset:
 
     def treatment_episodes(self) -> DataFrame:
         """The episodes of all ten treatments in one table."""
-        return episodes.as_treatments(self.drug_episodes(), self.ventilation_episodes())
+        both = episodes.as_treatments(self.raw["drug_durations"], self.raw["ventilation_durations"])
+        return episodes.treatment_episodes(both, self.stays)
 
     def stay_notes(self) -> DataFrame:
         """Error-free notes per stay."""

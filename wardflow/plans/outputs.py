@@ -2,13 +2,13 @@
 
 import json
 from collections.abc import Callable, Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardflow.operators.concurrency import side_by_side
+from wardflow.operators.unions import concatenate
 from wardflow.sources.delimited import read_csv, write_csv
 from wardflow.sources.files import Location
 from wardflow.sources.tables import read_table, save_table
@@ -67,4 +67,4 @@ def row_counts(tables: Mapping[str, DataFrame], name_column: str) -> DataFrame:
         table.agg(F.lit(name).alias(name_column), F.expr("count(*) AS row_count"))
         for name, table in tables.items()
     )
-    return reduce(DataFrame.union, counts)
+    return concatenate(*counts)

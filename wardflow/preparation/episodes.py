@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardflow.operators.unions import concatenate
 from wardflow.preparation.stays import join_contained
-from wardflow.schemas import DRUG_EPISODES, STAY_KEYS, TEXT
+from wardflow.schemas import DRUG_EPISODES, STAY_KEYS, TEXT, record
 from wardflow.sources.tables import save_table
 from wardflow.vocabulary import DRUG_LISTS, VENTILATION
 
@@ -33,7 +34,13 @@ def as_treatments(drug_rows: DataFrame, ventilation_rows: DataFrame) -> DataFram
     """Drug and ventilation rows in one table, with the columns `treatment` and `episode_no`."""
     drugs = drug_rows.withColumnsRenamed({"drug": "treatment", "vasonum": "episode_no"})
     ventilation = ventilation_rows.withColumnRenamed("ventnum", "episode_no")
-    return drugs.unionByName(ventilation.withColumn("treatment", F.lit(VENTILATION)))
+    return concatenate(drugs, ventilation.withColumn("treatment", F.lit(VENTILATION)))
+
+
+def treatment_episodes(durations: DataFrame, stays: DataFrame) -> DataFrame:
+    """The episodes of all ten treatments, from `as_treatments` of the raw tables."""
+    inside = join_contained(durations, stays)
+    return inside.select("treatment", *STAY_KEYS, "episode_no", "starttime", "endtime")
 
 
 def save_drug_episodes(episodes: DataFrame, folder: str | None = None) -> DataFrame:
@@ -49,5 +56,5 @@ def save_drug_episodes(episodes: DataFrame, folder: str | None = None) -> DataFr
 
 def read_drug_episodes(spark: SparkSession, folder: str, drug: str) -> DataFrame:
     """One drug's rows of a table from `save_drug_episodes`; no other drug's files are opened."""
-    stored = spark.read.schema(DRUG_EPISODES[:].add("drug_list", TEXT)).parquet(folder)
+    stored = spark.read.schema(record(DRUG_EPISODES, drug_list=TEXT)).parquet(folder)
     return of_drug(stored, drug).where(F.col("drug_list") == drug).drop("drug_list")

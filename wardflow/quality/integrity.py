@@ -1,12 +1,11 @@
 """Checks of a raw delivery: broken links between tables, impossible times and redelivered rows."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.operators.joins import dictionary_join
 from wardflow.operators.ordered import ACROSS_YEARS, Total, running_totals
+from wardflow.operators.unions import concatenate
 from wardflow.sources.raw import RawTables
 
 
@@ -16,15 +15,14 @@ def integrity_audit(raw: RawTables) -> DataFrame:
     Large tables are counted per key before any join, so a hot key arrives there as one row.
     """
     admissions, stays, chartevents = raw["admissions"], raw["icustays"], raw["chartevents"]
-    checks = [
+    return concatenate(
         _tally(admissions, "1", admission_reversed="dischtime < admittime"),
         _stay_checks(stays, admissions),
         _chart_checks(chartevents, stays, raw["d_items"]),
         _redeliveries(chartevents),
         _unknown_keys("lab_without_admission", raw["labevents"], admissions, "hadm_id"),
         _unknown_keys("code_without_group", raw["diagnoses_icd"], raw["ccs_dx"], "icd9_code"),
-    ]
-    return reduce(DataFrame.unionByName, checks)
+    )
 
 
 def overlapping_stays(stays: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.functions.times import HOUR, micros, micros_between
+from wardflow.operators.unions import concatenate
 from wardflow.preparation.events import VALID_CHART_ROW
 from wardflow.preparation.stays import EPISODE_INSIDE_STAY, attach_stays
 from wardflow.series.hourly import per_hour
@@ -64,5 +65,5 @@ def stage_counts(chartevents: DataFrame, clean_events: DataFrame) -> DataFrame:
         F.expr("coalesce(sum(whole), 0) AS complete"),
         F.expr("count_if(whole > 0) AS hourly"),
     )
-    early, late = (wide.unpivot([], None, "stage", "row_count") for wide in (before_join, after_join))
-    return early.unionByName(late)
+    stages = (wide.unpivot([], None, "stage", "row_count") for wide in (before_join, after_join))
+    return concatenate(*stages)

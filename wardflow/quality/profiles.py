@@ -1,7 +1,6 @@
 """What a delivery holds per item: units, value distributions and reach."""
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,6 +8,7 @@ from pyspark.sql import functions as F
 from wardflow.functions.numbers import is_finite
 from wardflow.functions.times import calendar_day
 from wardflow.functions.units import classify_unit
+from wardflow.operators.unions import concatenate
 from wardflow.preparation.events import NOT_MARKED_WRONG
 
 QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
@@ -25,7 +25,7 @@ def unit_spellings(sources: Mapping[str, DataFrame]) -> DataFrame:
         rows.select(F.lit(name).alias("source"), "itemid", "valueuom")
         for name, rows in sources.items()
     )
-    counts = reduce(DataFrame.unionByName, labelled).groupBy("source", "itemid", "valueuom").count()
+    counts = concatenate(*labelled).groupBy("source", "itemid", "valueuom").count()
     item_rows = F.sum("count").over(Window.partitionBy("source", "itemid"))
     return counts.select(
         "source",

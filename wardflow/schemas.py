@@ -2,6 +2,7 @@
 
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
     DataType,
     DateType,
     DoubleType,
@@ -14,15 +15,16 @@ from pyspark.sql.types import (
 )
 
 LONG, INT, DOUBLE, TEXT = LongType(), IntegerType(), DoubleType(), StringType()
-DATE, TIME = DateType(), TimestampType()
+DATE, TIME, FLAG = DateType(), TimestampType(), BooleanType()
 
 # Records hang off subject -> hospital admission -> ICU stay.
 STAY_KEYS = ("subject_id", "hadm_id", "icustay_id")
 
 
-def record(**columns: DataType) -> StructType:
-    """A schema of nullable columns, in the order given."""
-    return StructType([StructField(name, kind) for name, kind in columns.items()])
+def record(*parts: StructType, **columns: DataType) -> StructType:
+    """A schema of nullable columns: those of other schemas, then the named ones."""
+    named = [StructField(name, kind) for name, kind in columns.items()]
+    return StructType([field for part in parts for field in part] + named)
 
 
 PATIENTS = record(subject_id=LONG, gender=TEXT, dob=DATE)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardflow.functions.times import HOUR, MICROSECOND, hours_between, shift
+from wardflow.operators.unions import concatenate
 
 STAY_HOUR = ("icustay_id", "hour_in")
 
@@ -79,7 +80,7 @@ def filled_grid(stay_hours: DataFrame, cohort: DataFrame, variables: DataFrame)
     )
     series = Window.partitionBy("icustay_id", "variable").orderBy("since")
     return (
-        measured.unionByName(markers)
+        concatenate(measured, markers)
         .withColumn("until", F.lead("since").over(series))
         .where("until > 0")
         .withColumn("hour_in", F.expr("explode(sequence(greatest(since, 0), until - 1))"))

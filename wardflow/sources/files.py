@@ -27,10 +27,10 @@ class Location:
         status = self._system.getFileStatus(self._path)
         return status.getModificationTime(), status.getLen()
 
-    def last_match(self) -> str | None:
-        """Taking the path as a glob pattern, the match that sorts last."""
-        matches = self._system.globStatus(self._path)
-        return matches[len(matches) - 1].getPath().toString() if matches else None
+    def matching_names(self) -> Iterator[str]:
+        """Taking the path as a glob pattern, the names of its matches, from last to first."""
+        matches = self._system.globStatus(self._path) or []
+        return (matches[index].getPath().getName() for index in reversed(range(len(matches))))
 
     def read_text(self) -> str:
         """The content of a small text file."""

@@ -1,12 +1,12 @@
 """The raw tables of one delivery."""
 
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wardflow.operators.unions import concatenate
 from wardflow.schemas import DRUG_DURATIONS, RAW_TABLES
 from wardflow.sources.files import Location
 from wardflow.sources.tables import read_table
@@ -74,4 +74,4 @@ class RawTables:
         if any(table is None for table in lists.values()):
             return None
         named = (table.withColumn("drug", F.lit(drug)) for drug, table in lists.items())
-        return reduce(DataFrame.unionByName, named).select(*DRUG_DURATIONS.names)
+        return concatenate(*named).select(*DRUG_DURATIONS.names)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wardflow.functions.times import HOUR, MICROSECOND, period_number, shift
 from wardflow.operators.intervals import explode_periods, merge_intervals
 from wardflow.operators.ordered import Total, trailing_totals
+from wardflow.operators.unions import concatenate
 
 START_KEYS = ("icustay_id", "drug", "starttime")
 
@@ -23,7 +24,7 @@ def start_response(episodes: DataFrame, readings: DataFrame, span: timedelta = 2
     instants = readings.groupBy("icustay_id", "charttime").agg(
         F.expr("count(*) AS n"), F.expr("sum(value) AS total")
     )
-    rows = instants.unionByName(probes, allowMissingColumns=True)
+    rows = concatenate(instants, probes)
     totals = {"n": Total.sum(F.col("n")), "total": Total.sum(F.col("total"))}
     answered = trailing_totals(rows, ["icustay_id"], "charttime", span, totals)
     before, after = "FILTER (WHERE charttime < starttime)", "FILTER (WHERE charttime >= starttime)"
