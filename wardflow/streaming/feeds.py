@@ -1,0 +1,68 @@
+"""Running a stream of raw rows into a stored table.
+
+Rows may come days late or twice, and none may be dropped, so no watermark could ever release
+Spark's own stream state: it would hold the whole history on the executors. Each job therefore
+keeps its state in its stored table, of which a batch reads only the periods that it touches.
+"""
+
+from datetime import timedelta
+from typing import Protocol
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
+
+from wardflow.sources.binding import conform
+from wardflow.sources.files import Location
+from wardflow.sources.tables import parquet_schema
+
+
+class LiveTable(Protocol):
+    """A stored result that takes numbered batches of raw rows, each at most once."""
+
+    folder: str
+
+    def apply(self, delivery: int, rows: DataFrame, /) -> None:
+        """Work a batch into the stored result, unless that was done before."""
+
+    def read(self) -> DataFrame:
+        """The result so far."""
+
+
+def read_feed(
+    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
+) -> DataFrame:
+    """The Parquet files that arrive in a folder, as a stream with `schema`.
+
+    If files are there already, a missing column fails now instead of being read as null.
+    """
+    has_files = any(Location(spark, f"{folder}/[^_.]*").matching_names())
+    reader = spark.readStream.schema(parquet_schema(spark, folder) if has_files else schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return conform(reader.parquet(folder), schema, folder)
+
+
+def follow(table: LiveTable, feed: DataFrame, every: timedelta | None = None) -> StreamingQuery:
+    """Start feeding a table: at a fixed interval, or without one until the feed is drained.
+
+    The stream's progress is kept in the table's folder. After a stop Spark repeats the unfinished
+    batch under the same number, which the table recognises, so nothing is lost or counted twice.
+    """
+    trigger = {"processingTime": f"{every.total_seconds()} seconds"} if every else {"availableNow": True}
+    return (
+        feed.writeStream.foreachBatch(lambda rows, batch: table.apply(batch, rows))
+        .option("checkpointLocation", f"{table.folder}/progress")
+        .trigger(**trigger)
+        .start()
+    )
+
+
+def drain(table: LiveTable, feed: DataFrame) -> DataFrame:
+    """Work in everything that has arrived since the last run, and return the table."""
+    query = follow(table, feed)
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+    return table.read()
