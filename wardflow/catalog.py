@@ -17,6 +17,7 @@ AREAS = (
     "treatments",
     "diagnoses",
     "quality",
+    "models",
 )
 
 
