@@ -14,7 +14,7 @@ from wardflow.schemas import RAW_TABLES
 
 def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB connection with a view for each raw table in `folder`."""
-    connection = duckdb.connect()
+    connection = duckdb.connect(config={"threads": 2})
     for name in RAW_TABLES:
         connection.sql(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
     return connection

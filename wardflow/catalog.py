@@ -18,6 +18,7 @@ AREAS = (
     "diagnoses",
     "quality",
     "models",
+    "steps",
 )
 
 

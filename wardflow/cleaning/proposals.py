@@ -21,6 +21,7 @@ from wardflow.sources.workspace import materialize
 # A value must be this much farther out than the limit, so that rounding noise removes nothing.
 SLACK = 1e-9
 
+_ITEM = ("itemid", "value_count", "rounds", "width")
 _PROGRESS = (
     "itemid long, value_count long, kept_count long, rounds int, "
     "valid_low double, valid_high double, impute double, settled boolean"
@@ -36,6 +37,8 @@ def derive_ranges(
     mean of those left. `rounds` counts the steps that removed something. `cells` bounds the rows
     that one task sees of an item, and does not affect the result.
     """
+    if deviations < 1 or cells < 2:
+        raise ValueError("trimming needs at least one standard deviation and two cells")
     counts = events.groupBy("itemid", "value").agg(F.expr("count(*) AS n"))
     histogram = materialize(counts).where(is_finite(F.col("value")))
     extents = histogram.groupBy("itemid").agg(
@@ -47,7 +50,7 @@ def derive_ranges(
     unsettled = materialize(extents.where(F.col("value_count") >= min_count))
     finished = []
     while True:
-        per_item = _cells(histogram, unsettled, cells).groupBy("itemid", "value_count", "rounds")
+        per_item = _cells(histogram, unsettled, cells).groupBy(*_ITEM)
         progress = materialize(per_item.applyInPandas(_trimmer(deviations), _PROGRESS))
         finished.append(progress.where("settled").drop("settled"))
         unsettled = progress.where("NOT settled")
@@ -58,14 +61,14 @@ def derive_ranges(
 def _cells(histogram: DataFrame, items: DataFrame, cells: int) -> DataFrame:
     """Count, extremes, mean and squared deviations of the values left, in cells of equal width."""
     # Sums are taken from the cell's own edge, which keeps them accurate far from zero.
-    width = f"nullif(valid_high / {cells} - valid_low / {cells}, 0)"
-    edge = f"coalesce(value - pmod(value, {width}), valid_low)"
+    edge = "valid_low + coalesce(floor(try_divide(value - valid_low, width)), 0) * width"
     return (
         dictionary_join(histogram, items, ["itemid"])
         .where("value BETWEEN valid_low AND valid_high")
+        .withColumn("width", F.expr(f"valid_high / {cells} - valid_low / {cells}"))
         .withColumn("edge", F.expr(edge))
         .withColumn("offset", F.expr("value - edge"))
-        .groupBy("itemid", "value_count", "rounds", "edge")
+        .groupBy(*_ITEM, "edge")
         .agg(
             F.expr("sum(n) AS count"),
             F.expr("min(value) AS low"),
@@ -80,24 +83,25 @@ def _trimmer(deviations: float) -> Callable[[tuple, pd.DataFrame], pd.DataFrame]
     """The in-task steps, as a closure, so that executors need not have this package installed."""
 
     def trim(key: tuple, cells: pd.DataFrame) -> pd.DataFrame:
-        itemid, value_count, steps = key
+        itemid, value_count, steps, width = key
         left = cells[["count", "low", "high", "mean", "squares"]].to_numpy(dtype=float)
-        while True:
+        settled = False
+        while not settled:
             count, low, high, means, squares = left.T
-            mixed = low < high
-            means = means.clip(low, high)
+            lowest, highest, means = low.min(), high.max(), means.clip(low, high)
             mean = np.average(means, weights=count)
-            scatter = squares[mixed].clip(0).sum() + count @ (means - mean) ** 2
+            if highest - lowest < width and (low < high).any():
+                break  # What is left is too narrow for these cells to measure its spread.
+            scatter = squares[low < high].clip(0).sum() + count @ (means - mean) ** 2
             reach = deviations * np.sqrt(scatter / count.sum()) + SLACK
-            lowest, highest = max(low.min(), mean - reach), min(high.max(), mean + reach)
+            lowest, highest = max(lowest, mean - reach), min(highest, mean + reach)
             inside = (low >= lowest) & (high <= highest)
             settled = bool(inside.all())
             steps += not settled
-            splits_a_cell = (~inside & (high >= lowest) & (low <= highest)).any()
-            too_coarse = inside.sum() < 3 and mixed[inside].any()
-            if settled or splits_a_cell or too_coarse or not inside.any():
-                row = (itemid, value_count, int(count.sum()), steps, lowest, highest, mean, settled)
-                return pd.DataFrame([row])
+            if (~inside & (high >= lowest) & (low <= highest)).any():
+                break  # The cut falls inside a cell.
             left = left[inside]
+        row = (itemid, value_count, int(count.sum()), steps, lowest, highest, mean, settled)
+        return pd.DataFrame([row])
 
     return trim

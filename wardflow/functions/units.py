@@ -54,10 +54,9 @@ INCHES = UnitRule("inches", ("in", "%inch%"), "cm", Decimal("2.54"))
 UNIT_RULES = (OUNCES, POUNDS, FAHRENHEIT, INCHES)
 
 
-def classify_unit(unit: Column | str, rules: Sequence[UnitRule] = UNIT_RULES) -> Column:
+def classify_unit(lower_case_unit: Column, rules: Sequence[UnitRule] = UNIT_RULES) -> Column:
     """The name of the first rule that fits a unit, or null if none does."""
-    spelling = F.lower(unit)
-    return _first_of([(rule.fits(spelling), rule.name) for rule in rules])
+    return _first_of([(rule.fits(lower_case_unit), rule.name) for rule in rules])
 
 
 def by_rule(

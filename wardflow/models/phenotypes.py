@@ -30,7 +30,9 @@ def stay_phenotypes(
         return points.selectExpr("icustay_id", "0 AS cluster_no", "0D AS distance")
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=clusters, seed=seed, maxIter=100, tol=0.01, predictionCol="cluster_no").fit(points)
+        # The block solver fails when there are fewer distinct points than clusters.
+        learner = KMeans(k=clusters, seed=seed, maxIter=100, tol=0.01, solver="row")
+        return learner.setPredictionCol("cluster_no").fit(points)
 
     models = side_by_side(cohort.sparkSession, fit, range(restarts))
     assigned = min(models, key=lambda model: model.summary.trainingCost).transform(points)

@@ -25,9 +25,18 @@ def ventilation_episodes(ventilation_durations: DataFrame, stays: DataFrame) ->
 
 def of_drug(rows: DataFrame, drug: str) -> DataFrame:
     """The rows of one of the nine drug lists. A misspelt name fails rather than giving no rows."""
-    if drug not in DRUG_LISTS:
-        raise ValueError(f"unknown drug list {drug!r}; choose from {', '.join(DRUG_LISTS)}")
-    return rows.where(F.col("drug") == drug)
+    return _chosen(rows, "drug", drug, DRUG_LISTS)
+
+
+def of_treatment(rows: DataFrame, treatment: str) -> DataFrame:
+    """The rows of one of the ten treatments."""
+    return _chosen(rows, "treatment", treatment, (*DRUG_LISTS, VENTILATION))
+
+
+def _chosen(rows: DataFrame, column: str, name: str, choices: tuple[str, ...]) -> DataFrame:
+    if name not in choices:
+        raise ValueError(f"unknown {column} {name!r}; choose from {', '.join(choices)}")
+    return rows.where(F.col(column) == name)
 
 
 def as_treatments(drug_rows: DataFrame, ventilation_rows: DataFrame) -> DataFrame:

@@ -36,8 +36,7 @@ def normalize_units(events: DataFrame, rules: Sequence[UnitRule] = UNIT_RULES) -
         "value": by_rule(rule, lambda fitting: fitting.convert(value), rules).otherwise(value),
         "valueuom": by_rule(rule, lambda fitting: fitting.unit, rules).otherwise(unit),
     }
-    classified = events.withColumn("_rule", classify_unit(unit, rules))
-    return classified.withColumns(converted).drop("_rule")
+    return _with_rule(events, rules).withColumns(converted).drop("_rule")
 
 
 def convert_units_exactly(rows: DataFrame, rules: Sequence[UnitRule] = UNIT_RULES) -> DataFrame:
@@ -51,14 +50,21 @@ def convert_units_exactly(rows: DataFrame, rules: Sequence[UnitRule] = UNIT_RULE
         "valueuom": by_rule(rule, lambda fitting: fitting.unit, rules),
     }
     return (
-        rows.withColumns({"_rule": classify_unit("valueuom", rules), "value": parse_decimal(value)})
+        _with_rule(rows, rules)
         .where(rule.isNotNull())
+        .withColumn("value", parse_decimal(value))
         .withColumns(converted)
         .withColumn("value_text", decimal_text(value, EXACT_PLACES))
         .drop("_rule")
     )
 
 
+def _with_rule(rows: DataFrame, rules: Sequence[UnitRule]) -> DataFrame:
+    """Two steps, so that the unit is put in lower case once and not for every pattern."""
+    spelt = rows.withColumn("_rule", F.lower("valueuom"))
+    return spelt.withColumn("_rule", classify_unit(F.col("_rule"), rules))
+
+
 def distinct_events(events: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Each combination of the event columns once; null equals null and NaN equals NaN."""
     return events.select(*EVENTS.names, *carry).distinct()

@@ -31,7 +31,7 @@ def unit_spellings(sources: Mapping[str, DataFrame]) -> DataFrame:
         "source",
         "itemid",
         "valueuom",
-        F.coalesce(classify_unit("valueuom"), F.lit("none")).alias("unit_rule"),
+        F.coalesce(classify_unit(F.lower("valueuom")), F.lit("none")).alias("unit_rule"),
         F.col("count").alias("row_count"),
         (F.col("count") / item_rows).alias("item_share"),
     )

@@ -67,3 +67,9 @@ def save_table(
         frame.write.parquet(draft, partitionBy=list(partition_by) or None)
     stored = spark.read.schema(frame.schema).parquet(target.path)
     return stored.select(*frame.columns) if partition_by else stored
+
+
+def publish_table(frame: DataFrame, name: str) -> DataFrame:
+    """Store `frame` as a new table of the session's catalog and return the stored rows."""
+    frame.write.saveAsTable(name, format="parquet")
+    return frame.sparkSession.table(name)

@@ -5,13 +5,14 @@ Spark's own stream state: it would hold the whole history on the executors. Each
 keeps its state in its stored table, of which a batch reads only the periods that it touches.
 """
 
+from dataclasses import dataclass
 from datetime import timedelta
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
+from wardflow.schemas import RAW_TABLES
 from wardflow.sources.binding import conform
 from wardflow.sources.files import Location
 from wardflow.sources.tables import parquet_schema
@@ -29,18 +30,26 @@ class LiveTable(Protocol):
         """The result so far."""
 
 
-def read_feed(
-    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
-) -> DataFrame:
-    """The Parquet files that arrive in a folder, as a stream with `schema`.
+@dataclass(frozen=True)
+class Feeds:
+    """A folder in which Parquet files arrive, in one subfolder per raw table, and how to take them.
 
-    If files are there already, a missing column fails now instead of being read as null.
+    With `every`, a stream looks for new files at that interval until it is stopped. Without, it
+    ends once it has taken all files that are there.
     """
-    has_files = any(Location(spark, f"{folder}/[^_.]*").matching_names())
-    reader = spark.readStream.schema(parquet_schema(spark, folder) if has_files else schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return conform(reader.parquet(folder), schema, folder)
+
+    folder: str
+    files_per_batch: int | None = None
+    every: timedelta | None = None
+
+    def read(self, spark: SparkSession, table: str) -> DataFrame:
+        """One raw table as a stream. If files are there already, a missing column fails now."""
+        folder, schema = f"{self.folder}/{table}", RAW_TABLES[table]
+        has_files = any(Location(spark, f"{folder}/[^_.]*").matching_names())
+        reader = spark.readStream.schema(parquet_schema(spark, folder) if has_files else schema)
+        if self.files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        return conform(reader.parquet(folder), schema, folder)
 
 
 def follow(table: LiveTable, feed: DataFrame, every: timedelta | None = None) -> StreamingQuery:
@@ -58,9 +67,9 @@ def follow(table: LiveTable, feed: DataFrame, every: timedelta | None = None) ->
     )
 
 
-def drain(table: LiveTable, feed: DataFrame) -> DataFrame:
-    """Work in everything that has arrived since the last run, and return the table."""
-    query = follow(table, feed)
+def run_to_end(table: LiveTable, feed: DataFrame, every: timedelta | None = None) -> DataFrame:
+    """Follow a feed from where the last run left off until the stream ends; return the table."""
+    query = follow(table, feed, every)
     try:
         query.awaitTermination()
     finally:
