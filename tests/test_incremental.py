@@ -16,11 +16,12 @@ from wardflow.definitions import definition
 from wardflow.incremental import jobs
 from wardflow.incremental.corrections import CurrentReadings
 from wardflow.incremental.hourly import HourlyVitals
-from wardflow.incremental.table import DeliveryTable
+from wardflow.incremental.table import DeliveryTable, Layout
 from wardflow.plans.dataset import Dataset
 from wardflow.sources.delimited import write_csv
 
 COUNTS = schemas.record(time=schemas.TIME, n=schemas.LONG)
+BY_TIME = Layout(COUNTS, ["time"], "time")
 DAY = timedelta(days=1)
 
 
@@ -30,7 +31,7 @@ def add_up(rows):
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return DeliveryTable(spark, str(tmp_path), COUNTS, "time", DAY)
+    return DeliveryTable(spark, str(tmp_path), BY_TIME, DAY)
 
 
 def test_a_merge_rewrites_only_the_periods_that_it_touches(spark, table):
@@ -57,9 +58,10 @@ def test_a_delivery_counts_once_whether_replayed_or_interrupted(spark, table):
     assert_rows(table.read(), [(at(1), 2)])
 
 
-def test_insert_new_takes_null_keys_as_equal(spark, table):
-    table.insert_new("a", frame(spark, COUNTS, [(at(1), None), (at(1), 1)]), COUNTS.names)
-    table.insert_new("b", frame(spark, COUNTS, [(at(1), None), (at(1), 2)]), COUNTS.names)
+def test_insert_new_takes_null_keys_as_equal(spark, tmp_path):
+    table = DeliveryTable(spark, str(tmp_path), Layout(COUNTS, COUNTS.names, "time"))
+    table.insert_new("a", frame(spark, COUNTS, [(at(1), None), (at(1), 1)]))
+    table.insert_new("b", frame(spark, COUNTS, [(at(1), None), (at(1), 2)]))
     assert_rows(table.read(), [(at(1), None), (at(1), 1), (at(1), 2)])
     assert_rows(table.written_by("b"), [(at(1), 2)])
 
@@ -74,7 +76,7 @@ def test_a_table_refuses_a_second_writer_another_period_and_odd_names(spark, tab
     with pytest.raises(RuntimeError, match="another writer"):
         table.merge("slower", rows, overtaken)
     with pytest.raises(ValueError, match="another period"):
-        DeliveryTable(spark, table.folder, COUNTS, "time", 2 * DAY).read()
+        DeliveryTable(spark, table.folder, BY_TIME, 2 * DAY).read()
     with pytest.raises(ValueError, match="name"):
         table.merge("../*", rows, add_up)
 

@@ -9,22 +9,30 @@ pass lays finer cells over what is left.
 from collections.abc import Callable
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from wardflow.functions.numbers import is_finite
 from wardflow.operators.joins import dictionary_join
 from wardflow.operators.unions import concatenate
+from wardflow.schemas import DOUBLE, FLAG, INT, LONG, record
 from wardflow.sources.workspace import materialize
 
 # A value must be this much farther out than the limit, so that rounding noise removes nothing.
 SLACK = 1e-9
 
 _ITEM = ("itemid", "value_count", "rounds", "width")
-_PROGRESS = (
-    "itemid long, value_count long, kept_count long, rounds int, "
-    "valid_low double, valid_high double, impute double, settled boolean"
+_PROGRESS = record(
+    itemid=LONG,
+    value_count=LONG,
+    kept_count=LONG,
+    rounds=INT,
+    valid_low=DOUBLE,
+    valid_high=DOUBLE,
+    impute=DOUBLE,
+    settled=FLAG,
 )
 
 
@@ -51,7 +59,7 @@ def derive_ranges(
     finished = []
     while True:
         per_item = _cells(histogram, unsettled, cells).groupBy(*_ITEM)
-        progress = materialize(per_item.applyInPandas(_trimmer(deviations), _PROGRESS))
+        progress = materialize(per_item.applyInArrow(_trimmer(deviations), _PROGRESS))
         finished.append(progress.where("settled").drop("settled"))
         unsettled = progress.where("NOT settled")
         if unsettled.isEmpty():
@@ -79,12 +87,13 @@ def _cells(histogram: DataFrame, items: DataFrame, cells: int) -> DataFrame:
     )
 
 
-def _trimmer(deviations: float) -> Callable[[tuple, pd.DataFrame], pd.DataFrame]:
+def _trimmer(deviations: float) -> Callable[[tuple, pa.Table], pa.Table]:
     """The in-task steps, as a closure, so that executors need not have this package installed."""
+    schema = to_arrow_schema(_PROGRESS)
 
-    def trim(key: tuple, cells: pd.DataFrame) -> pd.DataFrame:
-        itemid, value_count, steps, width = key
-        left = cells[["count", "low", "high", "mean", "squares"]].to_numpy(dtype=float)
+    def trim(key: tuple, cells: pa.Table) -> pa.Table:
+        itemid, value_count, steps, width = (part.as_py() for part in key)
+        left = np.column_stack(cells.select(["count", "low", "high", "mean", "squares"]).columns)
         settled = False
         while not settled:
             count, low, high, means, squares = left.T
@@ -102,6 +111,6 @@ def _trimmer(deviations: float) -> Callable[[tuple, pd.DataFrame], pd.DataFrame]
                 break  # The cut falls inside a cell.
             left = left[inside]
         row = (itemid, value_count, int(count.sum()), steps, lowest, highest, mean, settled)
-        return pd.DataFrame([row])
+        return pa.table([[value] for value in row], schema=schema)
 
     return trim

@@ -22,7 +22,7 @@ def variable_readings(
         F.lit(source).alias("source"),
         "itemid",
         cleaned_value().alias("value"),
-        is_implausible().alias("replaced"),
+        F.coalesce(is_implausible(), F.lit(False)).alias("replaced"),
         *carry,
     )
     # Tested after cleaning: a test of the uncleaned value would move to the scan and parse twice.

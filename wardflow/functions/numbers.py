@@ -35,6 +35,11 @@ def is_finite(number: Column) -> Column:
     return F.abs(number) < math.inf
 
 
+def finite_or_null(number: Column) -> Column:
+    """For aggregates, which skip nulls. A filter on a parsed number would parse it again."""
+    return F.when(is_finite(number), number)
+
+
 def whole_quotient(dividend: Column, divisor: int) -> Column:
     """Exact integer division, cut toward zero."""
     return F.call_function("div", dividend, F.lit(divisor))

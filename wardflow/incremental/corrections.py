@@ -5,13 +5,15 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.incremental.table import DEFAULT_PERIOD, DeliveryTable
+from wardflow.incremental.table import DEFAULT_PERIOD, DeliveryTable, Layout
 from wardflow.preparation.events import NOT_MARKED_WRONG
 from wardflow.schemas import INT, LONG, TEXT, TIME, record
 
 READING = record(icustay_id=LONG, itemid=LONG, charttime=TIME)
 ENTRY = record(READING, row_id=LONG, storetime=TIME, value=TEXT, valueuom=TEXT, error=INT)
-WINNER = record(ENTRY, entry_count=LONG)
+
+LEDGER = Layout(ENTRY, ["row_id"], "charttime")
+WINNERS = Layout(record(ENTRY, entry_count=LONG), READING.names, "charttime")
 
 
 class CurrentReadings:
@@ -23,16 +25,15 @@ class CurrentReadings:
 
     def __init__(self, spark: SparkSession, folder: str, period: timedelta = DEFAULT_PERIOD) -> None:
         self.folder = folder
-        self.ledger = DeliveryTable(spark, f"{folder}/entries", ENTRY, "charttime", period)
-        self.table = DeliveryTable(spark, f"{folder}/readings", WINNER, "charttime", period)
+        self.ledger = DeliveryTable(spark, f"{folder}/entries", LEDGER, period)
+        self.table = DeliveryTable(spark, f"{folder}/readings", WINNERS, period)
 
     def apply(self, delivery: int, chartevents: DataFrame) -> None:
         """Insert, update and withdraw readings. After a stop, apply the same delivery again."""
-        name = f"delivery-{delivery}"
         entries = chartevents.dropna(subset=READING.names).select(*ENTRY.names).distinct()
-        self.ledger.insert_new(name, entries, ["row_id"])
-        unseen = self.ledger.written_by(name).withColumn("entry_count", F.lit(1))
-        self.table.merge(name, unseen, _winners)
+        self.ledger.insert_new(delivery, entries)
+        unseen = self.ledger.written_by(delivery).withColumn("entry_count", F.lit(1))
+        self.table.merge(delivery, _winners(unseen), _winners)
 
     def read(self) -> DataFrame:
         """The readings that stand, each with its number of distinct entries."""

@@ -12,13 +12,13 @@ from wardflow.cleaning.outliers import (
     of_ranged_items,
     with_ranges,
 )
-from wardflow.incremental.table import DEFAULT_PERIOD, DeliveryTable
+from wardflow.incremental.table import DEFAULT_PERIOD, DeliveryTable, Layout
 from wardflow.preparation.events import chart_events
 from wardflow.schemas import HOURLY_VALUES, INT, record
 from wardflow.series.hourly import HOUR_KEYS, add_up_hours, hourly_values, per_hour
 from wardflow.sources.workspace import materialize
 
-SCHEMA = record(HOURLY_VALUES, last_delivery=INT)
+HOURS = Layout(record(HOURLY_VALUES, last_delivery=INT), HOUR_KEYS, "charttime_start")
 
 _RULE = ("valid_low", "valid_high", "impute")
 _NEW_RULE = tuple(f"new_{name}" for name in _RULE)
@@ -38,13 +38,13 @@ class HourlyVitals:
         period: timedelta = DEFAULT_PERIOD,
     ) -> None:
         self.folder, self.stays, self.ranged_items = folder, stays, ranged_items
-        self.table = DeliveryTable(stays.sparkSession, folder, SCHEMA, "charttime_start", period)
+        self.table = DeliveryTable(stays.sparkSession, folder, HOURS, period)
 
     def apply(self, delivery: int, chartevents: DataFrame) -> None:
         """Add a numbered delivery of raw readings, unless it was added before."""
         cleaned = impute_outliers(chart_events(chartevents, self.stays), self.ranged_items)
         hours = hourly_values(cleaned).withColumn("last_delivery", F.lit(delivery).cast(INT))
-        self.table.merge(f"delivery-{delivery}", hours, _add_up)
+        self.table.merge(delivery, hours, _add_up)
 
     def revise_ranges(self, name: str, chartevents: DataFrame, revised_items: DataFrame) -> DataFrame:
         """Bring the table in line with new bounds for the same items, and list the changed hours.
@@ -53,10 +53,12 @@ class HourlyVitals:
         are joined and aggregated. `changed_count` is an hour's readings that are now treated
         differently. Later deliveries through this object are cleaned with the new bounds.
         """
-        changed = materialize(_revised_hours(chartevents, self.stays, self.ranged_items, revised_items))
-        self.table.merge(f"revision-{name}", changed.select(*HOUR_KEYS, "new_sum"), _take_new_sums)
+        rules = _differing_rules(self.ranged_items, revised_items)
+        changed = materialize(_revised_hours(chartevents, self.stays, rules))
+        updates = changed.withColumnRenamed("new_avg", "value_avg").to(HOURS.schema)
+        self.table.merge(f"revision-{name}", updates, _prefer_revised)
         self.ranged_items = revised_items
-        return changed.drop("hadm_id", "charttime_end", "new_sum")
+        return changed.drop("hadm_id", "charttime_end", "value_sum", "value_count")
 
     def read(self) -> DataFrame:
         """The current hourly rows."""
@@ -67,35 +69,38 @@ def _add_up(hours: DataFrame) -> DataFrame:
     return add_up_hours(hours, last_delivery=F.max("last_delivery"))
 
 
-def _take_new_sums(stored_and_updates: DataFrame) -> DataFrame:
-    value_sum = "coalesce(max(new_sum), max(value_sum))"
-    hours = stored_and_updates.groupBy(*HOUR_KEYS).agg(
-        F.expr(f"{value_sum} AS value_sum"),
-        F.expr(f"{value_sum} / max(value_count) AS value_avg"),
-        F.expr("max(value_count) AS value_count"),
+def _prefer_revised(hours: DataFrame) -> DataFrame:
+    """Take the values of the revised row, which names no delivery, and keep the stored delivery."""
+    values = ("value_sum", "value_avg", "value_count")
+    return hours.groupBy(*HOUR_KEYS).agg(
+        *(F.expr(f"max_by({name}, last_delivery IS NULL) AS {name}") for name in values),
         F.expr("max(last_delivery) AS last_delivery"),
     )
-    return hours.where("value_count IS NOT NULL")
 
 
-def _revised_hours(
-    chartevents: DataFrame, stays: DataFrame, old_items: DataFrame, new_items: DataFrame
-) -> DataFrame:
+def _differing_rules(old_items: DataFrame, new_items: DataFrame) -> DataFrame:
     new_rules = new_items.select("itemid", *_RULE).toDF("itemid", *_NEW_RULE)
-    both = old_items.join(new_rules, "itemid", "full")
+    both = materialize(old_items.select("itemid", *_RULE).join(new_rules, "itemid", "full"))
     if not both.where("impute IS NULL OR new_impute IS NULL").isEmpty():
         raise ValueError("a revision must have ranges for the same items as before")
-    differing = both.where(f"({', '.join(_RULE)}) <> ({', '.join(_NEW_RULE)})")
+    return both.where(F.array(*_RULE) != F.array(*_NEW_RULE))
 
-    events = chart_events(of_ranged_items(chartevents, differing), stays)
-    old_value, new_value = cleaned_value(*_RULE), cleaned_value(*_NEW_RULE)
-    is_changed = (is_implausible(*_RULE[:2]) != is_implausible(*_NEW_RULE[:2])) | (old_value != new_value)
+
+def _revised_hours(chartevents: DataFrame, stays: DataFrame, rules: DataFrame) -> DataFrame:
+    events = chart_events(of_ranged_items(chartevents, rules), stays)
+    judged_twice = with_ranges(events, rules, "inner").withColumns(
+        {
+            "old": cleaned_value(*_RULE),
+            "new": cleaned_value(*_NEW_RULE),
+            "verdict_differs": is_implausible(*_RULE[:2]) != is_implausible(*_NEW_RULE[:2]),
+        }
+    )
     hours = per_hour(
-        with_ranges(events, differing, "inner"),
-        F.count_if(is_changed).alias("changed_count"),
-        F.avg(old_value).alias("old_avg"),
-        F.avg(new_value).alias("new_avg"),
-        F.sum(new_value).alias("new_sum"),
+        judged_twice.dropna(subset=["valueuom", "new"]),
+        F.expr("count_if(verdict_differs OR old <> new) AS changed_count"),
+        F.expr("avg(old) AS old_avg"),
+        F.expr("avg(new) AS new_avg"),
+        F.expr("sum(new) AS value_sum"),
+        F.expr("count(*) AS value_count"),
     )
-    changed = hours.where("valueuom IS NOT NULL AND changed_count > 0")
-    return changed.select(*HOUR_KEYS, "changed_count", "old_avg", "new_avg", "new_sum")
+    return hours.where("changed_count > 0")

@@ -1,4 +1,4 @@
-"""A Parquet table that takes each named delivery exactly once.
+"""A Parquet table that takes each delivery exactly once.
 
 Rows lie in one folder per period of time, and a delivery reads and writes only the periods that
 it touches. Files are never changed. A delivery writes new ones and then a small receipt that
@@ -12,8 +12,6 @@ from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from datetime import timedelta
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +23,9 @@ from wardflow.sources.files import Location
 
 DEFAULT_PERIOD = 30 * DAY
 
+# A delivery is known by a number or a name.
+Delivery = int | str
+
 
 @dataclass(frozen=True)
 class Receipt:
@@ -36,25 +37,32 @@ class Receipt:
     periods: dict[str, list[str]] = field(default_factory=dict)
 
 
+@dataclass(frozen=True)
+class Layout:
+    """A table's columns, its key (null equals null) and the never-null `time` that divides it.
+
+    Rows of one key must always have the same time.
+    """
+
+    schema: StructType
+    key: Sequence[str]
+    time: str
+
+
 class DeliveryTable:
-    """A stored table with `schema`, divided by its never-null column `time`. One writer at a time.
+    """A stored table that deliveries change key by key, for one writer at a time.
 
     A merge rewrites whole periods, so choose `period` short enough for that to be cheap.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        schema: StructType,
-        time: str,
-        period: timedelta = DEFAULT_PERIOD,
+        self, spark: SparkSession, folder: str, layout: Layout, period: timedelta = DEFAULT_PERIOD
     ) -> None:
-        self.spark, self.folder, self.schema = spark, str(folder).rstrip("/"), schema
+        self.spark, self.folder, self.layout = spark, str(folder).rstrip("/"), layout
         self._period = period
-        self._period_of_row = period_number(time, period).alias("period")
+        self._period_of_row = period_number(layout.time, period).alias("period")
 
-    def has(self, delivery: str) -> bool:
+    def has(self, delivery: Delivery) -> bool:
         """Whether a delivery has been applied."""
         return self._receipt(_checked(delivery)) is not None
 
@@ -66,35 +74,40 @@ class DeliveryTable:
         """The stored rows of just the periods that the times of `rows` fall in."""
         return self._scan(self._touched_by(rows, self._latest()))
 
-    def written_by(self, delivery: str) -> DataFrame:
+    def written_by(self, delivery: Delivery) -> DataFrame:
         """The rows that an applied delivery wrote; after `insert_new`, those that were new."""
         receipt = self._receipt(_checked(delivery))
         periods = (period for period, data in receipt.periods.items() if receipt.wrote in data)
         return self._scan({period: [receipt.wrote] for period in periods})
 
     def merge(
-        self, delivery: str, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]
+        self, delivery: Delivery, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]
     ) -> None:
-        """Replace the touched periods with `combine` of their stored rows and `changes` together."""
+        """Store `changes` as they are for new keys, and `combine` them with the rows of known keys.
+
+        Other rows of the touched periods are copied over. They are not shuffled as long as the
+        delivery is small enough for Spark to broadcast its keys.
+        """
         if self.has(delivery):
             return
         before = self._latest()
         with self._reading(changes, before) as touched:
-            merged = combine(concatenate(self._scan(touched), changes))
-            self._commit(delivery, before, merged, replaces=touched)
-
-    def insert_new(self, delivery: str, rows: DataFrame, key: Sequence[str]) -> None:
-        """Add the rows, themselves distinct, whose key is not stored yet. Null keys are equal.
-
-        Rows of one key must agree in their time.
-        """
+            if not touched:
+                self._commit(delivery, before, self._gathered(changes))
+                return
+            stored = self._scan(touched)
+            merged = combine(concatenate(self._by_key(stored, changes, "left_semi"), changes))
+            others = self._by_key(stored, changes, "left_anti").select("*", self._period_of_row)
+            self._commit(delivery, before, concatenate(self._gathered(merged), others), touched)
+
+    def insert_new(self, delivery: Delivery, rows: DataFrame) -> None:
+        """Add those of `rows`, one per key, whose key is not stored yet. Nothing is rewritten."""
         if self.has(delivery):
             return
         before = self._latest()
         with self._reading(rows, before) as touched:
-            stored = self._scan(touched).selectExpr(*(f"{name} AS _{name}" for name in key))
-            same_key = reduce(and_, (F.expr(f"{name} <=> _{name}") for name in key))
-            self._commit(delivery, before, rows.join(stored, same_key, "left_anti"), replaces=())
+            known = self._by_key(self._scan(touched), rows, "left_semi")
+            self._commit(delivery, before, self._gathered(self._by_key(rows, known, "left_anti")))
 
     def unused_folders(self) -> list[str]:
         """Folders that the table no longer reads, for a retention job to remove while it is idle."""
@@ -119,13 +132,21 @@ class DeliveryTable:
         touched = {str(row.period) for row in rows.select(self._period_of_row).distinct().collect()}
         return {period: data for period, data in receipt.periods.items() if period in touched}
 
+    def _by_key(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+        keys = others.selectExpr(*(f"{name} AS _{name}" for name in self.layout.key))
+        same_key = " AND ".join(f"{name} <=> _{name}" for name in self.layout.key)
+        return rows.join(keys, F.expr(same_key), how)
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Rows brought together by period, for few files; Spark splits a period that is large."""
+        with_period = rows.select(*self.layout.schema.names, self._period_of_row)
+        return with_period.hint("rebalance", "period")
+
     def _commit(
-        self, delivery: str, before: Receipt, rows: DataFrame, replaces: Collection[str]
+        self, delivery: Delivery, before: Receipt, rows: DataFrame, replaces: Collection[str] = ()
     ) -> None:
         data = uuid.uuid4().hex
-        by_period = rows.select(*self.schema.names, self._period_of_row).hint("rebalance", "period")
-        by_period.write.parquet(f"{self.folder}/data/{data}", partitionBy="period")
-
+        rows.write.parquet(f"{self.folder}/data/{data}", partitionBy="period")
         periods = {period: kept for period, kept in before.periods.items() if period not in replaces}
         for period in self._periods_in(data):
             periods[period] = [*periods.get(period, []), data]
@@ -151,8 +172,8 @@ class DeliveryTable:
 
     def _scan(self, periods: dict[str, list[str]]) -> DataFrame:
         if not periods:
-            return self.spark.range(1).to(self.schema).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*self._paths(periods))
+            return self.spark.range(1).to(self.layout.schema).limit(0)
+        return self.spark.read.schema(self.layout.schema).parquet(*self._paths(periods))
 
     def _paths(self, periods: dict[str, list[str]]) -> list[str]:
         return [self._path(data, period) for period, folders in periods.items() for data in folders]
@@ -164,7 +185,7 @@ class DeliveryTable:
         return Location(self.spark, f"{self.folder}/{name}")
 
 
-def _checked(delivery: str) -> str:
-    if not re.fullmatch(r"[A-Za-z0-9_-]+", delivery):
-        raise ValueError(f"a delivery's name may hold letters, digits, - and _, unlike {delivery!r}")
-    return delivery
+def _checked(delivery: Delivery) -> str:
+    if not re.fullmatch(r"[A-Za-z0-9_-]+", str(delivery)):
+        raise ValueError(f"the name {delivery!r} may only hold letters, digits, - and _")
+    return str(delivery)

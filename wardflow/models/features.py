@@ -1,4 +1,4 @@
-"""Model inputs: arrays of doubles in which 0 stands for a typical or an unknown value."""
+"""Model inputs from a stay's first day, and from the hours before each of its hours."""
 
 from collections.abc import Mapping, Sequence
 
@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from wardflow.series.stay_hours import STAY_HOUR, every_hour, variables_as_columns
 
+# The first of the earlier hours that each trailing mean covers.
+_LOOK_BACKS = {"recent": -3, "shift": -8, "stay": Window.unboundedPreceding}
+
 
 def is_held_out() -> Column:
     """Every fifth subject is kept out of training, with all their stays, to judge a model on."""
@@ -26,6 +29,11 @@ def first_day_values(
     return stays.join(per_stay, "icustay_id", "left").withColumn("inputs", inputs).drop("found")
 
 
+def inputs_with_age() -> Column:
+    """`inputs` with the patient's age at the end."""
+    return F.expr("array_append(inputs, age_adjusted) AS inputs")
+
+
 def standardize(rows: DataFrame, learn_from: DataFrame, limit: float | None = None) -> DataFrame:
     """Turn `inputs` into standard scores by the means and deviations in `learn_from`.
 
@@ -53,28 +61,32 @@ def standardize(rows: DataFrame, learn_from: DataFrame, limit: float | None = No
     return rows.withColumn("inputs", F.transform("inputs", score))
 
 
+def past_columns(variable_count: int) -> list[str]:
+    """The columns of `hourly_history` that look only at earlier hours."""
+    return [f"{kind}_{slot}" for slot in range(variable_count) for kind in ("latest", *_LOOK_BACKS)]
+
+
 def hourly_history(
     cohort: DataFrame, stay_hours: DataFrame, standards: Mapping[str, float]
 ) -> DataFrame:
     """One row per stay and hour with what was known of some variables before that hour.
 
     `standards` maps each variable to its standard value. For the n-th, `now_n` is the hour's own
-    mean or null. `past_n` is an array that looks only at earlier hours: the latest mean, and the
-    means over 3 hours, 8 hours and the whole stay, all less the standard value.
+    mean or null. `latest_n` is the last earlier mean, or else the standard value, and stands in
+    for the means over earlier hours (`recent_n`, `shift_n`, `stay_n`) where those have no reading.
     """
-    columns = {f"now_{slot}": variable for slot, variable in enumerate(standards)}
-    hours = every_hour(cohort).select(*STAY_HOUR, "subject_id", "intime", "age_adjusted", "gender")
-    if not standards:
-        return hours
     stay = Window.partitionBy("icustay_id").orderBy("hour_in")
-    frames = [stay.rowsBetween(first, -1) for first in (-3, -8, Window.unboundedPreceding)]
-
-    def past(slot: int, standard: float) -> Column:
-        excess = F.col(f"now_{slot}") - standard
-        latest = F.coalesce(F.last(excess, ignorenulls=True).over(frames[-1]), F.lit(0.0))
-        return F.array(latest, *(F.coalesce(F.avg(excess).over(frame), latest) for frame in frames))
+    frames = {kind: stay.rowsBetween(first, -1) for kind, first in _LOOK_BACKS.items()}
+    past = {}
+    for slot, standard in enumerate(standards.values()):
+        now = F.col(f"now_{slot}")
+        latest = F.coalesce(F.last(now, ignorenulls=True).over(frames["stay"]), F.lit(standard))
+        past[f"latest_{slot}"] = latest
+        for kind, frame in frames.items():
+            past[f"{kind}_{slot}"] = F.coalesce(F.avg(now).over(frame), latest)
 
-    measured = hours.join(variables_as_columns(stay_hours, columns), list(STAY_HOUR), "left")
-    return measured.withColumns(
-        {f"past_{slot}": past(slot, standard) for slot, standard in enumerate(standards.values())}
-    )
+    columns = {f"now_{slot}": variable for slot, variable in enumerate(standards)}
+    hours = every_hour(cohort).select(*STAY_HOUR, "subject_id", "intime", "age_adjusted")
+    if columns:
+        hours = hours.join(variables_as_columns(stay_hours, columns), list(STAY_HOUR), "left")
+    return hours.withColumns(past)

@@ -7,7 +7,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from wardflow.models.features import hourly_history, is_held_out
+from wardflow.models.features import hourly_history, is_held_out, past_columns
 from wardflow.operators.concurrency import side_by_side
 from wardflow.sources.workspace import materialize
 
@@ -28,12 +28,13 @@ def fill_gaps(
 
     def estimates(target: str) -> Column:
         slot, limits = list(bounds).index(target), bounds[target]
-        learned = _fit(history, _inputs(standards, slot), f"now_{slot}", limits.impute)
-        within_range = F.greatest(F.least(learned, F.lit(limits.valid_high)), F.lit(limits.valid_low))
+        others = (f"coalesce(now_{n}, latest_{n})" for n in range(len(bounds)) if n != slot)
+        learned = _fit(history, [*past_columns(len(bounds)), *others], slot)
+        capped = F.least(learned, F.lit(limits.valid_high))
         return F.struct(
             F.lit(target).alias("variable"),
             F.col(f"now_{slot}").alias("observed"),
-            within_range.alias("estimate"),
+            F.greatest(capped, F.lit(limits.valid_low)).alias("estimate"),
         )
 
     known = [target for target in targets if target in bounds]
@@ -43,21 +44,15 @@ def fill_gaps(
     )
 
 
-def _inputs(standards: Mapping[str, float], target_slot: int) -> Column:
-    changes = [
-        F.coalesce(F.expr(f"now_{slot} - past_{slot}[0]") - standard, F.lit(0.0))
-        for slot, standard in enumerate(standards.values())
-        if slot != target_slot
-    ]
-    return F.concat(*(f"past_{slot}" for slot in range(len(standards))), F.array(*changes))
-
-
-def _fit(history: DataFrame, inputs: Column, label: str, standard: float) -> Column:
-    """The least-squares prediction as an expression; the standard value if nothing was observed."""
-    training = history.where(f"NOT held_out AND {label} IS NOT NULL")
+def _fit(history: DataFrame, inputs: Sequence[str], slot: int) -> Column:
+    """The least-squares prediction as an expression; the latest value if nothing was observed."""
+    training = history.where(f"NOT held_out AND now_{slot} IS NOT NULL").select(
+        F.col(f"now_{slot}").alias("label"),
+        array_to_vector(F.array(*map(F.expr, inputs))).alias("features"),
+    )
     if training.isEmpty():
-        return F.lit(standard)
-    learner = LinearRegression(labelCol=label, solver="normal", regParam=0.05)
-    model = learner.fit(training.select(label, array_to_vector(inputs).alias("features")))
-    terms = F.zip_with(inputs, F.lit(model.coefficients.toArray().tolist()), lambda x, w: x * w)
-    return F.aggregate(terms, F.lit(model.intercept), lambda total, term: total + term)
+        return F.col(f"latest_{slot}")
+    model = LinearRegression(solver="normal", regParam=0.05).fit(training)
+    weights = model.coefficients.toArray().tolist()
+    terms = (f"{weight!r}D * {term}" for weight, term in zip(weights, inputs, strict=True))
+    return F.expr(" + ".join(terms)) + model.intercept

@@ -3,7 +3,7 @@
 Cleaning finds an item's range by its exact label, so "Pulse Rate" escapes the range of "Pulse
 rate". Each item is compared with the items that do have a range, on three kinds of evidence
 scored from 0 to 1: its label, its usual unit and its values. The readings are read once, into a
-small sketch per item; everything after that is as large as the dictionary.
+small profile per item; everything after that is as large as the dictionary.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -60,14 +60,21 @@ def suggest_variables(events: DataFrame, items: DataFrame, ranges: DataFrame) ->
 
 
 def _value_profiles(events: DataFrame) -> DataFrame:
-    return (
-        events.where(is_finite(F.col("value")))
-        .groupBy("itemid")
-        .agg(
-            F.expr("count(*) AS value_count"),
-            F.mode("valueuom", deterministic=True).alias("usual_unit"),
-            F.percentile_approx("value", _QUANTILES, 1000).alias("quantiles"),
-        )
+    """Per item, its finite values in number, and their quantiles in its most common unit.
+
+    Values are cut to three significant digits, which bounds the counters that one item needs.
+    """
+    counts = materialize(events.groupBy("itemid", "valueuom", "value").count())
+    coarse = F.format_string("%.2e", "value").try_cast("double")
+    per_unit = (
+        counts.where(is_finite(F.col("value")))
+        .groupBy("itemid", "valueuom")
+        .agg(F.sum("count").alias("n"), F.percentile(coarse, _QUANTILES, F.col("count")).alias("q"))
+    )
+    return per_unit.groupBy("itemid").agg(
+        F.expr("sum(n) AS value_count"),
+        F.expr("max(struct(n, valueuom)).valueuom AS usual_unit"),
+        F.expr("max(struct(n, valueuom, q)).q AS quantiles"),
     )
 
 

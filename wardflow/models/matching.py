@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.models.classifier import with_probability
-from wardflow.models.features import first_day_values, standardize
+from wardflow.models.features import first_day_values, inputs_with_age, standardize
 from wardflow.operators.joins import lookup_join
 from wardflow.operators.ordered import as_of_join
 from wardflow.operators.unions import concatenate
@@ -28,12 +28,10 @@ def matched_controls(
 
     The propensity is learned from age and from the first value of each variable.
     """
-    stays = cohort.join(first_starts(episodes), "icustay_id", "left").selectExpr(
-        "icustay_id", "age_adjusted", "int(onset IS NOT NULL) AS label"
-    )
+    stays = cohort.join(first_starts(episodes), "icustay_id", "left")
     examples = materialize(
-        first_day_values(stays, first_day, variables, ["value_first"]).withColumn(
-            "inputs", F.array_append("inputs", F.col("age_adjusted"))
+        first_day_values(stays, first_day, variables, ["value_first"]).select(
+            "icustay_id", F.expr("int(onset IS NOT NULL) AS label"), inputs_with_age()
         )
     )
     scaled = standardize(examples, examples, limit=4.0)

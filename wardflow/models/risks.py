@@ -11,22 +11,38 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.times import HOUR, micros, micros_between
 from wardflow.models.classifier import with_probability
-from wardflow.models.features import first_day_values, hourly_history, is_held_out, standardize
+from wardflow.models.features import (
+    first_day_values,
+    hourly_history,
+    inputs_with_age,
+    is_held_out,
+    past_columns,
+    standardize,
+)
+from wardflow.series.stay_hours import STAY_HOUR
 from wardflow.sources.workspace import materialize
 from wardflow.treatments.starts import first_starts
 
 STATISTICS = ("value_mean", "value_min", "value_max", "value_last")
 CATEGORIES = ("gender", "admission_type", "first_careunit")
+
+# Standard deviations beyond which a first-day value counts no further.
 SCORE_LIMIT = 3.0
 
+# Ridge weights. The first day has over a hundred inputs that largely repeat one another.
+FIRST_DAY_PENALTY, ONSET_PENALTY = 150.0, 30.0
+
 
 def first_day_risk(stays: DataFrame, first_day: DataFrame, variables: Sequence[str]) -> DataFrame:
     """The `risk` that a stay's `label` is 1, from its first day, its age and three categories."""
-    wanted = stays.select("icustay_id", "subject_id", is_held_out(), "label", "age_adjusted", *CATEGORIES)
-    examples = first_day_values(wanted, first_day, variables, STATISTICS).withColumn(
-        "inputs", F.array_append("inputs", F.col("age_adjusted"))
+    examples = materialize(
+        first_day_values(stays, first_day, variables, STATISTICS).select(
+            "icustay_id", "subject_id", is_held_out(), "label", inputs_with_age(), *CATEGORIES
+        )
     )
-    scored = _with_risk(examples, CATEGORIES, penalty=150.0)
+    training = ~F.col("held_out")
+    scaled = standardize(examples, examples.where(training), SCORE_LIMIT)
+    scored = with_probability(scaled, training, "risk", FIRST_DAY_PENALTY, CATEGORIES)
     return scored.select("icustay_id", "subject_id", "held_out", "label", _rounded_risk())
 
 
@@ -37,29 +53,18 @@ def onset_risk(
     episodes: DataFrame,
     horizon: timedelta = 4 * HOUR,
 ) -> DataFrame:
-    """At each full hour before a stay's first episode, the `risk` that it starts within `horizon`."""
+    """At each full hour before a stay's first episode, the `risk` of its start within `horizon`."""
     wait = micros_between("intime", "onset") - F.col("hour_in") * micros(HOUR)
-    pasts = (f"past_{slot}" for slot in range(len(standards)))
-    examples = (
+    inputs = F.array(F.log("hour_in"), "age_adjusted", *past_columns(len(standards)))
+    label = F.when(wait <= micros(horizon), 1).otherwise(0)
+    examples = materialize(
         hourly_history(cohort, stay_hours, standards)
         .join(first_starts(episodes), "icustay_id", "left")
         .where((F.col("hour_in") > 0) & F.coalesce(wait > 0, F.lit(True)))
-        .select(
-            "icustay_id",
-            "hour_in",
-            is_held_out(),
-            F.when(wait <= micros(horizon), 1).otherwise(0).alias("label"),
-            F.concat(F.array(F.log("hour_in"), "age_adjusted"), *pasts).alias("inputs"),
-        )
+        .select(*STAY_HOUR, is_held_out(), label.alias("label"), inputs.alias("inputs"))
     )
-    scored = _with_risk(examples, (), penalty=30.0)
-    return scored.select("icustay_id", "hour_in", "held_out", "label", _rounded_risk())
-
-
-def _with_risk(examples: DataFrame, categories: Sequence[str], penalty: float) -> DataFrame:
-    stored, training = materialize(examples), ~F.col("held_out")
-    scaled = standardize(stored, stored.where(training), SCORE_LIMIT)
-    return with_probability(scaled, training, "risk", penalty, categories)
+    scored = with_probability(examples, ~F.col("held_out"), "risk", ONSET_PENALTY)
+    return scored.select(*STAY_HOUR, "held_out", "label", _rounded_risk())
 
 
 def _rounded_risk() -> Column:

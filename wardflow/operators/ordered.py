@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
-from wardflow.functions.times import DAY, MINUTE, micros, period_number
+from wardflow.functions.times import DAY, MICROSECOND, MINUTE, micros, period_number, shift
 from wardflow.operators.sizing import is_small
 from wardflow.operators.unions import concatenate
 
@@ -71,7 +71,7 @@ def running_totals(
     carried = _earlier_blocks(blocked, keys, totals, Window.unboundedPreceding)
     return (
         concatenate(blocked.withColumn("_own", F.lit(True)), carried)
-        .withColumns(_over(totals, so_far.partitionBy(*keys, "_block")))
+        .withColumns(_over(totals, so_far.partitionBy("_block", *keys)))
         .where("_own")
         .drop("_at", "_block", "_own")
     )
@@ -94,34 +94,30 @@ def trailing_totals(
     """
     if span <= timedelta(0) or micros(span) % blocks:
         raise ValueError(f"a span of {span} cannot be cut into {blocks} equal blocks")
-    own = rows.withColumns(
+    blocked = rows.withColumns({"_block": period_number(time, span / blocks), **_inputs(totals)})
+    copies = blocked.withColumn("_tail", F.expr("explode(array(false, true))")).withColumns(
         {
-            "_at": F.unix_micros(time),
-            "_block": period_number(time, span / blocks),
-            "_own": F.lit(True),
-            **_inputs(totals),
+            "_block": F.expr(f"_block + if(_tail, {blocks}, 0)"),
+            time: F.when(F.col("_tail"), shift(time, span - MICROSECOND)).otherwise(F.col(time)),
         }
     )
-    tails = {f"_tail_{name}": total for name, total in totals.items()}
-    leaving = own.select(
-        *keys,
-        (F.col("_at") + (micros(span) - 1)).alias("_at"),
-        (F.col("_block") + blocks).alias("_block"),
-        *(F.col(name).alias(f"_tail_{name}") for name in totals),
-    )
-    whole_blocks = _earlier_blocks(own, keys, totals, 1 - blocks)
-    block = Window.partitionBy(*keys, "_block")
+    block = Window.partitionBy("_block", *keys)
+    from_the_end = block.orderBy(F.desc(time))
+    tails = {
+        f"_tail_{name}": total.aggregate(F.expr(f"if(_tail, {name}, NULL)")).over(from_the_end)
+        for name, total in totals.items()
+    }
     combined = {
         name: total.combine(F.col(name), F.col(f"_tail_{name}")) for name, total in totals.items()
     }
     return (
-        concatenate(own, leaving, whole_blocks)
-        .withColumns(_over(tails, block.orderBy(F.desc("_at"))))
-        .where("_own OR _at IS NULL")
-        .withColumns(_over(totals, block.orderBy("_at")))
-        .where("_own")
+        concatenate(copies, _earlier_blocks(blocked, keys, totals, 1 - blocks))
+        .withColumns(tails)
+        .where("_tail IS NOT TRUE")
+        .withColumns(_over(totals, block.orderBy(time)))
+        .where("NOT _tail")
         .withColumns(combined)
-        .drop("_at", "_block", "_own", *tails)
+        .drop("_block", "_tail", *tails)
     )
 
 

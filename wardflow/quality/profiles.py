@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardflow.functions.numbers import is_finite
+from wardflow.functions.numbers import finite_or_null
 from wardflow.functions.times import calendar_day
 from wardflow.functions.units import classify_unit
 from wardflow.operators.unions import concatenate
@@ -43,17 +43,17 @@ def item_quantiles(events: DataFrame, accuracy: int = 4000) -> DataFrame:
     Each task sends one small sketch per item. A quantile's rank is off by at most 1 / `accuracy`.
     """
     sketched = (
-        events.where(is_finite(F.col("value")))
+        events.withColumn("value", finite_or_null(F.col("value")))
         .groupBy("itemid")
         .agg(
-            F.expr("count(*) AS value_count"),
+            F.expr("count(value) AS value_count"),
             F.expr("min(value) AS value_min"),
             F.expr("max(value) AS value_max"),
             F.percentile_approx("value", list(QUANTILES.values()), accuracy).alias("quantiles"),
         )
     )
     named = {name: F.col("quantiles")[index] for index, name in enumerate(QUANTILES)}
-    return sketched.withColumns(named).drop("quantiles")
+    return sketched.where("value_count > 0").withColumns(named).drop("quantiles")
 
 
 def item_reach(chartevents: DataFrame, precision: int = 14) -> DataFrame:

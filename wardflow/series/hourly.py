@@ -18,13 +18,11 @@ def drop_incomplete(events: DataFrame, keep_unitless: bool = False) -> DataFrame
 
 def per_hour(events: DataFrame, *aggregates: Column) -> DataFrame:
     """Aggregate events per series and clock hour [charttime_start, charttime_end)."""
+    hour = period_number("charttime", HOUR).alias("_hour")
+    totals = events.groupBy(*SERIES_KEYS, hour).agg(*aggregates)
     start, end = hour_bounds(F.col("_hour"))
-    return (
-        events.groupBy(*SERIES_KEYS, period_number("charttime", HOUR).alias("_hour"))
-        .agg(*aggregates)
-        .withColumns({"charttime_start": start, "charttime_end": end})
-        .drop("_hour")
-    )
+    results = totals.columns[-len(aggregates) :]
+    return totals.select(*SERIES_KEYS, start, end, *results).toDF(*HOUR_KEYS, *results)
 
 
 def hourly_values(events: DataFrame, keep_unitless: bool = False) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardflow.cleaning.readings import chart_readings
 from wardflow.functions.times import HOUR, period_number, shift
-from wardflow.incremental.table import DEFAULT_PERIOD, DeliveryTable
+from wardflow.incremental.table import DEFAULT_PERIOD, DeliveryTable, Layout
 from wardflow.operators.unions import concatenate
 from wardflow.preparation.episodes import drug_episodes
 from wardflow.schemas import DOUBLE, LONG, TEXT, TIME, record
@@ -15,8 +15,11 @@ from wardflow.sources.workspace import materialize
 from wardflow.vocabulary import ANY_VASOPRESSOR, LOW_PRESSURE, MEAN_PRESSURE
 
 # A signal is an alert, which has a pressure, or a start, which has a drug.
-SIGNAL = record(icustay_id=LONG, time=TIME, drug=TEXT, pressure=DOUBLE)
-MATCH = record(icustay_id=LONG, charttime=TIME, drug=TEXT, starttime=TIME, pressure=DOUBLE)
+SIGNAL = record(icustay_id=LONG, time=TIME, drug=TEXT)
+SIGNALS = Layout(record(SIGNAL, pressure=DOUBLE), SIGNAL.names, "time")
+
+MATCH = record(icustay_id=LONG, charttime=TIME, drug=TEXT, starttime=TIME)
+MATCHES = Layout(record(MATCH, pressure=DOUBLE), MATCH.names, "charttime")
 
 
 class PressureBeforeDrug:
@@ -39,18 +42,17 @@ class PressureBeforeDrug:
         self.folder, self.stays, self.within = folder, stays, within
         self.pressure_items = ranged_items.where(F.col("label") == MEAN_PRESSURE)
         spark = stays.sparkSession
-        self.signals = DeliveryTable(spark, f"{folder}/signals", SIGNAL, "time", period)
-        self.table = DeliveryTable(spark, f"{folder}/matches", MATCH, "charttime", period)
+        self.signals = DeliveryTable(spark, f"{folder}/signals", SIGNALS, period)
+        self.table = DeliveryTable(spark, f"{folder}/matches", MATCHES, period)
 
     def apply(self, delivery: int, rows: DataFrame) -> None:
         """Store the signals of a batch and match them with all signals near them in time."""
-        name = f"delivery-{delivery}"
         new = materialize(self._signals_in(rows))
-        self.signals.merge(name, new, _lowest_pressure)
+        self.signals.merge(delivery, new, _lowest_pressure)
         reach = F.array(shift("time", -self.within), F.col("time"), shift("time", self.within))
         near = self.signals.read_around(new.select(F.explode(reach).alias("time")))
         matches = concatenate(self._match(new, near), self._match(near, new))
-        self.table.merge(name, matches, _lowest_pressure)
+        self.table.merge(delivery, _lowest_pressure(matches), _lowest_pressure)
 
     def read(self) -> DataFrame:
         """The matches so far, each with the lowest pressure of its alert."""
@@ -79,7 +81,7 @@ class PressureBeforeDrug:
             "drug",
         )
         follows = F.col("starttime").between(F.col("charttime"), shift("charttime", self.within))
-        return alerts.join(starts, ["icustay_id", "block"]).where(follows).select(*MATCH.names)
+        return alerts.join(starts, ["icustay_id", "block"]).where(follows).drop("block")
 
 
 def _lowest_pressure(rows: DataFrame) -> DataFrame:

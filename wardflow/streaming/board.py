@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardflow.cleaning.readings import chart_readings
-from wardflow.incremental.table import DEFAULT_PERIOD, DeliveryTable
+from wardflow.incremental.table import DEFAULT_PERIOD, DeliveryTable, Layout
 from wardflow.schemas import DOUBLE, FLAG, LONG, TEXT, TIME, record
 
 SERIES = record(icustay_id=LONG, intime=TIME, variable=TEXT)
 SCHEMA = record(SERIES, charttime=TIME, row_id=LONG, value=DOUBLE, replaced=FLAG)
+BOARD = Layout(SCHEMA, ["icustay_id", "variable"], "intime")
 
 
 class LatestReadings:
@@ -27,12 +28,12 @@ class LatestReadings:
         period: timedelta = DEFAULT_PERIOD,
     ) -> None:
         self.folder, self.stays, self.ranged_items = folder, stays, ranged_items
-        self.table = DeliveryTable(stays.sparkSession, folder, SCHEMA, "intime", period)
+        self.table = DeliveryTable(stays.sparkSession, folder, BOARD, period)
 
     def apply(self, delivery: int, chartevents: DataFrame) -> None:
         """Update the board with a batch of raw readings."""
         readings = chart_readings(chartevents, self.stays, self.ranged_items, ["intime", "row_id"])
-        self.table.merge(f"delivery-{delivery}", _two_latest(readings), _two_latest)
+        self.table.merge(delivery, _two_latest(readings), _two_latest)
 
     def read(self) -> DataFrame:
         """One row per stay and variable, with its latest and its previous reading."""

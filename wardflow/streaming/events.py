@@ -5,11 +5,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 
 from wardflow.cleaning.outliers import impute_outliers
-from wardflow.incremental.table import DEFAULT_PERIOD, DeliveryTable
+from wardflow.incremental.table import DEFAULT_PERIOD, DeliveryTable, Layout
 from wardflow.preparation.events import chart_events, lab_events
 from wardflow.schemas import EVENTS, LONG, record
 
-IDENTIFIED_EVENTS = record(record(row_id=LONG), EVENTS)
+CHART_EVENTS = Layout(record(record(row_id=LONG), EVENTS), ["row_id"], "charttime")
+LAB_EVENTS = Layout(EVENTS, EVENTS.names, "charttime")
 
 
 class CleanChartEvents:
@@ -23,13 +24,13 @@ class CleanChartEvents:
         period: timedelta = DEFAULT_PERIOD,
     ) -> None:
         self.folder, self.stays, self.ranged_items = folder, stays, ranged_items
-        self.table = DeliveryTable(stays.sparkSession, folder, IDENTIFIED_EVENTS, "charttime", period)
+        self.table = DeliveryTable(stays.sparkSession, folder, CHART_EVENTS, period)
 
     def apply(self, delivery: int, chartevents: DataFrame) -> None:
         """Store the readings of a batch that are not stored yet."""
         events = chart_events(chartevents, self.stays, ["row_id"])
         cleaned = impute_outliers(events, self.ranged_items).distinct()
-        self.table.insert_new(f"delivery-{delivery}", cleaned, ["row_id"])
+        self.table.insert_new(delivery, cleaned)
 
     def read(self) -> DataFrame:
         """The events so far."""
@@ -41,11 +42,11 @@ class LabEvents:
 
     def __init__(self, folder: str, stays: DataFrame, period: timedelta = DEFAULT_PERIOD) -> None:
         self.folder, self.stays = folder, stays
-        self.table = DeliveryTable(stays.sparkSession, folder, EVENTS, "charttime", period)
+        self.table = DeliveryTable(stays.sparkSession, folder, LAB_EVENTS, period)
 
     def apply(self, delivery: int, labevents: DataFrame) -> None:
         """Store the results of a batch that are not stored yet."""
-        self.table.insert_new(f"delivery-{delivery}", lab_events(labevents, self.stays), EVENTS.names)
+        self.table.insert_new(delivery, lab_events(labevents, self.stays))
 
     def read(self) -> DataFrame:
         """The events so far."""

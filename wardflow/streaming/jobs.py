@@ -54,7 +54,8 @@ def stream_latest_readings(spark: SparkSession, source: str, feeds: Feeds, outpu
 def stream_charting_sessions(spark: SparkSession, source: str, feeds: Feeds, output: str) -> DataFrame:
     """Track each stay's periods of continuous observation, so that monitoring gaps show."""
     table = ChartingSessions(output, Dataset(spark, source).stays)
-    return run_to_end(table, feeds.read(spark, "chartevents"), feeds.every)
+    times = feeds.read(spark, "chartevents").select("icustay_id", "charttime", "valuenum", "error")
+    return run_to_end(table, times, feeds.every)
 
 
 def stream_pressure_before_drug(spark: SparkSession, source: str, feeds: Feeds, output: str) -> DataFrame:

@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.functions.times import HOUR, period_number
-from wardflow.incremental.table import DEFAULT_PERIOD, DeliveryTable
+from wardflow.incremental.table import DEFAULT_PERIOD, DeliveryTable, Layout
 from wardflow.operators.intervals import merge_intervals
-from wardflow.preparation.events import chart_events
+from wardflow.preparation.events import valid_chart_rows
+from wardflow.preparation.stays import join_within_stay
 from wardflow.schemas import LONG, TIME, record
 
 STAY = record(icustay_id=LONG, intime=TIME)
 SCHEMA = record(STAY, session_start=TIME, session_end=TIME, reading_count=LONG)
+SESSIONS = Layout(SCHEMA, ["icustay_id"], "intime")
 
 
 class ChartingSessions:
@@ -29,13 +31,13 @@ class ChartingSessions:
         max_pause: timedelta = 4 * HOUR,
     ) -> None:
         self.folder, self.stays, self.max_pause = folder, stays, max_pause
-        self.table = DeliveryTable(stays.sparkSession, folder, SCHEMA, "intime", period)
+        self.table = DeliveryTable(stays.sparkSession, folder, SESSIONS, period)
 
     def apply(self, delivery: int, chartevents: DataFrame) -> None:
         """Update the sessions with a batch of raw readings."""
         # Readings in one block as long as the pause always share a session, so they go as one row.
         pieces = (
-            chart_events(chartevents, self.stays, ["intime"])
+            join_within_stay(valid_chart_rows(chartevents), self.stays)
             .groupBy(*STAY.names, period_number("charttime", self.max_pause).alias("block"))
             .agg(
                 F.expr("min(charttime) AS session_start"),
@@ -43,7 +45,7 @@ class ChartingSessions:
                 F.expr("count(*) AS reading_count"),
             )
         )
-        self.table.merge(f"delivery-{delivery}", pieces.drop("block"), self._unite)
+        self.table.merge(delivery, self._unite(pieces), self._unite)
 
     def read(self) -> DataFrame:
         """The sessions so far."""
@@ -53,4 +55,4 @@ class ChartingSessions:
         sessions = merge_intervals(
             pieces, STAY.names, "session_start", "session_end", self.max_pause, "reading_count"
         )
-        return sessions.withColumnRenamed("count", "reading_count")
+        return sessions.drop("number").withColumnRenamed("count", "reading_count")

@@ -5,12 +5,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.incremental.table import DEFAULT_PERIOD, DeliveryTable
+from wardflow.incremental.table import DEFAULT_PERIOD, DeliveryTable, Layout
 from wardflow.preparation.episodes import treatment_episodes
 from wardflow.schemas import HOURLY_STARTS, TEXT, record
 from wardflow.treatments.starts import hourly_starts
 
 SCHEMA = record(record(treatment=TEXT), HOURLY_STARTS)
+STARTS = Layout(SCHEMA, ["treatment", "icustay_id", "windowstart"], "windowstart")
 
 
 class TreatmentStarts:
@@ -18,12 +19,12 @@ class TreatmentStarts:
 
     def __init__(self, folder: str, stays: DataFrame, period: timedelta = DEFAULT_PERIOD) -> None:
         self.folder, self.stays = folder, stays
-        self.table = DeliveryTable(stays.sparkSession, folder, SCHEMA, "windowstart", period)
+        self.table = DeliveryTable(stays.sparkSession, folder, STARTS, period)
 
     def apply(self, delivery: int, durations: DataFrame) -> None:
         """Count the episodes of a batch in the hours of their starts."""
         counts = hourly_starts(treatment_episodes(durations, self.stays), ["treatment"])
-        self.table.merge(f"delivery-{delivery}", counts, _add_up)
+        self.table.merge(delivery, counts, _add_up)
 
     def read(self) -> DataFrame:
         """The counts so far."""
