@@ -145,7 +145,8 @@ class AwkwardDelivery:
     def _some_stay_and_time(self, lead: int = 1) -> tuple[dict, datetime]:
         stay = self._one(self.stays[0], self._one(*self.stays), self._one(*self.stays))
         length = (stay["outtime"] or stay["intime"]) - stay["intime"]
-        return stay, stay["intime"] + self._half_hours(-lead, abs(length) // timedelta(minutes=30) + 1)
+        steps = abs(length) // timedelta(minutes=30)
+        return stay, stay["intime"] + self._half_hours(-lead, steps + 1)
 
     def _admission(self, hadm_id: int) -> dict:
         admitted = START + self._half_hours(0, 6) * 20
@@ -170,7 +171,9 @@ class AwkwardDelivery:
             "hadm_id": admission["hadm_id"],
             "first_careunit": self._one("MICU", "SICU", None),
             "intime": entered,
-            "outtime": self._mostly(entered + timedelta(hours=hours) + self._half_hours(0, 0), None),
+            "outtime": self._mostly(
+                entered + timedelta(hours=hours) + self._half_hours(0, 0), None
+            ),
         }
 
     def _reading(self, row_id: int) -> dict:
@@ -195,7 +198,9 @@ class AwkwardDelivery:
             "hadm_id": self._mostly(stay["hadm_id"], None, 9999),
             "charttime": self._mostly(time, stay["intime"], None),
             "itemid": self._one(6, 6, 6, 4, 8),
-            "value": self._mostly(self._one("1.0", "1.00", "1.1", "1.2", "1.3", "1.4"), *_ODD_VALUES),
+            "value": self._mostly(
+                self._one("1.0", "1.00", "1.1", "1.2", "1.3", "1.4"), *_ODD_VALUES
+            ),
             "valuenum": self._mostly(1.0, None, float("nan"), 0.0, -1.0),
             "valueuom": self._mostly("mg/dL", *_ODD_UNITS),
         }
@@ -230,7 +235,9 @@ class AwkwardDelivery:
         number = self._mostly(self.random.randint(1, 3), None)
         return {
             "icustay_id": self._mostly(stay["icustay_id"], 1000, None, 9999),
-            "drug": self._mostly(self._one("dopamine", "vasopressor", *DRUG_LISTS[5:]), "", "Dopa/é"),
+            "drug": self._mostly(
+                self._one("dopamine", "vasopressor", *DRUG_LISTS[5:]), "", "Dopa/é"
+            ),
             "vasonum": number,
             "ventnum": number,
             "starttime": self._mostly(time, time, None),

@@ -30,7 +30,8 @@ def ranged_items(dictionary):
 
 def test_every_item_of_a_label_gets_the_least_range(dictionary):
     def resolved(**options):
-        return ranges.item_ranges(*dictionary, **options).where("itemid < 6").select("itemid", "impute")
+        ranged = ranges.item_ranges(*dictionary, **options)
+        return ranged.where("itemid < 6").select("itemid", "impute")
 
     assert_rows(resolved(), [(1, 84.0), (2, 84.0), (4, 79.0), (5, 79.0)])
     assert_rows(resolved(one_item_per_label=True), [(2, 84.0), (5, 79.0)])
@@ -109,6 +110,8 @@ def test_proposed_ranges_equal_trimming_one_step_at_a_time(spark, cells):
         5: [float(draw.randint(60, 100)) for _ in range(200)] + [700.0, 9999.0, 0.0],
     }
     ignored = [(1, nan), (1, inf), (1, None), *[(6, 1.0)] * 29]
-    events = frame(spark, VALUES, [(item, v) for item, own in values.items() for v in own] + ignored)
+    events = frame(
+        spark, VALUES, [(item, v) for item, own in values.items() for v in own] + ignored
+    )
     expected = [(item, *trimmed(own)) for item, own in values.items()]
     assert_rows(proposals.derive_ranges(events, cells=cells), expected)

@@ -31,7 +31,9 @@ def test_run_passes_parameters_and_stores_in_the_chosen_format(spark, awkward, t
     output = str(tmp_path / "out")
     arguments = ["--set", "itemids=[1, 12]", "--output", output, "--format", "csv"]
     main(["run", "events_for_items", awkward, *arguments])
-    assert_rows(read_table(spark, output, kind="csv").select("itemid").distinct(), [("1",), ("12",)])
+    assert_rows(
+        read_table(spark, output, kind="csv").select("itemid").distinct(), [("1",), ("12",)]
+    )
 
 
 def test_run_lets_a_storing_job_write_its_own_layout(awkward, tmp_path):

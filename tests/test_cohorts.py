@@ -21,7 +21,9 @@ def static_for(spark, *cases):
     stays = [(n, subject, subject, "", *ends) for n, (subject, _, *ends) in enumerate(cases)]
     return selection.static_variables(
         frame(spark, schemas.PATIENTS, patients),
-        frame(spark, schemas.ADMISSIONS, [(subject, 0, subject, at(0)) for subject, *_ in patients]),
+        frame(
+            spark, schemas.ADMISSIONS, [(subject, 0, subject, at(0)) for subject, *_ in patients]
+        ),
         frame(spark, schemas.STAYS, stays),
     )
 
@@ -76,8 +78,14 @@ def test_the_next_stay_begins_strictly_after_this_one_ends(spark):
 
 
 def test_occupancy_counts_a_stay_from_its_start_up_to_but_not_at_its_end(spark):
-    stays = [(1, 7, 70, None, at(1), at(4)), (2, 8, 80, None, at(1) + TICK, at(2.5)), (3, 9, 90, None, at(0))]
-    episodes = [(1, 1, at(-5), at(2)), (1, 2, at(0), at(1.5)), (1, 3, at(3), at(99)), (3, 1, at(0), at(9))]
+    stays = [
+        (1, 7, 70, None, at(1), at(4)),
+        (2, 8, 80, None, at(1) + TICK, at(2.5)),
+        (3, 9, 90, None, at(0)),
+    ]
+    episodes = [
+        (1, 1, at(-5), at(2)), (1, 2, at(0), at(1.5)), (1, 3, at(3), at(99)), (3, 1, at(0), at(9))
+    ]
     result = flow.care_unit_occupancy(
         frame(spark, schemas.STAYS, stays), frame(spark, schemas.VENTILATION_DURATIONS, episodes)
     )

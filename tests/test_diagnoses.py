@@ -45,4 +45,6 @@ def test_links_through_catch_all_admissions_are_still_found(spark, tmp_path, cat
     codes = [f"{number:03d}" for number in range(120)]
     admissions = [draw.sample(codes, draw.randint(1, 4)) for _ in range(300)] + [codes] * catch_alls
     source = write_delivery(tmp_path, diagnoses_icd=named("diagnoses_icd", *coded(admissions)))
-    assert_matches_sql(jobs.diagnosis_clusters(spark, source), source, definition("diagnosis_clusters"))
+    assert_matches_sql(
+        jobs.diagnosis_clusters(spark, source), source, definition("diagnosis_clusters")
+    )

@@ -23,7 +23,9 @@ def check(spark, schema, expression, cases):
 def test_parse_number(spark):
     readable = {" 72 ": 72.0, "7.2e+01": 72.0, "+.5": 0.5, "5.": 5.0, "1e999": inf}
     special = {"nan": nan, "-NAN": nan, "inf": inf, " -Infinity": -inf}
-    unreadable = [None, "", " ", ".", "98.6F", "3d", "0x1p3", "85,0", ">94", "7 2", "72\n", "٧٢", "1e"]
+    unreadable = [
+        None, "", " ", ".", "98.6F", "3d", "0x1p3", "85,0", ">94", "7 2", "72\n", "٧٢", "1e"
+    ]
     cases = [*readable.items(), *special.items(), *((text, None) for text in unreadable)]
     check(spark, "text string", numbers.parse_number(F.col("text")), cases)
 

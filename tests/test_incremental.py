@@ -68,6 +68,7 @@ def test_insert_new_takes_null_keys_as_equal(spark, tmp_path):
 
 def test_a_table_refuses_a_second_writer_another_period_and_odd_names(spark, table):
     rows = frame(spark, COUNTS, [(at(1), 1)])
+    table.merge("first", rows, add_up)
 
     def overtaken(merged):
         table.merge("faster", rows, add_up)
@@ -87,7 +88,9 @@ def test_hourly_vitals_from_deliveries_equal_those_from_all_readings(
     for delivery in (1, 3, 1, 2, 3):
         path = tmp_path / f"{delivery}.parquet"
         write_table(path, "chartevents", awkward_tables["chartevents"][delivery - 1 :: 3])
-        stored = jobs.merge_hourly_vitals(spark, awkward, str(tmp_path / "out"), delivery, str(path))
+        stored = jobs.merge_hourly_vitals(
+            spark, awkward, str(tmp_path / "out"), delivery, str(path)
+        )
     assert_matches_sql(stored.drop("last_delivery"), awkward, definition("hourly_vitals"))
     assert_rows(stored.select("last_delivery").distinct(), [(1,), (2,), (3,)])
 
@@ -103,7 +106,8 @@ def test_a_revision_leaves_what_the_new_ranges_would_have_given(
     output = str(tmp_path / "out")
     jobs.merge_hourly_vitals(spark, awkward, output, 1)
     first, again = (
-        jobs.revise_ranges(spark, awkward, output, "march", str(tmp_path / "ranges")) for _ in range(2)
+        jobs.revise_ranges(spark, awkward, output, "march", str(tmp_path / "ranges"))
+        for _ in range(2)
     )
     assert_rows(first.select("itemid").distinct(), [(1,), (2,), (12,)])
     assert_rows(again, rows_of(first))
@@ -144,7 +148,9 @@ def test_later_deliveries_use_the_revised_ranges(spark, awkward, tmp_path):
     rows = frame(spark, schemas.CHART_ROWS, [reading | {"charttime": at(1), "value": "300"}])
     vitals = HourlyVitals(str(tmp_path), data.stays, data.ranged_items)
     vitals.apply(1, rows)
-    changed = vitals.revise_ranges("wide", rows, data.ranged_items.withColumn("valid_high", F.lit(310.0)))
+    changed = vitals.revise_ranges(
+        "wide", rows, data.ranged_items.withColumn("valid_high", F.lit(310.0))
+    )
     assert_rows(changed, [(1, 1000, 1, "bpm", at(1), 1, 84.0, 300.0)])
     vitals.apply(2, rows)
     assert_rows(vitals.read().select("value_sum", "value_count", "last_delivery"), [(600.0, 2, 2)])

@@ -47,7 +47,9 @@ def first_day_table(source: str, statistic: str, variables, stays) -> pd.DataFra
 
 @pytest.mark.parametrize("delivery", ["awkward", "empty"])
 @pytest.mark.parametrize("name", STATED_PARTS)
-def test_every_row_gets_an_answer_with_little_or_nothing_to_learn_from(spark, request, name, delivery):
+def test_every_row_gets_an_answer_with_little_or_nothing_to_learn_from(
+    spark, request, name, delivery
+):
     source, (learned, stated) = request.getfixturevalue(delivery), STATED_PARTS[name]
     result = jobs_of("models")[name](spark, source)
     assert_matches_sql(result.drop(*learned), source, definition(stated))
@@ -56,7 +58,11 @@ def test_every_row_gets_an_answer_with_little_or_nothing_to_learn_from(spark, re
 
 @pytest.mark.parametrize(
     ("job", "least_area"),
-    [(jobs.predict_mortality, 0.68), (jobs.predict_long_stay, 0.72), (jobs.predict_vasopressor_onset, 0.88)],
+    [
+        (jobs.predict_mortality, 0.68),
+        (jobs.predict_long_stay, 0.72),
+        (jobs.predict_vasopressor_onset, 0.88),
+    ],
 )
 def test_held_out_risks_rank_well_and_are_calibrated(spark, sample, job, least_area):
     held_out = job(spark, sample).where("held_out").toPandas()
@@ -70,12 +76,16 @@ def test_held_out_stays_teach_nothing(spark):
     levels = [draw.gauss(0, 1) for _ in range(200)]
     columns = "icustay_id long, subject_id long, label int, age_adjusted double, "
     columns += ", ".join(f"{name} string" for name in risks.CATEGORIES)
-    measures = "icustay_id long, variable string, " + ", ".join(f"{n} double" for n in risks.STATISTICS)
+    measures = "icustay_id long, variable string, " + ", ".join(
+        f"{n} double" for n in risks.STATISTICS
+    )
 
     def risk_per_stay(flip: bool):
         stays = [(n, n, int((x > 0) != (flip and n % 5 == 0)), 60.0) for n, x in enumerate(levels)]
         values = [(n, "v", *[1e6 if flip and n == 0 else x] * 4) for n, x in enumerate(levels[:-1])]
-        scored = risks.first_day_risk(frame(spark, columns, stays), frame(spark, measures, values), ["v"])
+        scored = risks.first_day_risk(
+            frame(spark, columns, stays), frame(spark, measures, values), ["v"]
+        )
         return scored.where("icustay_id > 0").select("icustay_id", "risk")
 
     assert_rows(risk_per_stay(flip=True), rows_of(risk_per_stay(flip=False)))
@@ -84,10 +94,14 @@ def test_held_out_stays_teach_nothing(spark):
 def test_hourly_models_see_neither_their_own_hour_nor_later_ones(spark):
     draw = random.Random(2)
     columns = "icustay_id long, subject_id long, intime timestamp, icudur long, age_adjusted double"
-    cohort = frame(spark, f"{columns}, gender string", [(n, n, at(0), 12, 50.0 + n) for n in range(20)])
+    cohort = frame(
+        spark, f"{columns}, gender string", [(n, n, at(0), 12, 50.0 + n) for n in range(20)]
+    )
     means = [(n, "v", hour, n + draw.random()) for n in range(20) for hour in range(13)]
     hours = frame(spark, "icustay_id long, variable string, hour_in long, value_mean double", means)
-    changed = hours.withColumn("value_mean", F.expr("if(icustay_id = 5 AND hour_in >= 6, 0, value_mean)"))
+    changed = hours.withColumn(
+        "value_mean", F.expr("if(icustay_id = 5 AND hour_in >= 6, 0, value_mean)")
+    )
     onsets = frame(spark, "icustay_id long, starttime timestamp", [(n, at(9.5)) for n in range(12)])
     bounds = {"v": Row(impute=10.0, valid_low=0.0, valid_high=30.0)}
 
@@ -98,7 +112,9 @@ def test_hourly_models_see_neither_their_own_hour_nor_later_ones(spark):
         before, after = model(hours), model(changed)
         assert_rows(after.where("hour_in <= 6"), rows_of(before.where("hour_in <= 6")))
         next_hour = "icustay_id = 5 AND hour_in = 7"
-        assert after.where(next_hour).first()[-1] != pytest.approx(before.where(next_hour).first()[-1])
+        assert after.where(next_hour).first()[-1] != pytest.approx(
+            before.where(next_hour).first()[-1]
+        )
 
 
 def test_estimates_halve_the_error_of_the_standard_value(spark, sample):
@@ -150,7 +166,9 @@ def test_matched_controls_resemble_the_ventilated_stays(spark, sample):
 @pytest.mark.usefixtures("either_size")
 def test_the_nearest_control_equals_a_search_of_all_controls(spark):
     draw = random.Random(3)
-    stays = [(n, draw.random() < 0.85, draw.randint(0, 64) / 64) for n in draw.sample(range(999), 120)]
+    stays = [
+        (n, draw.random() < 0.85, draw.randint(0, 64) / 64) for n in draw.sample(range(999), 120)
+    ]
 
     def nearest(own):
         distance, control = min((abs(p - own), n) for n, treated, p in stays if not treated)

@@ -29,7 +29,11 @@ TIMED = "key string, time timestamp, value long"
 def points(seed: int, count: int = 150) -> list[tuple]:
     draw = random.Random(seed)
     return [
-        (draw.choice(["hot", "hot", "b", None]), draw.randint(-40, 40), draw.choice([None, 1, 5, -7]))
+        (
+            draw.choice(["hot", "hot", "b", None]),
+            draw.randint(-40, 40),
+            draw.choice([None, 1, 5, -7]),
+        )
         for _ in range(count)
     ]
 
@@ -80,10 +84,13 @@ def test_as_of_join(spark, forward):
     candidates = [row for row in points(4, 40) if row[2] is not None]
 
     def nearest(key, here):
-        offers = [(p, v) for k, p, v in candidates if k == key and (p >= here if forward else p <= here)]
+        offers = [
+            (p, v) for k, p, v in candidates if k == key and (p >= here if forward else p <= here)
+        ]
         return (min if forward else max)(offers, default=(None, None))
 
-    asking, offered = frame(spark, "key string, position long", probes), frame(spark, POINT, candidates)
+    asking = frame(spark, "key string, position long", probes)
+    offered = frame(spark, POINT, candidates)
     position = F.col("position")
     matched = as_of_join(asking, offered, ["key"], position, position, 5, forward)
     result = matched.selectExpr("key", "position", "match.at", "match.value")
@@ -180,5 +187,6 @@ def test_connected_components_follow_long_chains_and_cycles(spark):
 def test_too_many_names_for_a_pivot_fail_instead_of_being_cut(spark):
     names = frame(spark, "name string", [("b",), ("a",), (None,), ("c",), ("a",)])
     assert distinct_names(names, "name") == ["a", "b", "c"]
-    with settings(spark, {"spark.sql.pivotMaxValues": "2"}), pytest.raises(ValueError, match="more"):
+    limit = {"spark.sql.pivotMaxValues": "2"}
+    with settings(spark, limit), pytest.raises(ValueError, match="more"):
         distinct_names(names, "name")

@@ -107,7 +107,9 @@ def test_each_stored_drug_is_read_from_its_own_files(spark, stays, tmp_path):
 
 def test_codes_are_ordered_and_repeated_by_their_groups(spark, stays):
     coded = [(2, "b"), (1, "z"), (None, "q"), (2, "a"), (2, None), (1, "z")]
-    diagnoses = frame(spark, schemas.DIAGNOSES, [(7, 70, *row) for row in coded] + [(7, 80, 1, "x")])
+    diagnoses = frame(
+        spark, schemas.DIAGNOSES, [(7, 70, *row) for row in coded] + [(7, 80, 1, "x")]
+    )
     groups = frame(spark, schemas.CODE_GROUPS, [(1, "a"), (2, "a"), (3, None), (4, "B")])
     plain = codes.diagnosis_codes(diagnoses, stays)
     assert_rows(plain, [(7, 70, stay, ["z", "z", None, "a", "b"]) for stay in (1, 2)])

@@ -19,12 +19,14 @@ GROUP BY ALL ORDER BY ALL
 
 @pytest.fixture(params=["sample", "awkward", "empty"])
 def source(request, samples):
-    return str(samples / "sf0.01") if request.param == "sample" else request.getfixturevalue(request.param)
+    if request.param == "sample":
+        return str(samples / "sf0.01")
+    return request.getfixturevalue(request.param)
 
 
 def test_quantiles_are_values_of_nearly_the_right_rank(spark, source):
-    events = definition("chart_events")
-    sql = f"SELECT itemid, list_sort(list(value)) FROM ({events}) WHERE isfinite(value) GROUP BY ALL"
+    finite = f"SELECT * FROM ({definition('chart_events')}) WHERE isfinite(value)"
+    sql = f"SELECT itemid, list_sort(list(value)) FROM ({finite}) GROUP BY itemid"
     values_of = dict(connect(source).sql(sql).fetchall())
     rows = rows_of(jobs.approx_item_quantiles(spark, source))
     assert [row[0] for row in rows] == sorted(values_of)
@@ -51,7 +53,9 @@ def test_reach_stays_close_beyond_what_a_sketch_holds_exactly(spark):
         "id % 100000 AS subject_id",
         "timestamp_seconds(if(id < 300000, 0, 86400 * 31)) AS charttime",
     )
-    reach = rows_of(profiles.item_reach(rows).select("period", F.array("stay_estimate", "subject_estimate")))
+    reach = rows_of(
+        profiles.item_reach(rows).select("period", F.array("stay_estimate", "subject_estimate"))
+    )
     assert dict(reach) == dict.fromkeys(
         ["1970-01", "1970-02", "all"], pytest.approx((300_000, 100_000), rel=0.03)
     )

@@ -10,8 +10,9 @@ from tests.stops import Stopped
 from wardflow import schemas
 from wardflow.cohorts.selection import Criteria
 from wardflow.definitions import definition
-from wardflow.plans import jobs, outputs
+from wardflow.plans import jobs
 from wardflow.plans.dataset import Dataset
+from wardflow.sources import outputs
 from wardflow.sources.binding import SchemaError
 from wardflow.sources.tables import read_table
 from wardflow.vocabulary import DRUG_LISTS

@@ -100,7 +100,9 @@ def test_a_baseline_is_at_most_48_hours_old_and_never_simultaneous(spark):
 
 
 def test_a_draw_gets_no_pressure_from_later_or_from_over_four_hours_before(spark):
-    draws = readings(spark, (at(1) - TICK, 0), (at(1), 0), (at(5), 0), (at(5), 0), (at(5) + TICK, 0))
+    draws = readings(
+        spark, (at(1) - TICK, 0), (at(1), 0), (at(5), 0), (at(5), 0), (at(5) + TICK, 0)
+    )
     result = findings.draws_with_last_pressure(draws, readings(spark, (at(1), 70), (at(1), 60)))
     matched = [(1, at(1), 1, at(1), 60.0), (1, at(5), 2, at(1), 60.0)]
     assert_rows(result, matched + [(1, t, 1, None, None) for t in (at(1) - TICK, at(5) + TICK)])
@@ -108,7 +110,9 @@ def test_a_draw_gets_no_pressure_from_later_or_from_over_four_hours_before(spark
 
 def test_a_constant_variable_has_no_correlation(spark):
     series = {"a": lambda hour: hour, "B": lambda hour: -0.1 * hour, "c": lambda hour: 0.1}
-    rows = [(1, name, hour, float(value(hour))) for name, value in series.items() for hour in range(30)]
+    rows = [
+        (1, name, hour, float(value(hour))) for name, value in series.items() for hour in range(30)
+    ]
     hours = frame(spark, HOURS, rows)
     expected = [("B", "a", 30, -1.0), ("B", "c", 30, None), ("a", "c", 30, None)]
     assert_rows(correlation.variable_correlations(hours), expected)

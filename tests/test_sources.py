@@ -26,7 +26,7 @@ STAYS = [(1, 2, 3, ' a,"b"\n\\é ', at(50.5) + TICK, None), (4, 5, 6, None, at(0
 
 
 def test_conform_binds_by_name_in_any_case_and_drops_extras(spark):
-    columns = "ICD9_Codes array<string>, extra int, ICUSTAY_ID string, hadm_id int, Subject_ID string"
+    columns = "ICD9_Codes array<string>, x int, ICUSTAY_ID string, hadm_id int, Subject_ID string"
     source = frame(spark, columns, [(["a", None], 0, "3", 2, "x")])
     bound = conform(source, schemas.DIAGNOSIS_LISTS)
     assert bound.schema == schemas.DIAGNOSIS_LISTS
@@ -146,7 +146,9 @@ def test_a_failed_write_leaves_nothing_behind(spark, tmp_path):
 def test_intermediate_results_go_to_the_shared_folder(spark):
     stored = workspace.materialize(spark.range(5))
     shared = Path(workspace.shared_folder(spark).removeprefix("file:"))
-    assert all(Path(file.removeprefix("file:")).is_relative_to(shared) for file in stored.inputFiles())
+    assert all(
+        Path(file.removeprefix("file:")).is_relative_to(shared) for file in stored.inputFiles()
+    )
     assert stored.count() == 5
 
 

@@ -29,7 +29,9 @@ def pressure(time, value="50"):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_shuffled_rows_with_a_stop_in_the_second_batch(spark, awkward, awkward_tables, tmp_path, name):
+def test_shuffled_rows_with_a_stop_in_the_second_batch(
+    spark, awkward, awkward_tables, tmp_path, name
+):
     def deliver(part: int) -> None:
         for table in STREAMED:
             rows = random.Random(1).sample(awkward_tables[table], len(awkward_tables[table]))
@@ -78,7 +80,8 @@ def test_a_late_lower_alert_finds_a_start_in_the_next_period(spark, awkward, tmp
 
     def batch(readings=(), episodes=()):
         return concatenate(
-            frame(spark, schemas.CHART_ROWS, readings), frame(spark, schemas.DRUG_DURATIONS, episodes)
+            frame(spark, schemas.CHART_ROWS, readings),
+            frame(spark, schemas.DRUG_DURATIONS, episodes),
         )
 
     pairs.apply(0, batch(episodes=[(1000, "dopamine", None, at(24.5), at(25))]))

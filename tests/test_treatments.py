@@ -16,14 +16,24 @@ def infusions(spark, *episodes):
 
 
 def test_a_long_episode_counts_once_and_an_unnumbered_one_not_at_all(spark):
-    rows = [("a", 7, 70, 1, n, at(start), at(14)) for n, start in ((1, 10.25), (1, 10.75), (None, 12))]
+    rows = [
+        ("a", 7, 70, 1, n, at(start), at(14)) for n, start in ((1, 10.25), (1, 10.75), (None, 12))
+    ]
     counts = starts.hourly_starts(frame(spark, schemas.DRUG_EPISODES, rows))
     assert_rows(counts, [(7, 70, 1, at(10), at(11), 2)])
 
 
 def test_touching_episodes_form_one_course_and_any_pause_ends_it(spark):
-    spans = [(at(0.5), at(1)), (at(1), at(2)), (at(1.2), at(1.3)), (at(2) + TICK, at(2.5)), (at(9), at(8))]
-    episodes = infusions(spark, *(("a", *span) for span in spans)).withColumnRenamed("drug", "treatment")
+    spans = [
+        (at(0.5), at(1)),
+        (at(1), at(2)),
+        (at(1.2), at(1.3)),
+        (at(2) + TICK, at(2.5)),
+        (at(9), at(8)),
+    ]
+    episodes = infusions(spark, *(("a", *span) for span in spans)).withColumnRenamed(
+        "drug", "treatment"
+    )
     merged = courses.treatment_courses(episodes)
     assert_rows(merged, [(1, "a", 1, at(0.5), at(2), 3), (1, "a", 2, at(2) + TICK, at(2.5), 1)])
     assert_rows(
@@ -45,20 +55,26 @@ def test_a_combination_is_exactly_the_set_of_running_drugs(spark):
 def test_the_periods_around_a_start_are_half_open(spark):
     episodes = infusions(spark, ("a", at(5), at(6)), ("a", at(5), at(7)), ("a", at(50), at(51)))
     points = [(at(3) - TICK, 99.0), (at(3), 1.0), (at(5) - TICK, 3.0), (at(5), 7.0), (at(7), 99.0)]
-    result = response.start_response(episodes, frame(spark, READINGS, [(1, "v", *p) for p in points]))
+    result = response.start_response(
+        episodes, frame(spark, READINGS, [(1, "v", *p) for p in points])
+    )
     assert_rows(result, [(1, "a", at(5), 2, 2.0, 1, 7.0), (1, "a", at(50), 0, None, 0, None)])
 
 
 def test_a_reading_under_several_episodes_counts_once(spark):
     episodes = infusions(spark, ("", at(1), at(3)), ("", at(2), at(4)))
-    rows = [(1, "v", at(1), 1.0), (1, "v", at(2.5), 3.0), (1, "v", at(4), 5.0), (2, "v", at(2), 7.0)]
+    rows = [
+        (1, "v", at(1), 1.0), (1, "v", at(2.5), 3.0), (1, "v", at(4), 5.0), (2, "v", at(2), 7.0)
+    ]
     result = response.readings_by_ventilation(frame(spark, READINGS, rows), episodes)
     assert_rows(result, [("v", True, 2, 1, 2.0), ("v", False, 2, 2, 6.0)])
 
 
 def test_censored_stays_leave_the_curve_without_lowering_it(spark):
     columns = "icustay_id long, first_careunit string, intime timestamp, icudur long"
-    cohort = frame(spark, columns, [(stay, None, at(0), 20 if stay < 3 else 99) for stay in range(4)])
+    cohort = frame(
+        spark, columns, [(stay, None, at(0), 20 if stay < 3 else 99) for stay in range(4)]
+    )
     episodes = frame(spark, "icustay_id long, starttime timestamp", [(0, at(2.9)), (3, at(30))])
     assert_rows(
         onset.onset_curve(cohort, episodes),

@@ -43,8 +43,8 @@ def events_for_items(
 ) -> DataFrame:
     """Pull all cleaned bedside readings of chosen items."""
     data = Dataset(spark, source)
-    chosen = events.events_for_items(data.raw["chartevents"], itemids)
-    return outliers.impute_outliers(events.chart_events(chosen, data.stays), data.ranged_items)
+    chosen = data.chart_events(items=lambda rows: events.events_for_items(rows, itemids))
+    return outliers.impute_outliers(chosen, data.ranged_items)
 
 
 def audit_threshold(
@@ -57,7 +57,7 @@ def audit_threshold(
 def outlier_report(spark: SparkSession, source: str) -> DataFrame:
     """Report, per item, how many readings cleaning replaces and why."""
     data = Dataset(spark, source)
-    return outliers.outlier_report(data.ranged_chart_events(), data.ranged_items)
+    return outliers.outlier_report(data.chart_events(items=data.with_a_range), data.ranged_items)
 
 
 def outlier_review_sample(
@@ -65,7 +65,7 @@ def outlier_review_sample(
 ) -> DataFrame:
     """Draw a repeatable sample of each variable's replaced readings for a clinician to look at."""
     data = Dataset(spark, source)
-    candidates = data.ranged_chart_events(["row_id"])
+    candidates = data.chart_events(["row_id"], data.with_a_range)
     return outliers.outlier_sample(candidates, data.ranged_items, size, seed)
 
 

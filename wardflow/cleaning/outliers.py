@@ -25,7 +25,9 @@ def is_implausible(low: str = "valid_low", high: str = "valid_high") -> Column:
     return F.expr(f"value < {low} OR value > {high} OR (isnan(value) AND {low} IS NOT NULL)")
 
 
-def cleaned_value(low: str = "valid_low", high: str = "valid_high", impute: str = "impute") -> Column:
+def cleaned_value(
+    low: str = "valid_low", high: str = "valid_high", impute: str = "impute"
+) -> Column:
     """`value`, or the replacement where it is implausible."""
     return F.when(is_implausible(low, high), F.col(impute)).otherwise(F.col("value"))
 

@@ -55,5 +55,7 @@ def range_coverage(items: DataFrame, ranges: DataFrame) -> DataFrame:
     return alike.groupBy("level2", "range_rows").agg(
         F.expr("count_if(label = level2) AS item_count"),
         F.expr("count_if(label = level2) > 0 AS matched"),
-        F.expr("sort_array(collect_list(itemid) FILTER (WHERE label <> level2)) AS near_miss_items"),
+        F.expr(
+            "sort_array(collect_list(itemid) FILTER (WHERE label <> level2)) AS near_miss_items"
+        ),
     )

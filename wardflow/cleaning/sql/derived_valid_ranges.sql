@@ -11,7 +11,8 @@ WITH RECURSIVE finite AS (
     SELECT itemid, s.value_count, count(*), s.rounds + 1, min(value), max(value), avg(value),
            stddev_pop(value)
     FROM steps s JOIN finite USING (itemid)
-    WHERE value BETWEEN s.valid_low AND s.valid_high AND abs(value - s.impute) - 4 * s.spread <= 1e-9
+    WHERE value BETWEEN s.valid_low AND s.valid_high
+      AND abs(value - s.impute) - 4 * s.spread <= 1e-9
     GROUP BY itemid, s.value_count, s.kept_count, s.rounds
     HAVING count(*) < s.kept_count
 )

@@ -7,7 +7,8 @@ SELECT subject_id, hadm_id, icustay_id, charttime, itemid,
 FROM (
     SELECT *, CASE WHEN label IS NULL THEN 'no_range'
                    WHEN value IS NULL THEN 'missing'
-                   WHEN isnan(value) OR value NOT BETWEEN outlier_low AND outlier_high THEN 'blanked'
+                   WHEN isnan(value) OR value NOT BETWEEN outlier_low AND outlier_high
+                       THEN 'blanked'
                    WHEN value < valid_low THEN 'raised'
                    WHEN value > valid_high THEN 'lowered'
                    ELSE 'kept' END AS action

@@ -131,15 +131,21 @@ def _parser() -> argparse.ArgumentParser:
     cohort = argparse.ArgumentParser(add_help=False)
     for field in fields(Criteria):
         flag = "--" + field.name.replace("_", "-")
-        cohort.add_argument(flag, type=field.type, help=f"cohort criterion (default {field.default})")
+        cohort.add_argument(
+            flag, type=field.type, help=f"cohort criterion (default {field.default})"
+        )
     target = argparse.ArgumentParser(add_help=False)
     target.add_argument("--output", help="where to store the result; without it, show a few rows")
-    target.add_argument("--format", choices=WRITERS, help="how to store it (default: the job's own)")
+    target.add_argument(
+        "--format", choices=WRITERS, help="how to store it (default: the job's own)"
+    )
     source_help = "folder of raw tables, or catalog:DATABASE"
 
     command("list", _list, "list the jobs")
     prepare = command("prepare", _prepare, "store the sixteen prepared tables")
-    extract = command("extract", _extract, "store the cohort, cleaned readings and hourly data", cohort)
+    extract = command(
+        "extract", _extract, "store the cohort, cleaned readings and hourly data", cohort
+    )
     for whole_run in (prepare, extract):
         whole_run.add_argument("source", help=source_help)
         whole_run.add_argument("output", help="folder of the run; name it again to resume")

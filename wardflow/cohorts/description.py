@@ -20,9 +20,10 @@ def cohort_characteristics(cohort: DataFrame, dimensions: Sequence[str] = DIMENS
         return F.struct(F.lit(dimension).alias("dimension"), category.alias("category"))
 
     groups = [group(name, F.coalesce(name, F.lit("(missing)"))) for name in dimensions]
+    groups.append(group("all", F.lit("all")))
     stays = F.count("*")
     return (
-        cohort.select(F.inline(F.array(group("all", F.lit("all")), *groups)), "age_adjusted", "icudur")
+        cohort.select(F.inline(F.array(*groups)), "age_adjusted", "icudur")
         .groupBy("dimension", "category")
         .agg(
             stays.alias("stay_count"),

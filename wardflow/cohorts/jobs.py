@@ -50,7 +50,9 @@ def stay_records(
     """Store one nested record per cohort stay, with its diagnoses, treatment courses and notes."""
     data = Dataset(spark, source).for_cohort(criteria)
     courses = treatment_courses(data.treatment_episodes())
-    records = description.stay_records(data.stays, data.diagnosis_codes(), courses, data.stay_notes())
+    records = description.stay_records(
+        data.stays, data.diagnosis_codes(), courses, data.stay_notes()
+    )
     return save_table(records, output)
 
 

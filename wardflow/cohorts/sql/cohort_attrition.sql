@@ -1,6 +1,7 @@
 -- The stays and subjects left after each cohort criterion.
 -- uses: static_variables
-SELECT step_no, step_name, count(icustay_id) AS stay_count, count(DISTINCT subject_id) AS subject_count,
+SELECT step_no, step_name, count(icustay_id) AS stay_count,
+       count(DISTINCT subject_id) AS subject_count,
        coalesce(lag(stay_count) OVER (ORDER BY step_no) - stay_count, 0) AS stays_removed
 FROM (VALUES (1, 'all_stays'), (2, 'first_stay'), (3, 'adult'), (4, 'long_enough'),
              (5, 'short_enough')) steps(step_no, step_name)

@@ -55,7 +55,9 @@ def _code_statistics(members: DataFrame) -> DataFrame:
     )
 
 
-def _links(members: DataFrame, codes: DataFrame, min_shared: int, min_overlap: Fraction) -> DataFrame:
+def _links(
+    members: DataFrame, codes: DataFrame, min_shared: int, min_overlap: Fraction
+) -> DataFrame:
     """The linked codes, by an exact similarity join that tests only plausible candidates.
 
     Codes whose frequencies differ by more than `min_overlap` cannot be linked and are not paired.
@@ -83,7 +85,9 @@ def _links(members: DataFrame, codes: DataFrame, min_shared: int, min_overlap: F
         .count()
         .where(is_enough(F.col("count") + 2))
     )
-    sat_out = dictionary_join(members, codes.selectExpr("largest AS hadm_id"), ["hadm_id"], "left_semi")
+    sat_out = dictionary_join(
+        members, codes.selectExpr("largest AS hadm_id"), ["hadm_id"], "left_semi"
+    )
     for own, partner in ("ab", "ba"):
         keys = [f"largest_{own}", f"code_{partner}"]
         found = sat_out.toDF(*keys).withColumn(f"in_largest_{own}", F.lit(True))

@@ -37,7 +37,9 @@ def frequent_sets(
     levels = []
     for _ in range(2, max_size + 1):
         growing = _extend(growing)
-        counted = growing.groupBy("chosen", "expected").agg(F.sum("copies").alias("admission_count"))
+        counted = growing.groupBy("chosen", "expected").agg(
+            F.sum("copies").alias("admission_count")
+        )
         levels.append(materialize(counted.where(is_frequent)))
         growing = dictionary_join(growing, levels[-1].select("chosen"), ["chosen"], "left_semi")
     return concatenate(*levels).select(

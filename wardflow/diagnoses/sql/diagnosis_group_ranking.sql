@@ -1,7 +1,8 @@
 -- The ten most common diagnosis groups among each care unit's cohort stays.
 -- uses: cohort
 SELECT first_careunit, ccs_matched_id,
-       (row_number() OVER (PARTITION BY first_careunit ORDER BY stays DESC, ccs_matched_id))::INT AS group_rank,
+       (row_number() OVER (PARTITION BY first_careunit ORDER BY stays DESC, ccs_matched_id))::INT
+           AS group_rank,
        stays AS stay_count, stays / unit_stays AS stay_share
 FROM (SELECT first_careunit, unit_stays, ccs_matched_id, count(DISTINCT icustay_id) AS stays
       FROM (SELECT *, count(*) OVER (PARTITION BY first_careunit) AS unit_stays FROM cohort)

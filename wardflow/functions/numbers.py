@@ -40,6 +40,11 @@ def finite_or_null(number: Column) -> Column:
     return F.when(is_finite(number), number)
 
 
+def clamp(number: Column, low: float, high: float) -> Column:
+    """A number that is not null, moved to the nearer bound if it lies outside them."""
+    return F.greatest(F.least(number, F.lit(high)), F.lit(low))
+
+
 def whole_quotient(dividend: Column, divisor: int) -> Column:
     """Exact integer division, cut toward zero."""
     return F.call_function("div", dividend, F.lit(divisor))

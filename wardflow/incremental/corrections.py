@@ -23,7 +23,9 @@ class CurrentReadings:
     though hidden, so that an older entry that arrives late cannot bring them back.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, period: timedelta = DEFAULT_PERIOD) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, period: timedelta = DEFAULT_PERIOD
+    ) -> None:
         self.folder = folder
         self.ledger = DeliveryTable(spark, f"{folder}/entries", LEDGER, period)
         self.table = DeliveryTable(spark, f"{folder}/readings", WINNERS, period)

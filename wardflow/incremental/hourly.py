@@ -46,7 +46,9 @@ class HourlyVitals:
         hours = hourly_values(cleaned).withColumn("last_delivery", F.lit(delivery).cast(INT))
         self.table.merge(delivery, hours, _add_up)
 
-    def revise_ranges(self, name: str, chartevents: DataFrame, revised_items: DataFrame) -> DataFrame:
+    def revise_ranges(
+        self, name: str, chartevents: DataFrame, revised_items: DataFrame
+    ) -> DataFrame:
         """Bring the table in line with new bounds for the same items, and list the changed hours.
 
         `chartevents` are all readings delivered so far; only those of items whose range differs

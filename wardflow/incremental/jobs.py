@@ -14,7 +14,7 @@ from wardflow.sources.tables import read_table
 def merge_hourly_vitals(
     spark: SparkSession, source: str, output: str, delivery: int, readings: str | None = None
 ) -> DataFrame:
-    """Add a numbered delivery to the hourly vitals: the Parquet `readings`, or else the source's."""
+    """Add a numbered delivery (Parquet `readings`, or else the source's) to the hourly vitals."""
     data = Dataset(spark, source)
     vitals = HourlyVitals(output, data.stays, data.ranged_items)
     vitals.apply(delivery, _delivered(data, readings))
@@ -24,14 +24,16 @@ def merge_hourly_vitals(
 def merge_corrections(
     spark: SparkSession, source: str, output: str, delivery: int, readings: str | None = None
 ) -> DataFrame:
-    """Let a numbered delivery insert, correct and withdraw rows in the table of current readings."""
+    """Let a numbered delivery insert, correct and withdraw current readings."""
     current = CurrentReadings(spark, output)
     current.apply(delivery, _delivered(Dataset(spark, source), readings))
     return current.read()
 
 
-def revise_ranges(spark: SparkSession, source: str, output: str, name: str, ranges: str) -> DataFrame:
-    """Move the hourly vitals from the source's ranges to those of a CSV file; list changed hours."""
+def revise_ranges(
+    spark: SparkSession, source: str, output: str, name: str, ranges: str
+) -> DataFrame:
+    """Update hourly vitals from the source's ranges to a CSV file's; list the changed hours."""
     data = Dataset(spark, source)
     revised = item_ranges(data.raw["d_items"], read_ranges(spark, ranges))
     vitals = HourlyVitals(output, data.stays, data.ranged_items)

@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from wardflow.functions.times import DAY, micros, period_number
 from wardflow.operators.unions import concatenate
 from wardflow.sources.files import Location
+from wardflow.sources.workspace import cached
 
 DEFAULT_PERIOD = 30 * DAY
 
@@ -110,7 +111,7 @@ class DeliveryTable:
             self._commit(delivery, before, self._gathered(self._by_key(rows, known, "left_anti")))
 
     def unused_folders(self) -> list[str]:
-        """Folders that the table no longer reads, for a retention job to remove while it is idle."""
+        """Folders that are no longer read, for a retention job to remove between deliveries."""
         current = set(self._paths(self._latest().periods))
         written = self._location("data/*").matching_names()
         every = (self._path(data, period) for data in written for period in self._periods_in(data))
@@ -122,11 +123,8 @@ class DeliveryTable:
         if not receipt.periods:
             yield {}
             return
-        rows.persist()
-        try:
+        with cached(rows):
             yield self._touched_by(rows, receipt)
-        finally:
-            rows.unpersist()
 
     def _touched_by(self, rows: DataFrame, receipt: Receipt) -> dict[str, list[str]]:
         touched = {str(row.period) for row in rows.select(self._period_of_row).distinct().collect()}
@@ -147,7 +145,9 @@ class DeliveryTable:
     ) -> None:
         data = uuid.uuid4().hex
         rows.write.parquet(f"{self.folder}/data/{data}", partitionBy="period")
-        periods = {period: kept for period, kept in before.periods.items() if period not in replaces}
+        periods = {
+            period: kept for period, kept in before.periods.items() if period not in replaces
+        }
         for period in self._periods_in(data):
             periods[period] = [*periods.get(period, []), data]
         if self._latest() != before:

@@ -29,7 +29,9 @@ def with_probability(
         return examples.withColumn(name, F.lit((ones + 1) / (rows + 2)))
 
     vectors = _with_features(examples, categories)
-    learner = LogisticRegression(regParam=penalty / rows, standardization=False, maxIter=50, tol=1e-4)
+    learner = LogisticRegression(
+        regParam=penalty / rows, standardization=False, maxIter=50, tol=1e-4
+    )
     scored = learner.fit(vectors.where(training)).transform(vectors)
     return scored.select(*examples.columns, vector_to_array("probability")[1].alias(name))
 
@@ -37,6 +39,8 @@ def with_probability(
 def _with_features(examples: DataFrame, categories: Sequence[str]) -> DataFrame:
     if not categories:
         return examples.withColumn("features", array_to_vector("inputs"))
-    hasher = FeatureHasher(inputCols=list(categories), outputCol="hashed", numFeatures=_CATEGORY_SLOTS)
+    hasher = FeatureHasher(
+        inputCols=list(categories), outputCol="hashed", numFeatures=_CATEGORY_SLOTS
+    )
     parts = hasher.transform(examples.withColumn("numbers", array_to_vector("inputs")))
     return VectorAssembler(inputCols=["numbers", "hashed"], outputCol="features").transform(parts)

@@ -1,10 +1,12 @@
 """Model inputs from a stay's first day, and from the hours before each of its hours."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardflow.functions.numbers import clamp
 from wardflow.series.stay_hours import STAY_HOUR, every_hour, variables_as_columns
 
 # The first of the earlier hours that each trailing mean covers.
@@ -12,7 +14,7 @@ _LOOK_BACKS = {"recent": -3, "shift": -8, "stay": Window.unboundedPreceding}
 
 
 def is_held_out() -> Column:
-    """Every fifth subject is kept out of training, with all their stays, to judge a model on."""
+    """Every fifth subject is kept out of training, with all their stays, to test a model on."""
     return F.expr("subject_id % 5 = 0 AS held_out")
 
 
@@ -20,12 +22,15 @@ def first_day_values(
     stays: DataFrame, first_day: DataFrame, variables: Sequence[str], statistics: Sequence[str]
 ) -> DataFrame:
     """Add the array `inputs`: each statistic of each variable in turn, null where unmeasured."""
+    one_per_variable = F.collect_list(F.struct("variable", F.array(*statistics)))
     per_stay = first_day.groupBy("icustay_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("variable", F.array(*statistics)))).alias("found")
+        F.map_from_entries(one_per_variable).alias("found")
     )
     unmeasured = F.array_repeat(F.lit(None).cast("double"), len(statistics))
     names = F.lit(list(variables)).cast("array<string>")
-    inputs = F.flatten(F.transform(names, lambda name: F.coalesce(F.col("found")[name], unmeasured)))
+    inputs = F.flatten(
+        F.transform(names, lambda name: F.coalesce(F.col("found")[name], unmeasured))
+    )
     return stays.join(per_stay, "icustay_id", "left").withColumn("inputs", inputs).drop("found")
 
 
@@ -34,7 +39,7 @@ def inputs_with_age() -> Column:
     return F.expr("array_append(inputs, age_adjusted) AS inputs")
 
 
-def standardize(rows: DataFrame, learn_from: DataFrame, limit: float | None = None) -> DataFrame:
+def standardize(rows: DataFrame, learn_from: DataFrame, limit: float = math.inf) -> DataFrame:
     """Turn `inputs` into standard scores by the means and deviations in `learn_from`.
 
     A missing value, or one without spread, becomes 0. `limit` cuts scores off on both sides, so
@@ -55,8 +60,8 @@ def standardize(rows: DataFrame, learn_from: DataFrame, limit: float | None = No
     )
 
     def score(value: Column, slot: Column) -> Column:
-        exact = F.coalesce(F.try_divide(value - F.get(means, slot), F.get(spreads, slot)), F.lit(0.0))
-        return exact if limit is None else F.greatest(F.least(exact, F.lit(limit)), F.lit(-limit))
+        exact = F.try_divide(value - F.get(means, slot), F.get(spreads, slot))
+        return clamp(F.coalesce(exact, F.lit(0.0)), -limit, limit)
 
     return rows.withColumn("inputs", F.transform("inputs", score))
 

@@ -7,6 +7,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from wardflow.functions.numbers import clamp
 from wardflow.models.features import hourly_history, is_held_out, past_columns
 from wardflow.operators.concurrency import side_by_side
 from wardflow.sources.workspace import materialize
@@ -30,11 +31,10 @@ def fill_gaps(
         slot, limits = list(bounds).index(target), bounds[target]
         others = (f"coalesce(now_{n}, latest_{n})" for n in range(len(bounds)) if n != slot)
         learned = _fit(history, [*past_columns(len(bounds)), *others], slot)
-        capped = F.least(learned, F.lit(limits.valid_high))
         return F.struct(
             F.lit(target).alias("variable"),
             F.col(f"now_{slot}").alias("observed"),
-            F.greatest(capped, F.lit(limits.valid_low)).alias("estimate"),
+            clamp(learned, limits.valid_low, limits.valid_high).alias("estimate"),
         )
 
     known = [target for target in targets if target in bounds]

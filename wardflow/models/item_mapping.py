@@ -45,17 +45,20 @@ def suggest_variables(events: DataFrame, items: DataFrame, ranges: DataFrame) ->
     examples = variables.join(profiles, "label", "left").selectExpr(
         "label AS variable", "valid_low", "valid_high", "unit AS known_unit", "quantiles AS known"
     )
-    evidence = ("variable", *WEIGHTS, "replaced_share")
+    evidence = (*WEIGHTS, "replaced_share")
     best = (
         _scored(_candidates(unmapped, examples))
         .where(f"score >= {POSSIBLE} AND coalesce(replaced_share, 0) <= {MAX_REPLACED_SHARE}")
         .groupBy("itemid")
-        .agg(F.max(F.struct("score", *evidence)).alias("best"))
+        .agg(F.max(F.struct("score", "variable", *evidence)).alias("best"))
         .select("itemid", "best.*")
     )
-    confidence = f"CASE WHEN score >= {LIKELY} THEN 'likely' WHEN score > 0 THEN 'possible' ELSE 'none' END"
-    return unmapped.join(best, "itemid", "left").selectExpr(
-        "itemid", "label", "value_count", "variable", f"{confidence} AS confidence", "score", *evidence[1:]
+    score = F.col("score")
+    confidence = F.when(score >= LIKELY, "likely").when(score >= POSSIBLE, "possible")
+    return (
+        unmapped.join(best, "itemid", "left")
+        .withColumn("confidence", confidence.otherwise("none"))
+        .select("itemid", "label", "value_count", "variable", "confidence", "score", *evidence)
     )
 
 
@@ -95,7 +98,8 @@ def _candidates(unmapped: DataFrame, examples: DataFrame) -> DataFrame:
         clues = F.array_append(_trigrams(label), F.concat(F.lit("unit:"), unit))
         return rows.withColumn("clue", F.explode(clues))
 
-    items, known = with_clues(unmapped, "label", "unit"), with_clues(examples, "variable", "known_unit")
+    items = with_clues(unmapped, "label", "unit")
+    known = with_clues(examples, "variable", "known_unit")
     return items.join(known, "clue").drop("clue").distinct()
 
 

@@ -50,7 +50,8 @@ def nearest_controls(stays: DataFrame, caliper: float) -> DataFrame:
     controls = stays.where("NOT treated").groupBy("propensity").agg(F.min("icustay_id").alias("id"))
     at = F.col("propensity")
     neighbours = concatenate(
-        *(as_of_join(wanted, controls, [], at, at, 1 / _BLOCKS, forward) for forward in (False, True))
+        as_of_join(wanted, controls, [], at, at, 1 / _BLOCKS),
+        as_of_join(wanted, controls, [], at, at, 1 / _BLOCKS, forward=True),
     )
     distance = F.abs(F.col("match.propensity") - at)
     nearest = (

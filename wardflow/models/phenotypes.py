@@ -24,7 +24,9 @@ def stay_phenotypes(
     A stay's point is its standardised first-day mean of each variable. K-means can settle badly,
     so it starts from several seeds and the most compact result is kept.
     """
-    means = materialize(first_day_values(cohort.select("icustay_id"), first_day, variables, ["value_mean"]))
+    means = materialize(
+        first_day_values(cohort.select("icustay_id"), first_day, variables, ["value_mean"])
+    )
     points = standardize(means, means).withColumn("features", array_to_vector("inputs"))
     if points.isEmpty():
         return points.selectExpr("icustay_id", "0 AS cluster_no", "0D AS distance")
@@ -40,5 +42,7 @@ def stay_phenotypes(
     one_row_per_cluster = assigned.groupBy("cluster_no").agg(centre.alias("centre"))
     squares = "zip_with(inputs, centre, (x, mean) -> pow(x - mean, 2))"
     return assigned.join(F.broadcast(one_row_per_cluster), "cluster_no").selectExpr(
-        "icustay_id", "cluster_no", f"sqrt(aggregate({squares}, 0D, (sum, x) -> sum + x)) AS distance"
+        "icustay_id",
+        "cluster_no",
+        f"sqrt(aggregate({squares}, 0D, (sum, x) -> sum + x)) AS distance",
     )

@@ -63,5 +63,6 @@ def explode_periods(
     intervals: DataFrame, start: str, end: str, width: timedelta, name: str
 ) -> DataFrame:
     """Repeat each interval [start, end) for every numbered period that it overlaps."""
-    periods = F.sequence(period_number(start, width), period_number(shift(end, -MICROSECOND), width))
+    last_instant = shift(end, -MICROSECOND)
+    periods = F.sequence(period_number(start, width), period_number(last_instant, width))
     return intervals.where(F.col(start) < F.col(end)).withColumn(name, F.explode(periods))

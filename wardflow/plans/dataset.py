@@ -1,6 +1,6 @@
 """The stages that many jobs share, planned over one delivery of raw tables."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from copy import copy
 from functools import cached_property
 
@@ -8,21 +8,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.cleaning import outliers, ranges
-from wardflow.cleaning.readings import chart_readings, lab_readings
+from wardflow.cleaning.readings import CHART, LAB, variable_readings
 from wardflow.cohorts import selection
 from wardflow.cohorts.selection import STUDY_CRITERIA, Criteria
 from wardflow.operators.unions import concatenate
 from wardflow.preparation import codes, episodes, events, notes
+from wardflow.preparation.stays import attach_stays
 from wardflow.series import hourly, stay_hours
 from wardflow.sources.raw import RawTables
 from wardflow.sources.workspace import materialize
 
+# Keeps the rows of some items, and is applied before anything else is done with them.
+ItemFilter = Callable[[DataFrame], DataFrame]
+
 
 class Dataset:
     """Prepared and cleaned tables as DataFrames. Only the raw tables that a stage needs are opened.
 
     `for_cohort` and `for_variables` narrow the stays and the items before any join, so rows that
-    a job would throw away in the end are never parsed or shuffled.
+    a job would throw away in the end are never parsed or shuffled. If `source` is the folder of
+    an earlier preparation run, its stored events are read instead of being prepared again.
     """
 
     def __init__(self, spark: SparkSession, source: str) -> None:
@@ -72,18 +77,17 @@ class Dataset:
         """The static variables of the stays that meet the criteria."""
         return selection.cohort_filter(self.static_variables(), criteria)
 
-    def chart_events(self, carry: Sequence[str] = ()) -> DataFrame:
+    def chart_events(self, carry: Sequence[str] = (), items: ItemFilter | None = None) -> DataFrame:
         """Valid bedside readings in their stay, converted but not cleaned."""
-        return events.chart_events(self.raw["chartevents"], self.stays, carry)
-
-    def ranged_chart_events(self, carry: Sequence[str] = ()) -> DataFrame:
-        """The `chart_events` of the items that have a range."""
-        rows = outliers.of_ranged_items(self.raw["chartevents"], self.ranged_items)
-        return events.chart_events(rows, self.stays, carry)
+        return self._events("chart_events", "chartevents", events.chart_events, carry, items)
 
-    def lab_events(self) -> DataFrame:
+    def lab_events(self, carry: Sequence[str] = (), items: ItemFilter | None = None) -> DataFrame:
         """Distinct lab results in their stay, converted but not cleaned."""
-        return events.lab_events(self.raw["labevents"], self.stays)
+        return self._events("lab_events", "labevents", events.lab_events, carry, items)
+
+    def with_a_range(self, rows: DataFrame) -> DataFrame:
+        """An item filter that keeps the items in `ranged_items`."""
+        return outliers.of_ranged_items(rows, self.ranged_items)
 
     def clean_chart_events(self, carry: Sequence[str] = ()) -> DataFrame:
         """`chart_events` with implausible values replaced."""
@@ -95,11 +99,13 @@ class Dataset:
 
     def chart_readings(self, carry: Sequence[str] = ()) -> DataFrame:
         """Cleaned bedside readings under their variable's name."""
-        return chart_readings(self.raw["chartevents"], self.stays, self.ranged_items, carry)
+        ranged = self.chart_events(carry, self.with_a_range)
+        return variable_readings(ranged, CHART, self.ranged_items, carry)
 
     def lab_readings(self, carry: Sequence[str] = ()) -> DataFrame:
         """Cleaned lab results under their variable's name."""
-        return lab_readings(self.raw["labevents"], self.stays, self.ranged_items, carry)
+        ranged = self.lab_events(carry, self.with_a_range)
+        return variable_readings(ranged, LAB, self.ranged_items, carry)
 
     def readings(self, carry: Sequence[str] = ()) -> DataFrame:
         """Cleaned bedside and lab readings together; `carry` names columns of the stays to keep."""
@@ -121,10 +127,10 @@ class Dataset:
         """Ventilation episodes inside their stay."""
         return episodes.ventilation_episodes(self.raw["ventilation_durations"], self.stays)
 
-    def treatment_episodes(self) -> DataFrame:
+    def treatment_episodes(self, carry: Sequence[str] = ()) -> DataFrame:
         """The episodes of all ten treatments in one table."""
         both = episodes.as_treatments(self.raw["drug_durations"], self.raw["ventilation_durations"])
-        return episodes.treatment_episodes(both, self.stays)
+        return episodes.treatment_episodes(both, self.stays, carry)
 
     def stay_notes(self) -> DataFrame:
         """Error-free notes per stay."""
@@ -133,3 +139,20 @@ class Dataset:
     def diagnosis_codes(self) -> DataFrame:
         """The ordered diagnosis codes of each stay."""
         return codes.diagnosis_codes(self.raw["diagnoses_icd"], self.stays, self.raw["ccs_dx"])
+
+    def _events(
+        self,
+        name: str,
+        raw_name: str,
+        prepare: Callable[..., DataFrame],
+        carry: Sequence[str],
+        items: ItemFilter | None,
+    ) -> DataFrame:
+        narrow = items or (lambda rows: rows)
+        stored = self.raw.prepared(name)
+        if stored is None or not set(carry) <= set(self.stays.columns):
+            return prepare(narrow(self.raw[raw_name]), self.stays, carry=carry)
+        if self._stays is None and not carry:
+            return narrow(stored)
+        attached = attach_stays(narrow(stored), self.stays, spread_by=["charttime"])
+        return attached.select(*stored.columns, *carry)

@@ -9,10 +9,10 @@ from wardflow import schemas
 from wardflow.cleaning.outliers import audit_threshold
 from wardflow.cohorts.selection import STUDY_CRITERIA, Criteria
 from wardflow.plans.dataset import Dataset
-from wardflow.plans.outputs import OutputFolder, row_counts
 from wardflow.preparation.admissions import admission_summary
 from wardflow.preparation.episodes import of_drug, read_drug_episodes, save_drug_episodes
 from wardflow.series.hourly import hourly_values
+from wardflow.sources.outputs import OutputFolder, row_counts
 from wardflow.sources.workspace import new_folder
 from wardflow.treatments.starts import hourly_starts
 from wardflow.vocabulary import ANY_VASOPRESSOR, AUDIT_ITEM, AUDIT_THRESHOLD, DRUG_LISTS
@@ -51,7 +51,8 @@ def prepare_stay_tables(spark: SparkSession, source: str, output: str | None = N
     # All drug lists are joined with the stays together, then copied to their own tables.
     all_drugs = new_folder(spark, "drug-episodes")
     drug_tables = {
-        f"{drug}_episodes": partial(read_drug_episodes, spark, all_drugs, drug) for drug in DRUG_LISTS
+        f"{drug}_episodes": partial(read_drug_episodes, spark, all_drugs, drug)
+        for drug in DRUG_LISTS
     }
     if not all(map(folder.has, drug_tables)):
         save_drug_episodes(data.drug_episodes(), all_drugs)

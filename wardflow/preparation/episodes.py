@@ -1,5 +1,7 @@
 """Treatment episodes that lie inside an ICU stay."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,10 +48,12 @@ def as_treatments(drug_rows: DataFrame, ventilation_rows: DataFrame) -> DataFram
     return concatenate(drugs, ventilation.withColumn("treatment", F.lit(VENTILATION)))
 
 
-def treatment_episodes(durations: DataFrame, stays: DataFrame) -> DataFrame:
+def treatment_episodes(
+    durations: DataFrame, stays: DataFrame, carry: Sequence[str] = ()
+) -> DataFrame:
     """The episodes of all ten treatments, from `as_treatments` of the raw tables."""
     inside = join_contained(durations, stays)
-    return inside.select("treatment", *STAY_KEYS, "episode_no", "starttime", "endtime")
+    return inside.select("treatment", *STAY_KEYS, "episode_no", "starttime", "endtime", *carry)
 
 
 def save_drug_episodes(episodes: DataFrame, folder: str | None = None) -> DataFrame:

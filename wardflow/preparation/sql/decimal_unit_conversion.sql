@@ -19,6 +19,7 @@ WITH parsed AS (
                * 0.000000000000001 AS value
     FROM fractions
 )
-SELECT row_id, value::DECIMAL(38, 15) AS value, rtrim(rtrim(value::VARCHAR, '0'), '.') AS value_text,
+SELECT row_id, value::DECIMAL(38, 15) AS value,
+       rtrim(rtrim(value::VARCHAR, '0'), '.') AS value_text,
        metric_unit AS valueuom
 FROM exact

@@ -26,7 +26,7 @@ def integrity_audit(raw: RawTables) -> DataFrame:
 
 
 def overlapping_stays(stays: DataFrame) -> DataFrame:
-    """Ids of stays for which another of the subject begins before their end and ends after their start.
+    """Ids of stays that overlap another of their subject: each begins before the other ends.
 
     Each stay is compared with one rival only: of the subject's stays that begin before it ends,
     the one that ends last. Both are flagged if they overlap. A stay that is its own rival is in
@@ -51,8 +51,9 @@ def overlapping_stays(stays: DataFrame) -> DataFrame:
 def _stay_checks(stays: DataFrame, admissions: DataFrame) -> DataFrame:
     admitted = admissions.selectExpr("subject_id", "hadm_id", "true AS admitted")
     overlapping = overlapping_stays(stays).withColumn("overlapping", F.lit(True))
+    with_admission = stays.join(admitted, ["subject_id", "hadm_id"], "left")
     return _tally(
-        stays.join(admitted, ["subject_id", "hadm_id"], "left").join(overlapping, "icustay_id", "left"),
+        with_admission.join(overlapping, "icustay_id", "left"),
         "1",
         stay_without_admission="admitted IS NULL",
         stay_open="outtime IS NULL",
@@ -62,8 +63,9 @@ def _stay_checks(stays: DataFrame, admissions: DataFrame) -> DataFrame:
 
 
 def _chart_checks(chartevents: DataFrame, stays: DataFrame, items: DataFrame) -> DataFrame:
-    listed = dictionary_join(chartevents, items.selectExpr("itemid", "true AS listed"), ["itemid"], "left")
-    counted = listed.groupBy("icustay_id", "subject_id", "listed").count()
+    listed = items.selectExpr("itemid", "true AS listed")
+    looked_up = dictionary_join(chartevents, listed, ["itemid"], "left")
+    counted = looked_up.groupBy("icustay_id", "subject_id", "listed").count()
     return _tally(
         counted.join(stays.selectExpr("icustay_id", "subject_id AS owner"), "icustay_id", "left"),
         "count",
@@ -83,7 +85,8 @@ def _redeliveries(chartevents: DataFrame) -> DataFrame:
 
 def _unknown_keys(check: str, rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
     keys = known.selectExpr(key, "true AS known").distinct()
-    return _tally(rows.groupBy(key).count().join(keys, key, "left"), "count", **{check: "known IS NULL"})
+    counted = rows.groupBy(key).count()
+    return _tally(counted.join(keys, key, "left"), "count", **{check: "known IS NULL"})
 
 
 def _tally(rows: DataFrame, weight: str, **failures: str) -> DataFrame:

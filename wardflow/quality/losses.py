@@ -57,7 +57,7 @@ def stage_counts(chartevents: DataFrame, clean_events: DataFrame) -> DataFrame:
     hours = per_hour(
         clean_events,
         F.expr("count(*) AS events"),
-        F.expr("count_if(valueuom IS NOT NULL AND value IS NOT NULL AND NOT isnan(value)) AS whole"),
+        F.expr("count(value) FILTER (WHERE valueuom IS NOT NULL AND NOT isnan(value)) AS whole"),
     )
     after_join = hours.agg(
         F.expr("coalesce(sum(events), 0) AS in_stay"),

@@ -63,7 +63,8 @@ def item_reach(chartevents: DataFrame, precision: int = 14) -> DataFrame:
     figure, so the readings are scanned once. The default gives a standard error below 1%.
     """
     months = (
-        chartevents.where(f"{NOT_MARKED_WRONG} AND charttime IS NOT NULL AND icustay_id IS NOT NULL")
+        chartevents.where(NOT_MARKED_WRONG)
+        .where("charttime IS NOT NULL AND icustay_id IS NOT NULL")
         .groupBy("itemid", F.trunc(calendar_day("charttime"), "month").alias("month"))
         .agg(
             F.expr("count(*) AS row_count"),

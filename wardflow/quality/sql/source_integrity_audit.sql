@@ -22,7 +22,8 @@ UNION ALL
 SELECT 'chart_wrong_subject', count(*), count(*) FILTER (c.subject_id <> s.subject_id)
 FROM chartevents c LEFT JOIN icustays s USING (icustay_id)
 UNION ALL
-SELECT 'chart_unknown_item', count(*), count(*) - count(*) FILTER (itemid IN (SELECT itemid FROM d_items))
+SELECT 'chart_unknown_item', count(*),
+       count(*) - count(*) FILTER (itemid IN (SELECT itemid FROM d_items))
 FROM chartevents
 UNION ALL
 SELECT 'chart_redelivered', count(*), count(*) - count(DISTINCT row_id) FROM chartevents

@@ -81,7 +81,7 @@ def _breaks_run(by_time: WindowSpec, max_gap: timedelta) -> Column:
 
 
 def first_rise(readings: DataFrame, rise: float = 0.3, span: timedelta = 48 * HOUR) -> DataFrame:
-    """Per stay, its peak and the first value that tops the lowest of the `span` before by `rise`."""
+    """Per stay, the peak and the first value `rise` above the lowest of the `span` before it."""
     instants = readings.groupBy("icustay_id", "charttime").agg(
         F.expr("min(value) AS low"), F.expr("max(value) AS high")
     )

@@ -64,8 +64,9 @@ def hourly_wide_table(
 ) -> DataFrame:
     """Store a row per cohort stay and hour with demographics, main variables and treatments."""
     data = Dataset(spark, source).for_cohort(criteria).for_variables(*WIDE_VARIABLES.values())
+    episodes = data.treatment_episodes(["intime"])
     table = stay_hours.wide_table(
-        data.stays, data.stay_hours(), data.treatment_episodes(), WIDE_VARIABLES, WIDE_TREATMENTS
+        data.stays, data.stay_hours(), episodes, WIDE_VARIABLES, WIDE_TREATMENTS
     )
     return save_table(table, output)
 

@@ -3,7 +3,8 @@
 WITH treated AS (
     SELECT icustay_id, hour_in, list(treatment) AS treatments
     FROM cohort_hours JOIN treatment_episodes USING (icustay_id)
-    WHERE greatest(starttime, intime + to_hours(hour_in)) < least(endtime, intime + to_hours(hour_in + 1))
+    WHERE greatest(starttime, intime + to_hours(hour_in))
+        < least(endtime, intime + to_hours(hour_in + 1))
     GROUP BY ALL
 )
 SELECT icustay_id, hour_in, gender, age_adjusted,

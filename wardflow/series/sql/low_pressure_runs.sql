@@ -2,10 +2,12 @@
 -- uses: pressure_points
 WITH marked AS (
     SELECT *, coalesce(lag(value) OVER stay < 65
-                       AND charttime <= lag(charttime) OVER stay + INTERVAL 2 HOUR, false) AS continues
+                       AND charttime <= lag(charttime) OVER stay + INTERVAL 2 HOUR, false)
+                           AS continues
     FROM pressure_points WINDOW stay AS (PARTITION BY icustay_id ORDER BY charttime)
 ), numbered AS (
-    SELECT *, count(*) FILTER (NOT continues) OVER (PARTITION BY icustay_id ORDER BY charttime) AS run
+    SELECT *, count(*) FILTER (NOT continues)
+        OVER (PARTITION BY icustay_id ORDER BY charttime) AS run
     FROM marked WHERE value < 65
 )
 SELECT icustay_id, min(charttime) AS run_start, max(charttime) AS run_end, count(*) AS point_count,

@@ -1,8 +1,8 @@
 """Series on each stay's own clock: hour 0 begins when the patient enters the ICU.
 
-`readings` are `variable_readings` that carry their stay's `intime`. After the first aggregation a
-stay has at most one row per variable and hour, however dense its feed, so later steps may work
-on one stay at a time.
+`readings` and `episodes` must carry their stay's `intime`. After the first aggregation a stay has
+at most one row per variable and hour, however dense its feed, so later steps may work on one stay
+at a time.
 """
 
 from collections.abc import Mapping
@@ -103,17 +103,15 @@ def variables_as_columns(stay_hours: DataFrame, columns: Mapping[str, str]) -> D
     )
 
 
-def treatments_as_columns(
-    episodes: DataFrame, cohort: DataFrame, columns: Mapping[str, str]
-) -> DataFrame:
+def treatments_as_columns(episodes: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """One row per treated stay and hour; `columns` maps each new flag to its treatment."""
     treatment = F.col("treatment")
     hours = F.sequence(
-        hours_between("intime", "starttime"), hours_between("intime", shift("endtime", -MICROSECOND))
+        hours_between("intime", "starttime"),
+        hours_between("intime", shift("endtime", -MICROSECOND)),
     )
     return (
         episodes.where(F.expr("starttime < endtime") & treatment.isin(*columns.values()))
-        .join(cohort.select("icustay_id", "intime"), "icustay_id")
         .withColumn("hour_in", F.explode(hours))
         .groupBy(*STAY_HOUR)
         .agg(*(F.bool_or(treatment == name).alias(column) for column, name in columns.items()))
@@ -127,17 +125,19 @@ def wide_table(
     variables: Mapping[str, str],
     treatments: Mapping[str, str],
 ) -> DataFrame:
-    """One row per stay and hour with demographics, a column per variable and a flag per treatment."""
+    """One row per stay and hour: demographics, a column per variable, a flag per treatment."""
     return (
         every_hour(cohort)
         .select(*STAY_HOUR, "gender", "age_adjusted")
         .join(variables_as_columns(stay_hours, variables), list(STAY_HOUR), "left")
-        .join(treatments_as_columns(episodes, cohort, treatments), list(STAY_HOUR), "left")
+        .join(treatments_as_columns(episodes, treatments), list(STAY_HOUR), "left")
         .fillna(False, subset=list(treatments))
     )
 
 
-def variable_missingness(stay_hours: DataFrame, cohort: DataFrame, variables: DataFrame) -> DataFrame:
+def variable_missingness(
+    stay_hours: DataFrame, cohort: DataFrame, variables: DataFrame
+) -> DataFrame:
     """Per variable, how many of the cohort's stays and hours have a measurement."""
     measured = (
         stay_hours.groupBy("variable", "icustay_id")

@@ -24,7 +24,9 @@ def write_csv(frame: DataFrame, folder: str) -> None:
 
     Arrays, maps and structs are written as JSON text.
     """
-    nested = [f.name for f in frame.schema if isinstance(f.dataType, ArrayType | MapType | StructType)]
+    nested = [
+        f.name for f in frame.schema if isinstance(f.dataType, ArrayType | MapType | StructType)
+    ]
     flat = frame.withColumns({name: F.to_json(name, _DIALECT) for name in nested})
     with Location(frame.sparkSession, folder).creating() as draft:
         flat.write.options(**_DIALECT).csv(draft)

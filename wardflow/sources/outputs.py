@@ -16,6 +16,14 @@ from wardflow.sources.workspace import new_folder
 
 Plan = Callable[[], DataFrame]
 
+_SETTINGS_FILE = "_settings.json"
+
+
+def run_settings(spark: SparkSession, folder: str) -> dict | None:
+    """The settings of the run that wrote `folder`, or None if no run did."""
+    record = Location(spark, f"{folder}/{_SETTINGS_FILE}")
+    return json.loads(record.read_text()) if record.exists() else None
+
 
 class OutputFolder:
     """Outputs by name, each written once. An output that exists is complete and is only read.
@@ -27,10 +35,10 @@ class OutputFolder:
     def __init__(self, spark: SparkSession, folder: str | None, settings: Mapping) -> None:
         self.spark = spark
         self.folder = str(folder or new_folder(spark, "run")).rstrip("/")
-        record = self._location("_settings.json")
-        if not record.exists():
-            record.write_text(json.dumps(settings))
-        elif (begun_with := json.loads(record.read_text())) != settings:
+        begun_with = run_settings(spark, self.folder)
+        if begun_with is None:
+            self._location(_SETTINGS_FILE).write_text(json.dumps(settings))
+        elif begun_with != settings:
             raise ValueError(f"{self.folder} was begun with other settings: {begun_with}")
 
     def has(self, name: str) -> bool:

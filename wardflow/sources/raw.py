@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from wardflow.operators.unions import concatenate
 from wardflow.schemas import DRUG_DURATIONS, RAW_TABLES
 from wardflow.sources.files import Location
+from wardflow.sources.outputs import run_settings
 from wardflow.sources.tables import read_table
 from wardflow.vocabulary import DRUG_LISTS
 
@@ -29,13 +30,17 @@ class RawTables:
     """Raw tables by name, each bound to its schema when it is first asked for.
 
     `source` is a folder with a file or subfolder per table, named in lower or upper case, or
-    "catalog:NAME" for a database of the session's catalog.
+    "catalog:NAME" for a database of the session's catalog. It may also be the output folder of a
+    run, which stands for the delivery that it was made from and adds its `prepared` tables.
     """
 
     def __init__(self, spark: SparkSession, source: str) -> None:
         self.spark = spark
         self.source = str(source).rstrip("/")
+        self._run_folder: str | None = None
         self._tables: dict[str, DataFrame] = {}
+        if not self.source.startswith(CATALOG_PREFIX) and (run := run_settings(spark, self.source)):
+            self._run_folder, self.source = self.source, run["source"]
 
     def __getitem__(self, name: str) -> DataFrame:
         self.check([name])
@@ -47,6 +52,12 @@ class RawTables:
             if name not in self._tables:
                 self._tables[name] = self._open(name)
 
+    def prepared(self, name: str) -> DataFrame | None:
+        """A table that the source's run has already stored, if there is one."""
+        path = f"{self._run_folder}/{name}"
+        is_stored = self._run_folder and Location(self.spark, path).exists()
+        return read_table(self.spark, path) if is_stored else None
+
     def _open(self, name: str) -> DataFrame:
         table = self._find(name, RAW_TABLES[name])
         if table is None and name == "drug_durations":

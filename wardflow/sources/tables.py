@@ -69,7 +69,15 @@ def save_table(
     return stored.select(*frame.columns) if partition_by else stored
 
 
-def publish_table(frame: DataFrame, name: str) -> DataFrame:
-    """Store `frame` as a new table of the session's catalog and return the stored rows."""
-    frame.write.saveAsTable(name, format="parquet")
+def publish_table(frame: DataFrame, name: str, stay_buckets: int | None = None) -> DataFrame:
+    """Store `frame` as a new table of the session's catalog and return the stored rows.
+
+    Tables with the same number of `stay_buckets` are joined and grouped by stay without a
+    shuffle, unless a stay is so large that it has to be split.
+    """
+    writer = frame.write
+    if stay_buckets:
+        by_stay = frame.repartition(stay_buckets, "icustay_id")
+        writer = by_stay.write.bucketBy(stay_buckets, "icustay_id").sortBy("icustay_id")
+    writer.saveAsTable(name, format="parquet")
     return frame.sparkSession.table(name)

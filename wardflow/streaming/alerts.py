@@ -11,7 +11,7 @@ from wardflow.incremental.table import DEFAULT_PERIOD, DeliveryTable, Layout
 from wardflow.operators.unions import concatenate
 from wardflow.preparation.episodes import drug_episodes
 from wardflow.schemas import DOUBLE, LONG, TEXT, TIME, record
-from wardflow.sources.workspace import materialize
+from wardflow.sources.workspace import cached
 from wardflow.vocabulary import ANY_VASOPRESSOR, LOW_PRESSURE, MEAN_PRESSURE
 
 # A signal is an alert, which has a pressure, or a start, which has a drug.
@@ -47,12 +47,12 @@ class PressureBeforeDrug:
 
     def apply(self, delivery: int, rows: DataFrame) -> None:
         """Store the signals of a batch and match them with all signals near them in time."""
-        new = materialize(self._signals_in(rows))
-        self.signals.merge(delivery, new, _lowest_pressure)
         reach = F.array(shift("time", -self.within), F.col("time"), shift("time", self.within))
-        near = self.signals.read_around(new.select(F.explode(reach).alias("time")))
-        matches = concatenate(self._match(new, near), self._match(near, new))
-        self.table.merge(delivery, _lowest_pressure(matches), _lowest_pressure)
+        with cached(self._signals_in(rows)) as new:
+            self.signals.merge(delivery, new, _lowest_pressure)
+            near = self.signals.read_around(new.select(F.explode(reach).alias("time")))
+            matches = concatenate(self._match(new, near), self._match(near, new))
+            self.table.merge(delivery, _lowest_pressure(matches), _lowest_pressure)
 
     def read(self) -> DataFrame:
         """The matches so far, each with the lowest pressure of its alert."""

@@ -58,13 +58,12 @@ def follow(table: LiveTable, feed: DataFrame, every: timedelta | None = None) ->
     The stream's progress is kept in the table's folder. After a stop Spark repeats the unfinished
     batch under the same number, which the table recognises, so nothing is lost or counted twice.
     """
-    trigger = {"processingTime": f"{every.total_seconds()} seconds"} if every else {"availableNow": True}
-    return (
-        feed.writeStream.foreachBatch(lambda rows, batch: table.apply(batch, rows))
-        .option("checkpointLocation", f"{table.folder}/progress")
-        .trigger(**trigger)
-        .start()
-    )
+    writer = feed.writeStream.foreachBatch(lambda rows, batch: table.apply(batch, rows))
+    if every:
+        writer = writer.trigger(processingTime=f"{every.total_seconds()} seconds")
+    else:
+        writer = writer.trigger(availableNow=True)
+    return writer.start(checkpointLocation=f"{table.folder}/progress")
 
 
 def run_to_end(table: LiveTable, feed: DataFrame, every: timedelta | None = None) -> DataFrame:

@@ -1,6 +1,7 @@
 """Streaming jobs. Each takes its static tables from `source` and keeps a table in `output`.
 
-Started again with the same `output`, a job goes on where it stopped.
+Ranges are resolved once, at the start. Started again with the same `output`, a job goes on where
+it stopped.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from wardflow.incremental.hourly import HourlyVitals
 from wardflow.operators.unions import concatenate
 from wardflow.plans.dataset import Dataset
 from wardflow.preparation.episodes import as_treatments
+from wardflow.sources.workspace import materialize
 from wardflow.streaming.alerts import PressureBeforeDrug
 from wardflow.streaming.board import LatestReadings
 from wardflow.streaming.events import CleanChartEvents, LabEvents
@@ -17,17 +19,19 @@ from wardflow.streaming.sessions import ChartingSessions
 from wardflow.streaming.starts import TreatmentStarts
 
 
-def stream_clean_chart_events(spark: SparkSession, source: str, feeds: Feeds, output: str) -> DataFrame:
+def stream_clean_chart_events(
+    spark: SparkSession, source: str, feeds: Feeds, output: str
+) -> DataFrame:
     """Prepare and clean bedside readings as they arrive, storing each exactly once."""
     data = Dataset(spark, source)
-    table = CleanChartEvents(output, data.stays, data.ranged_items)
+    table = CleanChartEvents(output, data.stays, materialize(data.ranged_items))
     return run_to_end(table, feeds.read(spark, "chartevents"), feeds.every)
 
 
 def stream_hourly_vitals(spark: SparkSession, source: str, feeds: Feeds, output: str) -> DataFrame:
     """Keep hourly vitals current; a late reading updates its own hour however late it comes."""
     data = Dataset(spark, source)
-    table = HourlyVitals(output, data.stays, data.ranged_items)
+    table = HourlyVitals(output, data.stays, materialize(data.ranged_items))
     return run_to_end(table, feeds.read(spark, "chartevents"), feeds.every).drop("last_delivery")
 
 
@@ -37,30 +41,39 @@ def stream_lab_events(spark: SparkSession, source: str, feeds: Feeds, output: st
     return run_to_end(table, feeds.read(spark, "labevents"), feeds.every)
 
 
-def stream_treatment_starts(spark: SparkSession, source: str, feeds: Feeds, output: str) -> DataFrame:
+def stream_treatment_starts(
+    spark: SparkSession, source: str, feeds: Feeds, output: str
+) -> DataFrame:
     """Keep hourly start counts for all ten treatments current from the two episode streams."""
     table = TreatmentStarts(output, Dataset(spark, source).stays)
-    drugs, ventilation = (feeds.read(spark, f"{kind}_durations") for kind in ("drug", "ventilation"))
+    drugs = feeds.read(spark, "drug_durations")
+    ventilation = feeds.read(spark, "ventilation_durations")
     return run_to_end(table, as_treatments(drugs, ventilation), feeds.every)
 
 
-def stream_latest_readings(spark: SparkSession, source: str, feeds: Feeds, output: str) -> DataFrame:
+def stream_latest_readings(
+    spark: SparkSession, source: str, feeds: Feeds, output: str
+) -> DataFrame:
     """Keep a board of the latest and the previous value of every bedside variable in every stay."""
     data = Dataset(spark, source)
-    table = LatestReadings(output, data.stays, data.ranged_items)
+    table = LatestReadings(output, data.stays, materialize(data.ranged_items))
     return run_to_end(table, feeds.read(spark, "chartevents"), feeds.every)
 
 
-def stream_charting_sessions(spark: SparkSession, source: str, feeds: Feeds, output: str) -> DataFrame:
+def stream_charting_sessions(
+    spark: SparkSession, source: str, feeds: Feeds, output: str
+) -> DataFrame:
     """Track each stay's periods of continuous observation, so that monitoring gaps show."""
     table = ChartingSessions(output, Dataset(spark, source).stays)
     times = feeds.read(spark, "chartevents").select("icustay_id", "charttime", "valuenum", "error")
     return run_to_end(table, times, feeds.every)
 
 
-def stream_pressure_before_drug(spark: SparkSession, source: str, feeds: Feeds, output: str) -> DataFrame:
+def stream_pressure_before_drug(
+    spark: SparkSession, source: str, feeds: Feeds, output: str
+) -> DataFrame:
     """Match low blood pressure readings with the drug starts that follow within an hour."""
     data = Dataset(spark, source)
-    table = PressureBeforeDrug(output, data.stays, data.ranged_items)
+    table = PressureBeforeDrug(output, data.stays, materialize(data.ranged_items))
     both = concatenate(feeds.read(spark, "chartevents"), feeds.read(spark, "drug_durations"))
     return run_to_end(table, both, feeds.every)

@@ -3,7 +3,8 @@
 WITH instants AS (
     SELECT * FROM judged_events
     WHERE source = 'chart' AND variable IS NOT NULL AND value IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY icustay_id, variable, charttime ORDER BY row_id DESC) = 1
+    QUALIFY row_number()
+        OVER (PARTITION BY icustay_id, variable, charttime ORDER BY row_id DESC) = 1
 )
 SELECT icustay_id, variable, charttime, value, replaced,
        lead(charttime) OVER newest_first AS previous_time,

@@ -19,7 +19,9 @@ def treatment_courses(episodes: DataFrame) -> DataFrame:
 def hours_on_treatment(courses: DataFrame) -> DataFrame:
     """The minutes that courses cover in every clock hour that they overlap."""
     start, end = hour_bounds(F.col("hour"))
-    covered = micros_between(F.greatest("starttime", "windowstart"), F.least("endtime", "windowend"))
+    covered = micros_between(
+        F.greatest("starttime", "windowstart"), F.least("endtime", "windowend")
+    )
     return (
         explode_periods(courses, "starttime", "endtime", HOUR, "hour")
         .withColumns({"windowstart": start, "windowend": end})

@@ -24,14 +24,18 @@ def hourly_ventilation_starts(spark: SparkSession, source: str) -> DataFrame:
     return starts.hourly_starts(Dataset(spark, source).ventilation_episodes())
 
 
-def hourly_interventions(spark: SparkSession, source: str, treatment: str | None = None) -> DataFrame:
+def hourly_interventions(
+    spark: SparkSession, source: str, treatment: str | None = None
+) -> DataFrame:
     """Count starts per stay and clock hour, for one of the ten treatments or for all."""
     episodes = Dataset(spark, source).treatment_episodes()
     chosen = episodes if treatment is None else of_treatment(episodes, treatment)
     return starts.hourly_starts(chosen, ["treatment"])
 
 
-def vasopressor_starts_csv(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def vasopressor_starts_csv(
+    spark: SparkSession, source: str, output: str | None = None
+) -> DataFrame:
     """Export hourly vasopressor starts to a new folder of CSV files, and read them back."""
     output = output or new_folder(spark, "vasopressor-starts")
     write_csv(hourly_drug_starts(spark, source, ANY_VASOPRESSOR).drop("drug"), output)

@@ -13,14 +13,16 @@ from wardflow.operators.unions import concatenate
 START_KEYS = ("icustay_id", "drug", "starttime")
 
 
-def start_response(episodes: DataFrame, readings: DataFrame, span: timedelta = 2 * HOUR) -> DataFrame:
+def start_response(
+    episodes: DataFrame, readings: DataFrame, span: timedelta = 2 * HOUR
+) -> DataFrame:
     """Count and mean of a stay's readings in the `span` before and after each distinct drug start.
 
     Starts are not joined with readings, which would pair all of both in a busy stay. Each start
     instead asks for the trailing totals at the last instant of either period.
     """
-    last_instants = F.array(shift("starttime", -MICROSECOND), shift("starttime", span - MICROSECOND))
-    probes = episodes.select(*START_KEYS).distinct().withColumn("charttime", F.explode(last_instants))
+    ends = F.array(shift("starttime", -MICROSECOND), shift("starttime", span - MICROSECOND))
+    probes = episodes.select(*START_KEYS).distinct().withColumn("charttime", F.explode(ends))
     instants = readings.groupBy("icustay_id", "charttime").agg(
         F.expr("count(*) AS n"), F.expr("sum(value) AS total")
     )

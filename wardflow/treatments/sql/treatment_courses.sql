@@ -6,7 +6,8 @@ WITH marked AS (
     WINDOW earlier AS (PARTITION BY icustay_id, treatment ORDER BY starttime
                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 ), numbered AS (
-    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY icustay_id, treatment ORDER BY starttime) AS course_no
+    SELECT *, count(*) FILTER (opens)
+        OVER (PARTITION BY icustay_id, treatment ORDER BY starttime) AS course_no
     FROM marked
 )
 SELECT icustay_id, treatment, course_no, min(starttime) AS starttime, max(endtime) AS endtime,

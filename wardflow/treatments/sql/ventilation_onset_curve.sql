@@ -7,9 +7,11 @@ WITH times AS (
     GROUP BY icustay_id, first_careunit, intime, icudur
 ), counts AS (
     SELECT first_careunit, hour_in,
-           (sum(count(*)) OVER (PARTITION BY first_careunit ORDER BY hour_in DESC))::BIGINT AS at_risk,
+           (sum(count(*)) OVER (PARTITION BY first_careunit ORDER BY hour_in DESC))::BIGINT
+               AS at_risk,
            count(*) FILTER (onset) AS onset_count, count(*) FILTER (NOT onset) AS censored_count
     FROM times GROUP BY first_careunit, hour_in
 )
-SELECT *, product(1 - onset_count / at_risk) OVER (PARTITION BY first_careunit ORDER BY hour_in) AS free_share
+SELECT *, product(1 - onset_count / at_risk)
+    OVER (PARTITION BY first_careunit ORDER BY hour_in) AS free_share
 FROM counts
