@@ -59,7 +59,7 @@ def test_a_delivery_counts_once_whether_replayed_or_interrupted(spark, table):
 
 
 def test_insert_new_takes_null_keys_as_equal(spark, tmp_path):
-    table = DeliveryTable(spark, str(tmp_path), Layout(COUNTS, COUNTS.names, "time"))
+    table = DeliveryTable(spark, str(tmp_path), Layout(COUNTS, COUNTS.names, "time", ["n"]))
     table.insert_new("a", frame(spark, COUNTS, [(at(1), None), (at(1), 1)]))
     table.insert_new("b", frame(spark, COUNTS, [(at(1), None), (at(1), 2)]))
     assert_rows(table.read(), [(at(1), None), (at(1), 1), (at(1), 2)])

@@ -40,14 +40,16 @@ class Receipt:
 
 @dataclass(frozen=True)
 class Layout:
-    """A table's columns, its key (null equals null) and the never-null `time` that divides it.
+    """A table's columns, its key and the never-null `time` that divides it.
 
-    Rows of one key must always have the same time.
+    Rows of one key must always have the same time. Only the key columns in `nullable` may be
+    null, and there null equals null.
     """
 
     schema: StructType
     key: Sequence[str]
     time: str
+    nullable: Sequence[str] = ()
 
 
 class DeliveryTable:
@@ -132,7 +134,10 @@ class DeliveryTable:
 
     def _by_key(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
         keys = others.selectExpr(*(f"{name} AS _{name}" for name in self.layout.key))
-        same_key = " AND ".join(f"{name} <=> _{name}" for name in self.layout.key)
+        same_key = " AND ".join(
+            f"{name} <=> _{name}" if name in self.layout.nullable else f"{name} = _{name}"
+            for name in self.layout.key
+        )
         return rows.join(keys, F.expr(same_key), how)
 
     def _gathered(self, rows: DataFrame) -> DataFrame:

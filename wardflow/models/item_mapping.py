@@ -21,8 +21,12 @@ UNKNOWN = 0.5
 # A score that label or values alone can reach, and one that needs both to agree.
 POSSIBLE, LIKELY = 0.55, 0.8
 
-# A range that would replace more of an item's values than this is never suggested.
-MAX_REPLACED_SHARE = 0.25
+# With this many readings, an item's values count for half of their full evidence.
+HALF_EVIDENCE_COUNT = 5
+
+# A range that would replace more of an item's values than this does not fit it. That is reported
+# as a conflict if the labels are as alike as this nonetheless.
+MAX_REPLACED_SHARE, SAME_LABEL = 0.25, 0.75
 
 _QUANTILES = [(step + 0.5) / 20 for step in range(20)]
 
@@ -30,8 +34,9 @@ _QUANTILES = [(step + 0.5) / 20 for step in range(20)]
 def suggest_variables(events: DataFrame, items: DataFrame, ranges: DataFrame) -> DataFrame:
     """One row per item without a range, with its best `variable` and the evidence for it.
 
-    `confidence` is 'likely', 'possible' or 'none'; with 'none' the variable and scores are null.
-    `replaced_share` estimates how many of the item's values the variable's range would replace.
+    `confidence` is 'likely', 'possible', 'conflict' (the label fits but the values do not) or
+    'none', for which the variable and scores are null. `replaced_share` estimates how many of the
+    item's values the variable's range would replace.
     """
     profiles = materialize(items.join(_value_profiles(events), "itemid", "left")).select(
         "itemid",
@@ -46,18 +51,22 @@ def suggest_variables(events: DataFrame, items: DataFrame, ranges: DataFrame) ->
         "label AS variable", "valid_low", "valid_high", "unit AS known_unit", "quantiles AS known"
     )
     evidence = (*WEIGHTS, "replaced_share")
+    confidence = f"""CASE
+        WHEN replaced_share > {MAX_REPLACED_SHARE}
+            THEN if(label_score >= {SAME_LABEL}, 'conflict', NULL)
+        WHEN score >= {LIKELY} THEN 'likely'
+        WHEN score >= {POSSIBLE} THEN 'possible' END"""
     best = (
         _scored(_candidates(unmapped, examples))
-        .where(f"score >= {POSSIBLE} AND coalesce(replaced_share, 0) <= {MAX_REPLACED_SHARE}")
+        .withColumn("confidence", F.expr(confidence))
+        .where("confidence IS NOT NULL")
         .groupBy("itemid")
-        .agg(F.max(F.struct("score", "variable", *evidence)).alias("best"))
+        .agg(F.max(F.struct("score", "variable", "confidence", *evidence)).alias("best"))
         .select("itemid", "best.*")
     )
-    score = F.col("score")
-    confidence = F.when(score >= LIKELY, "likely").when(score >= POSSIBLE, "possible")
     return (
         unmapped.join(best, "itemid", "left")
-        .withColumn("confidence", confidence.otherwise("none"))
+        .fillna({"confidence": "none"})
         .select("itemid", "label", "value_count", "variable", "confidence", "score", *evidence)
     )
 
@@ -111,11 +120,13 @@ def _scored(candidates: DataFrame) -> DataFrame:
     gaps = f"slice(zip_with(quantiles, known, (a, b) -> abs(a - b)), 2, {middle})"
     gap = f"aggregate({gaps}, 0D, (sum, gap) -> sum + gap) / {middle}"
     width = f"known[{middle}] - known[1]"
+    likeness = F.expr(f"exp(-{gap} / ({width} + 1e-9))")
+    certainty = F.col("value_count") / (F.col("value_count") + HALF_EVIDENCE_COUNT)
     outside = "size(filter(quantiles, value -> value NOT BETWEEN valid_low AND valid_high))"
     evidence = {
         "label_score": 2 * F.size(F.array_intersect(own, other)) / (F.size(own) + F.size(other)),
         "unit_score": F.expr("double(unit = known_unit)"),
-        "value_score": F.expr(f"exp(-{gap} / ({width} + 1e-9))"),
+        "value_score": UNKNOWN + (likeness - UNKNOWN) * certainty,
         "replaced_share": F.expr(f"if(quantiles IS NULL, NULL, {outside} / size(quantiles))"),
     }
     score = sum(F.coalesce(name, F.lit(UNKNOWN)) * weight for name, weight in WEIGHTS.items())

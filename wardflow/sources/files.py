@@ -16,6 +16,10 @@ class Location:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def full_path(self) -> str:
+        """The path with its file system and from the root, which means the same everywhere."""
+        return self._system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self._system.exists(self._path)

@@ -36,11 +36,13 @@ class RawTables:
 
     def __init__(self, spark: SparkSession, source: str) -> None:
         self.spark = spark
-        self.source = str(source).rstrip("/")
+        self.source = str(source)
         self._run_folder: str | None = None
         self._tables: dict[str, DataFrame] = {}
-        if not self.source.startswith(CATALOG_PREFIX) and (run := run_settings(spark, self.source)):
-            self._run_folder, self.source = self.source, run["source"]
+        if not self.source.startswith(CATALOG_PREFIX):
+            self.source = Location(spark, self.source).full_path()
+            if run := run_settings(spark, self.source):
+                self._run_folder, self.source = self.source, run["source"]
 
     def __getitem__(self, name: str) -> DataFrame:
         self.check([name])

@@ -16,7 +16,7 @@ from wardflow.vocabulary import ANY_VASOPRESSOR, LOW_PRESSURE, MEAN_PRESSURE
 
 # A signal is an alert, which has a pressure, or a start, which has a drug.
 SIGNAL = record(icustay_id=LONG, time=TIME, drug=TEXT)
-SIGNALS = Layout(record(SIGNAL, pressure=DOUBLE), SIGNAL.names, "time")
+SIGNALS = Layout(record(SIGNAL, pressure=DOUBLE), SIGNAL.names, "time", nullable=["drug"])
 
 MATCH = record(icustay_id=LONG, charttime=TIME, drug=TEXT, starttime=TIME)
 MATCHES = Layout(record(MATCH, pressure=DOUBLE), MATCH.names, "charttime")

@@ -10,7 +10,7 @@ from wardflow.preparation.events import chart_events, lab_events
 from wardflow.schemas import EVENTS, LONG, record
 
 CHART_EVENTS = Layout(record(record(row_id=LONG), EVENTS), ["row_id"], "charttime")
-LAB_EVENTS = Layout(EVENTS, EVENTS.names, "charttime")
+LAB_EVENTS = Layout(EVENTS, EVENTS.names, "charttime", nullable=["value", "valueuom"])
 
 
 class CleanChartEvents:
