@@ -50,6 +50,6 @@ def test_run_refuses_parameters_that_the_job_lacks(awkward, capsys):
 def test_stream_drains_a_feed(spark, awkward, awkward_tables, tmp_path):
     write_table(tmp_path / "labevents" / "a.parquet", "labevents", awkward_tables["labevents"])
     output = str(tmp_path / "out")
-    main(["stream", "stream_lab_events", awkward, str(tmp_path), output])
-    stored = LabEvents(output, Dataset(spark, awkward).stays).read()
+    main(["stream", "stream_lab_events", awkward, str(tmp_path), output, "--period-days", "2"])
+    stored = LabEvents(Dataset(spark, awkward), output).read()
     assert_matches_sql(stored, awkward, definition("lab_events"))

@@ -76,6 +76,7 @@ def test_a_table_refuses_a_second_writer_another_period_and_odd_names(spark, tab
 
     with pytest.raises(RuntimeError, match="another writer"):
         table.merge("slower", rows, overtaken)
+    assert DeliveryTable(spark, table.folder, BY_TIME).period == DAY
     with pytest.raises(ValueError, match="another period"):
         DeliveryTable(spark, table.folder, BY_TIME, 2 * DAY).read()
     with pytest.raises(ValueError, match="name"):
@@ -115,13 +116,13 @@ def test_a_revision_leaves_what_the_new_ranges_would_have_given(
     assert_matches_sql(stored, as_if_new, definition("hourly_vitals"))
 
 
-def test_a_withdrawn_reading_does_not_come_back_with_an_older_entry(spark, tmp_path):
+def test_a_withdrawn_reading_does_not_come_back_with_an_older_entry(spark, empty, tmp_path):
     def entry(row_id, stored_at, value, error=None):
         reading = {"icustay_id": 1, "itemid": 2, "charttime": at(0)}
         own = {"row_id": row_id, "storetime": stored_at, "value": value, "error": error}
         return frame(spark, schemas.CHART_ROWS, [reading | own])
 
-    readings = CurrentReadings(spark, str(tmp_path))
+    readings = CurrentReadings(Dataset(spark, empty), str(tmp_path))
     readings.apply(1, entry(1, at(2), "wrong", error=1))
     readings.apply(2, entry(2, None, "older"))
     assert_rows(readings.read(), [])
@@ -146,7 +147,7 @@ def test_later_deliveries_use_the_revised_ranges(spark, awkward, tmp_path):
     data = Dataset(spark, awkward)
     reading = {"subject_id": 1, "icustay_id": 1000, "itemid": 1, "valuenum": 1.0, "valueuom": "bpm"}
     rows = frame(spark, schemas.CHART_ROWS, [reading | {"charttime": at(1), "value": "300"}])
-    vitals = HourlyVitals(str(tmp_path), data.stays, data.ranged_items)
+    vitals = HourlyVitals(data, str(tmp_path))
     vitals.apply(1, rows)
     changed = vitals.revise_ranges(
         "wide", rows, data.ranged_items.withColumn("valid_high", F.lit(310.0))

@@ -1,5 +1,6 @@
 """Streams end in the batch result, whatever the order of arrival and however they are stopped."""
 
+import os
 import random
 from datetime import timedelta
 
@@ -17,13 +18,17 @@ from wardflow.operators.unions import concatenate
 from wardflow.plans.dataset import Dataset
 from wardflow.sources.binding import SchemaError
 from wardflow.streaming.alerts import PressureBeforeDrug
-from wardflow.streaming.feeds import Feeds, follow
+from wardflow.streaming.runs import StreamRun, follow
 from wardflow.streaming.sessions import ChartingSessions
 
 JOBS = jobs_of("streaming")
 STREAMED = ("chartevents", "labevents", "drug_durations", "ventilation_durations")
 
 
+def run_in(folder) -> StreamRun:
+    return StreamRun(str(folder / "feeds"), str(folder / "out"), 1, period=timedelta(days=4))
+
+
 def pressure(time, value="50"):
     return {"icustay_id": 1000, "itemid": 4, "charttime": time, "value": value, "valuenum": 1.0}
 
@@ -38,13 +43,15 @@ def test_shuffled_rows_with_a_stop_in_the_second_batch(
             write_table(tmp_path / "feeds" / table / f"{part}.parquet", table, rows[part::3])
 
     def run():
-        return JOBS[name](spark, awkward, Feeds(str(tmp_path / "feeds"), 1), str(tmp_path / "out"))
+        return JOBS[name](spark, awkward, run_in(tmp_path))
 
     deliver(0)
     deliver(1)
     with stop_before_receipt(2), pytest.raises(StreamingQueryException, match="Stopped"):
         run()
     deliver(2)
+    for late_file in tmp_path.glob("feeds/*/2.parquet"):
+        os.utime(late_file, (1e9, 1e9))
     assert_matches_sql(run(), awkward, definition(name))
 
     # Without this record Spark takes the last batch for unfinished and hands it over again.
@@ -56,8 +63,8 @@ def test_shuffled_rows_with_a_stop_in_the_second_batch(
 def test_a_running_stream_unites_two_sessions_when_the_link_arrives(spark, awkward, tmp_path):
     folder = tmp_path / "feeds" / "chartevents"
     folder.mkdir(parents=True)
-    sessions = ChartingSessions(str(tmp_path / "out"), Dataset(spark, awkward).stays)
-    feed = Feeds(str(folder.parent)).read(spark, "chartevents")
+    sessions = ChartingSessions(Dataset(spark, awkward), str(tmp_path / "out"))
+    feed = run_in(tmp_path).feed(spark, "chartevents")
     query = follow(sessions, feed, every=timedelta(seconds=0.2))
 
     def arrive(name, *times):
@@ -75,8 +82,7 @@ def test_a_running_stream_unites_two_sessions_when_the_link_arrives(spark, awkwa
 
 
 def test_a_late_lower_alert_finds_a_start_in_the_next_period(spark, awkward, tmp_path):
-    data = Dataset(spark, awkward)
-    pairs = PressureBeforeDrug(str(tmp_path), data.stays, data.ranged_items, timedelta(days=1))
+    pairs = PressureBeforeDrug(Dataset(spark, awkward), str(tmp_path), timedelta(days=1))
 
     def batch(readings=(), episodes=()):
         return concatenate(
@@ -91,6 +97,14 @@ def test_a_late_lower_alert_finds_a_start_in_the_next_period(spark, awkward, tmp
 
 
 def test_a_feed_that_lacks_a_column_is_refused(spark, tmp_path):
-    write_table(tmp_path / "chartevents" / "a.parquet", "labevents", [])
+    write_table(tmp_path / "feeds" / "chartevents" / "a.parquet", "labevents", [])
     with pytest.raises(SchemaError, match="icustay_id"):
-        Feeds(str(tmp_path)).read(spark, "chartevents")
+        run_in(tmp_path).feed(spark, "chartevents")
+
+
+def test_a_stream_refuses_a_table_whose_deliveries_it_did_not_make(spark, awkward, tmp_path):
+    sessions = ChartingSessions(Dataset(spark, awkward), str(tmp_path / "out"))
+    sessions.apply(0, frame(spark, schemas.CHART_ROWS, []))
+    write_table(tmp_path / "feeds" / "chartevents" / "a.parquet", "chartevents", [])
+    with pytest.raises(ValueError, match="did not come from this stream"):
+        follow(sessions, run_in(tmp_path).feed(spark, "chartevents"))

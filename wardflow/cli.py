@@ -16,7 +16,7 @@ from wardflow.session import build_session
 from wardflow.sources.delimited import write_csv
 from wardflow.sources.tables import publish_table, read_table, save_table
 from wardflow.sources.views import sql_over_views
-from wardflow.streaming.feeds import Feeds
+from wardflow.streaming.runs import StreamRun
 
 WRITERS = {"parquet": save_table, "csv": write_csv, "catalog": publish_table}
 
@@ -74,8 +74,9 @@ def _sql(options: argparse.Namespace) -> None:
 
 def _stream(options: argparse.Namespace) -> None:
     every = timedelta(seconds=options.every) if options.every else None
-    feeds = Feeds(options.feeds, options.files_per_batch, every)
-    jobs_of("streaming")[options.job](_session(options), options.source, feeds, options.output)
+    period = timedelta(days=options.period_days) if options.period_days else None
+    run = StreamRun(options.feeds, options.output, options.files_per_batch, every, period)
+    jobs_of("streaming")[options.job](_session(options), options.source, run)
 
 
 def _batch_jobs() -> dict:
@@ -166,4 +167,5 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("output", help="folder of the table; name it again to resume")
     stream.add_argument("--files-per-batch", type=int)
     stream.add_argument("--every", type=float, metavar="SECONDS", help="keep running at this pace")
+    stream.add_argument("--period-days", type=float, help="days per folder of a new table")
     return parser

@@ -1,11 +1,10 @@
 """Current readings, where later entries correct or withdraw earlier ones."""
 
-from datetime import timedelta
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.incremental.table import DEFAULT_PERIOD, DeliveryTable, Layout
+from wardflow.incremental.live import LiveResult
+from wardflow.incremental.table import Layout
 from wardflow.preparation.events import NOT_MARKED_WRONG
 from wardflow.schemas import INT, LONG, TEXT, TIME, record
 
@@ -13,28 +12,23 @@ READING = record(icustay_id=LONG, itemid=LONG, charttime=TIME)
 ENTRY = record(READING, row_id=LONG, storetime=TIME, value=TEXT, valueuom=TEXT, error=INT)
 
 LEDGER = Layout(ENTRY, ["row_id"], "charttime")
-WINNERS = Layout(record(ENTRY, entry_count=LONG), READING.names, "charttime")
 
 
-class CurrentReadings:
+class CurrentReadings(LiveResult):
     """The latest entry for each stay, item and `charttime`, whatever the order of deliveries.
 
     A ledger of entries tells new rows from redelivered ones. Withdrawn readings stay stored,
     though hidden, so that an older entry that arrives late cannot bring them back.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, period: timedelta = DEFAULT_PERIOD
-    ) -> None:
-        self.folder = folder
-        self.ledger = DeliveryTable(spark, f"{folder}/entries", LEDGER, period)
-        self.table = DeliveryTable(spark, f"{folder}/readings", WINNERS, period)
-
-    def apply(self, delivery: int, chartevents: DataFrame) -> None:
-        """Insert, update and withdraw readings. After a stop, apply the same delivery again."""
-        entries = chartevents.dropna(subset=READING.names).select(*ENTRY.names).distinct()
-        self.ledger.insert_new(delivery, entries)
-        unseen = self.ledger.written_by(delivery).withColumn("entry_count", F.lit(1))
+    layout = Layout(record(ENTRY, entry_count=LONG), READING.names, "charttime")
+
+    def apply(self, delivery: int, rows: DataFrame) -> None:
+        """Insert, update and withdraw readings."""
+        entries = rows.dropna(subset=READING.names).select(*ENTRY.names).distinct()
+        ledger = self.side_table("entries", LEDGER)
+        ledger.insert_new(delivery, entries)
+        unseen = ledger.written_by(delivery).withColumn("entry_count", F.lit(1))
         self.table.merge(delivery, _winners(unseen), _winners)
 
     def read(self) -> DataFrame:

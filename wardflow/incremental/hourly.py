@@ -1,7 +1,5 @@
 """Stored hourly vitals that follow late readings and revised ranges."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,37 +10,28 @@ from wardflow.cleaning.outliers import (
     of_ranged_items,
     with_ranges,
 )
-from wardflow.incremental.table import DEFAULT_PERIOD, DeliveryTable, Layout
+from wardflow.incremental.live import LiveResult
+from wardflow.incremental.table import Layout
 from wardflow.preparation.events import chart_events
 from wardflow.schemas import HOURLY_VALUES, INT, record
 from wardflow.series.hourly import HOUR_KEYS, add_up_hours, hourly_values, per_hour
 from wardflow.sources.workspace import materialize
 
-HOURS = Layout(record(HOURLY_VALUES, last_delivery=INT), HOUR_KEYS, "charttime_start")
-
 _RULE = ("valid_low", "valid_high", "impute")
 _NEW_RULE = tuple(f"new_{name}" for name in _RULE)
 
 
-class HourlyVitals:
-    """Hourly vitals in `folder`, with the last delivery that added to each hour.
+class HourlyVitals(LiveResult):
+    """Hourly vitals, with the last delivery that added to each hour.
 
     Sums and counts add up, so a delivery never needs the readings of earlier ones.
     """
 
-    def __init__(
-        self,
-        folder: str,
-        stays: DataFrame,
-        ranged_items: DataFrame,
-        period: timedelta = DEFAULT_PERIOD,
-    ) -> None:
-        self.folder, self.stays, self.ranged_items = folder, stays, ranged_items
-        self.table = DeliveryTable(stays.sparkSession, folder, HOURS, period)
-
-    def apply(self, delivery: int, chartevents: DataFrame) -> None:
+    layout = Layout(record(HOURLY_VALUES, last_delivery=INT), HOUR_KEYS, "charttime_start")
+
+    def apply(self, delivery: int, rows: DataFrame) -> None:
         """Add a numbered delivery of raw readings, unless it was added before."""
-        cleaned = impute_outliers(chart_events(chartevents, self.stays), self.ranged_items)
+        cleaned = impute_outliers(chart_events(rows, self.data.stays), self.ranged_items)
         hours = hourly_values(cleaned).withColumn("last_delivery", F.lit(delivery).cast(INT))
         self.table.merge(delivery, hours, _add_up)
 
@@ -56,16 +45,12 @@ class HourlyVitals:
         differently. Later deliveries through this object are cleaned with the new bounds.
         """
         rules = _differing_rules(self.ranged_items, revised_items)
-        changed = materialize(_revised_hours(chartevents, self.stays, rules))
-        updates = changed.withColumnRenamed("new_avg", "value_avg").to(HOURS.schema)
+        changed = materialize(_revised_hours(chartevents, self.data.stays, rules))
+        updates = changed.withColumnRenamed("new_avg", "value_avg").to(self.layout.schema)
         self.table.merge(f"revision-{name}", updates, _prefer_revised)
         self.ranged_items = revised_items
         return changed.drop("hadm_id", "charttime_end", "value_sum", "value_count")
 
-    def read(self) -> DataFrame:
-        """The current hourly rows."""
-        return self.table.read()
-
 
 def _add_up(hours: DataFrame) -> DataFrame:
     return add_up_hours(hours, last_delivery=F.max("last_delivery"))

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.cleaning.ranges import item_ranges
+from wardflow.functions.times import DAY
 from wardflow.incremental.corrections import CurrentReadings
 from wardflow.incremental.hourly import HourlyVitals
+from wardflow.incremental.live import LiveResult
 from wardflow.plans.dataset import Dataset
 from wardflow.schemas import CHART_ROWS
 from wardflow.sources.delimited import read_ranges
@@ -12,22 +14,29 @@ from wardflow.sources.tables import read_table
 
 
 def merge_hourly_vitals(
-    spark: SparkSession, source: str, output: str, delivery: int, readings: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str,
+    delivery: int,
+    readings: str | None = None,
+    period_days: float | None = None,
 ) -> DataFrame:
     """Add a numbered delivery (Parquet `readings`, or else the source's) to the hourly vitals."""
-    data = Dataset(spark, source)
-    vitals = HourlyVitals(output, data.stays, data.ranged_items)
-    vitals.apply(delivery, _delivered(data, readings))
-    return vitals.read()
+    vitals = HourlyVitals(Dataset(spark, source), output, period_days and period_days * DAY)
+    return _deliver(vitals, delivery, readings)
 
 
 def merge_corrections(
-    spark: SparkSession, source: str, output: str, delivery: int, readings: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str,
+    delivery: int,
+    readings: str | None = None,
+    period_days: float | None = None,
 ) -> DataFrame:
     """Let a numbered delivery insert, correct and withdraw current readings."""
-    current = CurrentReadings(spark, output)
-    current.apply(delivery, _delivered(Dataset(spark, source), readings))
-    return current.read()
+    current = CurrentReadings(Dataset(spark, source), output, period_days and period_days * DAY)
+    return _deliver(current, delivery, readings)
 
 
 def revise_ranges(
@@ -36,9 +45,11 @@ def revise_ranges(
     """Update hourly vitals from the source's ranges to a CSV file's; list the changed hours."""
     data = Dataset(spark, source)
     revised = item_ranges(data.raw["d_items"], read_ranges(spark, ranges))
-    vitals = HourlyVitals(output, data.stays, data.ranged_items)
-    return vitals.revise_ranges(name, data.raw["chartevents"], revised)
+    return HourlyVitals(data, output).revise_ranges(name, data.raw["chartevents"], revised)
 
 
-def _delivered(data: Dataset, readings: str | None) -> DataFrame:
-    return read_table(data.raw.spark, readings, CHART_ROWS) if readings else data.raw["chartevents"]
+def _deliver(result: LiveResult, delivery: int, readings: str | None) -> DataFrame:
+    raw = result.data.raw
+    rows = read_table(raw.spark, readings, CHART_ROWS) if readings else raw["chartevents"]
+    result.apply(delivery, rows)
+    return result.read()

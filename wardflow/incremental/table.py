@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardflow.functions.times import DAY, micros, period_number
+from wardflow.functions.times import DAY, HOUR, MICROSECOND, micros, period_number
 from wardflow.operators.unions import concatenate
 from wardflow.sources.files import Location
 from wardflow.sources.workspace import cached
@@ -55,15 +55,25 @@ class Layout:
 class DeliveryTable:
     """A stored table that deliveries change key by key, for one writer at a time.
 
-    A merge rewrites whole periods, so choose `period` short enough for that to be cheap.
+    A merge rewrites whole periods, so choose `period` short enough for that to be cheap. It is at
+    least an hour, 30 days if not given, and fixed by the first delivery.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, layout: Layout, period: timedelta = DEFAULT_PERIOD
+        self, spark: SparkSession, folder: str, layout: Layout, period: timedelta | None = None
     ) -> None:
         self.spark, self.folder, self.layout = spark, str(folder).rstrip("/"), layout
-        self._period = period
-        self._period_of_row = period_number(layout.time, period).alias("period")
+        latest = self._receipt("*")
+        self.period = latest.period_micros * MICROSECOND if latest else period or DEFAULT_PERIOD
+        if period not in (None, self.period):
+            raise ValueError(f"{self.folder} was created with another period: {self.period}")
+        if self.period < HOUR:
+            raise ValueError(f"a period of {self.period} is shorter than an hour")
+        self._period_of_row = period_number(layout.time, self.period).alias("period")
+
+    def deliveries(self) -> int:
+        """How many deliveries have been applied."""
+        return self._latest().number
 
     def has(self, delivery: Delivery) -> bool:
         """Whether a delivery has been applied."""
@@ -162,14 +172,13 @@ class DeliveryTable:
         self._location(name).write_text(json.dumps(asdict(after)))
 
     def _latest(self) -> Receipt:
-        receipt = self._receipt("*") or Receipt(micros(self._period))
-        if receipt.period_micros != micros(self._period):
-            raise ValueError(f"{self.folder} was created with another period than {self._period}")
-        return receipt
+        return self._receipt("*") or Receipt(micros(self.period))
 
     def _receipt(self, delivery: str) -> Receipt | None:
         name = next(self._location(f"receipts/*.{delivery}.json").matching_names(), None)
-        return name and Receipt(**json.loads(self._location(f"receipts/{name}").read_text()))
+        if name is None:
+            return None
+        return Receipt(**json.loads(self._location(f"receipts/{name}").read_text()))
 
     def _periods_in(self, data: str) -> list[str]:
         names = self._location(f"data/{data}/period=*").matching_names()

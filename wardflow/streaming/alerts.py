@@ -1,13 +1,12 @@
 """Low blood pressure readings matched with the drug starts that follow them."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.cleaning.readings import chart_readings
 from wardflow.functions.times import HOUR, period_number, shift
-from wardflow.incremental.table import DEFAULT_PERIOD, DeliveryTable, Layout
+from wardflow.incremental.live import LiveResult
+from wardflow.incremental.table import Layout
 from wardflow.operators.unions import concatenate
 from wardflow.preparation.episodes import drug_episodes
 from wardflow.schemas import DOUBLE, LONG, TEXT, TIME, record
@@ -19,52 +18,36 @@ SIGNAL = record(icustay_id=LONG, time=TIME, drug=TEXT)
 SIGNALS = Layout(record(SIGNAL, pressure=DOUBLE), SIGNAL.names, "time", nullable=["drug"])
 
 MATCH = record(icustay_id=LONG, charttime=TIME, drug=TEXT, starttime=TIME)
-MATCHES = Layout(record(MATCH, pressure=DOUBLE), MATCH.names, "charttime")
 
 
-class PressureBeforeDrug:
+class PressureBeforeDrug(LiveResult):
     """Pairs of a low pressure and a drug start of the same stay at most `within` later.
 
     Its feed is `concatenate` of the streams of readings and of drug episodes. All alerts and
     starts are kept, so either side can arrive any time after the other.
     """
 
-    def __init__(
-        self,
-        folder: str,
-        stays: DataFrame,
-        ranged_items: DataFrame,
-        period: timedelta = DEFAULT_PERIOD,
-        within: timedelta = HOUR,
-    ) -> None:
-        if within > period:
-            raise ValueError("the table's period must be at least as long as the matching window")
-        self.folder, self.stays, self.within = folder, stays, within
-        self.pressure_items = ranged_items.where(F.col("label") == MEAN_PRESSURE)
-        spark = stays.sparkSession
-        self.signals = DeliveryTable(spark, f"{folder}/signals", SIGNALS, period)
-        self.table = DeliveryTable(spark, f"{folder}/matches", MATCHES, period)
+    layout = Layout(record(MATCH, pressure=DOUBLE), MATCH.names, "charttime")
+    within = HOUR
 
     def apply(self, delivery: int, rows: DataFrame) -> None:
         """Store the signals of a batch and match them with all signals near them in time."""
+        signals = self.side_table("signals", SIGNALS)
         reach = F.array(shift("time", -self.within), F.col("time"), shift("time", self.within))
         with cached(self._signals_in(rows)) as new:
-            self.signals.merge(delivery, new, _lowest_pressure)
-            near = self.signals.read_around(new.select(F.explode(reach).alias("time")))
+            signals.merge(delivery, new, _lowest_pressure)
+            near = signals.read_around(new.select(F.explode(reach).alias("time")))
             matches = concatenate(self._match(new, near), self._match(near, new))
             self.table.merge(delivery, _lowest_pressure(matches), _lowest_pressure)
 
-    def read(self) -> DataFrame:
-        """The matches so far, each with the lowest pressure of its alert."""
-        return self.table.read()
-
     def _signals_in(self, rows: DataFrame) -> DataFrame:
+        pressure_items = self.ranged_items.where(F.col("label") == MEAN_PRESSURE)
         alerts = (
-            chart_readings(rows.where("drug IS NULL"), self.stays, self.pressure_items)
+            chart_readings(rows.where("drug IS NULL"), self.data.stays, pressure_items)
             .where(F.col("value") < LOW_PRESSURE)
             .selectExpr("icustay_id", "charttime AS time", "value AS pressure")
         )
-        episodes = drug_episodes(rows.where(F.col("drug") != ANY_VASOPRESSOR), self.stays)
+        episodes = drug_episodes(rows.where(F.col("drug") != ANY_VASOPRESSOR), self.data.stays)
         starts = episodes.selectExpr("icustay_id", "starttime AS time", "drug")
         return _lowest_pressure(concatenate(alerts, starts))
 

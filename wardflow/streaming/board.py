@@ -1,38 +1,28 @@
 """A live board of the latest and the previous value of each bedside variable in each stay."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardflow.cleaning.readings import chart_readings
-from wardflow.incremental.table import DEFAULT_PERIOD, DeliveryTable, Layout
+from wardflow.incremental.live import LiveResult
+from wardflow.incremental.table import Layout
 from wardflow.schemas import DOUBLE, FLAG, LONG, TEXT, TIME, record
 
 SERIES = record(icustay_id=LONG, intime=TIME, variable=TEXT)
 SCHEMA = record(SERIES, charttime=TIME, row_id=LONG, value=DOUBLE, replaced=FLAG)
-BOARD = Layout(SCHEMA, ["icustay_id", "variable"], "intime")
 
 
-class LatestReadings:
+class LatestReadings(LiveResult):
     """Keeps two readings per stay and variable, filed under the stay's `intime`.
 
     A late reading never displaces a newer one, but can become the previous one.
     """
 
-    def __init__(
-        self,
-        folder: str,
-        stays: DataFrame,
-        ranged_items: DataFrame,
-        period: timedelta = DEFAULT_PERIOD,
-    ) -> None:
-        self.folder, self.stays, self.ranged_items = folder, stays, ranged_items
-        self.table = DeliveryTable(stays.sparkSession, folder, BOARD, period)
-
-    def apply(self, delivery: int, chartevents: DataFrame) -> None:
+    layout = Layout(SCHEMA, ["icustay_id", "variable"], "intime")
+
+    def apply(self, delivery: int, rows: DataFrame) -> None:
         """Update the board with a batch of raw readings."""
-        readings = chart_readings(chartevents, self.stays, self.ranged_items, ["intime", "row_id"])
+        readings = chart_readings(rows, self.data.stays, self.ranged_items, ["intime", "row_id"])
         self.table.merge(delivery, _two_latest(readings), _two_latest)
 
     def read(self) -> DataFrame:

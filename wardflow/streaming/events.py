@@ -1,53 +1,31 @@
 """Prepared readings and lab results, each stored once however often it is delivered."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 
 from wardflow.cleaning.outliers import impute_outliers
-from wardflow.incremental.table import DEFAULT_PERIOD, DeliveryTable, Layout
+from wardflow.incremental.live import LiveResult
+from wardflow.incremental.table import Layout
 from wardflow.preparation.events import chart_events, lab_events
 from wardflow.schemas import EVENTS, LONG, record
 
-CHART_EVENTS = Layout(record(record(row_id=LONG), EVENTS), ["row_id"], "charttime")
-LAB_EVENTS = Layout(EVENTS, EVENTS.names, "charttime", nullable=["value", "valueuom"])
-
 
-class CleanChartEvents:
+class CleanChartEvents(LiveResult):
     """Cleaned bedside events, one per `row_id`."""
 
-    def __init__(
-        self,
-        folder: str,
-        stays: DataFrame,
-        ranged_items: DataFrame,
-        period: timedelta = DEFAULT_PERIOD,
-    ) -> None:
-        self.folder, self.stays, self.ranged_items = folder, stays, ranged_items
-        self.table = DeliveryTable(stays.sparkSession, folder, CHART_EVENTS, period)
-
-    def apply(self, delivery: int, chartevents: DataFrame) -> None:
+    layout = Layout(record(record(row_id=LONG), EVENTS), ["row_id"], "charttime")
+
+    def apply(self, delivery: int, rows: DataFrame) -> None:
         """Store the readings of a batch that are not stored yet."""
-        events = chart_events(chartevents, self.stays, ["row_id"])
+        events = chart_events(rows, self.data.stays, ["row_id"])
         cleaned = impute_outliers(events, self.ranged_items).distinct()
         self.table.insert_new(delivery, cleaned)
 
-    def read(self) -> DataFrame:
-        """The events so far."""
-        return self.table.read()
 
-
-class LabEvents:
+class LabEvents(LiveResult):
     """Distinct lab events; a result reported again under another `row_id` adds nothing."""
 
-    def __init__(self, folder: str, stays: DataFrame, period: timedelta = DEFAULT_PERIOD) -> None:
-        self.folder, self.stays = folder, stays
-        self.table = DeliveryTable(stays.sparkSession, folder, LAB_EVENTS, period)
+    layout = Layout(EVENTS, EVENTS.names, "charttime", nullable=["value", "valueuom"])
 
-    def apply(self, delivery: int, labevents: DataFrame) -> None:
+    def apply(self, delivery: int, rows: DataFrame) -> None:
         """Store the results of a batch that are not stored yet."""
-        self.table.insert_new(delivery, lab_events(labevents, self.stays))
-
-    def read(self) -> DataFrame:
-        """The events so far."""
-        return self.table.read()
+        self.table.insert_new(delivery, lab_events(rows, self.data.stays))

@@ -1,79 +1,56 @@
-"""Streaming jobs. Each takes its static tables from `source` and keeps a table in `output`.
+"""Streaming jobs. Each takes its static tables from `source` and its streams from `run`.
 
-Ranges are resolved once, at the start. Started again with the same `output`, a job goes on where
-it stopped.
+Started again with the same `run.output`, a job goes on where it stopped.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.incremental.hourly import HourlyVitals
 from wardflow.operators.unions import concatenate
-from wardflow.plans.dataset import Dataset
 from wardflow.preparation.episodes import as_treatments
-from wardflow.sources.workspace import materialize
 from wardflow.streaming.alerts import PressureBeforeDrug
 from wardflow.streaming.board import LatestReadings
 from wardflow.streaming.events import CleanChartEvents, LabEvents
-from wardflow.streaming.feeds import Feeds, run_to_end
+from wardflow.streaming.runs import StreamRun
 from wardflow.streaming.sessions import ChartingSessions
 from wardflow.streaming.starts import TreatmentStarts
 
 
-def stream_clean_chart_events(
-    spark: SparkSession, source: str, feeds: Feeds, output: str
-) -> DataFrame:
+def stream_clean_chart_events(spark: SparkSession, source: str, run: StreamRun) -> DataFrame:
     """Prepare and clean bedside readings as they arrive, storing each exactly once."""
-    data = Dataset(spark, source)
-    table = CleanChartEvents(output, data.stays, materialize(data.ranged_items))
-    return run_to_end(table, feeds.read(spark, "chartevents"), feeds.every)
+    return run.to_end(CleanChartEvents, source, run.feed(spark, "chartevents").drop("storetime"))
 
 
-def stream_hourly_vitals(spark: SparkSession, source: str, feeds: Feeds, output: str) -> DataFrame:
+def stream_hourly_vitals(spark: SparkSession, source: str, run: StreamRun) -> DataFrame:
     """Keep hourly vitals current; a late reading updates its own hour however late it comes."""
-    data = Dataset(spark, source)
-    table = HourlyVitals(output, data.stays, materialize(data.ranged_items))
-    return run_to_end(table, feeds.read(spark, "chartevents"), feeds.every).drop("last_delivery")
+    readings = run.feed(spark, "chartevents").drop("row_id", "storetime")
+    return run.to_end(HourlyVitals, source, readings).drop("last_delivery")
 
 
-def stream_lab_events(spark: SparkSession, source: str, feeds: Feeds, output: str) -> DataFrame:
+def stream_lab_events(spark: SparkSession, source: str, run: StreamRun) -> DataFrame:
     """Attach arriving lab results to stays and store each distinct result once."""
-    table = LabEvents(output, Dataset(spark, source).stays)
-    return run_to_end(table, feeds.read(spark, "labevents"), feeds.every)
+    return run.to_end(LabEvents, source, run.feed(spark, "labevents").drop("row_id"))
 
 
-def stream_treatment_starts(
-    spark: SparkSession, source: str, feeds: Feeds, output: str
-) -> DataFrame:
+def stream_treatment_starts(spark: SparkSession, source: str, run: StreamRun) -> DataFrame:
     """Keep hourly start counts for all ten treatments current from the two episode streams."""
-    table = TreatmentStarts(output, Dataset(spark, source).stays)
-    drugs = feeds.read(spark, "drug_durations")
-    ventilation = feeds.read(spark, "ventilation_durations")
-    return run_to_end(table, as_treatments(drugs, ventilation), feeds.every)
+    drugs, ventilation = run.feed(spark, "drug_durations"), run.feed(spark, "ventilation_durations")
+    return run.to_end(TreatmentStarts, source, as_treatments(drugs, ventilation))
 
 
-def stream_latest_readings(
-    spark: SparkSession, source: str, feeds: Feeds, output: str
-) -> DataFrame:
+def stream_latest_readings(spark: SparkSession, source: str, run: StreamRun) -> DataFrame:
     """Keep a board of the latest and the previous value of every bedside variable in every stay."""
-    data = Dataset(spark, source)
-    table = LatestReadings(output, data.stays, materialize(data.ranged_items))
-    return run_to_end(table, feeds.read(spark, "chartevents"), feeds.every)
+    return run.to_end(LatestReadings, source, run.feed(spark, "chartevents").drop("storetime"))
 
 
-def stream_charting_sessions(
-    spark: SparkSession, source: str, feeds: Feeds, output: str
-) -> DataFrame:
+def stream_charting_sessions(spark: SparkSession, source: str, run: StreamRun) -> DataFrame:
     """Track each stay's periods of continuous observation, so that monitoring gaps show."""
-    table = ChartingSessions(output, Dataset(spark, source).stays)
-    times = feeds.read(spark, "chartevents").select("icustay_id", "charttime", "valuenum", "error")
-    return run_to_end(table, times, feeds.every)
+    times = run.feed(spark, "chartevents").select("icustay_id", "charttime", "valuenum", "error")
+    return run.to_end(ChartingSessions, source, times)
 
 
-def stream_pressure_before_drug(
-    spark: SparkSession, source: str, feeds: Feeds, output: str
-) -> DataFrame:
+def stream_pressure_before_drug(spark: SparkSession, source: str, run: StreamRun) -> DataFrame:
     """Match low blood pressure readings with the drug starts that follow within an hour."""
-    data = Dataset(spark, source)
-    table = PressureBeforeDrug(output, data.stays, materialize(data.ranged_items))
-    both = concatenate(feeds.read(spark, "chartevents"), feeds.read(spark, "drug_durations"))
-    return run_to_end(table, both, feeds.every)
+    readings = run.feed(spark, "chartevents").drop("row_id", "storetime")
+    both = concatenate(readings, run.feed(spark, "drug_durations"))
+    return run.to_end(PressureBeforeDrug, source, both)

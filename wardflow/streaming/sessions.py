@@ -1,12 +1,11 @@
 """Periods of continuous observation, so that gaps in monitoring show."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.functions.times import HOUR, period_number
-from wardflow.incremental.table import DEFAULT_PERIOD, DeliveryTable, Layout
+from wardflow.incremental.live import LiveResult
+from wardflow.incremental.table import Layout
 from wardflow.operators.intervals import merge_intervals
 from wardflow.preparation.events import valid_chart_rows
 from wardflow.preparation.stays import join_within_stay
@@ -14,30 +13,22 @@ from wardflow.schemas import LONG, TIME, record
 
 STAY = record(icustay_id=LONG, intime=TIME)
 SCHEMA = record(STAY, session_start=TIME, session_end=TIME, reading_count=LONG)
-SESSIONS = Layout(SCHEMA, ["icustay_id"], "intime")
 
 
-class ChartingSessions:
+class ChartingSessions(LiveResult):
     """Each stay's runs of readings at most `max_pause` apart, filed under the stay's `intime`.
 
     A late reading can extend a stored session or unite two.
     """
 
-    def __init__(
-        self,
-        folder: str,
-        stays: DataFrame,
-        period: timedelta = DEFAULT_PERIOD,
-        max_pause: timedelta = 4 * HOUR,
-    ) -> None:
-        self.folder, self.stays, self.max_pause = folder, stays, max_pause
-        self.table = DeliveryTable(stays.sparkSession, folder, SESSIONS, period)
-
-    def apply(self, delivery: int, chartevents: DataFrame) -> None:
+    layout = Layout(SCHEMA, ["icustay_id"], "intime")
+    max_pause = 4 * HOUR
+
+    def apply(self, delivery: int, rows: DataFrame) -> None:
         """Update the sessions with a batch of raw readings."""
         # Readings in one block as long as the pause always share a session, so they go as one row.
         pieces = (
-            join_within_stay(valid_chart_rows(chartevents), self.stays)
+            join_within_stay(valid_chart_rows(rows), self.data.stays)
             .groupBy(*STAY.names, period_number("charttime", self.max_pause).alias("block"))
             .agg(
                 F.expr("min(charttime) AS session_start"),

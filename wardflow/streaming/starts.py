@@ -1,35 +1,27 @@
 """Hourly counts of treatment starts, from episodes that arrive long after they began."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.incremental.table import DEFAULT_PERIOD, DeliveryTable, Layout
+from wardflow.incremental.live import LiveResult
+from wardflow.incremental.table import Layout
 from wardflow.preparation.episodes import treatment_episodes
 from wardflow.schemas import HOURLY_STARTS, TEXT, record
 from wardflow.treatments.starts import hourly_starts
 
 SCHEMA = record(record(treatment=TEXT), HOURLY_STARTS)
-STARTS = Layout(SCHEMA, ["treatment", "icustay_id", "windowstart"], "windowstart")
 
 
-class TreatmentStarts:
+class TreatmentStarts(LiveResult):
     """Starts per treatment, stay and clock hour. Its feed is `as_treatments` of the two streams."""
 
-    def __init__(self, folder: str, stays: DataFrame, period: timedelta = DEFAULT_PERIOD) -> None:
-        self.folder, self.stays = folder, stays
-        self.table = DeliveryTable(stays.sparkSession, folder, STARTS, period)
+    layout = Layout(SCHEMA, ["treatment", "icustay_id", "windowstart"], "windowstart")
 
-    def apply(self, delivery: int, durations: DataFrame) -> None:
+    def apply(self, delivery: int, rows: DataFrame) -> None:
         """Count the episodes of a batch in the hours of their starts."""
-        counts = hourly_starts(treatment_episodes(durations, self.stays), ["treatment"])
+        counts = hourly_starts(treatment_episodes(rows, self.data.stays), ["treatment"])
         self.table.merge(delivery, counts, _add_up)
 
-    def read(self) -> DataFrame:
-        """The counts so far."""
-        return self.table.read()
-
 
 def _add_up(counts: DataFrame) -> DataFrame:
     *keys, count = SCHEMA.names
