@@ -13,7 +13,7 @@ from tests.deliveries import at
 from tests.frames import frame
 from wardflow.catalog import jobs_of
 from wardflow.definitions import definition, self_contained
-from wardflow.models import gap_filling, item_mapping, jobs, matching, risks
+from wardflow.models import evaluation, gap_filling, item_mapping, jobs, matching, risks
 from wardflow.operators.unions import concatenate
 from wardflow.plans.dataset import Dataset
 
@@ -71,6 +71,29 @@ def test_held_out_risks_rank_well_and_are_calibrated(spark, sample, job, least_a
     assert held_out.risk.mean() == pytest.approx(held_out.label.mean(), abs=0.06)
 
 
+def test_the_report_equals_a_comparison_of_every_one_with_every_zero(spark):
+    draw = random.Random(4)
+    cases = [
+        (int(draw.random() < risk), risk) for risk in draw.choices([0.0, 0.25, 0.5, 0.75], k=90)
+    ]
+    ones, zeros = ([risk for label, risk in cases if label == wanted] for wanted in (1, 0))
+    area = np.mean([(one > zero) + (one == zero) / 2 for one in ones for zero in zeros])
+    brier = np.mean([(risk - label) ** 2 for label, risk in cases])
+    rows = [("mixed", *case) for case in cases] + [(None, 1, 0.5)]
+    report = evaluation.risk_report(
+        frame(spark, "unit string, label int, risk double", rows), ["unit"]
+    )
+    mixed = ("mixed", 90, len(ones) / 90, np.mean(ones + zeros), brier, area)
+    assert_rows(report, [mixed, (None, 1, 1.0, 0.5, 0.25, None)])
+
+
+def test_the_mortality_report_covers_every_scored_stay(spark, awkward):
+    report = jobs.mortality_model_report(spark, awkward).selectExpr("sum(row_count) AS n")
+    assert_matches_sql(
+        report, awkward, f"SELECT count(*) AS n FROM ({definition('mortality_labels')})"
+    )
+
+
 def test_held_out_stays_teach_nothing(spark):
     draw = random.Random(1)
     levels = [draw.gauss(0, 1) for _ in range(200)]

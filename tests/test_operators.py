@@ -74,7 +74,8 @@ def test_trailing_totals(spark, blocks):
         for key, now, own in rows
     ]
     table = frame(spark, TIMED, rows)
-    assert_rows(trailing_totals(table, ["key"], "time", span, three_totals(), blocks), expected)
+    result = trailing_totals(table, ["key"], "time", span, three_totals(), span / blocks)
+    assert_rows(result, expected)
 
 
 @pytest.mark.usefixtures("either_size")

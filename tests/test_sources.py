@@ -120,6 +120,20 @@ def test_bad_fields_of_a_text_delivery_become_null(spark, tmp_path):
     assert_rows(delimited.read_text_events(spark, str(path)), expected)
 
 
+def test_any_text_survives_a_csv_file(spark, tmp_path):
+    texts = [None, "", " ", "a\r\nb", "\r", "#", "\\", '\\"', '""', "\0", "é" * 70_000]
+    rows = frame(spark, "text string, position int", zip(texts, range(99), strict=False))
+    delimited.write_csv(rows, str(tmp_path / "out"))
+    assert_rows(delimited.read_csv(spark, str(tmp_path / "out"), rows.schema), rows_of(rows))
+
+
+def test_csv_files_with_differing_headers_fail_rather_than_mix_columns(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("x,y\n1,2\n")
+    (tmp_path / "b.csv").write_text("y,x\n2,1\n")
+    with pytest.raises(JOB_FAILURE):
+        delimited.read_csv(spark, str(tmp_path)).collect()
+
+
 def test_every_csv_file_has_a_header_and_nested_values_are_json(spark, tmp_path):
     rows = spark.range(0, 2, numPartitions=2).selectExpr("id", "array('a', NULL) AS codes")
     delimited.write_csv(rows, str(tmp_path / "out"))

@@ -62,6 +62,11 @@ def calendar_day(time: Column | str) -> Column:
     return F.date_from_unix_date(period_number(time, DAY).cast("int"))
 
 
+def calendar_month(time: Column | str) -> Column:
+    """The first date of a time's month."""
+    return F.trunc(calendar_day(time), "month")
+
+
 def midnight(day: Column | str) -> Column:
     """The instant at which a date begins."""
     return period_start(F.unix_date(day), DAY)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wardflow import vocabulary as names
 from wardflow.cohorts.selection import STUDY_CRITERIA, Criteria
-from wardflow.models import gap_filling, item_mapping, matching, phenotypes, risks
+from wardflow.models import evaluation, gap_filling, item_mapping, matching, phenotypes, risks
 from wardflow.operators.sizing import distinct_names
 from wardflow.operators.unions import concatenate
 from wardflow.plans.dataset import Dataset
@@ -35,6 +35,15 @@ def predict_mortality(
     return _first_day_risk(data, data.stays.join(outcomes.where("label IN (0, 1)"), "hadm_id"))
 
 
+def mortality_model_report(
+    spark: SparkSession, source: str, criteria: Criteria = STUDY_CRITERIA
+) -> DataFrame:
+    """Score the mortality model per care unit, on the stays it learned from and on the others."""
+    units = Dataset(spark, source).stays.select("icustay_id", "first_careunit")
+    scored = predict_mortality(spark, source, criteria).join(units, "icustay_id")
+    return evaluation.risk_report(scored, ["first_careunit", "held_out"])
+
+
 def predict_long_stay(
     spark: SparkSession, source: str, criteria: Criteria = STUDY_CRITERIA
 ) -> DataFrame:

@@ -17,7 +17,7 @@ def stay_phenotypes(
     first_day: DataFrame,
     variables: Sequence[str],
     clusters: int = 4,
-    restarts: int = 3,
+    restarts: int = 4,
 ) -> DataFrame:
     """Each stay's `cluster_no`, and its `distance` from the mean of that cluster's stays.
 

@@ -17,9 +17,9 @@ from wardflow.functions.times import DAY, MICROSECOND, MINUTE, micros, period_nu
 from wardflow.operators.sizing import is_small
 from wardflow.operators.unions import concatenate
 
-# Block widths, in microseconds, that cut a key's timeline into at most a few thousand blocks.
-WITHIN_STAY = micros(10 * MINUTE)
-ACROSS_YEARS = micros(DAY)
+# Block widths that cut a key's timeline into some thousands of blocks.
+WITHIN_STAY = 5 * MINUTE
+ACROSS_YEARS = DAY
 
 
 @dataclass(frozen=True)
@@ -53,21 +53,23 @@ def running_totals(
     rows: DataFrame,
     keys: Sequence[str],
     position: Column,
-    block_width: float,
+    block_width: float | timedelta,
     totals: Totals,
     exclusive: bool = False,
 ) -> DataFrame:
     """Add to each row the totals over its key's rows at or before its numeric `position`.
 
-    With `exclusive`, which needs whole-number positions, only rows strictly before it count.
-    Negate the position to run from the end.
+    Positions are never null, and count microseconds if `block_width` is a span of time. With
+    `exclusive`, which needs whole numbers, only rows strictly before count. Negate the position
+    to run from the end.
     """
     staged = rows.withColumns({"_at": position, **_inputs(totals)})
     so_far = Window.orderBy("_at").rangeBetween(Window.unboundedPreceding, -1 if exclusive else 0)
     if keys and is_small(rows):
         return staged.withColumns(_over(totals, so_far.partitionBy(*keys))).drop("_at")
 
-    blocked = staged.withColumn("_block", F.floor(F.col("_at") / block_width))
+    width = micros(block_width) if isinstance(block_width, timedelta) else block_width
+    blocked = staged.withColumn("_block", F.floor(F.col("_at") / width))
     carried = _earlier_blocks(blocked, keys, totals, Window.unboundedPreceding)
     return (
         concatenate(blocked.withColumn("_own", F.lit(True)), carried)
@@ -83,18 +85,19 @@ def trailing_totals(
     time: str,
     span: timedelta,
     totals: Totals,
-    blocks: int = 12,
+    block_width: timedelta = WITHIN_STAY,
 ) -> DataFrame:
-    """Add to each row the totals over its key's rows in (time - span, time].
+    """Add to each row the totals over its key's rows in (time - span, time]; no time is null.
 
     A sliding frame adds up all its rows again for every row, which is quadratic on a dense feed.
-    Here the span is cut into `blocks`, and a window is the head of the row's own block, the whole
+    Here the span is cut into blocks, and a window is the head of the row's own block, the whole
     blocks before it and the tail of the oldest one. A copy of each row, moved one span ahead,
     brings that tail into the block that needs it. Nothing is subtracted, so sums stay accurate.
     """
-    if span <= timedelta(0) or micros(span) % blocks:
-        raise ValueError(f"a span of {span} cannot be cut into {blocks} equal blocks")
-    blocked = rows.withColumns({"_block": period_number(time, span / blocks), **_inputs(totals)})
+    blocks, remainder = divmod(span, block_width)
+    if blocks < 2 or remainder:
+        raise ValueError(f"a span of {span} is not two or more whole blocks of {block_width}")
+    blocked = rows.withColumns({"_block": period_number(time, block_width), **_inputs(totals)})
     copies = blocked.withColumn("_tail", F.expr("explode(array(false, true))")).withColumns(
         {
             "_block": F.expr(f"_block + if(_tail, {blocks}, 0)"),
@@ -127,7 +130,7 @@ def as_of_join(
     keys: Sequence[str],
     probe_at: Column,
     candidate_at: Column,
-    block_width: float,
+    block_width: float | timedelta,
     forward: bool = False,
     name: str = "match",
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from wardflow import schemas
 from wardflow.cleaning.readings import CHART, LAB
 from wardflow.plans.dataset import Dataset
 from wardflow.preparation.episodes import as_treatments
-from wardflow.quality import integrity, losses, profiles
+from wardflow.quality import consistency, integrity, losses, profiles
 from wardflow.sources.raw import RawTables
 from wardflow.sources.tables import read_table, save_table
 from wardflow.sources.workspace import new_folder
@@ -52,6 +52,22 @@ def approx_item_reach(spark: SparkSession, source: str) -> DataFrame:
     return profiles.item_reach(RawTables(spark, source)["chartevents"])
 
 
+def charting_delays(spark: SparkSession, source: str) -> DataFrame:
+    """Show how soon each care unit enters its readings, and so when an hour can be trusted."""
+    raw = RawTables(spark, source)
+    return profiles.charting_delays(raw["chartevents"], raw["icustays"])
+
+
+def value_drift(spark: SparkSession, source: str) -> DataFrame:
+    """Follow each ranged item from month to month, to expose changed devices and units."""
+    return consistency.value_drift(Dataset(spark, source).readings())
+
+
+def source_agreement(spark: SparkSession, source: str) -> DataFrame:
+    """Compare bedside and lab values of the same variable, stay and hour before pooling them."""
+    return consistency.source_agreement(Dataset(spark, source).readings())
+
+
 def rows_per_subject(spark: SparkSession, source: str) -> DataFrame:
     """Store the diagnosis lists, load them as typed records and count each subject's stays."""
     folder = new_folder(spark, "diagnosis-codes")

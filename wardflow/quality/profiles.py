@@ -1,15 +1,16 @@
-"""What a delivery holds per item: units, value distributions and reach."""
+"""What a delivery holds: units, value distributions, reach and delays."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardflow.functions.numbers import finite_or_null
-from wardflow.functions.times import calendar_day
+from wardflow.functions.times import HOUR, calendar_month, micros, micros_between
 from wardflow.functions.units import classify_unit
 from wardflow.operators.unions import concatenate
-from wardflow.preparation.events import NOT_MARKED_WRONG
+from wardflow.preparation.events import NOT_MARKED_WRONG, valid_chart_rows
+from wardflow.preparation.stays import join_within_stay
 
 QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 
@@ -37,6 +38,27 @@ def unit_spellings(sources: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def charting_delays(
+    chartevents: DataFrame, stays: DataFrame, hours: Sequence[int] = (1, 6, 24)
+) -> DataFrame:
+    """Per care unit, the share of valid readings entered early or within each number of `hours`."""
+    delay = F.col("delay")
+    return (
+        join_within_stay(valid_chart_rows(chartevents).where("storetime IS NOT NULL"), stays)
+        .withColumn("delay", micros_between("charttime", "storetime") / micros(HOUR))
+        .groupBy("first_careunit")
+        .agg(
+            F.expr("count(*) AS reading_count"),
+            F.avg((delay < 0).cast("int")).alias("early_share"),
+            *(
+                F.avg((delay <= limit).cast("int")).alias(f"within_{limit}h_share")
+                for limit in hours
+            ),
+            F.max(delay).alias("longest_hours"),
+        )
+    )
+
+
 def item_quantiles(events: DataFrame, accuracy: int = 4000) -> DataFrame:
     """Count, extremes and quantiles of each item's finite values.
 
@@ -65,7 +87,7 @@ def item_reach(chartevents: DataFrame, precision: int = 14) -> DataFrame:
     months = (
         chartevents.where(NOT_MARKED_WRONG)
         .where("charttime IS NOT NULL AND icustay_id IS NOT NULL")
-        .groupBy("itemid", F.trunc(calendar_day("charttime"), "month").alias("month"))
+        .groupBy("itemid", calendar_month("charttime").alias("month"))
         .agg(
             F.expr("count(*) AS row_count"),
             F.hll_sketch_agg("icustay_id", precision).alias("stays"),

@@ -35,7 +35,7 @@ def low_runs(
     run, and a run between two high points is too short to count. A block thus reduces to three
     stretches: before, between and after its high points. Only those meet the rest of the stay.
     """
-    width = min(max_gap, min_length)
+    width = min(max_gap, min_length, WITHIN_STAY)
     if width <= timedelta(0):
         raise ValueError("max_gap and min_length must be positive")
     time, block = F.col("charttime"), Window.partitionBy("icustay_id", "block")
@@ -93,7 +93,7 @@ def first_rise(readings: DataFrame, rise: float = 0.3, span: timedelta = 48 * HO
     )
     rows = instants.select("icustay_id", "charttime", F.inline(roles))
     lowest = {"baseline": Total.min(F.col("low"))}
-    compared = trailing_totals(rows, ["icustay_id"], "at", span, lowest, blocks=48)
+    compared = trailing_totals(rows, ["icustay_id"], "at", span, lowest)
     rise_time = F.when(F.expr("round(high - baseline, 6)") >= rise, F.col("charttime"))
     return compared.groupBy("icustay_id").agg(
         F.min(rise_time).alias("onset_time"),

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardflow.functions.times import HOUR, micros, period_number
-from wardflow.operators.ordered import Total, trailing_totals
+from wardflow.operators.ordered import WITHIN_STAY, Total, trailing_totals
 
 SERIES = ("icustay_id", "variable")
 
@@ -36,7 +36,7 @@ def rolling_statistics(readings: DataFrame, span: timedelta = 6 * HOUR) -> DataF
 
 
 def time_weighted_means(
-    readings: DataFrame, max_weight: timedelta = 4 * HOUR, block: timedelta = HOUR
+    readings: DataFrame, max_weight: timedelta = 4 * HOUR, block: timedelta = WITHIN_STAY
 ) -> DataFrame:
     """Each series' mean with every point weighted by the time to the next, up to `max_weight`.
 

@@ -18,6 +18,9 @@ _DIALECT = {
     "timeZone": "UTC",
 }
 
+# What the parser puts for a field with nothing in it. By default it would also take "" for null.
+_NO_FIELD = "\0null\0"
+
 
 def write_csv(frame: DataFrame, folder: str) -> None:
     """Write a new folder of CSV files, each with a header; fail if the folder exists.
@@ -41,7 +44,8 @@ def read_csv(
     one that differs fails the job rather than being read by position. Pass `line_breaks=False` if
     no field holds a line break: Spark can then split a large file over several tasks.
     """
-    text = spark.read.options(**_DIALECT, multiLine=line_breaks, enforceSchema=False).csv(path)
+    reader = spark.read.options(**_DIALECT, multiLine=line_breaks, enforceSchema=False)
+    text = reader.csv(path, nullValue=_NO_FIELD)
     return conform(text, schema, path) if schema else text
 
 
@@ -51,5 +55,6 @@ def read_ranges(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_text_events(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
-    """Load readings delivered as CSV text; malformed times and values become null."""
-    return read_csv(spark, path, schemas.TEXT_EVENTS, line_breaks)
+    """Load readings delivered as CSV text; malformed fields and empty units become null."""
+    events = read_csv(spark, path, schemas.TEXT_EVENTS, line_breaks)
+    return events.withColumn("valueuom", F.nullif("valueuom", F.lit("")))

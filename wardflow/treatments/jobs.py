@@ -9,8 +9,8 @@ from wardflow.plans.dataset import Dataset
 from wardflow.preparation.episodes import of_drug, of_treatment
 from wardflow.sources.delimited import read_csv, write_csv
 from wardflow.sources.workspace import new_folder
-from wardflow.treatments import courses, onset, response, starts
-from wardflow.vocabulary import ANY_VASOPRESSOR, MEAN_PRESSURE
+from wardflow.treatments import courses, onset, response, starts, transitions
+from wardflow.vocabulary import ANY_VASOPRESSOR, MEAN_PRESSURE, VENTILATION
 
 
 def hourly_drug_starts(spark: SparkSession, source: str, drug: str | None = None) -> DataFrame:
@@ -52,6 +52,21 @@ def hours_on_treatment(spark: SparkSession, source: str) -> DataFrame:
     return courses.hours_on_treatment(treatment_courses(spark, source))
 
 
+def ventilation_restarts(spark: SparkSession, source: str) -> DataFrame:
+    """Flag the courses of ventilation after which it had to start again within 48 hours."""
+    episodes = of_treatment(Dataset(spark, source).treatment_episodes(), VENTILATION)
+    return transitions.course_restarts(courses.treatment_courses(episodes)).drop("treatment")
+
+
+def treatment_transitions(
+    spark: SparkSession, source: str, criteria: Criteria = STUDY_CRITERIA
+) -> DataFrame:
+    """Label each cohort hour by whether ventilation and vasopressors soon begin, end or go on."""
+    data = Dataset(spark, source).for_cohort(criteria)
+    episodes = data.treatment_episodes(["intime"])
+    return transitions.hourly_transitions(data.stays, episodes, [VENTILATION, ANY_VASOPRESSOR])
+
+
 def concurrent_drugs(spark: SparkSession, source: str) -> DataFrame:
     """Find which combinations of drugs run at the same time in each stay, and for how long."""
     episodes = Dataset(spark, source).drug_episodes()
