@@ -1,6 +1,7 @@
 """Learned jobs: accuracy on held-out rows, no leaks, and an answer for every row."""
 
 import random
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
@@ -17,6 +18,8 @@ from wardflow.models import evaluation, gap_filling, item_mapping, jobs, matchin
 from wardflow.operators.unions import concatenate
 from wardflow.plans.dataset import Dataset
 
+JOBS = jobs_of("models")
+
 # Per job, its learned columns and the statement of all its other columns.
 STATED_PARTS = {
     "predict_mortality": (["risk"], "mortality_labels"),
@@ -33,6 +36,19 @@ def sample(samples):
     return str(samples / "sf0.1")
 
 
+@pytest.fixture(scope="module")
+def fitted(spark, awkward, empty, sample):
+    """Gives a job's result on a delivery. All are started together, as each leaves cores idle."""
+    pool = ThreadPoolExecutor(4)
+    started = {
+        (name, source): pool.submit(JOBS[name], spark, source)
+        for source in (awkward, empty, sample)
+        for name in STATED_PARTS
+    }
+    yield lambda name, source: started[name, source].result()
+    pool.shutdown(cancel_futures=True)
+
+
 def area_under_curve(scored: pd.DataFrame) -> float:
     ones = scored.label.sum()
     rank_sum = scored.risk.rank()[scored.label == 1].sum()
@@ -48,24 +64,24 @@ def first_day_table(source: str, statistic: str, variables, stays) -> pd.DataFra
 @pytest.mark.parametrize("delivery", ["awkward", "empty"])
 @pytest.mark.parametrize("name", STATED_PARTS)
 def test_every_row_gets_an_answer_with_little_or_nothing_to_learn_from(
-    spark, request, name, delivery
+    fitted, request, name, delivery
 ):
     source, (learned, stated) = request.getfixturevalue(delivery), STATED_PARTS[name]
-    result = jobs_of("models")[name](spark, source)
+    result = fitted(name, source)
     assert_matches_sql(result.drop(*learned), source, definition(stated))
     assert result.where(F.isnull(learned[0]) | F.isnan(learned[0])).isEmpty()
 
 
 @pytest.mark.parametrize(
-    ("job", "least_area"),
+    ("name", "least_area"),
     [
-        (jobs.predict_mortality, 0.68),
-        (jobs.predict_long_stay, 0.72),
-        (jobs.predict_vasopressor_onset, 0.88),
+        ("predict_mortality", 0.68),
+        ("predict_long_stay", 0.72),
+        ("predict_vasopressor_onset", 0.88),
     ],
 )
-def test_held_out_risks_rank_well_and_are_calibrated(spark, sample, job, least_area):
-    held_out = job(spark, sample).where("held_out").toPandas()
+def test_held_out_risks_rank_well_and_are_calibrated(fitted, sample, name, least_area):
+    held_out = fitted(name, sample).where("held_out").toPandas()
     assert held_out.risk.between(0, 1).all()
     assert area_under_curve(held_out) >= least_area
     assert held_out.risk.mean() == pytest.approx(held_out.label.mean(), abs=0.06)
@@ -140,9 +156,9 @@ def test_hourly_models_see_neither_their_own_hour_nor_later_ones(spark):
         )
 
 
-def test_estimates_halve_the_error_of_the_standard_value(spark, sample):
+def test_estimates_halve_the_error_of_the_standard_value(spark, fitted, sample):
     bounds = Dataset(spark, sample).variables()
-    estimates = jobs.learned_gap_filling(spark, sample).join(bounds, "variable")
+    estimates = fitted("learned_gap_filling", sample).join(bounds, "variable")
     errors = "sum(abs(estimate - observed)) FILTER (WHERE held_out)"
     standard_errors = "sum(abs(impute - observed)) FILTER (WHERE held_out)"
     verdicts = estimates.groupBy("variable").agg(
@@ -152,8 +168,8 @@ def test_estimates_halve_the_error_of_the_standard_value(spark, sample):
     assert_rows(verdicts, [(variable, True, True) for variable in jobs.GAP_TARGETS])
 
 
-def test_phenotypes_are_as_compact_as_the_best_of_ten_plain_runs(spark, sample):
-    result = jobs.stay_phenotypes(spark, sample).toPandas()
+def test_phenotypes_are_as_compact_as_the_best_of_ten_plain_runs(fitted, sample):
+    result = fitted("stay_phenotypes", sample).toPandas()
     means = first_day_table(sample, "value_mean", jobs.PHENOTYPE_VARIABLES, result.icustay_id)
     points = ((means - means.mean()) / means.std(ddof=0)).fillna(0).to_numpy()
 
@@ -175,8 +191,8 @@ def test_phenotypes_are_as_compact_as_the_best_of_ten_plain_runs(spark, sample):
     assert (result.distance**2).sum() <= 1.1 * min(map(plain_run, range(10)))
 
 
-def test_matched_controls_resemble_the_ventilated_stays(spark, sample):
-    result = jobs.ventilation_matched_controls(spark, sample).toPandas()
+def test_matched_controls_resemble_the_ventilated_stays(fitted, sample):
+    result = fitted("ventilation_matched_controls", sample).toPandas()
     inputs = first_day_table(sample, "value_first", jobs.PROPENSITY_VARIABLES, result.icustay_id)
     ages = self_contained("-- uses: cohort\nSELECT icustay_id, age_adjusted FROM cohort")
     inputs = inputs.join(connect(sample).sql(ages).df().set_index("icustay_id"))

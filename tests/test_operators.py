@@ -124,19 +124,22 @@ def test_merge_intervals(spark, pause):
 
 @pytest.mark.usefixtures("at_scale")
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_salted_join_equals_a_plain_join(spark, how):
+@pytest.mark.parametrize("join", [joins.lookup_join, joins.salted_join])
+def test_skew_joins_equal_a_plain_join(spark, join, how):
     facts = frame(spark, POINT, [*points(7), ("rare", 0, 0), ("unknown", 0, 0)])
     lookup = frame(spark, "key string, n int", [("hot", 1), ("hot", 2), ("rare", 3), (None, 4)])
-    salted = joins.salted_join(facts, lookup, ["key"], how, ["position"])
-    assert_rows(salted, rows_of(facts.join(lookup, "key", how)))
+    assert_rows(join(facts, lookup, ["key"], how), rows_of(facts.join(lookup, "key", how)))
 
 
 @pytest.mark.usefixtures("at_scale")
-def test_salted_join_spreads_even_identical_copies_of_a_hot_key(spark):
-    facts = spark.range(0, 60_000, numPartitions=60).selectExpr("if(id % 2 = 0, 0, id) AS key")
-    lookup = spark.range(60_000).toDF("key")
+@pytest.mark.parametrize("hot_key", ["0", "NULL"])
+@pytest.mark.parametrize("join", [joins.lookup_join, joins.salted_join])
+def test_skew_joins_spread_even_identical_copies_of_a_hot_key(spark, join, hot_key):
+    rows = spark.range(0, 60_000, numPartitions=60)
+    facts = rows.selectExpr(f"if(id % 2 = 0, {hot_key}, id) AS key")
+    lookup = spark.range(60_000).selectExpr("id AS key", "id AS found")
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        joined = joins.lookup_join(facts, lookup, ["key"])
+        joined = join(facts, lookup, ["key"], "left")
         sizes = [size for _, size in rows_of(joined.groupBy(F.spark_partition_id()).count())]
     assert sum(sizes) == 60_000
     assert max(sizes) < 60_000 / 4

@@ -41,8 +41,15 @@ def test_hourly_vitals_scan_the_readings_once_and_shuffle_only_partial_sums(spar
 @pytest.mark.usefixtures("either_size")
 def test_a_choice_of_items_reaches_the_scan(spark, awkward):
     plan = physical_plan(JOBS["audit_threshold"](spark, awkward))
-    (scan,) = scans_of(plan, "chartevents")
-    assert "EqualTo(itemid,227429)" in scan
+    assert {"EqualTo(itemid,227429)" in scan for scan in scans_of(plan, "chartevents")} == {True}
+
+
+@pytest.mark.usefixtures("at_scale")
+def test_the_readings_of_a_hot_stay_are_joined_where_they_are_read(spark, awkward):
+    plan = physical_plan(JOBS["clean_chart_events"](spark, awkward))
+    hot, others = scans_of(plan, "chartevents")
+    assert ", EqualTo(icustay_id,1000)" in hot and "Not(EqualTo(icustay_id,1000))" in others
+    assert "Exchange" not in plan[: plan.index(hot)]
 
 
 @pytest.mark.parametrize(

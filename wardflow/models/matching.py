@@ -59,5 +59,5 @@ def nearest_controls(stays: DataFrame, caliper: float) -> DataFrame:
         .groupBy("treated", "propensity")
         .agg(F.min(F.struct(distance, "match.id"))["id"].alias("match_icustay_id"))
     )
-    matched = lookup_join(stays, nearest, ["treated", "propensity"], "left", ["icustay_id"])
+    matched = lookup_join(stays, nearest, ["propensity", "treated"], "left")
     return matched.select(*stays.columns, "match_icustay_id")

@@ -7,13 +7,15 @@ import math
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.functions.times import period_number
 from wardflow.operators.sizing import DICTIONARY_BYTES, is_small, shuffle_partitions, source_bytes
+from wardflow.operators.unions import concatenate
+from wardflow.sources.workspace import materialize
 
-# A key is hot above half of a task's fair share of rows, and is then cut into eighths of one.
+# A key is hot above half of a task's fair share of rows. Salting cuts it into eighths of a share.
 _HOT_KEYS_PER_TASK = 2
 _PIECES_PER_TASK = 8
 
@@ -22,20 +24,27 @@ _WEEK_SLOTS = 32
 
 
 def lookup_join(
-    facts: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    spread_by: Sequence[str] = (),
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join facts with a table that grows with the data, such as the stays.
 
-    The lookup table is broadcast if its size allows that. Otherwise both sides are shuffled, with
-    hot keys split as in `salted_join`.
+    The lookup table is broadcast if its size allows that. Otherwise the facts are counted by
+    their first key, in a job of its own. Facts of hot keys are not shuffled at all: they are read
+    apart and joined in place with their few lookup rows. Only the rest go through a shuffle join.
     """
     if is_small(lookup):
         return facts.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(facts, lookup, keys, how, spread_by)
+    key = F.col(keys[0])
+    hot_keys = _hot_shares(facts, key)
+    if not hot_keys:
+        return facts.join(lookup, list(keys), how)
+    is_hot = key.isin([value for value in hot_keys if value is not None])
+    if how in ("left", "left_anti"):
+        is_hot |= key.isNull()
+    return concatenate(
+        dictionary_join(facts.where(is_hot), materialize(lookup.where(is_hot)), keys, how),
+        facts.where(~is_hot).join(lookup, list(keys), how),
+    )
 
 
 def dictionary_join(
@@ -52,47 +61,44 @@ def dictionary_join(
 
 
 def salted_join(
-    facts: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    spread_by: Sequence[str] = (),
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """A shuffle join that spreads each hot key over as many tasks as its share of rows needs.
 
-    The keys are counted first, in a job of their own. Only the lookup rows of hot keys are
-    repeated. A fact's salt comes from its input partition, which parts even identical copies, and
-    from the `spread_by` columns. Neither changes when a lost task runs again.
+    Only the lookup rows of hot keys are repeated. A fact's salt comes from its content and its
+    input partition, neither of which changes when a lost task runs again.
     """
-    pieces = {} if facts.isStreaming else _pieces_per_hot_key(facts, keys)
+    key, tasks = F.xxhash64(*keys), shuffle_partitions(facts)
+    pieces = [
+        (hashed, math.ceil(share * tasks * _PIECES_PER_TASK))
+        for hashed, share in _hot_shares(facts, key).items()
+    ]
     if not pieces:
         return facts.join(lookup, list(keys), how)
-    hot_keys = facts.sparkSession.createDataFrame(list(pieces.items()), "_key long, _pieces long")
-
-    def with_pieces(side: DataFrame) -> DataFrame:
-        hashed = side.withColumn("_key", F.xxhash64(*keys))
-        return hashed.join(F.broadcast(hot_keys), "_key", "left").fillna({"_pieces": 1})
-
-    one_salt = F.pmod(F.xxhash64(F.spark_partition_id(), *spread_by), "_pieces")
-    every_salt = F.expr("explode(sequence(0L, _pieces - 1))")
-    salted_facts = with_pieces(facts).select(*facts.columns, one_salt.alias("_salt"))
-    salted_lookup = with_pieces(lookup).select(*lookup.columns, every_salt.alias("_salt"))
-    return salted_facts.join(salted_lookup, [*keys, "_salt"], how).drop("_salt")
-
-
-def _pieces_per_hot_key(facts: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """Hashes of the hot keys, of which there are fewer than two per shuffle partition."""
-    tasks = shuffle_partitions(facts)
-    most_hot_keys = tasks * _HOT_KEYS_PER_TASK
-    per_key = facts.groupBy(F.xxhash64(*keys).alias("key")).count()
-    with_total = per_key.rollup("key").agg(F.sum("count").alias("count"))
-    counts = dict(with_total.orderBy(F.desc("count")).take(most_hot_keys + 1))
-    total = counts.pop(None, 0)
-    return {
-        key: math.ceil(count / total * tasks * _PIECES_PER_TASK)
-        for key, count in counts.items()
-        if count * most_hot_keys > total
-    }
+    hot_keys = F.broadcast(facts.sparkSession.createDataFrame(pieces, "_key long, _pieces long"))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.withColumn("_key", key).join(hot_keys, "_key", "left").fillna({"_pieces": 1})
+        return marked.select(*side.columns, salt.alias("_salt"))
+
+    one_salt = F.pmod(F.hash(*facts.columns).cast("long") + F.spark_partition_id(), "_pieces")
+    with_one_salt = salted(facts, one_salt)
+    with_every_salt = salted(lookup, F.expr("explode(sequence(0L, _pieces - 1))"))
+    return with_one_salt.join(with_every_salt, [*keys, "_salt"], how).drop("_salt")
+
+
+def _hot_shares(facts: DataFrame, key: Column) -> dict[object, float]:
+    """The hot keys with their share of the rows. There are fewer than two per shuffle partition."""
+    if facts.isStreaming:
+        return {}
+    most = shuffle_partitions(facts) * _HOT_KEYS_PER_TASK
+    per_key = facts.groupBy(key.alias("key")).count()
+    with_total = per_key.rollup("key").agg(
+        F.expr("sum(count) AS n"), F.expr("grouping(key) AS total")
+    )
+    largest = with_total.orderBy(F.desc("total"), F.desc("n")).take(most + 1)
+    shares = {row.key: row.n / largest[0].n for row in largest[1:]}
+    return {value: share for value, share in shares.items() if share > 1 / most}
 
 
 def interval_join(
@@ -111,5 +117,5 @@ def interval_join(
         .withColumn("_week", F.pmod("_week", F.lit(_WEEK_SLOTS)))
     )
     in_week = points.withColumn("_week", F.pmod(period_number(time, _WEEK), F.lit(_WEEK_SLOTS)))
-    paired = lookup_join(in_week, by_week, [*keys, "_week"], spread_by=[time])
+    paired = lookup_join(in_week, by_week, [*keys, "_week"])
     return paired.where(F.col(time).between(F.col(start), F.col(end))).drop("_week")

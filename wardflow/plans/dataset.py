@@ -154,5 +154,5 @@ class Dataset:
             return prepare(narrow(self.raw[raw_name]), self.stays, carry=carry)
         if self._stays is None and not carry:
             return narrow(stored)
-        attached = attach_stays(narrow(stored), self.stays, spread_by=["charttime"])
+        attached = attach_stays(narrow(stored), self.stays)
         return attached.select(*stored.columns, *carry)

@@ -18,21 +18,16 @@ EPISODE_INSIDE_STAY = "starttime BETWEEN intime AND outtime AND endtime BETWEEN
 
 
 def attach_stays(
-    records: DataFrame,
-    stays: DataFrame,
-    keys: Sequence[str] = ("icustay_id",),
-    how: str = "inner",
-    spread_by: Sequence[str] = (),
+    records: DataFrame, stays: DataFrame, keys: Sequence[str] = ("icustay_id",), how: str = "inner"
 ) -> DataFrame:
     """Join records to stays on `keys` alone, however many records a single stay holds."""
     shared = set(records.columns) - set(keys)
-    return lookup_join(records, stays.drop(*shared), keys, how, spread_by)
+    return lookup_join(records, stays.drop(*shared), keys, how)
 
 
 def join_within_stay(events: DataFrame, stays: DataFrame) -> DataFrame:
     """Keep events charted during their own stay, both ends included."""
-    attached = attach_stays(events, stays, spread_by=["charttime"])
-    return attached.where("charttime BETWEEN intime AND outtime")
+    return attach_stays(events, stays).where("charttime BETWEEN intime AND outtime")
 
 
 def join_with_lookback(
@@ -46,7 +41,7 @@ def join_with_lookback(
 
 def join_contained(episodes: DataFrame, stays: DataFrame) -> DataFrame:
     """Keep episodes with both ends inside their stay. One that crosses a bound is not clipped."""
-    return attach_stays(episodes, stays, spread_by=["starttime"]).where(EPISODE_INSIDE_STAY)
+    return attach_stays(episodes, stays).where(EPISODE_INSIDE_STAY)
 
 
 def join_notes(notes: DataFrame, stays: DataFrame) -> DataFrame:
@@ -54,7 +49,7 @@ def join_notes(notes: DataFrame, stays: DataFrame) -> DataFrame:
 
     There is no lower bound, so an early note is repeated for every later stay.
     """
-    attached = attach_stays(notes, stays, ["hadm_id"], spread_by=["charttime"])
+    attached = attach_stays(notes, stays, ["hadm_id"])
     dated_by_intime = midnight("chartdate") <= F.col("intime")
     return attached.where(dated_by_intime | F.expr("charttime <= outtime"))
 

@@ -22,7 +22,7 @@ def chart_rejects(chartevents: DataFrame, stays: DataFrame) -> DataFrame:
         WHEN charttime > outtime THEN 'after_stay'
         END AS reason"""
     raw_columns = ("row_id", "subject_id", "icustay_id", "charttime", "itemid", "value", "valueuom")
-    attached = attach_stays(chartevents, stays, how="left", spread_by=["row_id"])
+    attached = attach_stays(chartevents, stays, how="left")
     return attached.selectExpr(*raw_columns, reason).where("reason IS NOT NULL")
 
 
@@ -37,7 +37,7 @@ def episode_losses(durations: DataFrame, stays: DataFrame) -> DataFrame:
     hours = "if(outcome IN ('kept', 'crosses_stay'), overlap, 0)"
     overlap = micros_between(F.greatest("starttime", "intime"), F.least("endtime", "outtime"))
     return (
-        attach_stays(durations, stays, how="left", spread_by=["starttime"])
+        attach_stays(durations, stays, how="left")
         .withColumn("overlap", overlap / micros(HOUR))
         .groupBy("treatment", F.expr(outcome))
         .agg(F.expr("count(*) AS episode_count"), F.expr("sum(greatest(overlap, 0)) AS overlap"))
