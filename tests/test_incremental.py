@@ -66,6 +66,16 @@ def test_insert_new_takes_null_keys_as_equal(spark, tmp_path):
     assert_rows(table.written_by("b"), [(at(1), 2)])
 
 
+def test_compaction_joins_the_files_of_crowded_periods_and_keeps_every_row(spark, table):
+    rows = [(at(1), 1), (at(2), 2), (at(3), 3), (at(30), 4), (at(31), 5)]
+    for delivery, row in enumerate(rows):
+        table.insert_new(delivery, frame(spark, COUNTS, [row]))
+    table.compact(max_folders=2)
+    assert len(table.read().inputFiles()) == 3
+    assert_rows(table.read(), rows)
+    assert_rows(table.written_by(2), [rows[2]])
+
+
 def test_a_table_refuses_a_second_writer_another_period_and_odd_names(spark, table):
     rows = frame(spark, COUNTS, [(at(1), 1)])
     table.merge("first", rows, add_up)

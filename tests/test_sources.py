@@ -74,7 +74,8 @@ def test_raw_tables_are_found_in_the_catalog(spark):
 def test_drug_lists_may_come_as_nine_tables(spark, tmp_path):
     for number, drug in enumerate(DRUG_LISTS):
         text = f"icustay_id,vasonum,starttime,endtime\n1,{number},2024-03-08,\n"
-        (tmp_path / f"{drug}_durations.csv").write_text(text)
+        name = "vasopressordurations" if drug == "vasopressor" else f"{drug}_durations"
+        (tmp_path / f"{name}.csv").write_text(text)
     expected = [(1, drug, number, at(0), None) for number, drug in enumerate(DRUG_LISTS)]
     assert_rows(RawTables(spark, str(tmp_path))["drug_durations"], expected)
 

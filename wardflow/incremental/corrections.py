@@ -30,6 +30,7 @@ class CurrentReadings(LiveResult):
         ledger.insert_new(delivery, entries)
         unseen = ledger.written_by(delivery).withColumn("entry_count", F.lit(1))
         self.table.merge(delivery, _winners(unseen), _winners)
+        ledger.compact()
 
     def read(self) -> DataFrame:
         """The readings that stand, each with its number of distinct entries."""

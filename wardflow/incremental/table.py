@@ -8,8 +8,7 @@ lists the table's current folders, so a stop at any earlier point leaves the tab
 import json
 import re
 import uuid
-from collections.abc import Callable, Collection, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import timedelta
 
@@ -20,22 +19,25 @@ from pyspark.sql.types import StructType
 from wardflow.functions.times import DAY, HOUR, MICROSECOND, micros, period_number
 from wardflow.operators.unions import concatenate
 from wardflow.sources.files import Location
-from wardflow.sources.workspace import cached
+from wardflow.sources.workspace import materialize
 
 DEFAULT_PERIOD = 30 * DAY
 
 # A delivery is known by a number or a name.
 Delivery = int | str
 
+# Per period, the data folders that hold its rows.
+Periods = dict[str, list[str]]
+
 
 @dataclass(frozen=True)
 class Receipt:
-    """The table after a delivery: per period, the data folders that hold its rows."""
+    """The table after its `number`-th delivery, and the data folder which that delivery `wrote`."""
 
     period_micros: int
     number: int = 0
     wrote: str = ""
-    periods: dict[str, list[str]] = field(default_factory=dict)
+    periods: Periods = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -104,23 +106,33 @@ class DeliveryTable:
         if self.has(delivery):
             return
         before = self._latest()
-        with self._reading(changes, before) as touched:
-            if not touched:
-                self._commit(delivery, before, self._gathered(changes))
-                return
-            stored = self._scan(touched)
-            merged = combine(concatenate(self._by_key(stored, changes, "left_semi"), changes))
-            others = self._by_key(stored, changes, "left_anti").select("*", self._period_of_row)
-            self._commit(delivery, before, concatenate(self._gathered(merged), others), touched)
+        changes, touched = self._staged(changes, before)
+        if not touched:
+            self._commit(delivery, before, self._gathered(changes))
+            return
+        stored = self._scan(touched)
+        merged = combine(concatenate(self._by_key(stored, changes, "left_semi"), changes))
+        others = self._by_key(stored, changes, "left_anti").select("*", self._period_of_row)
+        self._commit(delivery, before, concatenate(self._gathered(merged), others), touched)
 
     def insert_new(self, delivery: Delivery, rows: DataFrame) -> None:
         """Add those of `rows`, one per key, whose key is not stored yet. Nothing is rewritten."""
         if self.has(delivery):
             return
         before = self._latest()
-        with self._reading(rows, before) as touched:
-            known = self._by_key(self._scan(touched), rows, "left_semi")
-            self._commit(delivery, before, self._gathered(self._by_key(rows, known, "left_anti")))
+        rows, touched = self._staged(rows, before)
+        known = self._by_key(self._scan(touched), rows, "left_semi")
+        self._commit(delivery, before, self._gathered(self._by_key(rows, known, "left_anti")))
+
+    def compact(self, max_folders: int = 32) -> None:
+        """Rewrite each period that inserts have spread over more than `max_folders` folders."""
+        before = self._latest()
+        crowded = {
+            period: data for period, data in before.periods.items() if len(data) > max_folders
+        }
+        if crowded:
+            rows = self._gathered(self._scan(crowded))
+            self._commit(f"compaction-{before.number}", before, rows, crowded)
 
     def unused_folders(self) -> list[str]:
         """Folders that are no longer read, for a retention job to remove between deliveries."""
@@ -129,16 +141,14 @@ class DeliveryTable:
         every = (self._path(data, period) for data in written for period in self._periods_in(data))
         return sorted(set(every) - current)
 
-    @contextmanager
-    def _reading(self, rows: DataFrame, receipt: Receipt) -> Iterator[dict[str, list[str]]]:
-        """The stored periods that `rows` touch, with `rows` cached for their second use."""
+    def _staged(self, rows: DataFrame, receipt: Receipt) -> tuple[DataFrame, Periods]:
+        """`rows`, computed once if they are needed again, and the stored periods they touch."""
         if not receipt.periods:
-            yield {}
-            return
-        with cached(rows):
-            yield self._touched_by(rows, receipt)
+            return rows, {}
+        staged = materialize(rows)
+        return staged, self._touched_by(staged, receipt)
 
-    def _touched_by(self, rows: DataFrame, receipt: Receipt) -> dict[str, list[str]]:
+    def _touched_by(self, rows: DataFrame, receipt: Receipt) -> Periods:
         touched = {str(row.period) for row in rows.select(self._period_of_row).distinct().collect()}
         return {period: data for period, data in receipt.periods.items() if period in touched}
 
@@ -184,12 +194,12 @@ class DeliveryTable:
         names = self._location(f"data/{data}/period=*").matching_names()
         return [name.removeprefix("period=") for name in names]
 
-    def _scan(self, periods: dict[str, list[str]]) -> DataFrame:
+    def _scan(self, periods: Periods) -> DataFrame:
         if not periods:
             return self.spark.range(1).to(self.layout.schema).limit(0)
         return self.spark.read.schema(self.layout.schema).parquet(*self._paths(periods))
 
-    def _paths(self, periods: dict[str, list[str]]) -> list[str]:
+    def _paths(self, periods: Periods) -> list[str]:
         return [self._path(data, period) for period, folders in periods.items() for data in folders]
 
     def _path(self, data: str, period: str) -> str:

@@ -1,6 +1,6 @@
 """The stages that many jobs share, planned over one delivery of raw tables."""
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Sequence
 from copy import copy
 from functools import cached_property
 
@@ -33,7 +33,6 @@ class Dataset:
     def __init__(self, spark: SparkSession, source: str) -> None:
         self.raw = RawTables(spark, source)
         self._stays: DataFrame | None = None
-        self._variables: Collection[str] | None = None
 
     def for_cohort(self, criteria: Criteria = STUDY_CRITERIA) -> "Dataset":
         """The same stages for the cohort alone; `stays` then holds its static variables.
@@ -47,8 +46,7 @@ class Dataset:
     def for_variables(self, *variables: str) -> "Dataset":
         """The same stages with ranges, and hence readings, for the named variables alone."""
         narrowed = copy(self)
-        narrowed._variables = variables
-        narrowed.__dict__.pop("ranged_items", None)
+        narrowed.ranged_items = self.ranged_items.where(F.col("label").isin(*variables))
         return narrowed
 
     @property
@@ -59,10 +57,7 @@ class Dataset:
     @cached_property
     def ranged_items(self) -> DataFrame:
         """The items that have a valid range, with its bounds."""
-        items = ranges.item_ranges(self.raw["d_items"], self.raw["variable_ranges"])
-        if self._variables is None:
-            return items
-        return items.where(F.col("label").isin(*self._variables))
+        return ranges.item_ranges(self.raw["d_items"], self.raw["variable_ranges"])
 
     def variables(self) -> DataFrame:
         """The variables that some item measures, with their bounds."""
@@ -89,9 +84,9 @@ class Dataset:
         """An item filter that keeps the items in `ranged_items`."""
         return outliers.of_ranged_items(rows, self.ranged_items)
 
-    def clean_chart_events(self, carry: Sequence[str] = ()) -> DataFrame:
+    def clean_chart_events(self) -> DataFrame:
         """`chart_events` with implausible values replaced."""
-        return outliers.impute_outliers(self.chart_events(carry), self.ranged_items)
+        return outliers.impute_outliers(self.chart_events(), self.ranged_items)
 
     def hourly_vitals(self) -> DataFrame:
         """Cleaned bedside readings per stay, item, unit and clock hour."""

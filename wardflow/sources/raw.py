@@ -83,7 +83,10 @@ class RawTables:
     def _drug_lists(self) -> DataFrame | None:
         """The drug lists where they come as nine tables, named like `dopamine_durations`."""
         schema = StructType([field for field in DRUG_DURATIONS if field.name != "drug"])
-        lists = {drug: self._find(f"{drug}_durations", schema) for drug in DRUG_LISTS}
+        lists = {
+            drug: self._find(f"{drug}_durations", schema) or self._find(f"{drug}durations", schema)
+            for drug in DRUG_LISTS
+        }
         if any(table is None for table in lists.values()):
             return None
         named = (table.withColumn("drug", F.lit(drug)) for drug, table in lists.items())

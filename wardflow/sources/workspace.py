@@ -3,8 +3,6 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,15 +35,3 @@ def materialize(frame: DataFrame) -> DataFrame:
     folder = new_folder(spark, "stage")
     frame.write.parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
-
-
-@contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep `frame` on the executors during a block. Its lineage stays, so a lost part is redone."""
-    if frame.is_cached:
-        yield frame
-        return
-    try:
-        yield frame.persist()
-    finally:
-        frame.unpersist()

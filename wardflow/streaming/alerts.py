@@ -10,7 +10,7 @@ from wardflow.incremental.table import Layout
 from wardflow.operators.unions import concatenate
 from wardflow.preparation.episodes import drug_episodes
 from wardflow.schemas import DOUBLE, LONG, TEXT, TIME, record
-from wardflow.sources.workspace import cached
+from wardflow.sources.workspace import materialize
 from wardflow.vocabulary import ANY_VASOPRESSOR, LOW_PRESSURE, MEAN_PRESSURE
 
 # A signal is an alert, which has a pressure, or a start, which has a drug.
@@ -32,13 +32,12 @@ class PressureBeforeDrug(LiveResult):
 
     def apply(self, delivery: int, rows: DataFrame) -> None:
         """Store the signals of a batch and match them with all signals near them in time."""
-        signals = self.side_table("signals", SIGNALS)
+        signals, new = self.side_table("signals", SIGNALS), materialize(self._signals_in(rows))
+        signals.merge(delivery, new, _lowest_pressure)
         reach = F.array(shift("time", -self.within), F.col("time"), shift("time", self.within))
-        with cached(self._signals_in(rows)) as new:
-            signals.merge(delivery, new, _lowest_pressure)
-            near = signals.read_around(new.select(F.explode(reach).alias("time")))
-            matches = concatenate(self._match(new, near), self._match(near, new))
-            self.table.merge(delivery, _lowest_pressure(matches), _lowest_pressure)
+        near = signals.read_around(new.select(F.explode(reach).alias("time")))
+        matches = concatenate(self._match(new, near), self._match(near, new))
+        self.table.merge(delivery, _lowest_pressure(matches), _lowest_pressure)
 
     def _signals_in(self, rows: DataFrame) -> DataFrame:
         pressure_items = self.ranged_items.where(F.col("label") == MEAN_PRESSURE)

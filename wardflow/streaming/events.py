@@ -19,6 +19,7 @@ class CleanChartEvents(LiveResult):
         events = chart_events(rows, self.data.stays, ["row_id"])
         cleaned = impute_outliers(events, self.ranged_items).distinct()
         self.table.insert_new(delivery, cleaned)
+        self.table.compact()
 
 
 class LabEvents(LiveResult):
@@ -29,3 +30,4 @@ class LabEvents(LiveResult):
     def apply(self, delivery: int, rows: DataFrame) -> None:
         """Store the results of a batch that are not stored yet."""
         self.table.insert_new(delivery, lab_events(rows, self.data.stays))
+        self.table.compact()
