@@ -37,6 +37,14 @@ def test_every_item_of_a_label_gets_the_least_range(dictionary):
     assert_rows(resolved(one_item_per_label=True), [(2, 84.0), (5, 79.0)])
 
 
+def test_an_unfinished_range_never_displaces_a_usable_one(spark, dictionary):
+    rows = [
+        ("Pulse rate", 0, None, 1, 2, 3), ("Pulse rate", None, 5, 6, 7), ("Säure", 0, 1, None, 3)
+    ]
+    ranged = ranges.item_ranges(dictionary[0], frame(spark, schemas.RANGES, rows))
+    assert_rows(ranged.select("itemid", "impute"), [(1, 6.0), (2, 6.0)])
+
+
 def test_implausible_values_are_replaced_and_nothing_else(spark, ranged_items):
     replaced = [(1, value) for value in (17.9, 245.1, nan, inf, -inf)]
     kept = [(1, 18.0), (1, 245.0), (1, None), (3, 9999.0), (3, nan), (404, inf)]

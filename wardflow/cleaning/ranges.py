@@ -20,8 +20,9 @@ def ranges_with_item(ranges: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def one_range_per_name(ranges: DataFrame) -> DataFrame:
-    """Each name once, as `label`, with the least of its ranges."""
-    least = ranges.groupBy("level2").agg(F.min(F.struct(*BOUNDS)).alias("bounds"))
+    """Each name once, as `label`, with the least of its ranges. Unfinished ones do not count."""
+    usable = ranges.where("valid_low IS NOT NULL AND valid_high IS NOT NULL AND impute IS NOT NULL")
+    least = usable.groupBy("level2").agg(F.min(F.struct(*BOUNDS)).alias("bounds"))
     return least.selectExpr("level2 AS label", "bounds.*")
 
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardflow.functions.numbers import clamp
 from wardflow.models.classifier import with_probability
 from wardflow.models.features import first_day_values, inputs_with_age, standardize
 from wardflow.operators.joins import lookup_join
@@ -34,12 +35,24 @@ def matched_controls(
             "icustay_id", F.expr("int(onset IS NOT NULL) AS label"), inputs_with_age()
         )
     )
-    scaled = standardize(examples, examples, limit=4.0)
-    scored = with_probability(scaled, F.lit(True), "propensity", penalty=1.0)
+    scored = with_probability(_balancing_terms(examples), F.lit(True), "propensity", penalty=1.0)
     stored = materialize(scored.selectExpr("icustay_id", "label = 1 AS treated", "propensity"))
     return nearest_controls(stored, caliper)
 
 
+def _balancing_terms(examples: DataFrame) -> DataFrame:
+    """Each input three times: its standard score, that score cut off at 2, and whether it is known.
+
+    Matching balances what the model sees. With whole scores alone a few extreme values flatten
+    the slope for all others, and with cut scores alone the extremes go unbalanced.
+    """
+    flagged = examples.withColumn("unknown", F.expr("transform(inputs, x -> double(x IS NULL))"))
+    cut_off = F.transform("inputs", lambda score: clamp(score, -2.0, 2.0))
+    return standardize(flagged, flagged).withColumn(
+        "inputs", F.concat("inputs", cut_off, "unknown")
+    )
+
+
 def nearest_controls(stays: DataFrame, caliper: float) -> DataFrame:
     """Give each `treated` stay the untreated one with the nearest `propensity` within `caliper`.
 

@@ -24,12 +24,14 @@ class Location:
         """Whether there is a file or folder here."""
         return self._system.exists(self._path)
 
-    def file_version(self) -> tuple[int, int] | None:
-        """Modification time and length if this is a single file, else None."""
-        if not self._system.isFile(self._path):
-            return None
-        status = self._system.getFileStatus(self._path)
-        return status.getModificationTime(), status.getLen()
+    def data_version(self) -> tuple[str, int, int] | None:
+        """Name, time and length of this file or of one data file directly in this folder."""
+        files = self._system.listFiles(self._path, False) if self.exists() else None
+        while files and files.hasNext():
+            file = files.next()
+            if not (name := file.getPath().getName()).startswith(("_", ".")):
+                return name, file.getModificationTime(), file.getLen()
+        return None
 
     def matching_names(self) -> Iterator[str]:
         """Taking the path as a glob pattern, the names of its matches, from last to first."""

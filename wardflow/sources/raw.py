@@ -45,14 +45,13 @@ class RawTables:
                 self._run_folder, self.source = self.source, run["source"]
 
     def __getitem__(self, name: str) -> DataFrame:
-        self.check([name])
+        if name not in self._tables:
+            self._tables[name] = self._open(name)
         return self._tables[name]
 
     def check(self, names: Iterable[str]) -> None:
         """Open the named tables now, failing if one is absent or lacks a column."""
-        for name in names:
-            if name not in self._tables:
-                self._tables[name] = self._open(name)
+        self._tables.update({name: self._open(name) for name in names})
 
     def prepared(self, name: str) -> DataFrame | None:
         """A table that the source's run has already stored, if there is one."""

@@ -1,6 +1,7 @@
 """Tables in files or in the session's catalog."""
 
 from collections.abc import Sequence
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType, TimestampNTZType
@@ -11,9 +12,6 @@ from wardflow.sources.delimited import read_csv
 from wardflow.sources.files import Location
 from wardflow.sources.workspace import new_folder
 
-# Finding a Parquet schema takes a Spark job, so it is kept for as long as the file is unchanged.
-_FILE_SCHEMAS: dict[str, tuple[tuple[int, int], StructType]] = {}
-
 
 def read_table(
     spark: SparkSession, source: str, schema: StructType | None = None, kind: str = "parquet"
@@ -39,18 +37,19 @@ def parquet_schema(spark: SparkSession, path: str) -> StructType:
 
     Reading with it takes those times as UTC at no cost per row, whatever the session's zone.
     """
-    version = Location(spark, path).file_version()
-    known_version, schema = _FILE_SCHEMAS.get(path, (None, None))
-    if version is None or version != known_version:
-        schema = StructType(
-            [
-                StructField(field.name, TIME) if field.dataType == TimestampNTZType() else field
-                for field in spark.read.parquet(path).schema
-            ]
-        )
-    if version is not None:
-        _FILE_SCHEMAS[path] = version, schema
-    return schema
+    version = Location(spark, path).data_version()
+    stored = _remembered_schema(spark, path, version) if version else spark.read.parquet(
+        path
+    ).schema
+    return StructType(
+        [StructField(f.name, TIME) if f.dataType == TimestampNTZType() else f for f in stored]
+    )
+
+
+@lru_cache(maxsize=256)
+def _remembered_schema(spark: SparkSession, path: str, version: tuple) -> StructType:
+    """Finding a schema takes a Spark job, so it is kept while the data's `version` is the same."""
+    return spark.read.parquet(path).schema
 
 
 def save_table(

@@ -46,7 +46,8 @@ def readings_by_ventilation(readings: DataFrame, episodes: DataFrame) -> DataFra
     """Count, stays and mean of each variable's readings on and off the ventilator.
 
     Episodes are united first, so at most one covers a reading, and are joined hour by hour, so
-    that a busy stay is spread over many tasks.
+    that a busy stay is spread over many tasks. Nothing afterwards relies on that partitioning,
+    which leaves Spark free to split even a single busy hour.
     """
     lasting = episodes.where("starttime < endtime")
     courses = merge_intervals(lasting, ["icustay_id"], "starttime", "endtime")
