@@ -47,6 +47,12 @@ def test_run_refuses_parameters_that_the_job_lacks(awkward, capsys):
     assert "criteria" in capsys.readouterr().err
 
 
+def test_a_missing_table_is_reported_in_one_line(tmp_path, capsys):
+    with pytest.raises(SystemExit, match="1"):
+        main(["run", "cohort", str(tmp_path)])
+    assert capsys.readouterr().err.endswith("has no table patients\n")
+
+
 def test_stream_drains_a_feed(spark, awkward, awkward_tables, tmp_path):
     write_table(tmp_path / "labevents" / "a.parquet", "labevents", awkward_tables["labevents"])
     output = str(tmp_path / "out")

@@ -38,6 +38,15 @@ def test_hourly_vitals_scan_the_readings_once_and_shuffle_only_partial_sums(spar
     assert re.findall(r"Exchange|partial_sum", above_the_scan) == ["Exchange", "partial_sum"]
 
 
+@pytest.mark.usefixtures("at_scale")
+def test_hourly_vitals_reuse_the_partitioning_of_the_join(spark, awkward):
+    plan = physical_plan(JOBS["hourly_vitals"](spark, awkward))
+    hot, _ = scans_of(plan, "chartevents")
+    above_the_join = plan[plan.index("partial_sum", plan.index(hot)) : plan.index("SortMergeJoin")]
+    assert "Exchange" not in above_the_join
+    assert plan.count("Exchange hashpartitioning(subject_id") == 1
+
+
 @pytest.mark.usefixtures("either_size")
 def test_a_choice_of_items_reaches_the_scan(spark, awkward):
     plan = physical_plan(JOBS["audit_threshold"](spark, awkward))

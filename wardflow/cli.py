@@ -13,6 +13,7 @@ from wardflow.catalog import AREAS, all_jobs, jobs_of
 from wardflow.cohorts.selection import Criteria
 from wardflow.plans.jobs import full_extract_run, prepare_stay_tables
 from wardflow.session import build_session
+from wardflow.sources.binding import SchemaError
 from wardflow.sources.delimited import write_csv
 from wardflow.sources.tables import publish_table, read_table, save_table
 from wardflow.sources.views import sql_over_views
@@ -33,6 +34,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         options.command(options)
     except UsageError as error:
         parser.error(str(error))
+    except (SchemaError, FileNotFoundError, FileExistsError) as error:
+        parser.exit(1, f"{parser.prog}: {error}\n")
 
 
 def _list(_: argparse.Namespace) -> None:
@@ -62,7 +65,9 @@ def _run(options: argparse.Namespace) -> None:
     except TypeError as error:
         raise UsageError(f"{options.job}: {error}") from error
     result = job(_session(options), options.source, **arguments)
-    if not stores_itself:
+    if stores_itself:
+        _show(result)
+    else:
         _deliver(result, options)
 
 

@@ -3,18 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.cleaning.outliers import (
-    cleaned_value,
-    impute_outliers,
-    is_implausible,
-    of_ranged_items,
-    with_ranges,
-)
+from wardflow.cleaning.outliers import cleaned_value, is_implausible, of_ranged_items, with_ranges
 from wardflow.incremental.live import LiveResult
 from wardflow.incremental.table import Layout
 from wardflow.preparation.events import chart_events
 from wardflow.schemas import HOURLY_VALUES, INT, record
-from wardflow.series.hourly import HOUR_KEYS, add_up_hours, hourly_values, per_hour
+from wardflow.series.hourly import HOUR_KEYS, add_up_hours, hourly_vitals, per_hour
 from wardflow.sources.workspace import materialize
 
 _RULE = ("valid_low", "valid_high", "impute")
@@ -31,9 +25,9 @@ class HourlyVitals(LiveResult):
 
     def apply(self, delivery: int, rows: DataFrame) -> None:
         """Add a numbered delivery of raw readings, unless it was added before."""
-        cleaned = impute_outliers(chart_events(rows, self.data.stays), self.ranged_items)
-        hours = hourly_values(cleaned).withColumn("last_delivery", F.lit(delivery).cast(INT))
-        self.table.merge(delivery, hours, _add_up)
+        hours = hourly_vitals(rows, self.data.stays, self.ranged_items)
+        marked = hours.withColumn("last_delivery", F.lit(delivery).cast(INT))
+        self.table.merge(delivery, marked, _add_up)
 
     def revise_ranges(
         self, name: str, chartevents: DataFrame, revised_items: DataFrame

@@ -32,19 +32,30 @@ def lookup_join(
     their first key, in a job of its own. Facts of hot keys are not shuffled at all: they are read
     apart and joined in place with their few lookup rows. Only the rest go through a shuffle join.
     """
+    return concatenate(*lookup_join_parts(facts, lookup, keys, how))
+
+
+def lookup_join_parts(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> list[DataFrame]:
+    """The rows of `lookup_join` in one or two parts that have no key in common.
+
+    The shuffled part is partitioned by key. Aggregating each part by itself, before stacking
+    them, therefore saves shuffling it again.
+    """
     if is_small(lookup):
-        return facts.join(F.broadcast(lookup), list(keys), how)
+        return [facts.join(F.broadcast(lookup), list(keys), how)]
     key = F.col(keys[0])
     hot_keys = _hot_shares(facts, key)
     if not hot_keys:
-        return facts.join(lookup, list(keys), how)
+        return [facts.join(lookup, list(keys), how)]
     is_hot = key.isin([value for value in hot_keys if value is not None])
     if how in ("left", "left_anti"):
         is_hot |= key.isNull()
-    return concatenate(
+    return [
         dictionary_join(facts.where(is_hot), materialize(lookup.where(is_hot)), keys, how),
         facts.where(~is_hot).join(lookup, list(keys), how),
-    )
+    ]
 
 
 def dictionary_join(

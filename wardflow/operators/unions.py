@@ -16,5 +16,7 @@ def concatenate(*frames: DataFrame) -> DataFrame:
     partitions than there are moves no row, but hides the partitioning and so rules that out,
     whatever `spark.sql.unionOutputPartitioning` says.
     """
+    if len(frames) == 1:
+        return frames[0]
     inputs = (frame.coalesce(_ALL_PARTITIONS) for frame in frames)
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), inputs)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.cleaning import outliers, ranges
-from wardflow.cleaning.readings import CHART, LAB, variable_readings
+from wardflow.cleaning.readings import CHART, LAB, chart_reading_parts, variable_readings
 from wardflow.cohorts import selection
 from wardflow.cohorts.selection import STUDY_CRITERIA, Criteria
 from wardflow.operators.unions import concatenate
@@ -88,15 +88,31 @@ class Dataset:
         """`chart_events` with implausible values replaced."""
         return outliers.impute_outliers(self.chart_events(), self.ranged_items)
 
-    def hourly_vitals(self) -> DataFrame:
+    def hourly_vitals(self, keep_unitless: bool = False) -> DataFrame:
         """Cleaned bedside readings per stay, item, unit and clock hour."""
-        return hourly.hourly_values(self.clean_chart_events())
+        if self.raw.prepared("chart_events") is not None:
+            return hourly.hourly_values(self.clean_chart_events(), keep_unitless)
+        readings = self.raw["chartevents"]
+        return hourly.hourly_vitals(readings, self.stays, self.ranged_items, keep_unitless)
 
     def chart_readings(self, carry: Sequence[str] = ()) -> DataFrame:
         """Cleaned bedside readings under their variable's name."""
         ranged = self.chart_events(carry, self.with_a_range)
         return variable_readings(ranged, CHART, self.ranged_items, carry)
 
+    def per_stay(
+        self, stage: Callable[[DataFrame], DataFrame], carry: Sequence[str] = ()
+    ) -> DataFrame:
+        """`stage` of the `chart_readings`, for a stage that never mixes two stays.
+
+        It runs on very large stays and on the others apart. Where the others were shuffled to
+        meet their stay, its groups and windows then need no further shuffle.
+        """
+        if self.raw.prepared("chart_events") is not None:
+            return stage(self.chart_readings(carry))
+        parts = chart_reading_parts(self.raw["chartevents"], self.stays, self.ranged_items, carry)
+        return concatenate(*map(stage, parts))
+
     def lab_readings(self, carry: Sequence[str] = ()) -> DataFrame:
         """Cleaned lab results under their variable's name."""
         ranged = self.lab_events(carry, self.with_a_range)

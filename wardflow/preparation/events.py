@@ -65,9 +65,14 @@ def _with_rule(rows: DataFrame, rules: Sequence[UnitRule]) -> DataFrame:
     return spelt.withColumn("_rule", classify_unit(F.col("_rule"), rules))
 
 
-def distinct_events(events: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """Each combination of the event columns once; null equals null and NaN equals NaN."""
-    return events.select(*EVENTS.names, *carry).distinct()
+def as_events(in_stay: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Raw rows that are joined with their stay, as parsed and converted events."""
+    return normalize_units(parse_values(in_stay)).select(*EVENTS.names, *carry)
+
+
+def distinct_events(in_stay: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Each event once, compared after conversion; null equals null and NaN equals NaN."""
+    return as_events(in_stay, carry).distinct()
 
 
 def chart_events(chartevents: DataFrame, stays: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
@@ -76,8 +81,7 @@ def chart_events(chartevents: DataFrame, stays: DataFrame, carry: Sequence[str]
     The value comes from the typed text, not from the source's `valuenum`. `carry` names further
     columns of the readings or the stays to keep.
     """
-    in_stay = join_within_stay(valid_chart_rows(chartevents), stays)
-    return normalize_units(parse_values(in_stay)).select(*EVENTS.names, *carry)
+    return as_events(join_within_stay(valid_chart_rows(chartevents), stays), carry)
 
 
 def lab_events(
@@ -92,7 +96,7 @@ def lab_events(
     result can land in several stays. `carry` names further columns of the stays to keep.
     """
     in_stay = join_with_lookback(valid_lab_rows(labevents), stays, lookback_hours)
-    return distinct_events(normalize_units(parse_values(in_stay)), carry)
+    return distinct_events(in_stay, carry)
 
 
 def events_for_items(events: DataFrame, itemids: Collection[int]) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.functions.times import HOUR, midnight, shift
-from wardflow.operators.joins import interval_join, lookup_join
+from wardflow.operators.joins import interval_join, lookup_join, lookup_join_parts
+from wardflow.operators.unions import concatenate
 
 LOOKBACK_HOURS = 6
 
@@ -21,13 +22,23 @@ def attach_stays(
     records: DataFrame, stays: DataFrame, keys: Sequence[str] = ("icustay_id",), how: str = "inner"
 ) -> DataFrame:
     """Join records to stays on `keys` alone, however many records a single stay holds."""
-    shared = set(records.columns) - set(keys)
-    return lookup_join(records, stays.drop(*shared), keys, how)
+    return lookup_join(records, _what_stays_add(records, stays, keys), keys, how)
+
+
+def _what_stays_add(records: DataFrame, stays: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return stays.drop(*set(records.columns) - set(keys))
 
 
 def join_within_stay(events: DataFrame, stays: DataFrame) -> DataFrame:
     """Keep events charted during their own stay, both ends included."""
-    return attach_stays(events, stays).where("charttime BETWEEN intime AND outtime")
+    return concatenate(*within_stay_parts(events, stays))
+
+
+def within_stay_parts(events: DataFrame, stays: DataFrame) -> list[DataFrame]:
+    """The rows of `join_within_stay`, with those of very large stays apart from the others."""
+    keys = ["icustay_id"]
+    parts = lookup_join_parts(events, _what_stays_add(events, stays, keys), keys)
+    return [part.where("charttime BETWEEN intime AND outtime") for part in parts]
 
 
 def join_with_lookback(

@@ -3,7 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardflow.cleaning.outliers import impute_outliers
 from wardflow.functions.times import HOUR, hour_bounds, period_number
+from wardflow.operators.unions import concatenate
+from wardflow.preparation.events import as_events, valid_chart_rows
+from wardflow.preparation.stays import within_stay_parts
 from wardflow.schemas import EVENTS, HOURLY_VALUES, STAY_KEYS
 
 SERIES_KEYS = (*STAY_KEYS, "itemid", "valueuom")
@@ -39,6 +43,19 @@ def hourly_values(events: DataFrame, keep_unitless: bool = False) -> DataFrame:
     return _with_mean(totals).select(*HOURLY_VALUES.names)
 
 
+def hourly_vitals(
+    chartevents: DataFrame, stays: DataFrame, ranged_items: DataFrame, keep_unitless: bool = False
+) -> DataFrame:
+    """From raw readings to `hourly_values` of the cleaned events, with one shuffle at any size.
+
+    Readings that are shuffled to meet their stay are summed where they land. The others are
+    summed where they are read, and only their partial sums move.
+    """
+    parts = within_stay_parts(valid_chart_rows(chartevents), stays)
+    cleaned = (impute_outliers(as_events(part), ranged_items) for part in parts)
+    return concatenate(*(hourly_values(part, keep_unitless) for part in cleaned))
+
+
 def add_up_hours(partial_hours: DataFrame, **others: Column) -> DataFrame:
     """Fold several `hourly_values` rows of the same hour into one, with further aggregates."""
     totals = partial_hours.groupBy(*HOUR_KEYS).agg(

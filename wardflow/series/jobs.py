@@ -34,8 +34,7 @@ def cohort_hourly_vitals(
     spark: SparkSession, source: str, criteria: Criteria = STUDY_CRITERIA
 ) -> DataFrame:
     """Hourly vitals of the cohort's stays, keeping readings that have no unit."""
-    cleaned = Dataset(spark, source).for_cohort(criteria).clean_chart_events()
-    return hourly.hourly_values(cleaned, keep_unitless=True)
+    return Dataset(spark, source).for_cohort(criteria).hourly_vitals(keep_unitless=True)
 
 
 def hourly_labs(spark: SparkSession, source: str) -> DataFrame:
@@ -101,7 +100,7 @@ def rolling_vitals(spark: SparkSession, source: str) -> DataFrame:
 
 def time_weighted_means(spark: SparkSession, source: str) -> DataFrame:
     """Average each stay's bedside variables by time, so that bursts of readings do not dominate."""
-    return irregular.time_weighted_means(Dataset(spark, source).chart_readings(["outtime"]))
+    return Dataset(spark, source).per_stay(irregular.time_weighted_means, ["outtime"])
 
 
 def labs_with_last_pressure(spark: SparkSession, source: str) -> DataFrame:
@@ -113,8 +112,8 @@ def labs_with_last_pressure(spark: SparkSession, source: str) -> DataFrame:
 
 def low_pressure_runs(spark: SparkSession, source: str) -> DataFrame:
     """Find periods of at least half an hour in which mean arterial pressure stayed below 65."""
-    pressures = Dataset(spark, source).for_variables(vocabulary.MEAN_PRESSURE).chart_readings()
-    return findings.low_runs(pressures, vocabulary.LOW_PRESSURE)
+    data = Dataset(spark, source).for_variables(vocabulary.MEAN_PRESSURE)
+    return data.per_stay(lambda pressures: findings.low_runs(pressures, vocabulary.LOW_PRESSURE))
 
 
 def creatinine_rise(spark: SparkSession, source: str) -> DataFrame:
