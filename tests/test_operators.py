@@ -21,6 +21,7 @@ from wardflow.operators.ordered import (
     with_dense_rank,
 )
 from wardflow.operators.sizing import distinct_names
+from wardflow.sources.workspace import materialize
 
 POINT = "key string, position long, value long"
 TIMED = "key string, time timestamp, value long"
@@ -122,6 +123,16 @@ def test_merge_intervals(spark, pause):
     assert_rows(merge_intervals(table, ["key"], "since", "until", pause), expected)
 
 
+@pytest.mark.usefixtures("at_scale")
+def test_stacked_inputs_that_share_a_shuffle_keep_their_groups_whole(spark):
+    times = ("timestamp_seconds(id * 600) AS since", "timestamp_seconds(id * 600 + 1) AS until")
+    spans = materialize(spark.range(200).selectExpr("id % 20 AS key", *times))
+    keys = materialize(spark.range(20).toDF("key"))
+    merged = merge_intervals(spans.join(keys, "key"), ["key"], "since", "until")
+    expected = [(key, number, 1) for key in range(20) for number in range(1, 11)]
+    assert_rows(merged.select("key", "number", "count"), expected)
+
+
 @pytest.mark.usefixtures("at_scale")
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 @pytest.mark.parametrize("join", [joins.lookup_join, joins.salted_join])

@@ -120,3 +120,15 @@ def test_a_single_dense_stay_is_spread_over_all_tasks(spark, operator):
         sizes = [size for _, size in rows_of(per_task)]
     assert len(sizes) == 8
     assert max(sizes) < sum(sizes) / 4
+
+
+@pytest.mark.usefixtures("at_scale")
+@pytest.mark.parametrize("name", ["hourly_vitals", "diagnosis_clusters"])
+def test_a_result_outlives_everything_that_its_executors_held(spark, awkward, name):
+    result = JOBS[name](spark, awkward)
+    result.collect()
+    node = spark._jvm.org.apache.spark.SparkEnv.get()
+    node.mapOutputTracker().removeOutputsOnExecutor(node.executorId())
+    for cached in list(spark._jsc.getPersistentRDDs()):
+        node.blockManager().master().removeRdd(cached, True)
+    assert_matches_sql(result, awkward, definition(name))

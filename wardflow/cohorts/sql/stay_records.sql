@@ -1,8 +1,8 @@
 -- One nested record per cohort stay.
 -- uses: cohort, diagnosis_codes, treatment_courses, stay_notes
 SELECT c.subject_id, c.hadm_id, c.icustay_id, coalesce(d.icd9_codes, []) AS icd9_codes,
-       (SELECT coalesce(list(struct_pack(starttime, treatment, endtime) ORDER BY starttime,
-                   treatment), [])
+       (SELECT coalesce(list(struct_pack(starttime, treatment, endtime)
+                             ORDER BY starttime, treatment), [])
         FROM treatment_courses t WHERE t.icustay_id = c.icustay_id) AS courses,
        (SELECT coalesce(list(struct_pack(chartdate, charttime, category, text)
                              ORDER BY chartdate NULLS FIRST, charttime NULLS FIRST,

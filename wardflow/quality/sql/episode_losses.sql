@@ -2,8 +2,8 @@
 WITH judged AS (
     SELECT treatment,
            CASE WHEN starttime IS NULL OR endtime IS NULL OR outtime IS NULL THEN NULL
-                ELSE greatest(epoch_us(least(endtime, outtime)) - epoch_us(greatest(starttime,
-                    intime)), 0)
+                ELSE greatest(epoch_us(least(endtime, outtime))
+                              - epoch_us(greatest(starttime, intime)), 0)
            END AS inside,
            CASE WHEN intime IS NULL THEN 'no_stay'
                 WHEN inside IS NULL THEN 'missing_time'

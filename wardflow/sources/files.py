@@ -26,10 +26,11 @@ class Location:
 
     def data_version(self) -> tuple[str, int, int] | None:
         """Name, time and length of this file or of one data file directly in this folder."""
-        files = self._system.listFiles(self._path, False) if self.exists() else None
+        files = self._system.listStatusIterator(self._path) if self.exists() else None
         while files and files.hasNext():
             file = files.next()
-            if not (name := file.getPath().getName()).startswith(("_", ".")):
+            name = file.getPath().getName()
+            if file.isFile() and not name.startswith(("_", ".")):
                 return name, file.getModificationTime(), file.getLen()
         return None
 

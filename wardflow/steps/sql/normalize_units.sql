@@ -3,5 +3,5 @@
 SELECT row_id, itemid, typed AS typed_value, spelling AS typed_unit, metric_value AS value,
        metric_unit AS valueuom
 FROM chartevents c
-JOIN metric_values ON typed IS NOT DISTINCT FROM c.value AND spelling IS NOT DISTINCT
-FROM c.valueuom
+JOIN metric_values
+  ON typed IS NOT DISTINCT FROM c.value AND spelling IS NOT DISTINCT FROM c.valueuom
