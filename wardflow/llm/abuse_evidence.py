@@ -10,18 +10,20 @@ from wardflow.llm.lexicon import NO_TERM, Lexicon
 from wardflow.llm.words import Words, folding, split_words, utf8_bytes
 
 # Second-person words in English, German, French and Spanish.
-ADDRESSING = "you your youre yourself u du dich dein deine tu toi vous eres usted".split()
+ADDRESSING = "you your youre yourself bist dich dein deine tu toi vous eres usted".split()
 # Words that report, discuss or deny what follows them.
 DISTANCING = """
     said says wrote called calling word words term terms insult insults slur quote quoted means
     not never nobody sagte nannte wort dit mot dijo palabra
 """.split()
 
-FEATURES = ("used", "density", "burst", "misspelled", "misspelled_density", "addressed", "mentioned")
+FEATURES = ("used", "density", "burst", "addressed", "mentioned")
 
 _CUE_WORDS = 4
 _BURST_WORDS = 100
 _QUOTE_BYTES = 400
+_MISSPELLED_STRENGTH = 0.8
+_CLAUSE_ENDS = b'.,;!?\n"'
 # Digits stand for the letters that they resemble.
 _WORDS = folding(byte for byte in range(128) if not chr(byte).isalnum()).translate(
     bytes.maketrans(b"013457", b"oieast")
@@ -41,68 +43,75 @@ def words_of(normalised_texts: pa.Array) -> tuple[Words, pa.Array]:
 
 
 class AbuseEvidence:
-    """Terms with their strength from 0 to 1, and words known to resemble a term only by chance."""
+    """Terms with their strength from 0 to 1, and words known to resemble a term only by chance.
+
+    A term with many known harmless neighbours has unknown ones too, so its misspellings count less.
+    """
 
     def __init__(
         self, strengths: Mapping[str, float], harmless: Collection[str], max_edits: int
     ) -> None:
-        self.strengths, self.harmless = dict(strengths), list(harmless)
-        self.lexicon = Lexicon(list(strengths), max_edits)
+        self.terms, self.harmless = list(strengths), list(harmless)
+        self.lexicon = Lexicon(self.terms, max_edits)
+        resembled, _ = self.lexicon.nearest(pa.array(self.harmless, pa.string()))
+        neighbours = np.bincount(resembled[resembled != NO_TERM], minlength=len(self.terms))
+        self.if_exact = np.array(list(strengths.values()))
+        self.if_misspelled = self.if_exact * _MISSPELLED_STRENGTH / (1 + neighbours)
 
     def measure(self, texts: pa.Array) -> np.ndarray:
         """One row of `FEATURES` for each text.
 
-        The window around a hit decides how it counts. Inside a quotation, or just after a word
-        that reports or denies, it is only `mentioned`. Otherwise it is `used` or `misspelled`,
-        and also `addressed` if a second person stands near. `burst` is the most used within a
-        hundred words, so that a long clean text does not hide an abusive passage.
+        The window around a hit decides how it counts. Inside a quotation, or after a word of its
+        clause that reports or denies, it is only `mentioned`. Otherwise it is `used`, and also
+        `addressed` if a second person stands near. `burst` is the most used within a hundred
+        words, so that a long clean text does not hide an abusive passage.
         """
         texts = normalised(texts)
         words, vocabulary = words_of(texts)
         terms, edits = self.lexicon.nearest(vocabulary)
         hits = np.flatnonzero(((terms != NO_TERM) & ~_among(vocabulary, self.harmless))[words.ids])
         owners = np.searchsorted(words.bounds, hits, "right") - 1
-        strength = np.array(list(self.strengths.values()))[terms[words.ids[hits]]]
+        term, misspelled = terms[words.ids[hits]], edits[words.ids[hits]] > 0
+        strength = np.where(misspelled, self.if_misspelled[term], self.if_exact[term])
 
-        def near(cues: list[str], after: int) -> np.ndarray:
+        def has_cue(cues: list[str], first: np.ndarray, end: np.ndarray) -> np.ndarray:
             places = np.flatnonzero(_among(vocabulary, cues)[words.ids])
-            first = np.maximum(hits - _CUE_WORDS, words.bounds[owners])
-            end = np.minimum(hits + after + 1, words.bounds[owners + 1])
+            first = np.maximum(first, hits - _CUE_WORDS)
+            end = np.minimum(end, hits + _CUE_WORDS + 1)
             return np.searchsorted(places, first) < np.searchsorted(places, end)
 
         def total(counted: np.ndarray) -> np.ndarray:
             return np.bincount(owners, strength * counted, len(texts))
 
-        mentioned = near(DISTANCING, 0) | _quoted(texts, words.byte_starts[hits])
-        exact = edits[words.ids[hits]] == 0
-        used, misspelled = ~mentioned & exact, ~mentioned & ~exact
+        clauses, quoted = _surroundings(texts, words.byte_starts[hits])
+        used = ~quoted & ~has_cue(DISTANCING, np.searchsorted(words.byte_starts, clauses), hits)
+        addressed = used & has_cue(ADDRESSING, words.bounds[owners], words.bounds[owners + 1])
         running = np.concatenate([[0], np.cumsum(strength * used)])
         since = np.searchsorted(hits, np.maximum(hits - _BURST_WORDS, words.bounds[owners]))
-        burst, hundreds = np.zeros(len(texts)), np.maximum(np.diff(words.bounds), 10) / 100
+        burst = np.zeros(len(texts))
         np.maximum.at(burst, owners, running[1:] - running[since])
-        measures = {
-            "used": total(used),
-            "density": total(used) / hundreds,
-            "burst": burst,
-            "misspelled": total(misspelled),
-            "misspelled_density": total(misspelled) / hundreds,
-            "addressed": total(~mentioned & near(ADDRESSING, _CUE_WORDS)),
-            "mentioned": total(mentioned),
-        }
-        return np.log1p(np.column_stack([measures[name] for name in FEATURES]))
+        density = 100 * total(used) / np.maximum(np.diff(words.bounds), 10)
+        return np.log1p([total(used), density, burst, total(addressed), total(~used)]).T
 
 
 def _among(vocabulary: pa.Array, words: list[str]) -> np.ndarray:
     return pc.is_in(vocabulary, pa.array(words, vocabulary.type)).to_numpy(zero_copy_only=False)
 
 
-def _quoted(texts: pa.Array, places: np.ndarray) -> np.ndarray:
-    """Whether each byte is between a close pair of quotation marks, or on a line begun by `>`."""
+def _surroundings(texts: pa.Array, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each byte place, where its clause begins and whether it is quoted.
+
+    It is quoted between a close pair of quotation marks on one line, or on a line begun by `>`.
+    """
     data, bounds = utf8_bytes(texts)
-    lines = np.sort(np.concatenate([bounds, np.flatnonzero(data == ord("\n")) + 1]))
+    is_stop = data.tobytes().translate(bytes(byte in _CLAUSE_ENDS for byte in range(256)))
+    stops = np.flatnonzero(np.frombuffer(is_stop, bool))
+    clauses = np.sort(np.concatenate([bounds, stops + 1]))
+    lines = np.sort(np.concatenate([bounds, stops[data[stops] == ord("\n")] + 1]))
     line = np.searchsorted(lines, places, "right") - 1
-    marks = np.append(np.flatnonzero(data == ord('"')), len(data))
+    marks = np.append(stops[data[stops] == ord('"')], len(data))
     closing = np.searchsorted(marks, places)
     is_open = (closing - np.searchsorted(marks, lines[line])) % 2 == 1
     closes = marks[closing] < np.minimum(lines[line + 1], marks[closing - 1] + _QUOTE_BYTES)
-    return is_open & closes | (data[lines[line]] == ord(">"))
+    quoted = is_open & closes | (data[lines[line]] == ord(">"))
+    return clauses[np.searchsorted(clauses, places, "right") - 1], quoted

@@ -16,31 +16,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.llm.abuse_evidence import FEATURES, AbuseEvidence, normalised, words_of
-from wardflow.llm.frames import boxed, per_text, text_slices, unboxed, whole_text
-from wardflow.llm.groups import rows_in_groups
+from wardflow.llm.bloom import BloomFilter
+from wardflow.llm.frames import boxed, document_key, per_text, text_slices, unboxed, whole_text
 from wardflow.llm.lexicon import MAX_TERM_LETTERS, NO_TERM, STEM_MARK, Lexicon
 from wardflow.llm.logistic import fit_logistic, sigmoid
+from wardflow.llm.minhash import shingle_sets
+from wardflow.operators.unions import concatenate
 from wardflow.sources.workspace import materialize
 
 # Common English insults, which give a usable model before any label is seen.
 SEED_TERMS = "asshole bastard cretin dumbass idiot imbecile moron scumbag stupid".split()
+# Ordinary words that are one edit from a seed term.
+SEED_NEIGHBOURS = "boron bustard cretan idiom mormon morn morton".split()
 
-# What each feature is believed to weigh before training. Labels override it where they can.
-_PRIOR_BIAS = -4.0
-_PRIOR_WEIGHTS = {
-    "used": 1.0,
-    "density": 1.5,
-    "burst": 1.5,
-    "misspelled": 1.0,
-    "misspelled_density": 1.0,
-    "addressed": 4.0,
-    "mentioned": 0.5,
-}
-# Of the documents with a toxic term, this share is toxic; about so many such terms are expected.
+# The bias and the weights of the features before training. Labels override them where they can.
+_PRIOR = {"bias": -4, "used": 1, "density": 1.5, "burst": 1.5, "addressed": 4, "mentioned": 0.5}
+# Of the texts with a toxic term, this share is toxic; about so many such terms are expected.
 _TERM_PRECISION, _EXPECTED_TERMS = 0.95, 100
-_STEM_LETTERS = 4
-# One text in so many is kept from the lexicon that the weights are fitted with.
+_STEM_LETTERS = range(3, 8)
+# One text in so many is kept from the draft lexicon with which the weights are fitted.
 _SPARE_ONE_IN = 4
+_COUNTS = ("toxic", "clean", "draft_toxic", "draft_clean")
 
 
 @dataclass(frozen=True)
@@ -69,114 +65,121 @@ def learn_toxicity(
     labels: DataFrame,
     seed_terms: Sequence[str] = SEED_TERMS,
     max_edits: int = 1,
-    max_terms: int = 2_000,
+    max_terms: int = 1_000,
     max_harmless: int = 100_000,
     max_examples: int = 200_000,
 ) -> ToxicityModel:
     """Learn from the documents that have a `toxic` label of 0 or 1 in `labels`.
 
-    Words are counted in all of them. The model holds the `max_terms` most telling terms and the
-    `max_harmless` most frequent of their harmless neighbours, and its few weights are fitted on a
-    sample of at most `max_examples` labelled texts. Copies of a text count once. Of conflicting
-    labels, toxic wins; a null label or id teaches nothing. Without labels, the seeds remain.
+    Words are counted in all of them, with copies and near copies counting once. The model holds
+    the `max_terms` most telling terms and the `max_harmless` most frequent of their harmless
+    neighbours, and its few weights are fitted on a sample of at most `max_examples` texts. Of
+    conflicting labels, toxic wins; a null label or id teaches nothing. Without any label, the
+    model consists of the seeds.
     """
     examples = materialize(_labelled_texts(documents, labels))
-    counts = materialize(
-        examples.mapInArrow(_count_terms, "term string, spare boolean, toxic long, clean long")
-        .groupBy("term", "spare")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    )
-    base_rate = examples.selectExpr("(count_if(toxic) + 1) / (count(*) + 2)").first()[0]
-    prior_log_odds = -math.log(2 + counts.count() / _EXPECTED_TERMS)
-    precision = max(_TERM_PRECISION, (1 + base_rate) / 2)
-    log_odds = (
-        F.col("toxic") * math.log(precision / base_rate)
-        + F.col("clean") * math.log((1 - precision) / (1 - base_rate))
-        + prior_log_odds
-    )
+    schema = ", ".join(["term string", *(f"{name} long" for name in _COUNTS)])
+    words = materialize(_add_up(examples.mapInArrow(_count_words, schema)))
+    terms = _telling_terms(words)
 
-    def evidence_from(some_counts: DataFrame) -> AbuseEvidence:
-        summed = some_counts.groupBy("term").sum("toxic", "clean").toDF("term", "toxic", "clean")
-        terms = summed.withColumn("log_odds", log_odds)
-        strengths = _telling_terms(terms, max_terms) | dict.fromkeys(seed_terms, 1.0)
-        harmless = _harmless_neighbours(terms, Lexicon(list(strengths), max_edits), max_harmless)
-        return AbuseEvidence(strengths, harmless, max_edits)
+    def evidence_from(counts: str) -> AbuseEvidence:
+        strengths = _strengths(terms, counts, max_terms) | dict.fromkeys(seed_terms, 1.0)
+        lexicon = Lexicon(list(strengths), max_edits)
+        harmless = {*_harmless_neighbours(words, counts, lexicon, max_harmless), *SEED_NEIGHBOURS}
+        return AbuseEvidence(strengths, harmless - set(strengths), max_edits)
 
-    # The spare texts show the fit how the lexicon errs on texts that it has not seen.
-    weights = _fit_weights(examples, evidence_from(counts.where("NOT spare")), max_examples)
-    return ToxicityModel(evidence_from(counts), weights)
+    # The texts that the draft has not seen show the fit how a lexicon errs on new texts.
+    weights = _fit_weights(examples, evidence_from("draft_"), max_examples)
+    return ToxicityModel(evidence_from(""), weights)
 
 
 def _labelled_texts(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    verdicts = (
-        labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
-        .groupBy("doc_id")
-        .agg(F.expr("bool_or(int(toxic) = 1) AS toxic"), F.lit(1).alias("size"))
-    )
-    texts = documents.select("doc_id", whole_text().alias("text"))
-    return (
-        rows_in_groups(texts, materialize(verdicts), "doc_id", "doc_id")
-        .groupBy("text")
-        .agg(F.bool_or("toxic").alias("toxic"))
-        .withColumn("spare", F.pmod(F.hash("text"), F.lit(_SPARE_ONE_IN)) == 0)
+    """One text for each label and MinHash value, or all words of a copied text would seem toxic."""
+
+    def least_shingles(texts: pa.Array) -> list[int]:
+        return [shingles[0] if len(shingles) else 0 for shingles in shingle_sets(texts, 4)]
+
+    usable = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
+    doc_id = F.col("doc_id").cast(documents.schema["doc_id"].dataType).alias("doc_id")
+    verdicts = materialize(usable.groupBy(doc_id).agg(F.expr("bool_or(int(toxic) = 1) AS toxic")))
+    texts = documents.select("doc_id", document_key().alias("document"), whole_text().alias("text"))
+    likely, _ = BloomFilter.of_keys(verdicts, "doc_id").split(texts, "doc_id")
+    chosen = (
+        likely.select("doc_id", "document", per_text(least_shingles, "long").alias("minhash"))
+        .join(verdicts, "doc_id")
+        .groupBy("minhash", "toxic")
+        .agg(F.min("document").alias("document"))
+        .selectExpr("document", "toxic", f"pmod(minhash, {_SPARE_ONE_IN}) > 0 AS in_draft")
     )
+    once = likely.select("document", "text").join(chosen.hint("shuffle_hash"), "document")
+    return once.distinct().drop("document")
 
 
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many toxic and clean texts each word and each stem occurs."""
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many toxic and clean texts each word occurs, of all and of those in the draft."""
     for batch in batches:
-        for spare in (False, True):
-            part = batch.filter(pc.equal(batch["spare"], spare))
-            for run in text_slices(part["text"]):
-                words, vocabulary = words_of(normalised(part["text"][run]))
-                toxic, owners = part["toxic"][run].to_numpy(zero_copy_only=False), words.owners()
-                stems = pc.utf8_replace_slice(vocabulary, _STEM_LETTERS, 2**31 - 1, STEM_MARK)
-                stems = stems.dictionary_encode()
-                stem_ids = stems.indices.to_numpy()[words.ids]
-                for terms, ids in ((vocabulary, words.ids), (stems.dictionary, stem_ids)):
-                    pairs = np.sort(owners * len(terms) + ids)
-                    text, term = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(terms))
-                    yield pa.record_batch(
-                        {
-                            "term": terms.cast(pa.string()),
-                            "spare": pa.repeat(spare, len(terms)),
-                            "toxic": np.bincount(term[toxic[text]], minlength=len(terms)),
-                            "clean": np.bincount(term[~toxic[text]], minlength=len(terms)),
-                        }
-                    )
-
-
-def _telling_terms(terms: DataFrame, most: int) -> dict[str, float]:
-    """The terms more likely toxic than not, with that probability. A stem needs several forms."""
-    is_stem, letters = F.col("term").endswith(STEM_MARK), F.length("term")
-    usable = F.when(is_stem, letters > _STEM_LETTERS).otherwise(letters <= MAX_TERM_LETTERS)
-    telling = terms.where(usable & (F.col("log_odds") > 0))
-    rows = telling.orderBy(F.desc("log_odds"), "term").take(most)
-    single_forms = {
-        (row.term[:_STEM_LETTERS] + STEM_MARK, row.toxic)
-        for row in rows
-        if not row.term.endswith(STEM_MARK)
+        for run in text_slices(batch["text"]):
+            words, vocabulary = words_of(normalised(batch["text"][run]))
+            pairs = np.sort(words.owners() * len(vocabulary) + words.ids)
+            text, word = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(vocabulary))
+            toxic, draft = (np.array(batch[name][run])[text] for name in ("toxic", "in_draft"))
+            kinds = (toxic, ~toxic, draft & toxic, draft & ~toxic)
+            counts = [np.bincount(word[kind], minlength=len(vocabulary)) for kind in kinds]
+            yield pa.record_batch([vocabulary.cast(pa.string()), *counts], ["term", *_COUNTS])
+
+
+def _add_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("term").sum(*_COUNTS).toDF("term", *_COUNTS)
+
+
+def _telling_terms(words: DataFrame) -> DataFrame:
+    """The words and stems that are more likely toxic than not, with the `log_odds` of that."""
+    share = "coalesce((sum(toxic) + 1) / (sum(toxic + clean) + 2), 0.5)"
+    base_rate, vocabulary = words.selectExpr(share, "count(*)").first()
+    precision = max(_TERM_PRECISION, (1 + base_rate) / 2)
+    log_odds = {
+        f"{counts}log_odds": F.col(f"{counts}toxic") * math.log(precision / base_rate)
+        + F.col(f"{counts}clean") * math.log((1 - precision) / (1 - base_rate))
+        - math.log(2 + vocabulary / _EXPECTED_TERMS)
+        for counts in ("", "draft_")
     }
-    return {r.term: sigmoid(r.log_odds) for r in rows if (r.term, r.toxic) not in single_forms}
+    stems = (
+        words.withColumn("letters", F.explode(F.lit(list(_STEM_LETTERS))))
+        .where("letters <= length(term)")
+        .withColumn("term", F.concat(F.left("term", "letters"), F.lit(STEM_MARK)))
+    )
+    terms = concatenate(words.where(F.length("term") <= MAX_TERM_LETTERS), _add_up(stems))
+    return materialize(terms.withColumns(log_odds).where("log_odds > 0 OR draft_log_odds > 0"))
+
+
+def _strengths(terms: DataFrame, counts: str, most: int) -> dict[str, float]:
+    """How surely each of the best terms marks a toxic text. A stem must beat its extensions."""
+    named = terms.selectExpr("term", f"{counts}toxic", f"{counts}clean", f"{counts}log_odds AS odds")
+    strengths, beaten = {}, set()
+    best_first = [F.desc("odds"), F.col("term").endswith(STEM_MARK), F.desc("term")]
+    for term, toxic, clean, log_odds in named.where("odds > 0").orderBy(best_first).take(most):
+        if term not in beaten:
+            strengths[term] = sigmoid(log_odds) * toxic / (toxic + clean + 1)
+        beaten.update(term[:letters] + STEM_MARK for letters in _STEM_LETTERS)
+    return strengths
 
 
-def _harmless_neighbours(terms: DataFrame, lexicon: Lexicon, most: int) -> list[str]:
+def _harmless_neighbours(words: DataFrame, counts: str, lexicon: Lexicon, most: int) -> list[str]:
     """Words that look like a misspelled term but mostly occur in clean texts."""
 
-    def looks_misspelled(words: pa.Array) -> np.ndarray:
-        nearest, edits = lexicon.nearest(words)
+    def looks_misspelled(texts: pa.Array) -> np.ndarray:
+        nearest, edits = lexicon.nearest(texts)
         return (nearest != NO_TERM) & (edits > 0)
 
-    ordinary = terms.where("clean >= toxic").selectExpr("term AS text", "clean")
+    ordinary = words.where(f"{counts}clean > {counts}toxic").selectExpr("term AS text", "clean")
     similar = ordinary.withColumn("similar", per_text(looks_misspelled, "boolean")).where("similar")
     return [row.text for row in similar.orderBy(F.desc("clean"), "text").take(most)]
 
 
 def _fit_weights(examples: DataFrame, evidence: AbuseEvidence, most: int) -> np.ndarray:
-    measured = per_text(lambda texts: list(evidence.measure(texts)), "array<double>")
+    measured = per_text(lambda texts: evidence.measure(texts).tolist(), "array<double>")
     drawn = examples.select("toxic", measured.alias("features"), F.xxhash64("text").alias("draw"))
     sample = drawn.orderBy("draw").limit(most).toArrow()
     features = pc.list_flatten(sample["features"]).to_numpy().reshape(-1, len(FEATURES))
-    ones = np.ones(len(features))
-    prior = np.array([_PRIOR_BIAS, *(_PRIOR_WEIGHTS[name] for name in FEATURES)])
+    ones, prior = np.ones(len(features)), np.array([_PRIOR[name] for name in ("bias", *FEATURES)])
     return fit_logistic(np.column_stack([ones, features]), sample["toxic"].to_numpy(), ones, prior)
