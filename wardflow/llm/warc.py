@@ -4,7 +4,7 @@ An archive that was compressed as one gzip stream can only be read from its star
 inflates it once, rewrites each record as a gzip member of its own and notes the members' offsets in
 a sidecar. After that, any number of tasks can share a file and fetch single records.
 
-Every file is written under a name that its content or its source fixes, and appears whole or not
+Every file is written under a name that its partition or its source fixes, and appears whole or not
 at all. A task that runs again after its executor was lost therefore does no harm.
 """
 
@@ -29,6 +29,7 @@ from wardflow.llm.frames import SLICE_BYTES, whole_text
 from wardflow.llm.warc_records import (
     RECORD_END,
     creating_file,
+    file_exists,
     format_record,
     open_file,
     scan_records,
@@ -38,7 +39,9 @@ from wardflow.sources.files import Location
 from wardflow.sources.workspace import materialize
 
 INDEX_SCHEMA = "path string, offset long, length long, record_type string, url string"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _GZIP_MAGIC = b"\x1f\x8b"
 _FETCHED = pa.schema(
@@ -56,12 +59,18 @@ def write_archives(
 ) -> DataFrame:
     """Write a record for each page (`page_id`, `url`, `html`) and return the `path` of each file.
 
-    A file is one quickly compressed gzip stream of about `file_bytes` of records. Of pages with
-    equal payloads, that with the largest id is a response and the others revisit it. Null html is
-    an empty payload, a null url becomes `about:blank`, and a null id loses to any other. Repeated
-    rows each get a record of the same type. Other columns are not read. No rows give no files.
+    The folder must be new. A file is one quickly compressed gzip stream of about `file_bytes` of
+    records. Of pages with equal payloads, that with the largest id is a response and the others
+    revisit it.
+
+    Null html is an empty payload, a null url becomes `about:blank`, and a null id loses to any
+    other. Repeated rows each get a record of the same type. Other columns are not read. No rows
+    give no files.
     """
-    folder = Location(pages.sparkSession, folder).full_path()
+    target = Location(pages.sparkSession, folder)
+    if target.exists():
+        raise FileExistsError(f"{folder} already exists")
+    folder = target.full_path()
     stamp = f"{(date or datetime.now()).astimezone(timezone.utc):%Y-%m-%dT%H:%M:%SZ}"
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,8 +91,7 @@ def write_archives(
 
 def list_archives(spark: SparkSession, pattern: str) -> DataFrame:
     """The `path` of each file in a folder or matching a glob pattern. No content is read."""
-    files = spark.read.format("binaryFile").load(pattern)
-    return files.select("path")
+    return spark.read.format("binaryFile").load(pattern).select("path")
 
 
 def normalise_archives(archives: DataFrame, folder: str, level: int = 6) -> DataFrame:
@@ -92,7 +100,8 @@ def normalise_archives(archives: DataFrame, folder: str, level: int = 6) -> Data
     Returns the `source`, `path`, `index` and number of `records` of each file. A source may be one
     gzip stream, many or plain, and its records are kept byte for byte. Files are spread over tasks
     and streamed in constant memory. Null paths are skipped, a repeated path is rewritten once, an
-    empty file gives an empty archive, and a damaged one fails the job.
+    empty file gives an empty archive, and a damaged one fails the job. After a stop, run it again:
+    files that already have their index are left alone.
     """
     folder = Location(archives.sparkSession, folder).full_path()
 
@@ -184,7 +193,17 @@ def _page_record(page: dict, date: str) -> bytes:
 def _normalise_file(source: str, folder: str, level: int) -> dict:
     stem = source.rpartition("/")[2].removesuffix(".gz").removesuffix(".warc").lstrip("_.")
     path = f"{folder}/{stem}-{_sha1(source.encode())[:16].lower()}.warc.gz"
-    index, records = f"{path}.index.jsonl", 0
+    index = f"{path}.index.jsonl"
+    if file_exists(index):
+        with open_file(index) as finished:
+            records = sum(1 for _ in io.BufferedReader(finished))
+    else:
+        records = _rewrite(source, path, index, level)
+    return {"source": source, "path": path, "index": index, "records": records}
+
+
+def _rewrite(source: str, path: str, index: str, level: int) -> int:
+    records = 0
     # The archive is published before its index, so an index never points to nothing.
     with open_file(source) as raw, creating_file(index) as sidecar, creating_file(path) as file:
         stream = io.BufferedReader(raw)
@@ -202,7 +221,7 @@ def _normalise_file(source: str, folder: str, level: int) -> dict:
                 "url": record.fields.get("warc-target-uri"),
             }
             sidecar.write(json.dumps(entry).encode() + b"\n")
-    return {"source": source, "path": path, "index": index, "records": records}
+    return records
 
 
 def _fetch(entries: Iterable[dict]) -> Iterator[dict]:

@@ -61,6 +61,12 @@ def _chunks(stream: BinaryIO, size: int) -> Iterator[bytes]:
         yield chunk
 
 
+def file_exists(path: str) -> bool:
+    """Whether there is a file at this path."""
+    system, name = _locate(path)
+    return system.get_file_info(name).is_file
+
+
 def open_file(path: str) -> BinaryIO:
     """A seekable file on any file system that Arrow knows, such as a mount, HDFS or S3."""
     system, name = _locate(path)
