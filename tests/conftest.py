@@ -51,6 +51,8 @@ def either_size(request: pytest.FixtureRequest) -> None:
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder that holds the sample deliveries sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder of the sample deliveries", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

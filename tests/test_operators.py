@@ -14,6 +14,7 @@ from wardflow.operators import joins
 from wardflow.operators.components import connected_components
 from wardflow.operators.intervals import merge_intervals
 from wardflow.operators.ordered import (
+    BY_MAGNITUDE,
     Total,
     as_of_join,
     running_totals,
@@ -55,19 +56,19 @@ def sum_min_max(values) -> tuple:
 
 
 @pytest.mark.usefixtures("either_size")
-@pytest.mark.parametrize("exclusive", [False, True])
-def test_running_totals(spark, exclusive):
+@pytest.mark.parametrize(("exclusive", "width"), [(False, 7), (True, 7), (False, BY_MAGNITUDE)])
+def test_running_totals(spark, exclusive, width):
     rows = points(1)
     expected = [
         (key, here, own, *sum_min_max(v for k, p, v in rows if k == key and p + exclusive <= here))
         for key, here, own in rows
     ]
     table = frame(spark, POINT, rows)
-    result = running_totals(table, ["key"], F.col("position"), 7, three_totals(), exclusive)
+    result = running_totals(table, ["key"], F.col("position"), width, three_totals(), exclusive)
     assert_rows(result, expected)
 
 
-@pytest.mark.parametrize("blocks", [2, 12])
+@pytest.mark.parametrize("blocks", [1, 2, 12])
 def test_trailing_totals(spark, blocks):
     rows, span = timed_points(2), timedelta(hours=3)
     expected = [
@@ -164,6 +165,15 @@ def test_a_lookup_table_is_broadcast_only_within_the_size_limit(spark):
         assert ("Broadcast" in plan) == is_broadcast
 
 
+def test_intervals_are_broadcast_only_if_all_their_copies_fit(spark):
+    times = ("timestamp_seconds(id) AS since", "timestamp_seconds(id * 99999) AS until")
+    intervals = spark.range(1000).selectExpr("id AS key", *times)
+    instants = spark.range(10**4).selectExpr("id AS key", "timestamp_seconds(id) AS time")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "8000"}):
+        paired = joins.interval_join(instants, intervals, ["key"], "time", "since", "until")
+        assert "Broadcast" not in physical_plan(paired)
+
+
 @pytest.mark.usefixtures("at_scale")
 def test_an_oversized_dictionary_is_not_broadcast(spark):
     facts, dictionary = spark.range(100).toDF("key"), spark.range(10**9).toDF("key")

@@ -1,10 +1,14 @@
 """Starts, courses, combinations and responses, worked out by hand."""
 
+from datetime import date
+
+import pytest
+
 from tests.comparison import assert_rows
-from tests.deliveries import TICK, at
+from tests.deliveries import TICK, at, named, write_delivery
 from tests.frames import frame
 from wardflow import schemas
-from wardflow.treatments import courses, onset, response, starts
+from wardflow.treatments import courses, jobs, onset, response, starts
 
 READINGS = "icustay_id long, variable string, charttime timestamp, value double"
 
@@ -66,7 +70,9 @@ def test_a_reading_under_several_episodes_counts_once(spark):
     rows = [
         (1, "v", at(1), 1.0), (1, "v", at(2.5), 3.0), (1, "v", at(4), 5.0), (2, "v", at(2), 7.0)
     ]
-    result = response.readings_by_ventilation(frame(spark, READINGS, rows), episodes)
+    phases = response.ventilation_phases(frame(spark, "icustay_id long", [(1,), (2,)]), episodes)
+    readings = frame(spark, READINGS, rows).join(phases, "icustay_id")
+    result = response.readings_by_ventilation(readings)
     assert_rows(result, [("v", True, 2, 1, 2.0), ("v", False, 2, 2, 6.0)])
 
 
@@ -80,3 +86,37 @@ def test_censored_stays_leave_the_curve_without_lowering_it(spark):
         onset.onset_curve(cohort, episodes),
         [(None, 2, 4, 1, 0, 0.75), (None, 20, 3, 0, 2, 0.75), (None, 30, 1, 1, 0, 0.0)],
     )
+
+
+@pytest.fixture
+def ventilated_at_both_ends(tmp_path) -> str:
+    """A stay of twelve hours, ventilated on arrival and again until after discharge."""
+    return write_delivery(
+        tmp_path,
+        patients=named("patients", (7, "F", date(1950, 1, 1))),
+        admissions=named("admissions", (70, 1, 7, at(-5))),
+        icustays=named("icustays", (1, 7, 70, "MICU", at(0), at(12))),
+        ventilation_durations=named(
+            "ventilation_durations",
+            (1, 1, at(-3), at(2)),
+            (1, 2, at(9.5), at(20)),
+            (1, 3, at(5), None),
+            (1, 4, at(12), at(13)),
+        ),
+    )
+
+
+def test_a_restart_that_runs_past_discharge_counts(spark, ventilated_at_both_ends):
+    assert_rows(
+        jobs.ventilation_restarts(spark, ventilated_at_both_ends),
+        [(1, 1, at(0), at(2), 7.5, True), (1, 2, at(9.5), at(12), None, False)],
+    )
+
+
+def test_every_hour_has_a_transition_and_the_last_four_are_censored(spark, ventilated_at_both_ends):
+    labels = ["wean"] * 2 + ["stay_off"] * 3 + ["onset"] * 4 + ["stay_on"] * 4
+    result = jobs.treatment_transitions(spark, ventilated_at_both_ends)
+    assert_rows(
+        result.where("treatment = 'ventilation'").select("hour_in", "transition", "censored"),
+        [(hour, label, hour > 8) for hour, label in enumerate(labels)],
+    )

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.cleaning.outliers import cleaned_value, is_implausible, of_ranged_items, with_ranges
-from wardflow.operators.unions import concatenate
-from wardflow.preparation.events import as_events, valid_chart_rows
+from wardflow.preparation.events import as_events, chart_events, valid_chart_rows
 from wardflow.preparation.stays import within_stay_parts
 
 CHART, LAB = "chart", "lab"
@@ -35,12 +34,16 @@ def chart_readings(
     chartevents: DataFrame, stays: DataFrame, ranged_items: DataFrame, carry: Sequence[str] = ()
 ) -> DataFrame:
     """From raw bedside readings to `variable_readings`."""
-    return concatenate(*chart_reading_parts(chartevents, stays, ranged_items, carry))
+    events = chart_events(of_ranged_items(chartevents, ranged_items), stays, carry)
+    return variable_readings(events, CHART, ranged_items, carry)
 
 
 def chart_reading_parts(
     chartevents: DataFrame, stays: DataFrame, ranged_items: DataFrame, carry: Sequence[str] = ()
-) -> list[DataFrame]:
-    """The rows of `chart_readings`, with those of very large stays apart from the others."""
+) -> dict[bool, DataFrame]:
+    """The rows of `chart_readings` in the parts of `within_stay_parts`."""
     parts = within_stay_parts(valid_chart_rows(of_ranged_items(chartevents, ranged_items)), stays)
-    return [variable_readings(as_events(part, carry), CHART, ranged_items, carry) for part in parts]
+    return {
+        gathered: variable_readings(as_events(rows, carry), CHART, ranged_items, carry)
+        for gathered, rows in parts.items()
+    }

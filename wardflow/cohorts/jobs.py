@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from wardflow.cohorts import description, flow, selection
 from wardflow.cohorts.selection import STUDY_CRITERIA, Criteria
 from wardflow.plans.dataset import Dataset
-from wardflow.preparation.admissions import admission_summary
 from wardflow.sources.raw import RawTables
 from wardflow.sources.tables import save_table
 from wardflow.treatments.courses import treatment_courses
@@ -25,9 +24,8 @@ def admission_cohort(
     spark: SparkSession, source: str, criteria: Criteria = STUDY_CRITERIA
 ) -> DataFrame:
     """Select a cohort of hospital admissions by the same criteria; no ICU stay is required."""
-    raw = RawTables(spark, source)
-    summary = admission_summary(raw["admissions"])
-    return selection.admission_cohort(summary, raw["patients"], criteria)
+    data = Dataset(spark, source)
+    return selection.admission_cohort(data.admission_summary(), data.raw["patients"], criteria)
 
 
 def cohort_attrition(

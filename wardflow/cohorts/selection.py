@@ -46,10 +46,9 @@ def stay_number(stays: DataFrame) -> DataFrame:
 def static_variables(patients: DataFrame, admissions: DataFrame, stays: DataFrame) -> DataFrame:
     """Demographics, age, ICU hours and visit number of each stay with a patient and admission."""
     age = completed_years("dob", calendar_day("intime")).cast("double")
+    with_patient = lookup_join(stay_number(stays), patients, ["subject_id"])
     return (
-        stay_number(stays)
-        .join(patients, "subject_id")
-        .join(admissions.drop("subject_id"), "hadm_id")
+        lookup_join(with_patient, admissions.drop("subject_id"), ["hadm_id"])
         .withColumn("age", age)
         .select(
             *STAY_KEYS,
@@ -83,7 +82,7 @@ def admission_cohort(
     summary: DataFrame, patients: DataFrame, criteria: Criteria = STUDY_CRITERIA
 ) -> DataFrame:
     """The rows of `admission_summary` that meet the criteria, with the age on that day."""
-    aged = summary.join(patients, "subject_id").select(
+    aged = lookup_join(summary, patients, ["subject_id"]).select(
         *summary.columns, completed_years("dob", "admittime").cast("double").alias("age")
     )
     return aged.where(reduce(and_, criteria.tests("visit_id").values()))

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,8 +17,11 @@ def side_by_side(
 ) -> list[Result]:
     """Run `action` for each item, several at a time, so that small jobs fill idle cores.
 
-    Results keep the order of the items. The jobs inherit the caller's job group and pool.
+    Results keep the order of the items. The jobs inherit the caller's job group and context.
     """
     with ThreadPoolExecutor(at_once) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        started = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
         return [job.result() for job in started]

@@ -7,14 +7,16 @@ import math
 from collections.abc import Sequence
 from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.functions.times import period_number
 from wardflow.operators.sizing import DICTIONARY_BYTES, is_small, shuffle_partitions, source_bytes
-from wardflow.operators.unions import concatenate
 from wardflow.sources.workspace import materialize
 
+SALT = "_salt"
+
 # A key is hot above half of a task's fair share of rows. Salting cuts it into eighths of a share.
 _HOT_KEYS_PER_TASK = 2
 _PIECES_PER_TASK = 8
@@ -28,34 +30,43 @@ def lookup_join(
 ) -> DataFrame:
     """Join facts with a table that grows with the data, such as the stays.
 
-    The lookup table is broadcast if its size allows that. Otherwise the facts are counted by
-    their first key, in a job of its own. Facts of hot keys are not shuffled at all: they are read
-    apart and joined in place with their few lookup rows. Only the rest go through a shuffle join.
+    The lookup table is broadcast if its size allows that. Otherwise this is a `salted_join`.
     """
-    return concatenate(*lookup_join_parts(facts, lookup, keys, how))
+    return spread_join(facts, lookup, keys, _by_content(facts), how).drop(SALT)
+
+
+def spread_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], spread: Column, how: str = "inner"
+) -> DataFrame:
+    """A `lookup_join` that deals the facts of a hot key by the number `spread`, and keeps `SALT`.
+
+    If the keys of a later aggregate fix `spread`, it can group by `SALT` too without changing its
+    result, and then needs no second shuffle.
+    """
+    if is_small(lookup):
+        return facts.join(F.broadcast(lookup), list(keys), how).withColumn(SALT, F.lit(0))
+    return _salted(facts, lookup, keys, spread, how)
 
 
 def lookup_join_parts(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> list[DataFrame]:
-    """The rows of `lookup_join` in one or two parts that have no key in common.
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str]
+) -> dict[bool, DataFrame]:
+    """An inner `lookup_join` in up to two parts, by whether their rows are gathered by key.
 
-    The shuffled part is partitioned by key. Aggregating each part by itself, before stacking
-    them, therefore saves shuffling it again.
+    Facts of hot keys are read apart and joined in place. That costs a scan more than salting, and
+    pays where whole keys are needed next: the gathered part need not be shuffled again.
     """
     if is_small(lookup):
-        return [facts.join(F.broadcast(lookup), list(keys), how)]
+        return {False: facts.join(F.broadcast(lookup), list(keys))}
     key = F.col(keys[0])
-    hot_keys = _hot_shares(facts, key)
+    hot_keys = [value for value in _hot_shares(facts, key) if value is not None]
     if not hot_keys:
-        return [facts.join(lookup, list(keys), how)]
-    is_hot = key.isin([value for value in hot_keys if value is not None])
-    if how in ("left", "left_anti"):
-        is_hot |= key.isNull()
-    return [
-        dictionary_join(facts.where(is_hot), materialize(lookup.where(is_hot)), keys, how),
-        facts.where(~is_hot).join(lookup, list(keys), how),
-    ]
+        return {True: facts.join(lookup, list(keys))}
+    is_hot = key.isin(hot_keys)
+    return {
+        False: dictionary_join(facts.where(is_hot), materialize(lookup.where(is_hot)), keys),
+        True: facts.where(~is_hot).join(lookup, list(keys)),
+    }
 
 
 def dictionary_join(
@@ -63,12 +74,12 @@ def dictionary_join(
 ) -> DataFrame:
     """Join facts with a table that does not grow with the data, such as the items.
 
-    A few entries take most facts, so a dictionary is broadcast even in a session that has turned
-    automatic broadcasts off. One that fails the size check is joined with salting.
+    A few entries take most facts, so a dictionary within `DICTIONARY_BYTES` is broadcast even in a
+    session that has turned automatic broadcasts off. A larger one is an ordinary lookup table.
     """
     if source_bytes(dictionary) <= DICTIONARY_BYTES:
         return facts.join(F.broadcast(dictionary), list(keys), how)
-    return salted_join(facts, dictionary, keys, how)
+    return lookup_join(facts, dictionary, keys, how)
 
 
 def salted_join(
@@ -76,26 +87,34 @@ def salted_join(
 ) -> DataFrame:
     """A shuffle join that spreads each hot key over as many tasks as its share of rows needs.
 
-    Only the lookup rows of hot keys are repeated. A fact's salt comes from its content and its
-    input partition, neither of which changes when a lost task runs again.
+    The keys are first counted in a narrow job of their own; all other columns are read once. Only
+    the lookup rows of hot keys are repeated. A fact's salt comes from its content and its input
+    partition, neither of which changes when a lost task runs again.
     """
+    return _salted(facts, lookup, keys, _by_content(facts), how).drop(SALT)
+
+
+def _by_content(facts: DataFrame) -> Column:
+    return F.xxhash64(*facts.columns, F.spark_partition_id())
+
+
+def _salted(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], spread: Column, how: str
+) -> DataFrame:
     key, tasks = F.xxhash64(*keys), shuffle_partitions(facts)
-    pieces = [
-        (hashed, math.ceil(share * tasks * _PIECES_PER_TASK))
-        for hashed, share in _hot_shares(facts, key).items()
-    ]
-    if not pieces:
-        return facts.join(lookup, list(keys), how)
-    hot_keys = F.broadcast(facts.sparkSession.createDataFrame(pieces, "_key long, _pieces long"))
+    if not (shares := _hot_shares(facts, key)):
+        return facts.join(lookup, list(keys), how).withColumn(SALT, F.lit(0))
+    pieces = [math.ceil(share * tasks * _PIECES_PER_TASK) for share in shares.values()]
+    listed = pa.table({"_key": list(shares), "_pieces": pieces})
+    hot_keys = F.broadcast(facts.sparkSession.createDataFrame(listed))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.withColumn("_key", key).join(hot_keys, "_key", "left").fillna({"_pieces": 1})
-        return marked.select(*side.columns, salt.alias("_salt"))
+        marked = side.withColumn("_key", key).join(hot_keys, "_key", "left")
+        return marked.select(*side.columns, salt.alias(SALT))
 
-    one_salt = F.pmod(F.hash(*facts.columns).cast("long") + F.spark_partition_id(), "_pieces")
-    with_one_salt = salted(facts, one_salt)
-    with_every_salt = salted(lookup, F.expr("explode(sequence(0L, _pieces - 1))"))
-    return with_one_salt.join(with_every_salt, [*keys, "_salt"], how).drop("_salt")
+    with_one_salt = salted(facts, F.coalesce(F.pmod(spread, "_pieces"), F.lit(0)))
+    with_every_salt = salted(lookup, F.expr("explode(sequence(0L, coalesce(_pieces - 1, 0)))"))
+    return with_one_salt.join(with_every_salt, [*keys, SALT], how)
 
 
 def _hot_shares(facts: DataFrame, key: Column) -> dict[object, float]:
@@ -128,5 +147,6 @@ def interval_join(
         .withColumn("_week", F.pmod("_week", F.lit(_WEEK_SLOTS)))
     )
     in_week = points.withColumn("_week", F.pmod(period_number(time, _WEEK), F.lit(_WEEK_SLOTS)))
-    paired = lookup_join(in_week, by_week, [*keys, "_week"])
+    join = lookup_join if is_small(intervals, copies=_WEEK_SLOTS) else salted_join
+    paired = join(in_week, by_week, [*keys, "_week"])
     return paired.where(F.col(time).between(F.col(start), F.col(end))).drop("_week")

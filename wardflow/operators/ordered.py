@@ -20,6 +20,8 @@ from wardflow.operators.unions import concatenate
 # Block widths that cut a key's timeline into some thousands of blocks.
 WITHIN_STAY = 5 * MINUTE
 ACROSS_YEARS = DAY
+# Blocks for positions of any magnitude: each doubling is cut into 256.
+BY_MAGNITUDE = None
 
 
 @dataclass(frozen=True)
@@ -53,7 +55,7 @@ def running_totals(
     rows: DataFrame,
     keys: Sequence[str],
     position: Column,
-    block_width: float | timedelta,
+    block_width: float | timedelta | None,
     totals: Totals,
     exclusive: bool = False,
 ) -> DataFrame:
@@ -68,8 +70,7 @@ def running_totals(
     if keys and is_small(rows):
         return staged.withColumns(_over(totals, so_far.partitionBy(*keys))).drop("_at")
 
-    width = micros(block_width) if isinstance(block_width, timedelta) else block_width
-    blocked = staged.withColumn("_block", F.floor(F.col("_at") / width))
+    blocked = staged.withColumn("_block", _block_number(F.col("_at"), block_width))
     carried = _earlier_blocks(blocked, keys, totals, Window.unboundedPreceding)
     return (
         concatenate(blocked.withColumn("_own", F.lit(True)), carried)
@@ -93,10 +94,11 @@ def trailing_totals(
     Here the span is cut into blocks, and a window is the head of the row's own block, the whole
     blocks before it and the tail of the oldest one. A copy of each row, moved one span ahead,
     brings that tail into the block that needs it. Nothing is subtracted, so sums stay accurate.
+    With blocks as wide as the span there are no whole blocks, and rows gathered by key stay put.
     """
     blocks, remainder = divmod(span, block_width)
-    if blocks < 2 or remainder:
-        raise ValueError(f"a span of {span} is not two or more whole blocks of {block_width}")
+    if blocks < 1 or remainder:
+        raise ValueError(f"a span of {span} is not a whole number of blocks of {block_width}")
     blocked = rows.withColumns({"_block": period_number(time, block_width), **_inputs(totals)})
     copies = blocked.withColumn("_tail", F.expr("explode(array(false, true))")).withColumns(
         {
@@ -113,9 +115,10 @@ def trailing_totals(
     combined = {
         name: total.combine(F.col(name), F.col(f"_tail_{name}")) for name, total in totals.items()
     }
+    if blocks > 1:
+        copies = concatenate(copies, _earlier_blocks(blocked, keys, totals, 1 - blocks))
     return (
-        concatenate(copies, _earlier_blocks(blocked, keys, totals, 1 - blocks))
-        .withColumns(tails)
+        copies.withColumns(tails)
         .where("_tail IS NOT TRUE")
         .withColumns(_over(totals, block.orderBy(time)))
         .where("NOT _tail")
@@ -168,6 +171,13 @@ def with_dense_rank(rows: DataFrame, keys: Sequence[str], time: str, name: str)
     return rows.join(ranks, [*keys, time]).select(*rows.columns, name)
 
 
+def _block_number(at: Column, width: float | timedelta | None) -> Column:
+    if width is BY_MAGNITUDE:
+        above_least_double = F.coalesce(F.log2(F.abs(at)) + 1075, F.lit(0))
+        return F.floor(F.signum(at) * above_least_double * 256)
+    return F.floor(at / (micros(width) if isinstance(width, timedelta) else width))
+
+
 def _inputs(totals: Totals) -> dict[str, Column]:
     return {name: total.of for name, total in totals.items()}
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 # Stored size up to which a dictionary (items, ranges, code groups) is sent to every executor.
-DICTIONARY_BYTES = 16 * 1024 * 1024
+DICTIONARY_BYTES = 1024 * 1024
 
 
 def source_bytes(frame: DataFrame) -> int:
@@ -17,9 +17,9 @@ def source_bytes(frame: DataFrame) -> int:
     return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
 
 
-def is_small(frame: DataFrame) -> bool:
-    """Whether the sources of `frame` are within `spark.sql.autoBroadcastJoinThreshold`."""
-    return source_bytes(frame) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
+def is_small(frame: DataFrame, copies: int = 1) -> bool:
+    """Whether so many copies of the sources are within `spark.sql.autoBroadcastJoinThreshold`."""
+    return copies * source_bytes(frame) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def shuffle_partitions(frame: DataFrame) -> int:

@@ -2,24 +2,54 @@
 
 from collections.abc import Callable, Sequence
 from copy import copy
-from functools import cached_property
+from dataclasses import asdict, dataclass
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardflow import schemas
 from wardflow.cleaning import outliers, ranges
 from wardflow.cleaning.readings import CHART, LAB, chart_reading_parts, variable_readings
 from wardflow.cohorts import selection
 from wardflow.cohorts.selection import STUDY_CRITERIA, Criteria
 from wardflow.operators.unions import concatenate
-from wardflow.preparation import codes, episodes, events, notes
-from wardflow.preparation.stays import attach_stays
+from wardflow.preparation import admissions, codes, episodes, events, notes
+from wardflow.preparation.stays import LOOKBACK_HOURS, attach_stays
 from wardflow.series import hourly, stay_hours
 from wardflow.sources.raw import RawTables
+from wardflow.sources.tables import read_table
 from wardflow.sources.workspace import materialize
+from wardflow.vocabulary import DRUG_LISTS
 
 # Keeps the rows of some items, and is applied before anything else is done with them.
 ItemFilter = Callable[[DataFrame], DataFrame]
+Stage = Callable[[DataFrame], DataFrame]
+
+
+@dataclass(frozen=True)
+class Source:
+    """A source with options for preparing it. Every job takes one in place of a plain path.
+
+    `static_table` is a ready-made Parquet table of static variables to select cohorts from.
+    `lookback_hours` is how long before a stay a lab result still belongs to it; by default six, or
+    what a prepared folder was made with. With `one_item_per_label`, only the highest item of each
+    label is cleaned. With `keep_unitless`, hourly results keep the readings that have no unit.
+    """
+
+    location: str
+    static_table: str | None = None
+    lookback_hours: float | None = None
+    one_item_per_label: bool = False
+    keep_unitless: bool = False
+
+    @classmethod
+    def of(cls, source: "str | Source") -> "Source":
+        """A path as a source with default options."""
+        return source if isinstance(source, cls) else cls(str(source))
+
+    def __str__(self) -> str:
+        return self.location
 
 
 class Dataset:
@@ -27,21 +57,31 @@ class Dataset:
 
     `for_cohort` and `for_variables` narrow the stays and the items before any join, so rows that
     a job would throw away in the end are never parsed or shuffled. If `source` is the folder of
-    an earlier preparation run, its stored events are read instead of being prepared again.
+    an earlier preparation run, its stored tables are read instead of being prepared again.
     """
 
-    def __init__(self, spark: SparkSession, source: str) -> None:
-        self.raw = RawTables(spark, source)
+    def __init__(self, spark: SparkSession, source: str | Source) -> None:
+        self.raw, self.options = RawTables(spark, source), Source.of(source)
         self._stays: DataFrame | None = None
 
+    def settings(self) -> dict[str, object]:
+        """What a run that stores results must record about their origin."""
+        options = asdict(self.options) | {"lookback_hours": self.lookback_hours}
+        del options["location"]
+        return {"source": self.raw.source, **options}
+
+    def with_stays(self, stays: DataFrame) -> "Dataset":
+        """The same stages for some of the stays, whose further columns events can then carry."""
+        narrowed = copy(self)
+        narrowed._stays = stays
+        return narrowed
+
     def for_cohort(self, criteria: Criteria = STUDY_CRITERIA) -> "Dataset":
         """The same stages for the cohort alone; `stays` then holds its static variables.
 
         The cohort is computed here, once, because nearly every stage joins it.
         """
-        narrowed = copy(self)
-        narrowed._stays = materialize(self.cohort(criteria))
-        return narrowed
+        return self.with_stays(materialize(self.cohort(criteria)))
 
     def for_variables(self, *variables: str) -> "Dataset":
         """The same stages with ranges, and hence readings, for the named variables alone."""
@@ -54,18 +94,36 @@ class Dataset:
         """The stays to which records are attached."""
         return self.raw["icustays"] if self._stays is None else self._stays
 
+    @property
+    def lookback_hours(self) -> float:
+        """How long before a stay a lab result still belongs to it."""
+        hours = self.options.lookback_hours
+        return self.raw.run.get("lookback_hours", LOOKBACK_HOURS) if hours is None else hours
+
+    def items(self) -> DataFrame:
+        """The dictionary of items."""
+        return self.raw.prepared("item_dictionary") or self.raw["d_items"]
+
     @cached_property
     def ranged_items(self) -> DataFrame:
         """The items that have a valid range, with its bounds."""
-        return ranges.item_ranges(self.raw["d_items"], self.raw["variable_ranges"])
+        table = self.raw["variable_ranges"]
+        return ranges.item_ranges(self.items(), table, self.options.one_item_per_label)
 
     def variables(self) -> DataFrame:
         """The variables that some item measures, with their bounds."""
         return ranges.variable_bounds(self.ranged_items)
 
+    def admission_summary(self) -> DataFrame:
+        """The day, length and visit number of every hospital admission."""
+        stored = self.raw.prepared("admission_summary")
+        return stored or admissions.admission_summary(self.raw["admissions"])
+
     def static_variables(self) -> DataFrame:
         """Demographics, age, length and visit number of every stay."""
         raw = self.raw
+        if self.options.static_table:
+            return read_table(raw.spark, self.options.static_table, schemas.STATIC_VARIABLES)
         return selection.static_variables(raw["patients"], raw["admissions"], raw["icustays"])
 
     def cohort(self, criteria: Criteria = STUDY_CRITERIA) -> DataFrame:
@@ -74,11 +132,16 @@ class Dataset:
 
     def chart_events(self, carry: Sequence[str] = (), items: ItemFilter | None = None) -> DataFrame:
         """Valid bedside readings in their stay, converted but not cleaned."""
-        return self._events("chart_events", "chartevents", events.chart_events, carry, items)
+        stored = self.raw.prepared("chart_events")
+        return self._events(stored, "chartevents", events.chart_events, carry, items)
 
     def lab_events(self, carry: Sequence[str] = (), items: ItemFilter | None = None) -> DataFrame:
         """Distinct lab results in their stay, converted but not cleaned."""
-        return self._events("lab_events", "labevents", events.lab_events, carry, items)
+        hours = self.lookback_hours
+        fits = hours == self.raw.run.get("lookback_hours", LOOKBACK_HOURS)
+        stored = self.raw.prepared("lab_events") if fits else None
+        prepare = partial(events.lab_events, lookback_hours=hours)
+        return self._events(stored, "labevents", prepare, carry, items)
 
     def with_a_range(self, rows: DataFrame) -> DataFrame:
         """An item filter that keeps the items in `ranged_items`."""
@@ -90,6 +153,7 @@ class Dataset:
 
     def hourly_vitals(self, keep_unitless: bool = False) -> DataFrame:
         """Cleaned bedside readings per stay, item, unit and clock hour."""
+        keep_unitless |= self.options.keep_unitless
         if self.raw.prepared("chart_events") is not None:
             return hourly.hourly_values(self.clean_chart_events(), keep_unitless)
         readings = self.raw["chartevents"]
@@ -101,17 +165,19 @@ class Dataset:
         return variable_readings(ranged, CHART, self.ranged_items, carry)
 
     def per_stay(
-        self, stage: Callable[[DataFrame], DataFrame], carry: Sequence[str] = ()
+        self, stage: Stage, carry: Sequence[str] = (), if_gathered: Stage | None = None
     ) -> DataFrame:
         """`stage` of the `chart_readings`, for a stage that never mixes two stays.
 
-        It runs on very large stays and on the others apart. Where the others were shuffled to
-        meet their stay, its groups and windows then need no further shuffle.
+        It runs on very large stays and on the others apart. Where the others were gathered by
+        stay for the join, its groups and windows need no further shuffle, and `if_gathered` may
+        stand in for it: a simpler form that relies on stays being small.
         """
         if self.raw.prepared("chart_events") is not None:
             return stage(self.chart_readings(carry))
         parts = chart_reading_parts(self.raw["chartevents"], self.stays, self.ranged_items, carry)
-        return concatenate(*map(stage, parts))
+        stages = {False: stage, True: if_gathered or stage}
+        return concatenate(*(stages[gathered](rows) for gathered, rows in parts.items()))
 
     def lab_readings(self, carry: Sequence[str] = ()) -> DataFrame:
         """Cleaned lab results under their variable's name."""
@@ -131,39 +197,60 @@ class Dataset:
         return stay_hours.first_day_summary(self.readings(["intime"]))
 
     def drug_episodes(self) -> DataFrame:
-        """Infusion episodes inside their stay."""
-        return episodes.drug_episodes(self.raw["drug_durations"], self.stays)
+        """Infusion episodes inside their stay. A prepared folder has those of the nine lists."""
+        stored = self._of_stays(self._stored_drug_episodes())
+        return stored or episodes.drug_episodes(self.raw["drug_durations"], self.stays)
 
     def ventilation_episodes(self) -> DataFrame:
         """Ventilation episodes inside their stay."""
+        if stored := self._of_stays(self.raw.prepared("ventilation_episodes")):
+            return stored
         return episodes.ventilation_episodes(self.raw["ventilation_durations"], self.stays)
 
     def treatment_episodes(self, carry: Sequence[str] = ()) -> DataFrame:
         """The episodes of all ten treatments in one table."""
-        both = episodes.as_treatments(self.raw["drug_durations"], self.raw["ventilation_durations"])
-        return episodes.treatment_episodes(both, self.stays, carry)
+        stored = self._stored_drug_episodes(), self.raw.prepared("ventilation_episodes")
+        if all(stored):
+            return self._of_stays(episodes.as_treatments(*stored), carry)
+        return episodes.treatment_episodes(self._durations(), self.stays, carry)
+
+    def time_on_treatment(self) -> DataFrame:
+        """Like `treatment_episodes`, but an episode that crosses a bound of its stay is clipped."""
+        return episodes.clipped_episodes(self._durations(), self.stays)
 
     def stay_notes(self) -> DataFrame:
         """Error-free notes per stay."""
-        return notes.stay_notes(self.raw["noteevents"], self.stays)
+        stored = self._of_stays(self.raw.prepared("stay_notes"))
+        return stored or notes.stay_notes(self.raw["noteevents"], self.stays)
 
     def diagnosis_codes(self) -> DataFrame:
         """The ordered diagnosis codes of each stay."""
+        if stored := self._of_stays(self.raw.prepared("diagnosis_codes")):
+            return stored
         return codes.diagnosis_codes(self.raw["diagnoses_icd"], self.stays, self.raw["ccs_dx"])
 
+    def _durations(self) -> DataFrame:
+        return episodes.as_treatments(self.raw["drug_durations"], self.raw["ventilation_durations"])
+
+    def _stored_drug_episodes(self) -> DataFrame | None:
+        lists = [self.raw.prepared(f"{drug}_episodes") for drug in DRUG_LISTS]
+        return concatenate(*lists) if all(lists) else None
+
+    def _of_stays(self, stored: DataFrame | None, carry: Sequence[str] = ()) -> DataFrame | None:
+        """The rows of a stored table, if there is one, that belong to `stays`."""
+        if stored is None or (self._stays is None and not carry):
+            return stored
+        return attach_stays(stored, self.stays).select(*stored.columns, *carry)
+
     def _events(
         self,
-        name: str,
+        stored: DataFrame | None,
         raw_name: str,
         prepare: Callable[..., DataFrame],
         carry: Sequence[str],
         items: ItemFilter | None,
     ) -> DataFrame:
         narrow = items or (lambda rows: rows)
-        stored = self.raw.prepared(name)
-        if stored is None or not set(carry) <= set(self.stays.columns):
+        if stored is None or any(name not in self.stays.columns for name in carry):
             return prepare(narrow(self.raw[raw_name]), self.stays, carry=carry)
-        if self._stays is None and not carry:
-            return narrow(stored)
-        attached = attach_stays(narrow(stored), self.stays)
-        return attached.select(*stored.columns, *carry)
+        return self._of_stays(narrow(stored), carry)

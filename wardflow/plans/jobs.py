@@ -9,7 +9,6 @@ from wardflow import schemas
 from wardflow.cleaning.outliers import audit_threshold
 from wardflow.cohorts.selection import STUDY_CRITERIA, Criteria
 from wardflow.plans.dataset import Dataset
-from wardflow.preparation.admissions import admission_summary
 from wardflow.preparation.episodes import of_drug, read_drug_episodes, save_drug_episodes
 from wardflow.series.hourly import hourly_values
 from wardflow.sources.outputs import OutputFolder, row_counts
@@ -46,7 +45,7 @@ def prepare_stay_tables(spark: SparkSession, source: str, output: str | None = N
     """Store the sixteen prepared tables, and report the rows of each as read back."""
     data = Dataset(spark, source)
     data.raw.check(PREPARATION_INPUTS)
-    folder = OutputFolder(spark, output, {"source": data.raw.source})
+    folder = OutputFolder(spark, output, data.settings())
 
     # All drug lists are joined with the stays together, then copied to their own tables.
     all_drugs = new_folder(spark, "drug-episodes")
@@ -63,8 +62,8 @@ def prepare_stay_tables(spark: SparkSession, source: str, output: str | None = N
             "lab_events": data.lab_events,
             "stay_notes": data.stay_notes,
             "diagnosis_codes": data.diagnosis_codes,
-            "admission_summary": lambda: admission_summary(data.raw["admissions"]),
-            "item_dictionary": lambda: data.raw["d_items"],
+            "admission_summary": data.admission_summary,
+            "item_dictionary": data.items,
             "ventilation_episodes": data.ventilation_episodes,
             **drug_tables,
         }
@@ -82,7 +81,7 @@ def full_extract_run(
     """
     data = Dataset(spark, source)
     data.raw.check(EXTRACT_INPUTS)
-    folder = OutputFolder(spark, output, {"source": data.raw.source, **asdict(criteria)})
+    folder = OutputFolder(spark, output, data.settings() | asdict(criteria))
     stored = folder.tables(
         {
             "clean_chart_events": data.clean_chart_events,
@@ -93,7 +92,7 @@ def full_extract_run(
     cleaned = stored["clean_chart_events"]
     stored |= folder.tables(
         {
-            "hourly_vitals": partial(hourly_values, cleaned),
+            "hourly_vitals": partial(hourly_values, cleaned, data.options.keep_unitless),
             "audit_threshold": partial(audit_threshold, cleaned, AUDIT_ITEM, AUDIT_THRESHOLD),
         }
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.operators.unions import concatenate
-from wardflow.preparation.stays import join_contained
+from wardflow.preparation.stays import attach_stays, join_contained
 from wardflow.schemas import DRUG_EPISODES, STAY_KEYS, TEXT, record
 from wardflow.sources.tables import save_table
 from wardflow.vocabulary import DRUG_LISTS, VENTILATION
@@ -56,6 +56,21 @@ def treatment_episodes(
     return inside.select("treatment", *STAY_KEYS, "episode_no", "starttime", "endtime", *carry)
 
 
+def clipped_episodes(durations: DataFrame, stays: DataFrame) -> DataFrame:
+    """The part of each episode that lies in its stay, if that lasts any time at all.
+
+    The result has the stay's columns, and `goes_on` for an episode that outlasts the stay. A stay
+    that is still open has no end to clip at.
+    """
+    clipped = {
+        "goes_on": F.expr("coalesce(endtime > outtime, false)"),
+        "starttime": F.greatest("starttime", "intime"),
+        "endtime": F.least("endtime", "outtime"),
+    }
+    lasting = F.col("starttime") < F.col("endtime")
+    return attach_stays(durations.where(lasting), stays).withColumns(clipped).where(lasting)
+
+
 def save_drug_episodes(episodes: DataFrame, folder: str | None = None) -> DataFrame:
     """Store drug episodes with a subfolder per drug list, so that each can be read alone.
 

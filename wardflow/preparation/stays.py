@@ -6,20 +6,28 @@ Each join adds the stay's columns that the records lack. Where both have a colum
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.functions.times import HOUR, midnight, shift
-from wardflow.operators.joins import interval_join, lookup_join, lookup_join_parts
-from wardflow.operators.unions import concatenate
+from wardflow.operators.joins import (
+    SALT,
+    interval_join,
+    lookup_join,
+    lookup_join_parts,
+    spread_join,
+)
 
 LOOKBACK_HOURS = 6
 
+_STAY = ("icustay_id",)
+
+EVENT_INSIDE_STAY = "charttime BETWEEN intime AND outtime"
 EPISODE_INSIDE_STAY = "starttime BETWEEN intime AND outtime AND endtime BETWEEN intime AND outtime"
 
 
 def attach_stays(
-    records: DataFrame, stays: DataFrame, keys: Sequence[str] = ("icustay_id",), how: str = "inner"
+    records: DataFrame, stays: DataFrame, keys: Sequence[str] = _STAY, how: str = "inner"
 ) -> DataFrame:
     """Join records to stays on `keys` alone, however many records a single stay holds."""
     return lookup_join(records, _what_stays_add(records, stays, keys), keys, how)
@@ -31,14 +39,20 @@ def _what_stays_add(records: DataFrame, stays: DataFrame, keys: Sequence[str]) -
 
 def join_within_stay(events: DataFrame, stays: DataFrame) -> DataFrame:
     """Keep events charted during their own stay, both ends included."""
-    return concatenate(*within_stay_parts(events, stays))
+    anywhere = F.xxhash64("charttime", F.spark_partition_id())
+    return spread_within_stay(events, stays, anywhere).drop(SALT)
+
+
+def spread_within_stay(events: DataFrame, stays: DataFrame, spread: Column) -> DataFrame:
+    """The rows of `join_within_stay` as a `spread_join`."""
+    joined = spread_join(events, _what_stays_add(events, stays, _STAY), _STAY, spread)
+    return joined.where(EVENT_INSIDE_STAY)
 
 
-def within_stay_parts(events: DataFrame, stays: DataFrame) -> list[DataFrame]:
-    """The rows of `join_within_stay`, with those of very large stays apart from the others."""
-    keys = ["icustay_id"]
-    parts = lookup_join_parts(events, _what_stays_add(events, stays, keys), keys)
-    return [part.where("charttime BETWEEN intime AND outtime") for part in parts]
+def within_stay_parts(events: DataFrame, stays: DataFrame) -> dict[bool, DataFrame]:
+    """The rows of `join_within_stay` as `lookup_join_parts`."""
+    parts = lookup_join_parts(events, _what_stays_add(events, stays, _STAY), _STAY)
+    return {gathered: rows.where(EVENT_INSIDE_STAY) for gathered, rows in parts.items()}
 
 
 def join_with_lookback(
@@ -67,4 +81,4 @@ def join_notes(notes: DataFrame, stays: DataFrame) -> DataFrame:
 
 def join_admission_stays(per_admission: DataFrame, stays: DataFrame) -> DataFrame:
     """Hand a table with one row per subject and admission to each stay of that admission."""
-    return stays.join(per_admission, ["subject_id", "hadm_id"])
+    return lookup_join(stays, per_admission, ["subject_id", "hadm_id"])

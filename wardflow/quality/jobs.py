@@ -20,7 +20,7 @@ def source_integrity_audit(spark: SparkSession, source: str) -> DataFrame:
 def stage_counts(spark: SparkSession, source: str) -> DataFrame:
     """Reconcile row counts through the stages from raw readings to hourly vitals."""
     data = Dataset(spark, source)
-    return losses.stage_counts(data.raw["chartevents"], data.clean_chart_events())
+    return losses.stage_counts(data.raw["chartevents"], data.stays, data.clean_chart_events())
 
 
 def chart_rejects(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

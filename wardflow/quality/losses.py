@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wardflow.functions.times import HOUR, micros, micros_between
 from wardflow.operators.unions import concatenate
 from wardflow.preparation.events import VALID_CHART_ROW
-from wardflow.preparation.stays import EPISODE_INSIDE_STAY, attach_stays
+from wardflow.preparation.stays import EPISODE_INSIDE_STAY, EVENT_INSIDE_STAY, attach_stays
 from wardflow.series.hourly import per_hour
 
 
@@ -45,25 +45,27 @@ def episode_losses(durations: DataFrame, stays: DataFrame) -> DataFrame:
     )
 
 
-def stage_counts(chartevents: DataFrame, clean_events: DataFrame) -> DataFrame:
+def stage_counts(chartevents: DataFrame, stays: DataFrame, clean_events: DataFrame) -> DataFrame:
     """The rows at each stage from raw readings to hourly vitals.
 
-    One narrow scan counts the first two stages and one pass over the cleaned events the rest.
-    Cleaning is a lookup by a unique key, so 'in_stay' and 'imputed' are the same rows.
+    One narrow pass over the raw rows counts the stages up to 'in_stay', and one over the cleaned
+    events the rest. So 'imputed' would differ if cleaning lost or repeated a row.
     """
-    before_join = chartevents.agg(
-        F.expr("count(*) AS raw"), F.expr(f"count_if({VALID_CHART_ROW}) AS valid")
+    narrow = chartevents.select("icustay_id", "charttime", F.expr(VALID_CHART_ROW).alias("valid"))
+    before_cleaning = attach_stays(narrow, stays, how="left").agg(
+        F.expr("count(*) AS raw"),
+        F.expr("count_if(valid) AS valid"),
+        F.expr(f"count_if(valid AND {EVENT_INSIDE_STAY}) AS in_stay"),
     )
     hours = per_hour(
         clean_events,
         F.expr("count(*) AS events"),
         F.expr("count(value) FILTER (WHERE valueuom IS NOT NULL AND NOT isnan(value)) AS whole"),
     )
-    after_join = hours.agg(
-        F.expr("coalesce(sum(events), 0) AS in_stay"),
+    after = hours.agg(
         F.expr("coalesce(sum(events), 0) AS imputed"),
         F.expr("coalesce(sum(whole), 0) AS complete"),
         F.expr("count_if(whole > 0) AS hourly"),
     )
-    stages = (wide.unpivot([], None, "stage", "row_count") for wide in (before_join, after_join))
+    stages = (wide.unpivot([], None, "stage", "row_count") for wide in (before_cleaning, after))
     return concatenate(*stages)

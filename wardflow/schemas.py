@@ -115,6 +115,26 @@ RAW_TABLES = {
     "ccs_dx": CODE_GROUPS,
 }
 
+STATIC_VARIABLES = record(
+    subject_id=LONG,
+    hadm_id=LONG,
+    icustay_id=LONG,
+    dob=DATE,
+    gender=TEXT,
+    admittime=TIME,
+    dischtime=TIME,
+    intime=TIME,
+    outtime=TIME,
+    admission_type=TEXT,
+    insurance=TEXT,
+    first_careunit=TEXT,
+    ethnicity=TEXT,
+    age=DOUBLE,
+    age_adjusted=DOUBLE,
+    icudur=LONG,
+    visit=LONG,
+)
+
 TEXT_EVENTS = record(
     row_id=LONG,
     subject_id=LONG,
@@ -158,6 +178,21 @@ DRUG_EPISODES = record(
     endtime=TIME,
 )
 
+VENTILATION_EPISODES = record(
+    subject_id=LONG, hadm_id=LONG, icustay_id=LONG, ventnum=LONG, starttime=TIME, endtime=TIME
+)
+
+STAY_NOTES = record(
+    subject_id=LONG,
+    hadm_id=LONG,
+    icustay_id=LONG,
+    chartdate=DATE,
+    charttime=TIME,
+    category=TEXT,
+    description=TEXT,
+    text=TEXT,
+)
+
 HOURLY_STARTS = record(
     subject_id=LONG,
     hadm_id=LONG,

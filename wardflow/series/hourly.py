@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from wardflow.cleaning.outliers import impute_outliers
 from wardflow.functions.times import HOUR, hour_bounds, period_number
-from wardflow.operators.unions import concatenate
+from wardflow.operators.joins import SALT
 from wardflow.preparation.events import as_events, valid_chart_rows
-from wardflow.preparation.stays import within_stay_parts
+from wardflow.preparation.stays import spread_within_stay
 from wardflow.schemas import EVENTS, HOURLY_VALUES, STAY_KEYS
 
 SERIES_KEYS = (*STAY_KEYS, "itemid", "valueuom")
@@ -21,9 +21,12 @@ def drop_incomplete(events: DataFrame, keep_unitless: bool = False) -> DataFrame
 
 
 def per_hour(events: DataFrame, *aggregates: Column) -> DataFrame:
-    """Aggregate events per series and clock hour [charttime_start, charttime_end)."""
+    """Aggregate events per series and clock hour [charttime_start, charttime_end).
+
+    Events that still carry the `SALT` of a join that kept their hours whole are not moved again.
+    """
     hour = period_number("charttime", HOUR).alias("_hour")
-    totals = events.groupBy(*SERIES_KEYS, hour).agg(*aggregates)
+    totals = events.groupBy(*SERIES_KEYS, hour, *{SALT} & set(events.columns)).agg(*aggregates)
     start, end = hour_bounds(F.col("_hour"))
     results = totals.columns[-len(aggregates) :]
     return totals.select(*SERIES_KEYS, start, end, *results).toDF(*HOUR_KEYS, *results)
@@ -40,7 +43,7 @@ def hourly_values(events: DataFrame, keep_unitless: bool = False) -> DataFrame:
         F.expr("sum(value) AS value_sum"),
         F.expr("count(*) AS value_count"),
     )
-    return _with_mean(totals).select(*HOURLY_VALUES.names)
+    return with_mean(totals).select(*HOURLY_VALUES.names)
 
 
 def hourly_vitals(
@@ -48,12 +51,12 @@ def hourly_vitals(
 ) -> DataFrame:
     """From raw readings to `hourly_values` of the cleaned events, with one shuffle at any size.
 
-    Readings that are shuffled to meet their stay are summed where they land. The others are
-    summed where they are read, and only their partial sums move.
+    If the stays can be broadcast, only partial sums move. Otherwise the readings move to their
+    stay and are summed where they land; those of a very large stay are dealt out by item and hour.
     """
-    parts = within_stay_parts(valid_chart_rows(chartevents), stays)
-    cleaned = (impute_outliers(as_events(part), ranged_items) for part in parts)
-    return concatenate(*(hourly_values(part, keep_unitless) for part in cleaned))
+    by_hour = F.xxhash64("itemid", period_number("charttime", HOUR))
+    in_stay = spread_within_stay(valid_chart_rows(chartevents), stays, by_hour)
+    return hourly_values(impute_outliers(as_events(in_stay, [SALT]), ranged_items), keep_unitless)
 
 
 def add_up_hours(partial_hours: DataFrame, **others: Column) -> DataFrame:
@@ -63,8 +66,9 @@ def add_up_hours(partial_hours: DataFrame, **others: Column) -> DataFrame:
         F.expr("sum(value_count) AS value_count"),
         *(aggregate.alias(name) for name, aggregate in others.items()),
     )
-    return _with_mean(totals).select(*HOURLY_VALUES.names, *others)
+    return with_mean(totals).select(*HOURLY_VALUES.names, *others)
 
 
-def _with_mean(totals: DataFrame) -> DataFrame:
-    return totals.withColumn("value_avg", F.expr("value_sum / value_count"))
+def with_mean(totals: DataFrame) -> DataFrame:
+    """Add `value_avg` to sums and counts."""
+    return totals.withColumn("value_avg", F.try_divide("value_sum", "value_count"))

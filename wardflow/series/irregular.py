@@ -11,8 +11,13 @@ from wardflow.operators.ordered import WITHIN_STAY, Total, trailing_totals
 SERIES = ("icustay_id", "variable")
 
 
-def rolling_statistics(readings: DataFrame, span: timedelta = 6 * HOUR) -> DataFrame:
-    """At each distinct time of a series, the count, mean, low and high of the trailing `span`."""
+def rolling_statistics(
+    readings: DataFrame, span: timedelta = 6 * HOUR, small_stays: bool = False
+) -> DataFrame:
+    """At each distinct time of a series, the count, mean, low and high of the trailing `span`.
+
+    With `small_stays`, a stay is not cut into blocks of minutes for many tasks to share.
+    """
     instants = readings.groupBy(*SERIES, "charttime").agg(
         F.expr("count(*) AS value_count"),
         F.expr("sum(value) AS value_sum"),
@@ -25,7 +30,8 @@ def rolling_statistics(readings: DataFrame, span: timedelta = 6 * HOUR) -> DataF
         "value_min": Total.min(F.col("value_min")),
         "value_max": Total.max(F.col("value_max")),
     }
-    return trailing_totals(instants, SERIES, "charttime", span, totals).selectExpr(
+    block = span if small_stays else WITHIN_STAY
+    return trailing_totals(instants, SERIES, "charttime", span, totals, block).selectExpr(
         *SERIES,
         "charttime",
         "value_count",

@@ -79,3 +79,14 @@ class Location:
     def _refuse_if_taken(self) -> None:
         if self.exists():
             raise FileExistsError(f"{self.path} already exists")
+
+
+class OwnFolder(Location):
+    """A folder under a random new name. Only this object's maker knows it, and may discard it."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str) -> None:
+        super().__init__(spark, f"{parent}/{purpose}-{uuid.uuid4().hex}")
+
+    def discard(self) -> None:
+        """Remove whatever was written here."""
+        self._system.delete(self._path, True)

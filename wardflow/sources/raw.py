@@ -31,18 +31,20 @@ class RawTables:
 
     `source` is a folder with a file or subfolder per table, named in lower or upper case, or
     "catalog:NAME" for a database of the session's catalog. It may also be the output folder of a
-    run, which stands for the delivery that it was made from and adds its `prepared` tables.
+    run, which stands for the delivery that it was made from and adds its `prepared` tables; `run`
+    then holds that run's settings.
     """
 
     def __init__(self, spark: SparkSession, source: str) -> None:
         self.spark = spark
         self.source = str(source)
+        self.run: dict = {}
         self._run_folder: str | None = None
         self._tables: dict[str, DataFrame] = {}
         if not self.source.startswith(CATALOG_PREFIX):
             self.source = Location(spark, self.source).full_path()
             if run := run_settings(spark, self.source):
-                self._run_folder, self.source = self.source, run["source"]
+                self.run, self._run_folder, self.source = run, self.source, run["source"]
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._tables:

@@ -2,12 +2,18 @@
 
 import re
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardflow.sources.files import OwnFolder
+
 SETTING = "spark.checkpoint.dir"
 
+_scratch_folders: ContextVar[list[OwnFolder]] = ContextVar("scratch_folders")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -20,18 +26,37 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder, grouped with the others of this application."""
-    application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark).rstrip('/')}/wardflow-{application}/{purpose}-{uuid.uuid4().hex}"
+def new_folder(spark: SparkSession, purpose: str, lasting: bool = False) -> str:
+    """An unused path in the shared folder, grouped with the others of this application.
+
+    Inside a `scratch` block it is removed when the block ends, unless it is `lasting`.
+    """
+    parent = f"{shared_folder(spark).rstrip('/')}/wardflow-{spark.sparkContext.applicationId}"
+    folder = OwnFolder(spark, parent, purpose)
+    if not lasting:
+        _scratch_folders.get([]).append(folder)
+    return folder.path
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute `frame` once into the shared folder and read it from there.
+def materialize(frame: DataFrame, lasting: bool = False) -> DataFrame:
+    """Compute `frame` once into a `new_folder` and read it from there.
 
     This cuts its lineage, survives the loss of any executor and tells Spark its true size.
     """
     spark = frame.sparkSession
-    folder = new_folder(spark, "stage")
+    folder = new_folder(spark, "stage", lasting)
     frame.write.parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
+
+
+@contextmanager
+def scratch() -> Iterator[None]:
+    """Remove the intermediate results that a block of code makes, once it has ended."""
+    made: list[OwnFolder] = []
+    outer = _scratch_folders.set(made)
+    try:
+        yield
+    finally:
+        _scratch_folders.reset(outer)
+        for folder in made:
+            folder.discard()

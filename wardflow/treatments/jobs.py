@@ -8,7 +8,7 @@ from wardflow.cohorts.selection import STUDY_CRITERIA, Criteria
 from wardflow.plans.dataset import Dataset
 from wardflow.preparation.episodes import of_drug, of_treatment
 from wardflow.sources.delimited import read_csv, write_csv
-from wardflow.sources.workspace import new_folder
+from wardflow.sources.workspace import materialize, new_folder
 from wardflow.treatments import courses, onset, response, starts, transitions
 from wardflow.vocabulary import ANY_VASOPRESSOR, MEAN_PRESSURE, VENTILATION
 
@@ -54,7 +54,7 @@ def hours_on_treatment(spark: SparkSession, source: str) -> DataFrame:
 
 def ventilation_restarts(spark: SparkSession, source: str) -> DataFrame:
     """Flag the courses of ventilation after which it had to start again within 48 hours."""
-    episodes = of_treatment(Dataset(spark, source).treatment_episodes(), VENTILATION)
+    episodes = of_treatment(Dataset(spark, source).time_on_treatment(), VENTILATION)
     return transitions.course_restarts(courses.treatment_courses(episodes)).drop("treatment")
 
 
@@ -63,7 +63,7 @@ def treatment_transitions(
 ) -> DataFrame:
     """Label each cohort hour by whether ventilation and vasopressors soon begin, end or go on."""
     data = Dataset(spark, source).for_cohort(criteria)
-    episodes = data.treatment_episodes(["intime"])
+    episodes = data.time_on_treatment()
     return transitions.hourly_transitions(data.stays, episodes, [VENTILATION, ANY_VASOPRESSOR])
 
 
@@ -82,7 +82,8 @@ def drug_start_response(spark: SparkSession, source: str) -> DataFrame:
 def readings_by_ventilation(spark: SparkSession, source: str) -> DataFrame:
     """Compare each variable on and off mechanical ventilation."""
     data = Dataset(spark, source)
-    return response.readings_by_ventilation(data.readings(), data.ventilation_episodes())
+    phases = materialize(response.ventilation_phases(data.stays, data.ventilation_episodes()))
+    return response.readings_by_ventilation(data.with_stays(phases).readings(response.PHASE))
 
 
 def ventilation_onset_curve(

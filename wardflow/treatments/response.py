@@ -5,12 +5,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.functions.times import HOUR, MICROSECOND, period_number, shift
-from wardflow.operators.intervals import explode_periods, merge_intervals
+from wardflow.functions.times import HOUR, MICROSECOND, shift
+from wardflow.operators.intervals import merge_intervals
 from wardflow.operators.ordered import Total, trailing_totals
 from wardflow.operators.unions import concatenate
+from wardflow.sources.workspace import materialize
 
 START_KEYS = ("icustay_id", "drug", "starttime")
+PHASE = ("ventilated", "since", "until")
 
 
 def start_response(
@@ -42,24 +44,29 @@ def start_response(
     )
 
 
-def readings_by_ventilation(readings: DataFrame, episodes: DataFrame) -> DataFrame:
-    """Count, stays and mean of each variable's readings on and off the ventilator.
+def ventilation_phases(stays: DataFrame, episodes: DataFrame) -> DataFrame:
+    """Each stay once for every `PHASE` on or off the ventilator; a null bound is no bound.
 
-    Episodes are united first, so at most one covers a reading, and are joined hour by hour, so
-    that a busy stay is spread over many tasks. Nothing afterwards relies on that partitioning,
-    which leaves Spark free to split even a single busy hour.
+    The phases of a stay cover all time without overlap. Used in place of the stays, they give each
+    reading its phase in the join that it needs anyway.
     """
     lasting = episodes.where("starttime < endtime")
-    courses = merge_intervals(lasting, ["icustay_id"], "starttime", "endtime")
-    pieces = explode_periods(courses, "starttime", "endtime", HOUR, "course_hour").selectExpr(
-        "icustay_id AS course_stay", "course_hour", "starttime", "endtime"
-    )
-    covers = (period_number("charttime", HOUR) == F.col("course_hour")) & F.expr(
-        "icustay_id = course_stay AND starttime <= charttime AND charttime < endtime"
-    )
+    courses = materialize(merge_intervals(lasting, ["icustay_id"], "starttime", "endtime"))
+    on = courses.selectExpr("icustay_id", "true ventilated", "starttime since", "endtime until")
+    ended = courses.selectExpr("icustay_id", "number", "endtime AS since")
+    begun = courses.selectExpr("icustay_id", "number - 1 AS number", "starttime AS until")
+    off = ended.join(begun, ["icustay_id", "number"], "full").drop("number")
+    return stays.join(concatenate(on, off), "icustay_id", "left").fillna({"ventilated": False})
+
+
+def readings_by_ventilation(readings: DataFrame) -> DataFrame:
+    """Count, stays and mean of each variable's readings on and off the ventilator.
+
+    `readings` are joined with all `ventilation_phases` of their stay.
+    """
     per_stay = (
-        readings.join(pieces, covers, "left")
-        .groupBy("variable", F.expr("starttime IS NOT NULL AS ventilated"), "icustay_id")
+        readings.where("(since <= charttime) IS NOT FALSE AND (charttime < until) IS NOT FALSE")
+        .groupBy("variable", "ventilated", "icustay_id")
         .agg(F.expr("count(*) AS n"), F.expr("sum(value) AS total"))
     )
     return per_stay.groupBy("variable", "ventilated").agg(

@@ -1,17 +1,9 @@
 -- Whether ventilation and vasopressors begin, end or go on in the four hours after each hour.
--- uses: cohort_hours, treatment_episodes
-WITH states AS (
-    SELECT icustay_id, hour_in, treatment, EXISTS (
-        SELECT 1 FROM treatment_episodes e
-        WHERE e.icustay_id = h.icustay_id AND e.treatment = h.treatment AND starttime < endtime
-          AND starttime < intime + to_hours(hour_in + 1) AND endtime > intime + to_hours(hour_in)
-    ) AS is_on
-    FROM (SELECT *, unnest(['ventilation', 'vasopressor']) AS treatment FROM cohort_hours) h
-)
+-- uses: treatment_states
 SELECT icustay_id, own.hour_in, treatment,
        CASE WHEN bool_or(later.is_on <> own.is_on) THEN if(own.is_on, 'wean', 'onset')
-            ELSE if(own.is_on, 'stay_on', 'stay_off') END AS transition
-FROM states own JOIN states later USING (icustay_id, treatment)
-WHERE later.hour_in BETWEEN own.hour_in + 1 AND own.hour_in + 4
+            ELSE if(own.is_on, 'stay_on', 'stay_off') END AS transition,
+       count(*) < 5 AS censored
+FROM treatment_states own JOIN treatment_states later USING (icustay_id, treatment)
+WHERE later.hour_in BETWEEN own.hour_in AND own.hour_in + 4
 GROUP BY icustay_id, own.hour_in, treatment, own.is_on
-HAVING count(*) = 4

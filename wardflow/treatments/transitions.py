@@ -1,12 +1,12 @@
 """Going on and off a treatment."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardflow.functions.times import HOUR, micros, micros_between
+from wardflow.functions.times import HOUR, MICROSECOND, micros, micros_between, shift
 from wardflow.series.stay_hours import STAY_HOUR, every_hour, treatments_as_columns
 
 
@@ -26,17 +26,27 @@ def course_restarts(courses: DataFrame, within: timedelta = 48 * HOUR) -> DataFr
     )
 
 
+def treated_hours(clipped: DataFrame, flags: Mapping[str, str]) -> DataFrame:
+    """`treatments_as_columns` of `clipped_episodes`.
+
+    A treatment that goes on after the stay covers the stay's last instant, which may be all there
+    is of its last hour.
+    """
+    end = F.when(F.col("goes_on"), shift("endtime", MICROSECOND)).otherwise(F.col("endtime"))
+    return treatments_as_columns(clipped.withColumn("endtime", end), flags)
+
+
 def hourly_transitions(
-    cohort: DataFrame, episodes: DataFrame, treatments: Sequence[str], horizon_hours: int = 4
+    cohort: DataFrame, clipped: DataFrame, treatments: Sequence[str], horizon_hours: int = 4
 ) -> DataFrame:
     """Per stay, hour and treatment: 'onset', 'wean', 'stay_on' or 'stay_off' in the next hours.
 
-    An hour is on a treatment if an episode overlaps it. It is an onset or a wean if any of the
-    next `horizon_hours` differs from it. Hours too near the end of the stay to tell have no row.
-    `episodes` must carry their stay's `intime`.
+    An hour is on a treatment if one of the `clipped_episodes` overlaps it. It is an onset or a wean
+    if any of the next `horizon_hours` differs from it. Every hour has a row. If the stay ends
+    within the horizon, the row is `censored` and tells only what happened until then.
     """
     flags = {f"on_{slot}": treatment for slot, treatment in enumerate(treatments)}
-    ahead = Window.partitionBy("icustay_id").orderBy("hour_in").rowsBetween(1, horizon_hours)
+    ahead = Window.partitionBy("icustay_id").orderBy("hour_in").rowsBetween(0, horizon_hours)
 
     def transition(flag: str) -> Column:
         if_on = F.when(F.bool_and(flag).over(ahead), "stay_on").otherwise("wean")
@@ -44,11 +54,11 @@ def hourly_transitions(
         outcome = F.when(F.col(flag), if_on).otherwise(if_off)
         return F.struct(F.lit(flags[flag]).alias("treatment"), outcome.alias("transition"))
 
+    censored = F.col("hour_in") + horizon_hours > F.col("icudur")
     return (
         every_hour(cohort)
-        .join(treatments_as_columns(episodes, flags), list(STAY_HOUR), "left")
+        .join(treated_hours(clipped, flags), list(STAY_HOUR), "left")
         .fillna(False, subset=list(flags))
         .withColumn("transitions", F.array(*map(transition, flags)))
-        .where(F.col("hour_in") + horizon_hours <= F.col("icudur"))
-        .select(*STAY_HOUR, F.inline("transitions"))
+        .select(*STAY_HOUR, F.inline("transitions"), censored.alias("censored"))
     )
