@@ -116,6 +116,8 @@ def test_proposed_ranges_equal_trimming_one_step_at_a_time(spark, cells):
         3: [1e9 + draw.random() / 100 for _ in range(200)] + [1e9 + 1, 1e18, -1e30],
         4: [0.0] * 32 + [17.0] * 2,
         5: [float(draw.randint(60, 100)) for _ in range(200)] + [700.0, 9999.0, 0.0],
+        7: [draw.gauss(70, 5) for _ in range(200)] + [1e200],
+        8: [draw.gauss(70, 5) for _ in range(200)] + [1.7e308, -1.7e308],
     }
     ignored = [(1, nan), (1, inf), (1, None), *[(6, 1.0)] * 29]
     events = frame(

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_matches_sql, assert_rows, connect, rows_of
 from tests.deliveries import at
 from tests.frames import frame
+from wardflow import schemas
 from wardflow.catalog import jobs_of
 from wardflow.definitions import definition, self_contained
 from wardflow.models import evaluation, gap_filling, item_mapping, jobs, matching, risks
@@ -103,6 +104,13 @@ def test_the_report_equals_a_comparison_of_every_one_with_every_zero(spark):
     assert_rows(report, [mixed, (None, 1, 1.0, 0.5, 0.25, None)])
 
 
+@pytest.mark.usefixtures("either_size")
+def test_tiny_risks_are_ranked_exactly(spark):
+    rows = [("rare", int(risk > 2e-7), risk) for risk in (0.0, 1e-300, 2e-7, 2.0000001e-7, 9e-5)]
+    scored = frame(spark, "unit string, label int, risk double", rows)
+    assert_rows(evaluation.risk_report(scored, ["unit"]).select("roc_area"), [(1.0,)])
+
+
 def test_the_mortality_report_covers_every_scored_stay(spark, awkward):
     report = jobs.mortality_model_report(spark, awkward).selectExpr("sum(row_count) AS n")
     assert_matches_sql(
@@ -241,6 +249,20 @@ def test_misspelt_and_hidden_labels_are_traced_to_their_variable(spark, samples)
     assert suggestions[~suggestions.itemid.isin(hidden)].variable.notna().mean() < 0.02
 
 
+@pytest.mark.usefixtures("at_scale")
+def test_the_replaced_share_counts_whole_values_in_every_unit(spark):
+    readings = [(1, "hPa", 1005.5)] * 50 + [(2, "hPa", 1000.0)] * 51 + [(2, "HPA", -1.0)] * 49
+    suggestions = item_mapping.suggest_variables(
+        frame(spark, "itemid long, valueuom string, value double", readings),
+        frame(spark, schemas.ITEMS, [(1, "Air Pressure"), (2, "AIR PRESSURE")]),
+        frame(spark, schemas.RANGES, [("Air pressure", 0, 900, 1000, 1006, 2000)]),
+    )
+    assert_rows(
+        suggestions.select("itemid", "replaced_share", "confidence"),
+        [(1, 0.0, "possible"), (2, 0.49, "conflict")],
+    )
+
+
 def test_every_item_without_a_range_gets_a_row(spark, awkward, empty):
     suggestions = jobs.suggest_item_variables(spark, awkward).select("itemid", "variable")
     assert [itemid for itemid, _ in rows_of(suggestions)] == [3, 8, 9]

@@ -6,6 +6,7 @@ takes all the steps that those cells settle exactly. When a cut falls inside a c
 pass lays finer cells over what is left.
 """
 
+import math
 from collections.abc import Callable
 
 import numpy as np
@@ -67,21 +68,25 @@ def derive_ranges(
 
 
 def _cells(histogram: DataFrame, items: DataFrame, cells: int) -> DataFrame:
-    """Count, extremes, mean and squared deviations of the values left, in cells of equal width."""
-    # Sums are taken from the cell's own edge, which keeps them accurate far from zero.
-    edge = "valid_low + coalesce(floor(try_divide(value - valid_low, width)), 0) * width"
+    """Count, extremes, mean and squared deviations of the values left, in cells of equal width.
+
+    Deviations are measured from the cell's own edge, which keeps them accurate far from zero, and
+    in widths, so that their squares cannot overflow. Differences of halves cannot overflow either.
+    """
+    cell = "coalesce(floor(try_divide(value / 2 - valid_low / 2, width / 2)), 0)"
+    edge = f"least((valid_low / 2 + {cell} * (width / 2)) * 2, valid_high)"
     return (
         dictionary_join(histogram, items, ["itemid"])
         .where("value BETWEEN valid_low AND valid_high")
         .withColumn("width", F.expr(f"valid_high / {cells} - valid_low / {cells}"))
         .withColumn("edge", F.expr(edge))
-        .withColumn("offset", F.expr("value - edge"))
+        .withColumn("offset", F.expr("coalesce(try_divide(value - edge, width), 0)"))
         .groupBy(*_ITEM, "edge")
         .agg(
             F.expr("sum(n) AS count"),
             F.expr("min(value) AS low"),
             F.expr("max(value) AS high"),
-            F.expr("edge + sum(n * offset) / sum(n) AS mean"),
+            F.expr("edge + sum(n * offset) / sum(n) * width AS mean"),
             F.expr("sum(n * offset * offset) - pow(sum(n * offset), 2) / sum(n) AS squares"),
         )
     )
@@ -97,19 +102,25 @@ def _trimmer(deviations: float) -> Callable[[tuple, pa.Table], pa.Table]:
         settled = False
         while not settled:
             count, low, high, means, squares = left.T
-            lowest, highest, means = low.min(), high.max(), means.clip(low, high)
-            mean = np.average(means, weights=count)
+            lowest, highest = float(low.min()), float(high.max())
+            # Dividing by a power of two is exact, and keeps sums and squares of huge values finite.
+            unit = 2.0 ** (math.frexp(max(-lowest, highest))[1] - 1)
+            means = means.clip(low, high) / unit
+            centre = float(np.average(means, weights=count))
             if highest - lowest < width and (low < high).any():
                 break  # What is left is too narrow for these cells to measure its spread.
-            scatter = squares[low < high].clip(0).sum() + count @ (means - mean) ** 2
-            reach = deviations * np.sqrt(scatter / count.sum()) + SLACK
-            lowest, highest = max(lowest, mean - reach), min(highest, mean + reach)
+            within = np.sqrt(squares[low < high].clip(0)) * (width / unit)
+            scatter = within @ within + count @ (means - centre) ** 2
+            reach = deviations * math.sqrt(scatter / count.sum()) + SLACK / unit
+            lowest = max(lowest, (centre - reach) * unit)
+            highest = min(highest, (centre + reach) * unit)
             inside = (low >= lowest) & (high <= highest)
             settled = bool(inside.all())
             steps += not settled
             if (~inside & (high >= lowest) & (low <= highest)).any():
                 break  # The cut falls inside a cell.
             left = left[inside]
+        mean = centre * unit
         row = (itemid, value_count, int(count.sum()), steps, lowest, highest, mean, settled)
         return pa.table([[value] for value in row], schema=schema)
 

@@ -1,5 +1,6 @@
 """Probabilities from a ridge-penalised logistic regression."""
 
+import warnings
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
@@ -9,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _CATEGORY_SLOTS = 256
+_MAX_STEPS = 50
 
 
 def with_probability(
@@ -30,9 +32,12 @@ def with_probability(
 
     vectors = _with_features(examples, categories)
     learner = LogisticRegression(
-        regParam=penalty / rows, standardization=False, maxIter=50, tol=1e-4
+        regParam=penalty / rows, standardization=False, maxIter=_MAX_STEPS, tol=1e-4
     )
-    scored = learner.fit(vectors.where(training)).transform(vectors)
+    model = learner.fit(vectors.where(training))
+    if model.summary.totalIterations >= _MAX_STEPS:
+        warnings.warn(f"the fit of {name} had not converged after {_MAX_STEPS} steps", stacklevel=2)
+    scored = model.transform(vectors)
     return scored.select(*examples.columns, vector_to_array("probability")[1].alias(name))
 
 

@@ -2,27 +2,29 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardflow.operators.ordered import BY_MAGNITUDE, Total, running_totals
+from wardflow.sources.workspace import materialize
 
-def risk_report(scored: DataFrame, by: Sequence[str], places: int = 4) -> DataFrame:
-    """Per group: rows, mean label, mean risk, Brier score and the area under the ROC curve.
 
-    For the area, risks that agree to `places` decimals count as tied. Rows are counted per such
-    level first, so ranking sees at most 10 ** `places` + 1 rows of a group. It is null for a group
-    with one label only.
+def risk_report(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group: rows, mean label, mean risk, Brier score and the exact area under the ROC curve.
+
+    The area is null for a group with one label only.
     """
-    levels = scored.groupBy(*by, F.floor(F.col("risk") * 10**places).alias("level")).agg(
+    levels = scored.groupBy(*by, F.col("risk").alias("level")).agg(
         F.expr("count_if(label = 1) AS ones"),
         F.expr("count_if(label = 0) AS zeros"),
         F.expr("sum(risk) AS risk"),
         F.expr("sum(pow(risk - label, 2)) AS squared_error"),
     )
-    zeros_so_far = F.sum("zeros").over(Window.partitionBy(*by).orderBy("level"))
+    so_far = {"zeros_so_far": Total.sum(F.col("zeros"))}
     rows = "sum(ones + zeros)"
     return (
-        levels.withColumn("outranked", zeros_so_far - F.col("zeros") / 2)
+        running_totals(materialize(levels), by, F.col("level"), BY_MAGNITUDE, so_far)
+        .withColumn("outranked", F.expr("zeros_so_far - zeros / 2"))
         .groupBy(*by)
         .agg(
             F.expr(f"{rows} AS row_count"),

@@ -3,14 +3,17 @@
 Cleaning finds an item's range by its exact label, so "Pulse Rate" escapes the range of "Pulse
 rate". Each item is compared with the items that do have a range, on three kinds of evidence
 scored from 0 to 1: its label, its usual unit and its values. The readings are read once, into a
-small profile per item; everything after that is as large as the dictionary.
+count of each distinct value.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardflow.cleaning.outliers import is_implausible
 from wardflow.cleaning.ranges import loose_spelling, one_range_per_name
 from wardflow.functions.numbers import is_finite
+from wardflow.operators.joins import dictionary_join
+from wardflow.operators.ordered import BY_MAGNITUDE, Total, running_totals
 from wardflow.sources.workspace import materialize
 
 WEIGHTS = {"label_score": 0.4, "unit_score": 0.2, "value_score": 0.4}
@@ -35,10 +38,11 @@ def suggest_variables(events: DataFrame, items: DataFrame, ranges: DataFrame) ->
     """One row per item without a range, with its best `variable` and the evidence for it.
 
     `confidence` is 'likely', 'possible', 'conflict' (the label fits but the values do not) or
-    'none', for which the variable and scores are null. `replaced_share` estimates how many of the
-    item's values the variable's range would replace.
+    'none', for which the variable and scores are null. `replaced_share` is the exact share of the
+    item's values, in any unit, that the variable's range would replace.
     """
-    profiles = materialize(items.join(_value_profiles(events), "itemid", "left")).select(
+    histogram = materialize(events.groupBy("itemid", "valueuom", "value").count())
+    profiles = materialize(items.join(_value_profiles(histogram), "itemid", "left")).select(
         "itemid",
         "label",
         F.coalesce("value_count", F.lit(0)).alias("value_count"),
@@ -56,8 +60,10 @@ def suggest_variables(events: DataFrame, items: DataFrame, ranges: DataFrame) ->
             THEN if(label_score >= {SAME_LABEL}, 'conflict', NULL)
         WHEN score >= {LIKELY} THEN 'likely'
         WHEN score >= {POSSIBLE} THEN 'possible' END"""
+    plausible = f"score >= {POSSIBLE} OR label_score >= {SAME_LABEL}"
+    candidates = materialize(_scored(_candidates(unmapped, examples))).where(plausible)
     best = (
-        _scored(_candidates(unmapped, examples))
+        candidates.join(_replaced_shares(histogram, candidates), ["itemid", "variable"], "left")
         .withColumn("confidence", F.expr(confidence))
         .where("confidence IS NOT NULL")
         .groupBy("itemid")
@@ -71,22 +77,33 @@ def suggest_variables(events: DataFrame, items: DataFrame, ranges: DataFrame) ->
     )
 
 
-def _value_profiles(events: DataFrame) -> DataFrame:
-    """Per item, its finite values in number, and their quantiles in its most common unit.
-
-    Values are cut to three significant digits, which bounds the counters that one item needs.
-    """
-    counts = materialize(events.groupBy("itemid", "valueuom", "value").count())
-    coarse = F.format_string("%.2e", "value").try_cast("double")
-    per_unit = (
-        counts.where(is_finite(F.col("value")))
-        .groupBy("itemid", "valueuom")
-        .agg(F.sum("count").alias("n"), F.percentile(coarse, _QUANTILES, F.col("count")).alias("q"))
+def _value_profiles(histogram: DataFrame) -> DataFrame:
+    """Per item, its most common unit, and the number and exact quantiles of its finite values."""
+    finite = histogram.where(is_finite(F.col("value")))
+    totals = (
+        finite.groupBy("itemid", "valueuom")
+        .agg(F.sum("count").alias("n"))
+        .groupBy("itemid")
+        .agg(F.expr("sum(n) value_count"), F.expr("max(struct(n, valueuom)).valueuom usual_unit"))
+    )
+    rank = {"rank": Total.sum(F.col("count"))}
+    ranked = running_totals(finite, ["itemid"], F.col("value"), BY_MAGNITUDE, rank)
+    quantiles = [f"min(if(rank >= {share}D * value_count, value, NULL))" for share in _QUANTILES]
+    return (
+        dictionary_join(ranked, materialize(totals), ["itemid"])
+        .groupBy(*totals.columns)
+        .agg(F.array(*map(F.expr, quantiles)).alias("quantiles"))
     )
-    return per_unit.groupBy("itemid").agg(
-        F.expr("sum(n) AS value_count"),
-        F.expr("max(struct(n, valueuom)).valueuom AS usual_unit"),
-        F.expr("max(struct(n, valueuom, q)).q AS quantiles"),
+
+
+def _replaced_shares(histogram: DataFrame, candidates: DataFrame) -> DataFrame:
+    """For each item and candidate variable, the share of values that the range would replace."""
+    pairs = candidates.select("itemid", "variable", "valid_low", "valid_high").distinct()
+    replaced = F.sum(F.when(is_implausible(), F.col("count")).otherwise(0))
+    return (
+        dictionary_join(histogram.where("value IS NOT NULL"), materialize(pairs), ["itemid"])
+        .groupBy("itemid", "variable")
+        .agg((replaced / F.sum("count")).alias("replaced_share"))
     )
 
 
@@ -114,20 +131,16 @@ def _candidates(unmapped: DataFrame, examples: DataFrame) -> DataFrame:
 
 def _scored(candidates: DataFrame) -> DataFrame:
     own, other = _trigrams("label"), _trigrams("variable")
-    # How far the two distributions lie apart, against the width of the known one. The outermost
-    # quantiles are left out, because that is where slips end up.
-    middle = len(_QUANTILES) - 2
-    gaps = f"slice(zip_with(quantiles, known, (a, b) -> abs(a - b)), 2, {middle})"
-    gap = f"aggregate({gaps}, 0D, (sum, gap) -> sum + gap) / {middle}"
-    width = f"known[{middle}] - known[1]"
+    # How far the two distributions lie apart, against the width of the known one. The median gap
+    # between their quantiles is not moved by slips or by a minority of values in another unit.
+    gap = f"sort_array(zip_with(quantiles, known, (a, b) -> abs(a - b)))[{len(_QUANTILES) // 2}]"
+    width = "element_at(known, -2) - element_at(known, 2)"
     likeness = F.expr(f"exp(-{gap} / ({width} + 1e-9))")
     certainty = F.col("value_count") / (F.col("value_count") + HALF_EVIDENCE_COUNT)
-    outside = "size(filter(quantiles, value -> value NOT BETWEEN valid_low AND valid_high))"
     evidence = {
         "label_score": 2 * F.size(F.array_intersect(own, other)) / (F.size(own) + F.size(other)),
         "unit_score": F.expr("double(unit = known_unit)"),
         "value_score": UNKNOWN + (likeness - UNKNOWN) * certainty,
-        "replaced_share": F.expr(f"if(quantiles IS NULL, NULL, {outside} / size(quantiles))"),
     }
     score = sum(F.coalesce(name, F.lit(UNKNOWN)) * weight for name, weight in WEIGHTS.items())
     return candidates.withColumns(evidence).withColumn("score", score)

@@ -1,5 +1,6 @@
 """Types of stays, found by k-means over their first day."""
 
+import warnings
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -11,6 +12,8 @@ from wardflow.models.features import first_day_values, standardize
 from wardflow.operators.concurrency import side_by_side
 from wardflow.sources.workspace import materialize
 
+_MAX_STEPS = 100
+
 
 def stay_phenotypes(
     cohort: DataFrame,
@@ -33,11 +36,14 @@ def stay_phenotypes(
 
     def fit(seed: int) -> KMeansModel:
         # The block solver fails when there are fewer distinct points than clusters.
-        learner = KMeans(k=clusters, seed=seed, maxIter=100, tol=0.01, solver="row")
+        learner = KMeans(k=clusters, seed=seed, maxIter=_MAX_STEPS, tol=0.01, solver="row")
         return learner.setPredictionCol("cluster_no").fit(points)
 
     models = side_by_side(cohort.sparkSession, fit, range(restarts))
-    assigned = min(models, key=lambda model: model.summary.trainingCost).transform(points)
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    if best.summary.numIter >= _MAX_STEPS:
+        warnings.warn(f"the clusters were still moving after {_MAX_STEPS} steps", stacklevel=2)
+    assigned = best.transform(points)
     centre = F.array(*(F.avg(F.col("inputs")[slot]) for slot in range(len(variables))))
     one_row_per_cluster = assigned.groupBy("cluster_no").agg(centre.alias("centre"))
     squares = "zip_with(inputs, centre, (x, mean) -> pow(x - mean, 2))"
