@@ -4,14 +4,15 @@ import random
 from math import comb
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.comparison import assert_matches_sql, assert_rows
+from tests.comparison import assert_matches_sql, assert_rows, rows_of
 from tests.deliveries import named, write_delivery
 from tests.frames import frame
 from wardflow import schemas
 from wardflow.definitions import definition
 from wardflow.diagnoses import jobs
-from wardflow.diagnoses.clusters import code_clusters
+from wardflow.diagnoses.clusters import code_clusters, tiled_pairs
 from wardflow.diagnoses.frequent_sets import frequent_sets
 
 
@@ -48,3 +49,11 @@ def test_links_through_catch_all_admissions_are_still_found(spark, tmp_path, cat
     assert_matches_sql(
         jobs.diagnosis_clusters(spark, source), source, definition("diagnosis_clusters")
     )
+
+
+def test_the_pairs_of_two_very_long_admissions_are_made_by_all_tasks(spark):
+    members = spark.range(6000).selectExpr("id % 2 AS hadm_id", "3000 AS size", "id DIV 2 AS code")
+    pairs = tiled_pairs(members, "hadm_id", "size", "code").where("code_a < code_b")
+    per_task = [count for _, count in rows_of(pairs.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 2 * comb(3000, 2)
+    assert max(per_task) < sum(per_task) / 4

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.operators.components import connected_components
-from wardflow.operators.joins import dictionary_join
+from wardflow.operators.joins import lookup_join
+from wardflow.operators.sizing import shuffle_partitions
 from wardflow.preparation.codes import admission_codes
 from wardflow.sources.workspace import materialize
 
@@ -22,6 +23,8 @@ def code_clusters(
     if min_shared < 2:
         raise ValueError("min_shared must be at least 2")
     members = materialize(admission_codes(diagnoses).distinct())
+    sizes = members.groupBy("hadm_id").agg(F.expr("count(*) AS size"))
+    members = materialize(lookup_join(members, sizes, ["hadm_id"]))
     codes = materialize(_code_statistics(members))
     links = materialize(_links(members, codes, min_shared, min_overlap))
     link_counts = (
@@ -30,11 +33,11 @@ def code_clusters(
         .agg(F.expr("count(*) AS link_count"))
     )
     roots = connected_components(links, "code_a", "code_b")
-    sizes = roots.groupBy(F.col("root").alias("cluster_code")).count()
+    cluster_sizes = roots.groupBy(F.col("root").alias("cluster_code")).count()
     return (
         codes.join(roots, F.expr("icd9_code = node"), "left")
         .selectExpr("icd9_code", "coalesce(root, icd9_code) AS cluster_code")
-        .join(sizes, "cluster_code", "left")
+        .join(cluster_sizes, "cluster_code", "left")
         .join(link_counts, "icd9_code", "left")
         .selectExpr(
             "icd9_code",
@@ -47,14 +50,30 @@ def code_clusters(
 
 def _code_statistics(members: DataFrame) -> DataFrame:
     """Per code, its number of admissions `n` and the one of them with the most codes."""
-    sizes = members.groupBy("hadm_id").count()
-    return (
-        members.join(sizes, "hadm_id")
-        .groupBy("icd9_code")
-        .agg(F.expr("count(*) AS n"), F.expr("max(struct(count, hadm_id)).hadm_id AS largest"))
+    return members.groupBy("icd9_code").agg(
+        F.expr("count(*) AS n"), F.expr("max(struct(size, hadm_id)).hadm_id AS largest")
     )
 
 
+def tiled_pairs(rows: DataFrame, group: str, size: str, member: str, side: int = 256) -> DataFrame:
+    """The ordered pairs of rows in each group, with `_a` and `_b` after their other columns.
+
+    The members of a group of the given `size` are dealt into blocks of about `side`. Each pair of
+    blocks is a join key of its own, so the pairs of a long group are made by many tasks.
+    """
+    blocks = F.ceil(F.col(size) / side)
+    own, every = F.pmod(F.xxhash64(member), blocks), F.explode(F.sequence(F.lit(0), blocks - 1))
+    keys = [group, "_block_a", "_block_b"]
+
+    def dealt(suffix: str, block_a: Column, block_b: Column) -> DataFrame:
+        others = (f"{name} AS {name}{suffix}" for name in rows.columns if name not in (group, size))
+        blocked = rows.withColumn("_block_a", block_a).withColumn("_block_b", block_b)
+        # A stated number of partitions keeps Spark from merging them for their small input.
+        return blocked.selectExpr(*keys, *others).repartition(shuffle_partitions(rows), *keys)
+
+    return dealt("_a", own, every).join(dealt("_b", every, own).hint("merge"), keys).drop(*keys[1:])
+
+
 def _links(
     members: DataFrame, codes: DataFrame, min_shared: int, min_overlap: Fraction
 ) -> DataFrame:
@@ -71,23 +90,16 @@ def _links(
         overlaps = shared * min_overlap.denominator >= either * min_overlap.numerator
         return (shared >= min_shared) & overlaps
 
-    taking_part = dictionary_join(members, codes, ["icd9_code"]).where("hadm_id <> largest")
-    a, b = (
-        taking_part.selectExpr(
-            "hadm_id", f"icd9_code AS code_{side}", f"n AS n_{side}", f"largest AS largest_{side}"
-        )
-        for side in "ab"
-    )
+    taking_part = lookup_join(members, codes, ["icd9_code"]).where("hadm_id <> largest")
     candidates = (
-        a.join(b, "hadm_id")
+        tiled_pairs(taking_part.withColumnRenamed("icd9_code", "code"), "hadm_id", "size", "code")
         .where(F.expr("code_a < code_b") & is_enough(F.least("n_a", "n_b")))
         .groupBy("code_a", "n_a", "largest_a", "code_b", "n_b", "largest_b")
         .count()
         .where(is_enough(F.col("count") + 2))
     )
-    sat_out = dictionary_join(
-        members, codes.selectExpr("largest AS hadm_id"), ["hadm_id"], "left_semi"
-    )
+    largest = codes.selectExpr("largest AS hadm_id")
+    sat_out = lookup_join(members.select("hadm_id", "icd9_code"), largest, ["hadm_id"], "left_semi")
     for own, partner in ("ab", "ba"):
         keys = [f"largest_{own}", f"code_{partner}"]
         found = sat_out.toDF(*keys).withColumn(f"in_largest_{own}", F.lit(True))

@@ -11,7 +11,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.operators.joins import dictionary_join
+from wardflow.operators.joins import lookup_join
 from wardflow.operators.unions import concatenate
 from wardflow.preparation.codes import admission_codes
 from wardflow.sources.workspace import materialize
@@ -41,7 +41,7 @@ def frequent_sets(
             F.sum("copies").alias("admission_count")
         )
         levels.append(materialize(counted.where(is_frequent)))
-        growing = dictionary_join(growing, levels[-1].select("chosen"), ["chosen"], "left_semi")
+        growing = lookup_join(growing, levels[-1].select("chosen"), ["chosen"], "left_semi")
     return concatenate(*levels).select(
         F.array_join("chosen", "+").alias("codes"),
         F.size("chosen").alias("set_size"),
@@ -57,7 +57,7 @@ def _baskets(coded: DataFrame, common_codes: DataFrame) -> DataFrame:
     common. Admissions with equal baskets become one row with a number of `copies`.
     """
     return (
-        dictionary_join(coded, common_codes, ["icd9_code"])
+        lookup_join(coded, common_codes, ["icd9_code"])
         .groupBy("hadm_id")
         .agg(F.expr("sort_array(collect_set(struct(icd9_code, share))) AS remaining"))
         .where("size(remaining) > 1")
