@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows, rows_of
 from tests.deliveries import TICK, at, named, write_table
-from tests.frames import frame
+from tests.frames import frame, settings
 from wardflow import schemas
 from wardflow.sources import delimited, views, workspace
 from wardflow.sources.binding import SchemaError, conform, parse_times
@@ -128,6 +128,19 @@ def test_any_text_survives_a_csv_file(spark, tmp_path):
     assert_rows(delimited.read_csv(spark, str(tmp_path / "out"), rows.schema), rows_of(rows))
 
 
+@pytest.mark.parametrize("unit", ['"say ""MICU"""', '"two\nlines"'])
+def test_a_large_csv_file_is_shared_by_many_tasks_and_loses_no_record(spark, tmp_path, unit):
+    header = "icustay_id,subject_id,hadm_id,first_careunit,intime,outtime,remark\n"
+    lines = (f"{n},1,1,{unit},2024-03-08,,{'x' * 900}\n" for n in range(10_000))
+    (tmp_path / "icustays.csv").write_text(header + "".join(lines))
+    stays = RawTables(spark, str(tmp_path))["icustays"]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+        tasks = stays.select(F.spark_partition_id()).distinct().count()
+    assert stays.inputFiles()[0].endswith(".parquet") if "\n" in unit else tasks > 8
+    text = unit[1:-1].replace('""', '"')
+    assert_rows(stays.groupBy("first_careunit", "intime").count(), [(text, at(0), 10_000)])
+
+
 def test_csv_files_with_differing_headers_fail_rather_than_mix_columns(spark, tmp_path):
     (tmp_path / "a.csv").write_text("x,y\n1,2\n")
     (tmp_path / "b.csv").write_text("y,x\n2,1\n")
@@ -167,6 +180,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert stored.count() == 5
 
 
+def test_a_scratch_block_removes_only_what_it_made_for_itself(spark):
+    earlier = workspace.materialize(spark.range(1))
+    with workspace.scratch():
+        own, lasting = (workspace.materialize(spark.range(1), keep) for keep in (False, True))
+        files = [rows.inputFiles()[0].removeprefix("file:") for rows in (earlier, own, lasting)]
+    assert [Path(file).exists() for file in files] == [True, False, True]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
 from wardflow import schemas
+from wardflow.operators.sizing import source_bytes
 from wardflow.sources.binding import conform
 from wardflow.sources.files import Location
+from wardflow.sources.workspace import materialize
 
 # Quotes are doubled as in RFC 4180, outer spaces are data, and times keep their microseconds.
 _DIALECT = {
@@ -21,6 +23,9 @@ _DIALECT = {
 # What the parser puts for a field with nothing in it. By default it would also take "" for null.
 _NO_FIELD = "\0null\0"
 
+_ONE_TASK_BYTES = 8 * 1024 * 1024
+_ENDS_INSIDE_QUOTES = """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1"""
+
 
 def write_csv(frame: DataFrame, folder: str) -> None:
     """Write a new folder of CSV files, each with a header; fail if the folder exists.
@@ -36,16 +41,28 @@ def write_csv(frame: DataFrame, folder: str) -> None:
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | None = None, line_breaks: bool = True
+    spark: SparkSession,
+    path: str,
+    schema: StructType | None = None,
+    line_breaks: bool | None = None,
 ) -> DataFrame:
     """Read a CSV file or folder as text and bind it to `schema` by header name.
 
     Bad fields become null and never drop a record. Files of one folder must agree on their header;
-    one that differs fails the job rather than being read by position. Pass `line_breaks=False` if
-    no field holds a line break: Spark can then split a large file over several tasks.
+    one that differs fails the job rather than being read by position.
+
+    A large file is shared by many tasks unless a field holds `line_breaks`, which a parallel scan
+    finds out if it is not told. A file with line breaks, like a compressed one, can only be read
+    from its start. It is therefore copied to Parquet once, and all further work is parallel.
     """
+    lines = spark.read.text(path)
+    is_large = source_bytes(lines) > _ONE_TASK_BYTES
+    if line_breaks is None:
+        line_breaks = not is_large or not lines.where(_ENDS_INSIDE_QUOTES).isEmpty()
     reader = spark.read.options(**_DIALECT, multiLine=line_breaks, enforceSchema=False)
     text = reader.csv(path, nullValue=_NO_FIELD)
+    if is_large and (line_breaks or path.endswith(".gz")):
+        text = materialize(text)
     return conform(text, schema, path) if schema else text
 
 
@@ -54,7 +71,7 @@ def read_ranges(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path, schemas.RANGES)
 
 
-def read_text_events(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
+def read_text_events(spark: SparkSession, path: str, line_breaks: bool | None = None) -> DataFrame:
     """Load readings delivered as CSV text; malformed fields and empty units become null."""
     events = read_csv(spark, path, schemas.TEXT_EVENTS, line_breaks)
     return events.withColumn("valueuom", F.nullif("valueuom", F.lit("")))
