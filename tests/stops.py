@@ -19,7 +19,7 @@ def stop_before_receipt(number: int) -> Iterator[None]:
     write_text, calls = Location.write_text, count(1)
 
     def write_or_stop(location: Location, text: str) -> None:
-        if next(calls) == number:
+        if "/receipts/" in location.path and next(calls) == number:
             raise Stopped
         write_text(location, text)
 

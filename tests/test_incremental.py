@@ -4,11 +4,12 @@ import random
 from datetime import timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_matches_sql, assert_rows, rows_of
-from tests.deliveries import RANGES, at, write_delivery, write_table
+from tests.deliveries import RANGES, at, named, write_delivery, write_table
 from tests.frames import frame
 from tests.stops import Stopped, stop_before_receipt
 from wardflow import schemas
@@ -19,9 +20,12 @@ from wardflow.incremental.hourly import HourlyVitals
 from wardflow.incremental.table import DeliveryTable, Layout
 from wardflow.plans.dataset import Dataset
 from wardflow.sources.delimited import write_csv
+from wardflow.sources.files import Location
+from wardflow.sources.workspace import shared_folder
+from wardflow.streaming.jobs import stream_hourly_vitals
+from wardflow.streaming.runs import StreamRun
 
 COUNTS = schemas.record(time=schemas.TIME, n=schemas.LONG)
-BY_TIME = Layout(COUNTS, ["time"], "time")
 DAY = timedelta(days=1)
 
 
@@ -29,68 +33,101 @@ def add_up(rows):
     return rows.groupBy("time").agg(F.sum("n").alias("n"))
 
 
+BY_TIME = Layout(COUNTS, "time", add_up)
+
+
 @pytest.fixture
 def table(spark, tmp_path):
     return DeliveryTable(spark, str(tmp_path), BY_TIME, DAY)
 
 
-def test_a_merge_rewrites_only_the_periods_that_it_touches(spark, table):
+@pytest.fixture
+def revision(spark, awkward_tables, tmp_path) -> tuple[str, str]:
+    """A file of revised ranges, and a delivery that has had those ranges from the start."""
+    changes = {"Pulse rate": {"valid_high": 62, "impute": 55}, "Breathing rate": {"impute": 20}}
+    revised = [row | changes.get(row["level2"], {}) for row in RANGES]
+    write_csv(frame(spark, schemas.RANGES, revised), str(tmp_path / "ranges"))
+    as_if_new = write_delivery(tmp_path / "raw", **awkward_tables | {"variable_ranges": revised})
+    return str(tmp_path / "ranges"), as_if_new
+
+
+def pulse(time, value: str, stay: int = 1000, item: int = 1) -> dict:
+    reading = {"subject_id": 1, "valuenum": 1.0, "valueuom": "bpm"}
+    return reading | {"icustay_id": stay, "itemid": item, "charttime": time, "value": value}
+
+
+def test_a_delivery_writes_its_own_rows_and_rewrites_none(spark, table):
     assert_rows(table.read(), [])
-    table.merge("a", frame(spark, COUNTS, [(at(1), 1), (at(2), 2), (at(30), 3)]), add_up)
+    table.append("a", frame(spark, COUNTS, [(at(1), 1), (at(2), 2), (at(30), 3)]))
     before = table.read()
-    table.merge("b", frame(spark, COUNTS, [(at(1), 10), (at(60), 4)]), add_up)
+    table.append("b", frame(spark, COUNTS, [(at(1), 10), (at(60), 4)]))
 
     assert_rows(table.read(), [(at(1), 11), (at(2), 2), (at(30), 3), (at(60), 4)])
     assert_rows(before, [(at(1), 1), (at(2), 2), (at(30), 3)])
-    (rewritten,) = set(before.inputFiles()) - set(table.read().inputFiles())
-    assert table.unused_folders() == [str(Path(rewritten.removeprefix("file:")).parent)]
+    added = set(table.read().inputFiles()) - set(before.inputFiles())
+    assert_rows(spark.read.parquet(*added), [(at(1), 10), (at(60), 4)])
+    assert table.unused_folders() == []
 
 
 def test_a_delivery_counts_once_whether_replayed_or_interrupted(spark, table):
     rows = frame(spark, COUNTS, [(at(1), 1)])
-    table.merge("11", rows, add_up)
+    table.append("11", rows)
     with stop_before_receipt(1), pytest.raises(Stopped):
-        table.merge("1", rows, add_up)
+        table.append("1", rows)
     assert not table.has("1")
     assert_rows(table.read(), [(at(1), 1)])
     for delivery in ("1", "11", "1"):
-        table.merge(delivery, rows, add_up)
+        table.append(delivery, rows)
     assert_rows(table.read(), [(at(1), 2)])
 
 
 def test_insert_new_takes_null_keys_as_equal(spark, tmp_path):
-    table = DeliveryTable(spark, str(tmp_path), Layout(COUNTS, COUNTS.names, "time", ["n"]))
+    layout = Layout(COUNTS, "time", key=COUNTS.names, nullable=["n"])
+    table = DeliveryTable(spark, str(tmp_path), layout)
     table.insert_new("a", frame(spark, COUNTS, [(at(1), None), (at(1), 1)]))
     table.insert_new("b", frame(spark, COUNTS, [(at(1), None), (at(1), 2)]))
     assert_rows(table.read(), [(at(1), None), (at(1), 1), (at(1), 2)])
     assert_rows(table.written_by("b"), [(at(1), 2)])
 
 
-def test_compaction_joins_the_files_of_crowded_periods_and_keeps_every_row(spark, table):
-    rows = [(at(1), 1), (at(2), 2), (at(3), 3), (at(30), 4), (at(31), 5)]
-    for delivery, row in enumerate(rows):
-        table.insert_new(delivery, frame(spark, COUNTS, [row]))
-    table.compact(max_folders=2)
-    assert len(table.read().inputFiles()) == 3
-    assert_rows(table.read(), rows)
-    assert_rows(table.written_by(2), [rows[2]])
+def test_compaction_joins_only_folders_of_one_level_and_keeps_every_row(spark, table):
+    table.append("other-day", frame(spark, COUNTS, [(at(30), 7)]))
+    files = []
+    for delivery in range(5):
+        table.append(delivery, frame(spark, COUNTS, [(at(delivery % 2), 1)]))
+        table.compact(fan_in=2)
+        files.append(len(table.read().inputFiles()) - 1)
+    assert files == [1, 1, 2, 1, 2]
+    assert_rows(table.read(), [(at(0), 3), (at(1), 2), (at(30), 7)])
+    assert_rows(table.written_by(2), [(at(0), 1)])
+    assert len(table.unused_folders()) == 6
+
+
+def test_receipts_are_found_without_listing_them(spark, table, monkeypatch):
+    for delivery in range(21):
+        table.append(delivery, None, seen=str(delivery))
+    monkeypatch.delattr(Location, "matching_names")
+    reopened = DeliveryTable(spark, table.folder, BY_TIME)
+    assert reopened.deliveries() == 21 and reopened.has(20) and not reopened.has(21)
+    assert (reopened.notes(), reopened.notes(after=3)) == ({"seen": "20"}, {"seen": "3"})
 
 
 def test_a_table_refuses_a_second_writer_another_period_and_odd_names(spark, table):
     rows = frame(spark, COUNTS, [(at(1), 1)])
-    table.merge("first", rows, add_up)
+    table.append("first", rows)
+    table.append("second", rows)
 
-    def overtaken(merged):
-        table.merge("faster", rows, add_up)
-        return merged
+    def overtaken(combined):
+        table.append("faster", rows)
+        return combined
 
     with pytest.raises(RuntimeError, match="another writer"):
-        table.merge("slower", rows, overtaken)
+        DeliveryTable(spark, table.folder, Layout(COUNTS, "time", overtaken)).compact(fan_in=2)
     assert DeliveryTable(spark, table.folder, BY_TIME).period == DAY
     with pytest.raises(ValueError, match="another period"):
         DeliveryTable(spark, table.folder, BY_TIME, 2 * DAY).read()
     with pytest.raises(ValueError, match="name"):
-        table.merge("../*", rows, add_up)
+        table.append("../*", rows)
 
 
 def test_hourly_vitals_from_deliveries_equal_those_from_all_readings(
@@ -106,26 +143,74 @@ def test_hourly_vitals_from_deliveries_equal_those_from_all_readings(
     assert_rows(stored.select("last_delivery").distinct(), [(1,), (2,), (3,)])
 
 
-def test_a_revision_leaves_what_the_new_ranges_would_have_given(
-    spark, awkward, awkward_tables, tmp_path
+def test_a_revision_reaches_earlier_and_later_deliveries_across_separate_jobs(
+    spark, awkward, awkward_tables, revision, tmp_path
 ):
-    changes = {"Pulse rate": {"valid_high": 62, "impute": 55}, "Breathing rate": {"impute": 20}}
-    revised = [row | changes.get(row["level2"], {}) for row in RANGES]
-    write_csv(frame(spark, schemas.RANGES, revised), str(tmp_path / "ranges"))
-    as_if_new = write_delivery(tmp_path / "raw", **awkward_tables | {"variable_ranges": revised})
+    (ranges, as_if_new), output = revision, str(tmp_path / "out")
 
-    output = str(tmp_path / "out")
-    jobs.merge_hourly_vitals(spark, awkward, output, 1)
-    first, again = (
-        jobs.revise_ranges(spark, awkward, output, "march", str(tmp_path / "ranges"))
-        for _ in range(2)
-    )
+    def deliver(number: int):
+        path = tmp_path / f"{number}.parquet"
+        write_table(path, "chartevents", awkward_tables["chartevents"][number::3])
+        return jobs.merge_hourly_vitals(spark, awkward, output, number, str(path))
+
+    deliver(0)
+    with stop_before_receipt(2), pytest.raises(Stopped):
+        deliver(1)
+    with stop_before_receipt(2), pytest.raises(Stopped):
+        jobs.revise_ranges(spark, awkward, output, "march", ranges)
+    first, again = (jobs.revise_ranges(spark, awkward, output, "march", ranges) for _ in range(2))
     assert_rows(first.select("itemid").distinct(), [(1,), (2,), (12,)])
     assert_rows(again, rows_of(first))
-    stored = jobs.merge_hourly_vitals(spark, awkward, output, 1).drop("last_delivery")
+    deliver(1)
+    assert_matches_sql(deliver(2).drop("last_delivery"), as_if_new, definition("hourly_vitals"))
+
+
+def test_a_streamed_table_can_be_revised_between_two_runs(
+    spark, awkward, awkward_tables, revision, tmp_path
+):
+    (ranges, as_if_new), run = revision, StreamRun(str(tmp_path), str(tmp_path / "out"))
+    for part in (0, 1):
+        path = tmp_path / "chartevents" / f"{part}.parquet"
+        write_table(path, "chartevents", awkward_tables["chartevents"][part::2])
+        stored = stream_hourly_vitals(spark, awkward, run)
+        jobs.revise_ranges(spark, awkward, run.output, "march", ranges)
     assert_matches_sql(stored, as_if_new, definition("hourly_vitals"))
 
 
+def test_hours_appear_change_and_vanish_with_their_stays_also_after_compaction(spark, tmp_path):
+    stays = named("icustays", (1, 1, 10, None, at(0), at(3)), (2, 1, 20, None, at(0), None))
+    source, output = write_delivery(tmp_path / "raw", icustays=stays), str(tmp_path / "out")
+    vitals = HourlyVitals(Dataset(spark, source), output)
+    rows = [pulse(at(1), "1", 1), pulse(at(1.5), "2", 1), pulse(at(2), "4", 1)]
+    rows += [pulse(at(1), "8", 2), pulse(at(1), "16", 3)]
+    vitals.apply(1, frame(spark, schemas.CHART_ROWS, rows))
+
+    closed = [(stay, 1, 10 * stay, None, at(0), at(1)) for stay in (1, 2, 3)]
+    write_table(tmp_path / "closed.parquet", "icustays", named("icustays", *closed))
+    jobs.revise_stays(spark, source, output, "closed", str(tmp_path / "closed.parquet"))
+    vitals.table.compact(fan_in=2)
+    vitals.apply(2, frame(spark, schemas.CHART_ROWS, [pulse(at(1), "32", 3), pulse(at(2), "9", 1)]))
+    assert_rows(
+        vitals.read().select("icustay_id", "charttime_start", "value_sum", "last_delivery"),
+        [(1, at(1), 1.0, 1), (2, at(1), 8.0, 1), (3, at(1), 48.0, 2)],
+    )
+
+
+def test_one_late_reading_writes_one_row_to_each_table_and_leaves_no_staging(
+    spark, awkward, tmp_path
+):
+    data = Dataset(spark, awkward)
+    workspace = Path(shared_folder(spark).removeprefix("file:"))
+    for kind in (HourlyVitals, CurrentReadings):
+        result = kind(data, str(tmp_path / kind.__name__))
+        result.apply(1, data.raw["chartevents"])
+        files, staged = set(tmp_path.rglob("*.parquet")), set(workspace.glob("*/*"))
+        result.apply(2, frame(spark, schemas.CHART_ROWS, [pulse(at(1), "70") | {"row_id": -1}]))
+        written = set(tmp_path.rglob("*.parquet")) - files
+        assert [pq.read_metadata(file).num_rows for file in written] == [1, 1]
+        assert set(workspace.glob("*/*")) == staged
+
+
 def test_a_withdrawn_reading_does_not_come_back_with_an_older_entry(spark, empty, tmp_path):
     def entry(row_id, stored_at, value, error=None):
         reading = {"icustay_id": 1, "itemid": 2, "charttime": at(0)}
@@ -153,15 +238,15 @@ def test_current_readings_do_not_depend_on_how_entries_are_delivered(
     assert_matches_sql(current, awkward, definition("current_readings"))
 
 
-def test_later_deliveries_use_the_revised_ranges(spark, awkward, tmp_path):
+def test_later_deliveries_use_revised_ranges_which_may_drop_an_item(spark, awkward, tmp_path):
     data = Dataset(spark, awkward)
-    reading = {"subject_id": 1, "icustay_id": 1000, "itemid": 1, "valuenum": 1.0, "valueuom": "bpm"}
-    rows = frame(spark, schemas.CHART_ROWS, [reading | {"charttime": at(1), "value": "300"}])
+    rows = frame(spark, schemas.CHART_ROWS, [pulse(at(1), "300"), pulse(at(1), "NaN", item=2)])
     vitals = HourlyVitals(data, str(tmp_path))
     vitals.apply(1, rows)
-    changed = vitals.revise_ranges(
-        "wide", rows, data.ranged_items.withColumn("valid_high", F.lit(310.0))
+    wider = data.ranged_items.withColumn("valid_high", F.lit(310.0)).where("itemid <> 2")
+    assert_rows(
+        vitals.revise_ranges("wide", wider),
+        [(1, 1000, 1, "bpm", at(1), 1, 84.0, 300.0), (1, 1000, 2, "bpm", at(1), 1, 84.0, None)],
     )
-    assert_rows(changed, [(1, 1000, 1, "bpm", at(1), 1, 84.0, 300.0)])
     vitals.apply(2, rows)
     assert_rows(vitals.read().select("value_sum", "value_count", "last_delivery"), [(600.0, 2, 2)])

@@ -11,7 +11,14 @@ from wardflow.schemas import INT, LONG, TEXT, TIME, record
 READING = record(icustay_id=LONG, itemid=LONG, charttime=TIME)
 ENTRY = record(READING, row_id=LONG, storetime=TIME, value=TEXT, valueuom=TEXT, error=INT)
 
-LEDGER = Layout(ENTRY, ["row_id"], "charttime")
+LEDGER = Layout(ENTRY, "charttime", key=["row_id"], order="row_id")
+
+
+def _winners(entries: DataFrame) -> DataFrame:
+    """The entry stored last wins, a null time being the earliest; then the highest `row_id`."""
+    latest = F.expr("max(struct(storetime, row_id, value, valueuom, error)) AS winner")
+    counted = entries.groupBy(*READING.names).agg(latest, F.expr("sum(entry_count) AS entry_count"))
+    return counted.select(*READING.names, "winner.*", "entry_count")
 
 
 class CurrentReadings(LiveResult):
@@ -21,24 +28,17 @@ class CurrentReadings(LiveResult):
     though hidden, so that an older entry that arrives late cannot bring them back.
     """
 
-    layout = Layout(record(ENTRY, entry_count=LONG), READING.names, "charttime")
+    layout = Layout(record(ENTRY, entry_count=LONG), "charttime", _winners)
 
-    def apply(self, delivery: int, rows: DataFrame) -> None:
+    def _apply(self, delivery: int, rows: DataFrame) -> None:
         """Insert, update and withdraw readings."""
         entries = rows.dropna(subset=READING.names).select(*ENTRY.names).distinct()
         ledger = self.side_table("entries", LEDGER)
         ledger.insert_new(delivery, entries)
         unseen = ledger.written_by(delivery).withColumn("entry_count", F.lit(1))
-        self.table.merge(delivery, _winners(unseen), _winners)
+        self.table.append(delivery, _winners(unseen))
         ledger.compact()
 
     def read(self) -> DataFrame:
         """The readings that stand, each with its number of distinct entries."""
         return self.table.read().where(NOT_MARKED_WRONG).drop("error")
-
-
-def _winners(entries: DataFrame) -> DataFrame:
-    """The entry stored last wins, a null time being the earliest; then the highest `row_id`."""
-    latest = F.expr("max(struct(storetime, row_id, value, valueuom, error)) AS winner")
-    counted = entries.groupBy(*READING.names).agg(latest, F.expr("sum(entry_count) AS entry_count"))
-    return counted.select(*READING.names, "winner.*", "entry_count")

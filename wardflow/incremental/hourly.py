@@ -1,87 +1,187 @@
-"""Stored hourly vitals that follow late readings and revised ranges."""
+"""Stored hourly vitals that follow late readings, revised ranges and corrected stays."""
 
-from pyspark.sql import DataFrame
+import uuid
+from functools import cached_property
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardflow.cleaning.outliers import cleaned_value, is_implausible, of_ranged_items, with_ranges
+from wardflow.cleaning import outliers
 from wardflow.incremental.live import LiveResult
-from wardflow.incremental.table import Layout
-from wardflow.preparation.events import chart_events
-from wardflow.schemas import HOURLY_VALUES, INT, record
-from wardflow.series.hourly import HOUR_KEYS, add_up_hours, hourly_vitals, per_hour
-from wardflow.sources.workspace import materialize
+from wardflow.incremental.table import Delivery, DeliveryTable, Layout
+from wardflow.operators.unions import concatenate
+from wardflow.preparation.events import normalize_units, parse_values, valid_chart_rows
+from wardflow.preparation.stays import join_within_stay
+from wardflow.schemas import DOUBLE, FLAG, HOURLY_VALUES, INT, LONG, TEXT, TIME, record
+from wardflow.series.hourly import HOUR_KEYS, add_up_hours, per_hour, with_mean
+from wardflow.sources.tables import read_table, save_table
+from wardflow.sources.workspace import materialize, scratch
 
 _RULE = ("valid_low", "valid_high", "impute")
-_NEW_RULE = tuple(f"new_{name}" for name in _RULE)
+_OLD_RULE = tuple(f"old_{name}" for name in _RULE)
+_STAY = ("icustay_id", "hadm_id", "intime", "outtime")
+
+# A reading as it is kept: parsed and converted, but neither cleaned nor held against its stay.
+_READING = record(
+    subject_id=LONG,
+    icustay_id=LONG,
+    charttime=TIME,
+    itemid=LONG,
+    value=DOUBLE,
+    valueuom=TEXT,
+    delivery=INT,
+)
+
+
+def _standing_sums(hours: DataFrame) -> DataFrame:
+    """Add up the rows of each hour, from the last one on that restates the whole hour."""
+    since = F.max(F.when(F.col("restates"), F.col("version"))).over(Window.partitionBy(*HOUR_KEYS))
+    return add_up_hours(
+        hours.withColumn("since", since).where("since IS NULL OR version >= since"),
+        last_delivery=F.max("last_delivery"),
+        version=F.max("version"),
+        restates=F.bool_or("restates"),
+    )
 
 
 class HourlyVitals(LiveResult):
-    """Hourly vitals, with the last delivery that added to each hour.
+    """The hourly vitals of all readings delivered so far, under the stays and ranges in force.
 
-    Sums and counts add up, so a delivery never needs the readings of earlier ones.
+    Those are first the ones of `data`. They are stored with the table, and only `revise_ranges`
+    and `revise_stays` change them. A delivery appends its own partial sums. Its uncleaned readings
+    are kept too, so that a revision can restate the hours that it affects.
     """
 
-    layout = Layout(record(HOURLY_VALUES, last_delivery=INT), HOUR_KEYS, "charttime_start")
-
-    def apply(self, delivery: int, rows: DataFrame) -> None:
-        """Add a numbered delivery of raw readings, unless it was added before."""
-        hours = hourly_vitals(rows, self.data.stays, self.ranged_items)
-        marked = hours.withColumn("last_delivery", F.lit(delivery).cast(INT))
-        self.table.merge(delivery, marked, _add_up)
-
-    def revise_ranges(
-        self, name: str, chartevents: DataFrame, revised_items: DataFrame
-    ) -> DataFrame:
-        """Bring the table in line with new bounds for the same items, and list the changed hours.
+    layout = Layout(
+        record(HOURLY_VALUES, last_delivery=INT, version=INT, restates=FLAG),
+        "charttime_start",
+        _standing_sums,
+    )
 
-        `chartevents` are all readings delivered so far; only those of items whose range differs
-        are joined and aggregated. `changed_count` is an hour's readings that are now treated
-        differently. Later deliveries through this object are cleaned with the new bounds.
+    def read(self) -> DataFrame:
+        """The hours so far, each with the last delivery that added to it."""
+        return self.table.read().where("value_count > 0").drop("version", "restates")
+
+    def start(self) -> None:
+        """Put the stays, ranges and options of `data` in force, unless the table has its own."""
+        if not self.table.deliveries():
+            self.table.append(
+                "start",
+                None,
+                stays=self._keep(self.data.stays.select(*_STAY)),
+                ranges=self._keep(self.data.ranged_items),
+                unitless="kept" if self.data.options.keep_unitless else "dropped",
+            )
+
+    def revise_ranges(self, name: str, revised_items: DataFrame) -> DataFrame:
+        """Put other `item_ranges` in force, once for each `name`, and list the changed hours.
+
+        Only the readings of items whose range differs are joined and added up. `changed_count` is
+        the number of an hour's readings that are now treated differently.
         """
-        rules = _differing_rules(self.ranged_items, revised_items)
-        changed = materialize(_revised_hours(chartevents, self.data.stays, rules))
-        updates = changed.withColumnRenamed("new_avg", "value_avg").to(self.layout.schema)
-        self.table.merge(f"revision-{name}", updates, _prefer_revised)
-        self.ranged_items = revised_items
-        return changed.drop("hadm_id", "charttime_end", "value_sum", "value_count")
-
-
-def _add_up(hours: DataFrame) -> DataFrame:
-    return add_up_hours(hours, last_delivery=F.max("last_delivery"))
-
-
-def _prefer_revised(hours: DataFrame) -> DataFrame:
-    """Take the values of the revised row, which names no delivery, and keep the stored delivery."""
-    values = ("value_sum", "value_avg", "value_count")
-    return hours.groupBy(*HOUR_KEYS).agg(
-        *(F.expr(f"max_by({name}, last_delivery IS NULL) AS {name}") for name in values),
-        F.expr("max(last_delivery) AS last_delivery"),
+        change = f"ranges-{name}"
+        with scratch():
+            self._catch_up()
+            if not self.table.has(change):
+                rules = materialize(_differing_rules(self._noted("ranges"), revised_items))
+                readings = outliers.of_ranged_items(self._readings.read(), rules)
+                events = join_within_stay(readings, self._noted("stays"))
+                changed = materialize(_revised_hours(outliers.with_ranges(events, rules)))
+                notes = {"ranges": self._keep(revised_items), "changed": self._keep(changed)}
+                self._add(change, changed, restates=True, **notes)
+        keys = ("subject_id", "icustay_id", "itemid", "valueuom", "charttime_start")
+        report = self._noted("changed", change)
+        return report.selectExpr(*keys, "changed_count", "old_avg", "value_avg AS new_avg")
+
+    def revise_stays(self, name: str, stays: DataFrame) -> None:
+        """Add or correct the given stays, once for each `name`; the others remain as they are.
+
+        Hours of those stays may appear, change or vanish.
+        """
+        change = f"stays-{name}"
+        with scratch():
+            self._catch_up()
+            if self.table.has(change):
+                return
+            changed = materialize(stays.select(*_STAY).subtract(self._noted("stays")))
+            span = changed.agg(F.min("intime"), F.max("outtime")).toArrow().columns
+            during = F.col("charttime").between(*(end[0].as_py() for end in span))
+            stored = self.read().join(changed, "icustay_id", "left_semi")
+            emptied = stored.selectExpr(*HOUR_KEYS, "0L AS value_count")
+            hours = concatenate(self._hours(self._readings.read().where(during), changed), emptied)
+            hours = add_up_hours(hours, last_delivery=F.max("last_delivery"))
+            others = self._noted("stays").join(changed, "icustay_id", "left_anti")
+            self._add(change, hours, restates=True, stays=self._keep(concatenate(others, changed)))
+
+    def _apply(self, delivery: int, rows: DataFrame) -> None:
+        self._catch_up()
+        unit = [] if self.table.notes()["unitless"] == "kept" else ["valueuom"]
+        needed = ["subject_id", "icustay_id", "charttime", *unit]
+        rows = valid_chart_rows(rows).dropna(subset=needed)
+        readings = normalize_units(parse_values(rows)).withColumn("delivery", F.lit(delivery))
+        self._readings.append(delivery, readings, newest=str(delivery))
+        self._catch_up()
+        self._readings.compact()
+
+    def _catch_up(self) -> None:
+        """Add the sums of the newest kept delivery, which a stop may also have left undone."""
+        self.start()
+        newest = self._readings.notes().get("newest")
+        if newest is not None and not self.table.has(newest):
+            hours = self._hours(self._readings.written_by(newest), self._noted("stays"))
+            self._add(newest, hours, restates=False)
+
+    def _hours(self, readings: DataFrame, stays: DataFrame) -> DataFrame:
+        events = join_within_stay(readings, stays)
+        return _summed(outliers.impute_outliers(events, self._noted("ranges")))
+
+    def _add(self, change: Delivery, hours: DataFrame, restates: bool, **notes: str) -> None:
+        marks = {"version": F.lit(self.table.deliveries()), "restates": F.lit(restates)}
+        self.table.append(change, hours.withColumns(marks), **notes)
+
+    @cached_property
+    def _readings(self) -> DeliveryTable:
+        return self.side_table("readings", Layout(_READING, "charttime"))
+
+    def _keep(self, rows: DataFrame) -> str:
+        """Store rows with the table, under a name that takes effect once a receipt notes it."""
+        name = f"noted/{uuid.uuid4().hex}"
+        save_table(rows, f"{self.folder}/{name}")
+        return name
+
+    def _noted(self, what: str, after: Delivery | None = None) -> DataFrame:
+        return read_table(self.table.spark, f"{self.folder}/{self.table.notes(after)[what]}")
+
+
+def _summed(events: DataFrame, *aggregates: str) -> DataFrame:
+    """Hourly sums of cleaned events. An hour without any number gets a count of 0."""
+    numbers = events.withColumn("value", F.expr("nanvl(value, NULL)"))
+    sums = (
+        "sum(value) AS value_sum",
+        "count(value) AS value_count",
+        "max(delivery) FILTER (WHERE value IS NOT NULL) AS last_delivery",
     )
+    return with_mean(per_hour(numbers, *map(F.expr, (*sums, *aggregates))))
 
 
 def _differing_rules(old_items: DataFrame, new_items: DataFrame) -> DataFrame:
-    new_rules = new_items.select("itemid", *_RULE).toDF("itemid", *_NEW_RULE)
-    both = materialize(old_items.select("itemid", *_RULE).join(new_rules, "itemid", "full"))
-    if not both.where("impute IS NULL OR new_impute IS NULL").isEmpty():
-        raise ValueError("a revision must have ranges for the same items as before")
-    return both.where(F.array(*_RULE) != F.array(*_NEW_RULE))
+    old_rules = old_items.select("itemid", *_RULE).toDF("itemid", *_OLD_RULE)
+    both = new_items.select("itemid", *_RULE).join(old_rules, "itemid", "full")
+    return both.where(F.array(*_RULE) != F.array(*_OLD_RULE))
 
 
-def _revised_hours(chartevents: DataFrame, stays: DataFrame, rules: DataFrame) -> DataFrame:
-    events = chart_events(of_ranged_items(chartevents, rules), stays)
-    judged_twice = with_ranges(events, rules, "inner").withColumns(
+def _revised_hours(events: DataFrame) -> DataFrame:
+    """The hours in which the old and the new rule of some event disagree."""
+    before, now = (outliers.is_implausible(*r[:2]).eqNullSafe(True) for r in (_OLD_RULE, _RULE))
+    judged_twice = events.withColumns(
         {
-            "old": cleaned_value(*_RULE),
-            "new": cleaned_value(*_NEW_RULE),
-            "verdict_differs": is_implausible(*_RULE[:2]) != is_implausible(*_NEW_RULE[:2]),
+            "old": F.nanvl(outliers.cleaned_value(*_OLD_RULE), F.lit(None)),
+            "differs": (before != now) | (now & F.expr("impute <> old_impute")),
         }
     )
-    hours = per_hour(
-        judged_twice.dropna(subset=["valueuom", "new"]),
-        F.expr("count_if(verdict_differs OR old <> new) AS changed_count"),
-        F.expr("avg(old) AS old_avg"),
-        F.expr("avg(new) AS new_avg"),
-        F.expr("sum(new) AS value_sum"),
-        F.expr("count(*) AS value_count"),
+    hours = _summed(
+        judged_twice.withColumn("value", outliers.cleaned_value(*_RULE)),
+        "count_if(differs) AS changed_count",
+        "avg(old) AS old_avg",
     )
     return hours.where("changed_count > 0")

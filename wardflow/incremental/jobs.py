@@ -8,7 +8,7 @@ from wardflow.incremental.corrections import CurrentReadings
 from wardflow.incremental.hourly import HourlyVitals
 from wardflow.incremental.live import LiveResult
 from wardflow.plans.dataset import Dataset
-from wardflow.schemas import CHART_ROWS
+from wardflow.schemas import CHART_ROWS, STAYS
 from wardflow.sources.delimited import read_ranges
 from wardflow.sources.tables import read_table
 
@@ -42,10 +42,20 @@ def merge_corrections(
 def revise_ranges(
     spark: SparkSession, source: str, output: str, name: str, ranges: str
 ) -> DataFrame:
-    """Update hourly vitals from the source's ranges to a CSV file's; list the changed hours."""
+    """Put the ranges of a CSV file in force for stored hourly vitals; list the changed hours."""
     data = Dataset(spark, source)
-    revised = item_ranges(data.raw["d_items"], read_ranges(spark, ranges))
-    return HourlyVitals(data, output).revise_ranges(name, data.raw["chartevents"], revised)
+    revised = item_ranges(data.items(), read_ranges(spark, ranges), data.options.one_item_per_label)
+    return HourlyVitals(data, output).revise_ranges(name, revised)
+
+
+def revise_stays(
+    spark: SparkSession, source: str, output: str, name: str, stays: str | None = None
+) -> DataFrame:
+    """Put new or corrected stays (Parquet `stays`, or the source's) in force for hourly vitals."""
+    data = Dataset(spark, source)
+    vitals = HourlyVitals(data, output)
+    vitals.revise_stays(name, read_table(spark, stays, STAYS) if stays else data.stays)
+    return vitals.read()
 
 
 def _deliver(result: LiveResult, delivery: int, readings: str | None) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from wardflow.incremental.table import DeliveryTable, Layout
 from wardflow.plans.dataset import Dataset
-from wardflow.sources.workspace import materialize
+from wardflow.sources.workspace import materialize, scratch
 
 
 class LiveResult(ABC):
@@ -24,9 +24,16 @@ class LiveResult(ABC):
         self.data, self.folder = data, str(folder).rstrip("/")
         self.table = DeliveryTable(data.raw.spark, self.folder, self.layout, period)
 
-    @abstractmethod
     def apply(self, delivery: int, rows: DataFrame) -> None:
         """Work a delivery into the result, unless that was done. After a stop, apply it again."""
+        with scratch():
+            if not self.table.has(delivery):
+                self._apply(delivery, rows)
+            self.table.compact()
+
+    @abstractmethod
+    def _apply(self, delivery: int, rows: DataFrame) -> None:
+        """Add a delivery to any side tables, and last to the result's own table."""
 
     def read(self) -> DataFrame:
         """The result so far."""
@@ -35,7 +42,7 @@ class LiveResult(ABC):
     @cached_property
     def ranged_items(self) -> DataFrame:
         """The items with their ranges, resolved once for all deliveries."""
-        return materialize(self.data.ranged_items)
+        return materialize(self.data.ranged_items, lasting=True)
 
     def side_table(self, name: str, layout: Layout) -> DeliveryTable:
         """A table for what the result must remember but does not show."""

@@ -1,16 +1,18 @@
-"""A Parquet table that takes each delivery exactly once.
+"""A Parquet table that takes each delivery exactly once, at a cost that follows the delivery.
 
-Rows lie in one folder per period of time, and a delivery reads and writes only the periods that
-it touches. Files are never changed. A delivery writes new ones and then a small receipt that
-lists the table's current folders, so a stop at any earlier point leaves the table as it was.
+Files are never changed. A delivery writes its own rows, in one folder per period of time, and then
+a small receipt that lists the table's folders, so a stop at any earlier point leaves the table as
+it was. Rows of one key from several deliveries are combined when the table is read. Compaction does
+that for good, and rewrites a row only a logarithmic number of times.
 """
 
 import json
 import re
 import uuid
-from collections.abc import Callable, Collection, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from datetime import timedelta
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +28,8 @@ DEFAULT_PERIOD = 30 * DAY
 # A delivery is known by a number or a name.
 Delivery = int | str
 
-# Per period, the data folders that hold its rows.
+# Per period, the data folders that hold its rows, oldest first. A folder's name begins with its
+# level, the number of compactions that its rows have been through.
 Periods = dict[str, list[str]]
 
 
@@ -36,42 +39,48 @@ class Receipt:
 
     period_micros: int
     number: int = 0
+    delivery: str = ""
     wrote: str = ""
     periods: Periods = field(default_factory=dict)
+    notes: dict[str, str] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
 class Layout:
-    """A table's columns, its key and the never-null `time` that divides it.
+    """A table's columns, the never-null `time` that divides it and how its rows belong together.
 
-    Rows of one key must always have the same time. Only the key columns in `nullable` may be
-    null, and there null equals null.
+    `combine` reduces rows of consecutive deliveries to what one delivery of them all would hold.
+    `key` tells new rows from known ones; only its `nullable` columns may be null, and there null
+    equals null. Rows that combine or share a key have the same time. Files are sorted by time, or
+    by `order`, so that a search for known rows skips most of them.
     """
 
     schema: StructType
-    key: Sequence[str]
     time: str
+    combine: Callable[[DataFrame], DataFrame] | None = None
+    key: Sequence[str] = ()
     nullable: Sequence[str] = ()
+    order: str | None = None
 
 
 class DeliveryTable:
-    """A stored table that deliveries change key by key, for one writer at a time.
+    """A stored table that deliveries add to, for one writer at a time.
 
-    A merge rewrites whole periods, so choose `period` short enough for that to be cheap. It is at
-    least an hour, 30 days if not given, and fixed by the first delivery.
+    `period` is at least an hour, 30 days if not given, and fixed by the first delivery.
     """
 
     def __init__(
         self, spark: SparkSession, folder: str, layout: Layout, period: timedelta | None = None
     ) -> None:
         self.spark, self.folder, self.layout = spark, str(folder).rstrip("/"), layout
-        latest = self._receipt("*")
-        self.period = latest.period_micros * MICROSECOND if latest else period or DEFAULT_PERIOD
+        self._known = Receipt(micros(period or DEFAULT_PERIOD))
+        self.period = self._latest().period_micros * MICROSECOND
         if period not in (None, self.period):
             raise ValueError(f"{self.folder} was created with another period: {self.period}")
         if self.period < HOUR:
             raise ValueError(f"a period of {self.period} is shorter than an hour")
         self._period_of_row = period_number(layout.time, self.period).alias("period")
+        self._order = layout.order or layout.time
 
     def deliveries(self) -> int:
         """How many deliveries have been applied."""
@@ -79,60 +88,53 @@ class DeliveryTable:
 
     def has(self, delivery: Delivery) -> bool:
         """Whether a delivery has been applied."""
-        return self._receipt(_checked(delivery)) is not None
+        return self._receipt_of(delivery) is not None
+
+    def notes(self, after: Delivery | None = None) -> dict[str, str]:
+        """What deliveries have noted, as of now or just `after` one of them."""
+        return (self._latest() if after is None else self._receipt_of(after)).notes
 
     def read(self) -> DataFrame:
         """The rows as of the latest delivery. Later deliveries do not change the result."""
-        return self._scan(self._latest().periods)
+        return self._combined(self._latest().periods)
 
     def read_around(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of just the periods that the times of `rows` fall in."""
-        return self._scan(self._touched_by(rows, self._latest()))
+        """The stored rows in the periods of `rows` and within their range of the sort order."""
+        extent = F.collect_set(self._period_of_row), F.min(self._order), F.max(self._order)
+        touched, first, last = (part[0].as_py() for part in rows.agg(*extent).toArrow().columns)
+        periods = {p: data for p, data in self._latest().periods.items() if int(p) in touched}
+        return self._combined(periods).where(F.col(self._order).between(first, last))
 
     def written_by(self, delivery: Delivery) -> DataFrame:
         """The rows that an applied delivery wrote; after `insert_new`, those that were new."""
-        receipt = self._receipt(_checked(delivery))
+        receipt = self._receipt_of(delivery)
         periods = (period for period, data in receipt.periods.items() if receipt.wrote in data)
         return self._scan({period: [receipt.wrote] for period in periods})
 
-    def merge(
-        self, delivery: Delivery, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]
-    ) -> None:
-        """Store `changes` as they are for new keys, and `combine` them with the rows of known keys.
-
-        Other rows of the touched periods are copied over. They are not shuffled as long as the
-        delivery is small enough for Spark to broadcast its keys.
-        """
-        if self.has(delivery):
-            return
+    def append(self, delivery: Delivery, rows: DataFrame | None, /, **notes: str) -> None:
+        """Add combined rows, if any, and notes in one step. No stored row is read or rewritten."""
         before = self._latest()
-        changes, touched = self._staged(changes, before)
-        if not touched:
-            self._commit(delivery, before, self._gathered(changes))
-            return
-        stored = self._scan(touched)
-        merged = combine(concatenate(self._by_key(stored, changes, "left_semi"), changes))
-        others = self._by_key(stored, changes, "left_anti").select("*", self._period_of_row)
-        self._commit(delivery, before, concatenate(self._gathered(merged), others), touched)
+        if not self.has(delivery):
+            after = before if rows is None else self._write(before, rows, level=0)
+            self._commit(delivery, replace(after, notes=before.notes | notes))
 
     def insert_new(self, delivery: Delivery, rows: DataFrame) -> None:
-        """Add those of `rows`, one per key, whose key is not stored yet. Nothing is rewritten."""
-        if self.has(delivery):
-            return
-        before = self._latest()
-        rows, touched = self._staged(rows, before)
-        known = self._by_key(self._scan(touched), rows, "left_semi")
-        self._commit(delivery, before, self._gathered(self._by_key(rows, known, "left_anti")))
-
-    def compact(self, max_folders: int = 32) -> None:
-        """Rewrite each period that inserts have spread over more than `max_folders` folders."""
-        before = self._latest()
-        crowded = {
-            period: data for period, data in before.periods.items() if len(data) > max_folders
-        }
-        if crowded:
-            rows = self._gathered(self._scan(crowded))
-            self._commit(f"compaction-{before.number}", before, rows, crowded)
+        """Add those of `rows`, one per key, whose key is not stored yet."""
+        if self._latest().periods and not self.has(delivery):
+            rows = materialize(rows)
+            known = self._by_key(self.read_around(rows), rows, "left_semi")
+            rows = self._by_key(rows, known, "left_anti")
+        self.append(delivery, rows)
+
+    def compact(self, fan_in: int = 8) -> None:
+        """Wherever a period ends in `fan_in` folders of one level, make them one of the next."""
+        while crowded := _crowded((before := self._latest()).periods, fan_in):
+            level = min(_level(run[0]) for run in crowded.values())
+            runs = {period: run for period, run in crowded.items() if _level(run[0]) == level}
+            older = {period: before.periods[period][: -len(run)] for period, run in runs.items()}
+            without = replace(before, periods=before.periods | older)
+            after = self._write(without, self._combined(runs), level + 1)
+            self._commit(f"compaction-{before.number}", after)
 
     def unused_folders(self) -> list[str]:
         """Folders that are no longer read, for a retention job to remove between deliveries."""
@@ -141,17 +143,6 @@ class DeliveryTable:
         every = (self._path(data, period) for data in written for period in self._periods_in(data))
         return sorted(set(every) - current)
 
-    def _staged(self, rows: DataFrame, receipt: Receipt) -> tuple[DataFrame, Periods]:
-        """`rows`, computed once if they are needed again, and the stored periods they touch."""
-        if not receipt.periods:
-            return rows, {}
-        staged = materialize(rows)
-        return staged, self._touched_by(staged, receipt)
-
-    def _touched_by(self, rows: DataFrame, receipt: Receipt) -> Periods:
-        touched = {str(row.period) for row in rows.select(self._period_of_row).distinct().collect()}
-        return {period: data for period, data in receipt.periods.items() if period in touched}
-
     def _by_key(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
         keys = others.selectExpr(*(f"{name} AS _{name}" for name in self.layout.key))
         same_key = " AND ".join(
@@ -160,35 +151,58 @@ class DeliveryTable:
         )
         return rows.join(keys, F.expr(same_key), how)
 
-    def _gathered(self, rows: DataFrame) -> DataFrame:
-        """Rows brought together by period, for few files; Spark splits a period that is large."""
-        with_period = rows.select(*self.layout.schema.names, self._period_of_row)
-        return with_period.hint("rebalance", "period")
-
-    def _commit(
-        self, delivery: Delivery, before: Receipt, rows: DataFrame, replaces: Collection[str] = ()
-    ) -> None:
-        data = uuid.uuid4().hex
-        rows.write.parquet(f"{self.folder}/data/{data}", partitionBy="period")
-        periods = {
-            period: kept for period, kept in before.periods.items() if period not in replaces
-        }
-        for period in self._periods_in(data):
-            periods[period] = [*periods.get(period, []), data]
-        if self._latest() != before:
-            raise RuntimeError(f"another writer changed {self.folder} during delivery {delivery}")
-        after = Receipt(before.period_micros, before.number + 1, data, periods)
-        name = f"receipts/{after.number:010d}.{delivery}.json"
-        self._location(name).write_text(json.dumps(asdict(after)))
+    def _combined(self, periods: Periods) -> DataFrame:
+        several = {period: data for period, data in periods.items() if len(data) > 1}
+        if not (several and self.layout.combine):
+            return self._scan(periods)
+        single = self._scan({p: data for p, data in periods.items() if p not in several})
+        return concatenate(single, self.layout.combine(self._scan(several)))
+
+    def _write(self, before: Receipt, rows: DataFrame, level: int) -> Receipt:
+        """Rows are brought together by period, for few files; Spark splits a large period."""
+        data = f"{level}-{uuid.uuid4().hex}"
+        dated = rows.select(*self.layout.schema.names, self._period_of_row)
+        ordered = dated.hint("rebalance", "period").sortWithinPartitions("period", self._order)
+        ordered.write.parquet(f"{self.folder}/data/{data}", partitionBy="period")
+        added = {p: [*before.periods.get(p, []), data] for p in self._periods_in(data)}
+        return replace(before, wrote=data, periods=before.periods | added)
+
+    def _commit(self, delivery: Delivery, changed: Receipt) -> None:
+        """Write the next receipt, but first file the last one under its delivery's name."""
+        filed = self._location(f"deliveries/{changed.delivery}")
+        if changed.number and not filed.exists():
+            filed.write_text(str(changed.number))
+        after = replace(changed, number=changed.number + 1, delivery=str(delivery))
+        try:
+            self._receipt_file(after.number).write_text(json.dumps(asdict(after)))
+        except FileExistsError as error:
+            raise RuntimeError(f"another writer changed {self.folder} meanwhile") from error
 
     def _latest(self) -> Receipt:
-        return self._receipt("*") or Receipt(micros(self.period))
-
-    def _receipt(self, delivery: str) -> Receipt | None:
-        name = next(self._location(f"receipts/*.{delivery}.json").matching_names(), None)
-        if name is None:
-            return None
-        return Receipt(**json.loads(self._location(f"receipts/{name}").read_text()))
+        """Receipts are numbered without gaps, so the last is found in doubling steps, unlisted."""
+        number, step = self._known.number, 1
+        while step:
+            if self._receipt_file(number + step).exists():
+                number, step = number + step, step * 2
+            else:
+                step //= 2
+        if number != self._known.number:
+            self._known = self._receipt(number)
+        return self._known
+
+    def _receipt_of(self, delivery: Delivery) -> Receipt | None:
+        if not re.fullmatch(r"[A-Za-z0-9_-]+", str(delivery)):
+            raise ValueError(f"the name {delivery!r} may only hold letters, digits, - and _")
+        if self._latest().delivery == str(delivery):
+            return self._known
+        filed = self._location(f"deliveries/{delivery}")
+        return self._receipt(int(filed.read_text())) if filed.exists() else None
+
+    def _receipt(self, number: int) -> Receipt:
+        return Receipt(**json.loads(self._receipt_file(number).read_text()))
+
+    def _receipt_file(self, number: int) -> Location:
+        return self._location(f"receipts/{number:010d}.json")
 
     def _periods_in(self, data: str) -> list[str]:
         names = self._location(f"data/{data}/period=*").matching_names()
@@ -209,7 +223,14 @@ class DeliveryTable:
         return Location(self.spark, f"{self.folder}/{name}")
 
 
-def _checked(delivery: Delivery) -> str:
-    if not re.fullmatch(r"[A-Za-z0-9_-]+", str(delivery)):
-        raise ValueError(f"the name {delivery!r} may only hold letters, digits, - and _")
-    return str(delivery)
+def _level(data: str) -> int:
+    return int(data.partition("-")[0])
+
+
+def _newest_run(folders: list[str]) -> list[str]:
+    return list(takewhile(lambda data: _level(data) == _level(folders[-1]), reversed(folders)))
+
+
+def _crowded(periods: Periods, fan_in: int) -> Periods:
+    runs = {period: _newest_run(folders) for period, folders in periods.items()}
+    return {period: run for period, run in runs.items() if len(run) >= max(fan_in, 2)}

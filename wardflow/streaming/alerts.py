@@ -7,19 +7,22 @@ from wardflow.cleaning.readings import chart_readings
 from wardflow.functions.times import HOUR, period_number, shift
 from wardflow.incremental.live import LiveResult
 from wardflow.incremental.table import Layout
+from wardflow.operators.joins import lookup_join
 from wardflow.operators.unions import concatenate
 from wardflow.preparation.episodes import drug_episodes
 from wardflow.schemas import DOUBLE, LONG, TEXT, TIME, record
-from wardflow.sources.workspace import materialize
 from wardflow.vocabulary import ANY_VASOPRESSOR, LOW_PRESSURE, MEAN_PRESSURE
 
 # A signal is an alert, which has a pressure, or a start, which has a drug.
 SIGNAL = record(icustay_id=LONG, time=TIME, drug=TEXT)
-SIGNALS = Layout(record(SIGNAL, pressure=DOUBLE), SIGNAL.names, "time", nullable=["drug"])
-
 MATCH = record(icustay_id=LONG, charttime=TIME, drug=TEXT, starttime=TIME)
 
 
+def _lowest_pressure(rows: DataFrame) -> DataFrame:
+    keys = [name for name in rows.columns if name != "pressure"]
+    return rows.groupBy(*keys).agg(F.min("pressure").alias("pressure"))
+
+
 class PressureBeforeDrug(LiveResult):
     """Pairs of a low pressure and a drug start of the same stay at most `within` later.
 
@@ -27,17 +30,20 @@ class PressureBeforeDrug(LiveResult):
     starts are kept, so either side can arrive any time after the other.
     """
 
-    layout = Layout(record(MATCH, pressure=DOUBLE), MATCH.names, "charttime")
+    layout = Layout(record(MATCH, pressure=DOUBLE), "charttime", _lowest_pressure)
+    signal_layout = Layout(record(SIGNAL, pressure=DOUBLE), "time", _lowest_pressure)
     within = HOUR
 
-    def apply(self, delivery: int, rows: DataFrame) -> None:
+    def _apply(self, delivery: int, rows: DataFrame) -> None:
         """Store the signals of a batch and match them with all signals near them in time."""
-        signals, new = self.side_table("signals", SIGNALS), materialize(self._signals_in(rows))
-        signals.merge(delivery, new, _lowest_pressure)
+        signals = self.side_table("signals", self.signal_layout)
+        signals.append(delivery, self._signals_in(rows))
+        new = signals.written_by(delivery)
         reach = F.array(shift("time", -self.within), F.col("time"), shift("time", self.within))
         near = signals.read_around(new.select(F.explode(reach).alias("time")))
         matches = concatenate(self._match(new, near), self._match(near, new))
-        self.table.merge(delivery, _lowest_pressure(matches), _lowest_pressure)
+        self.table.append(delivery, _lowest_pressure(matches))
+        signals.compact()
 
     def _signals_in(self, rows: DataFrame) -> DataFrame:
         pressure_items = self.ranged_items.where(F.col("label") == MEAN_PRESSURE)
@@ -63,9 +69,4 @@ class PressureBeforeDrug(LiveResult):
             "drug",
         )
         follows = F.col("starttime").between(F.col("charttime"), shift("charttime", self.within))
-        return alerts.join(starts, ["icustay_id", "block"]).where(follows).drop("block")
-
-
-def _lowest_pressure(rows: DataFrame) -> DataFrame:
-    keys = [name for name in rows.columns if name != "pressure"]
-    return rows.groupBy(*keys).agg(F.min("pressure").alias("pressure"))
+        return lookup_join(alerts, starts, ["icustay_id", "block"]).where(follows).drop("block")

@@ -12,18 +12,29 @@ SERIES = record(icustay_id=LONG, intime=TIME, variable=TEXT)
 SCHEMA = record(SERIES, charttime=TIME, row_id=LONG, value=DOUBLE, replaced=FLAG)
 
 
+def _two_latest(readings: DataFrame) -> DataFrame:
+    """Of readings at one time the highest `row_id` counts. Each task passes on two per series."""
+    instants = readings.groupBy(*SERIES.names, "charttime").agg(
+        F.expr("max(row_id) AS row_id"),
+        F.expr("max_by(value, row_id) AS value"),
+        F.expr("max_by(replaced, row_id) AS replaced"),
+    )
+    recency = F.row_number().over(Window.partitionBy(*SERIES.names).orderBy(F.desc("charttime")))
+    return instants.withColumn("recency", recency).where("recency <= 2").drop("recency")
+
+
 class LatestReadings(LiveResult):
     """Keeps two readings per stay and variable, filed under the stay's `intime`.
 
     A late reading never displaces a newer one, but can become the previous one.
     """
 
-    layout = Layout(SCHEMA, ["icustay_id", "variable"], "intime")
+    layout = Layout(SCHEMA, "intime", _two_latest)
 
-    def apply(self, delivery: int, rows: DataFrame) -> None:
+    def _apply(self, delivery: int, rows: DataFrame) -> None:
         """Update the board with a batch of raw readings."""
         readings = chart_readings(rows, self.data.stays, self.ranged_items, ["intime", "row_id"])
-        self.table.merge(delivery, _two_latest(readings), _two_latest)
+        self.table.append(delivery, _two_latest(readings))
 
     def read(self) -> DataFrame:
         """One row per stay and variable, with its latest and its previous reading."""
@@ -38,14 +49,3 @@ class LatestReadings(LiveResult):
                 F.expr("if(count(*) > 1, min_by(value, charttime), NULL) AS previous_value"),
             )
         )
-
-
-def _two_latest(readings: DataFrame) -> DataFrame:
-    """Of readings at one time the highest `row_id` counts. Each task passes on two per series."""
-    instants = readings.groupBy(*SERIES.names, "charttime").agg(
-        F.expr("max(row_id) AS row_id"),
-        F.expr("max_by(value, row_id) AS value"),
-        F.expr("max_by(replaced, row_id) AS replaced"),
-    )
-    recency = F.row_number().over(Window.partitionBy(*SERIES.names).orderBy(F.desc("charttime")))
-    return instants.withColumn("recency", recency).where("recency <= 2").drop("recency")

@@ -8,26 +8,26 @@ from wardflow.incremental.table import Layout
 from wardflow.preparation.events import chart_events, lab_events
 from wardflow.schemas import EVENTS, LONG, record
 
+IDENTIFIED_EVENTS = record(record(row_id=LONG), EVENTS)
+
 
 class CleanChartEvents(LiveResult):
     """Cleaned bedside events, one per `row_id`."""
 
-    layout = Layout(record(record(row_id=LONG), EVENTS), ["row_id"], "charttime")
+    layout = Layout(IDENTIFIED_EVENTS, "charttime", key=["row_id"], order="row_id")
 
-    def apply(self, delivery: int, rows: DataFrame) -> None:
+    def _apply(self, delivery: int, rows: DataFrame) -> None:
         """Store the readings of a batch that are not stored yet."""
         events = chart_events(rows, self.data.stays, ["row_id"])
         cleaned = impute_outliers(events, self.ranged_items).distinct()
         self.table.insert_new(delivery, cleaned)
-        self.table.compact()
 
 
 class LabEvents(LiveResult):
     """Distinct lab events; a result reported again under another `row_id` adds nothing."""
 
-    layout = Layout(EVENTS, EVENTS.names, "charttime", nullable=["value", "valueuom"])
+    layout = Layout(EVENTS, "charttime", key=EVENTS.names, nullable=["value", "valueuom"])
 
-    def apply(self, delivery: int, rows: DataFrame) -> None:
+    def _apply(self, delivery: int, rows: DataFrame) -> None:
         """Store the results of a batch that are not stored yet."""
-        self.table.insert_new(delivery, lab_events(rows, self.data.stays))
-        self.table.compact()
+        self.table.insert_new(delivery, lab_events(rows, self.data.stays, self.data.lookback_hours))

@@ -2,7 +2,7 @@
 
 Rows may come days late or twice, and none may be dropped, so no watermark could ever release
 Spark's own stream state: it would hold the whole history on the executors. Each job therefore
-keeps its state in its stored table, of which a batch reads only the periods that it touches.
+keeps its state in its stored table, to which a batch appends only what it brings.
 """
 
 from dataclasses import dataclass

@@ -14,36 +14,38 @@ from wardflow.schemas import LONG, TIME, record
 STAY = record(icustay_id=LONG, intime=TIME)
 SCHEMA = record(STAY, session_start=TIME, session_end=TIME, reading_count=LONG)
 
+MAX_PAUSE = 4 * HOUR
+
+
+def _unite(pieces: DataFrame) -> DataFrame:
+    sessions = merge_intervals(
+        pieces, STAY.names, "session_start", "session_end", MAX_PAUSE, "reading_count"
+    )
+    return sessions.drop("number").withColumnRenamed("count", "reading_count")
+
 
 class ChartingSessions(LiveResult):
-    """Each stay's runs of readings at most `max_pause` apart, filed under the stay's `intime`.
+    """Each stay's runs of readings at most `MAX_PAUSE` apart, filed under the stay's `intime`.
 
     A late reading can extend a stored session or unite two.
     """
 
-    layout = Layout(SCHEMA, ["icustay_id"], "intime")
-    max_pause = 4 * HOUR
+    layout = Layout(SCHEMA, "intime", _unite)
 
-    def apply(self, delivery: int, rows: DataFrame) -> None:
+    def _apply(self, delivery: int, rows: DataFrame) -> None:
         """Update the sessions with a batch of raw readings."""
         # Readings in one block as long as the pause always share a session, so they go as one row.
         pieces = (
             join_within_stay(valid_chart_rows(rows), self.data.stays)
-            .groupBy(*STAY.names, period_number("charttime", self.max_pause).alias("block"))
+            .groupBy(*STAY.names, period_number("charttime", MAX_PAUSE).alias("block"))
             .agg(
                 F.expr("min(charttime) AS session_start"),
                 F.expr("max(charttime) AS session_end"),
                 F.expr("count(*) AS reading_count"),
             )
         )
-        self.table.merge(delivery, self._unite(pieces), self._unite)
+        self.table.append(delivery, _unite(pieces))
 
     def read(self) -> DataFrame:
         """The sessions so far."""
         return self.table.read().drop("intime")
-
-    def _unite(self, pieces: DataFrame) -> DataFrame:
-        sessions = merge_intervals(
-            pieces, STAY.names, "session_start", "session_end", self.max_pause, "reading_count"
-        )
-        return sessions.drop("number").withColumnRenamed("count", "reading_count")

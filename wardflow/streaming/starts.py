@@ -12,17 +12,17 @@ from wardflow.treatments.starts import hourly_starts
 SCHEMA = record(record(treatment=TEXT), HOURLY_STARTS)
 
 
+def _add_up(counts: DataFrame) -> DataFrame:
+    *keys, count = SCHEMA.names
+    return counts.groupBy(*keys).agg(F.sum(count).alias(count))
+
+
 class TreatmentStarts(LiveResult):
     """Starts per treatment, stay and clock hour. Its feed is `as_treatments` of the two streams."""
 
-    layout = Layout(SCHEMA, ["treatment", "icustay_id", "windowstart"], "windowstart")
+    layout = Layout(SCHEMA, "windowstart", _add_up)
 
-    def apply(self, delivery: int, rows: DataFrame) -> None:
+    def _apply(self, delivery: int, rows: DataFrame) -> None:
         """Count the episodes of a batch in the hours of their starts."""
         counts = hourly_starts(treatment_episodes(rows, self.data.stays), ["treatment"])
-        self.table.merge(delivery, counts, _add_up)
-
-
-def _add_up(counts: DataFrame) -> DataFrame:
-    *keys, count = SCHEMA.names
-    return counts.groupBy(*keys).agg(F.sum(count).alias(count))
+        self.table.append(delivery, counts)
