@@ -1,27 +1,41 @@
 """What the plans must look like for the jobs to hold up on a cluster."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparison import assert_matches_sql, rows_of
+from tests.comparison import assert_matches_sql, assert_rows, rows_of
 from tests.frames import physical_plan, settings
 from wardflow.catalog import all_jobs
 from wardflow.definitions import definition
+from wardflow.plans.dataset import Dataset
 from wardflow.plans.jobs import prepare_stay_tables
 from wardflow.series import hourly, irregular
 from wardflow.sources.raw import RawTables
 from wardflow.sources.tables import publish_table
 from wardflow.treatments.courses import treatment_courses
+from wardflow.vocabulary import DRUG_LISTS, VENTILATION
 
 JOBS = all_jobs()
+RAW_RECORDS = "chartevents|labevents|noteevents|diagnoses_icd|_durations|d_items"
 
 
 def scans_of(plan: str, table: str) -> list[str]:
     return [line for line in plan.splitlines() if "FileScan" in line and f"/{table}" in line]
 
 
+def shuffles_above(plan: str, scan: str) -> list[str]:
+    """The first key of each shuffle that the rows of a scan pass through, in their order."""
+    depth, keys = len(scan), []
+    for line in reversed(plan[: plan.rindex(scan) + len(scan)].splitlines()):
+        if (indent := re.match(r"[ :+-]*", line).end()) < depth:
+            depth = indent
+            keys += re.findall(r"Exchange hashpartitioning\((\w+)", line)
+    return keys
+
+
 @pytest.fixture(scope="module")
 def prepared(spark, awkward, tmp_path_factory) -> str:
     folder = str(tmp_path_factory.mktemp("prepared"))
@@ -41,10 +55,9 @@ def test_hourly_vitals_scan_the_readings_once_and_shuffle_only_partial_sums(spar
 @pytest.mark.usefixtures("at_scale")
 def test_hourly_vitals_reuse_the_partitioning_of_the_join(spark, awkward):
     plan = physical_plan(JOBS["hourly_vitals"](spark, awkward))
-    hot, _ = scans_of(plan, "chartevents")
-    above_the_join = plan[plan.index("partial_sum", plan.index(hot)) : plan.index("SortMergeJoin")]
-    assert "Exchange" not in above_the_join
-    assert plan.count("Exchange hashpartitioning(subject_id") == 1
+    (scan,) = scans_of(plan, "chartevents")
+    assert shuffles_above(plan, scan) == ["icustay_id"]
+    assert "Exchange" not in plan[: plan.index("SortMergeJoin")]
 
 
 @pytest.mark.usefixtures("either_size")
@@ -54,11 +67,28 @@ def test_a_choice_of_items_reaches_the_scan(spark, awkward):
 
 
 @pytest.mark.usefixtures("at_scale")
-def test_the_readings_of_a_hot_stay_are_joined_where_they_are_read(spark, awkward):
-    plan = physical_plan(JOBS["clean_chart_events"](spark, awkward))
-    hot, others = scans_of(plan, "chartevents")
-    assert ", EqualTo(icustay_id,1000)" in hot and "Not(EqualTo(icustay_id,1000))" in others
-    assert "Exchange" not in plan[: plan.index(hot)]
+@pytest.mark.parametrize("name", ["clean_chart_events", "hourly_vitals"])
+def test_the_readings_are_scanned_once_and_a_hot_stay_is_spread_over_tasks(spark, awkward, name):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        result = JOBS[name](spark, awkward)
+        (scan,) = scans_of(physical_plan(result), "chartevents")
+        placed = rows_of(result.select("icustay_id", F.spark_partition_id()))
+    tasks = Counter(task for stay, task in placed if stay == 1000)
+    assert "storetime" not in scan
+    assert max(tasks.values()) < tasks.total() / 2
+
+
+@pytest.mark.usefixtures("at_scale")
+def test_rolling_vitals_shuffle_the_readings_of_ordinary_stays_once(spark, awkward):
+    plan = physical_plan(JOBS["rolling_vitals"](spark, awkward))
+    assert shuffles_above(plan, scans_of(plan, "chartevents")[-1]) == ["icustay_id"]
+
+
+@pytest.mark.usefixtures("at_scale")
+def test_readings_meet_their_ventilation_in_the_stay_join(spark, awkward):
+    plan = physical_plan(JOBS["readings_by_ventilation"](spark, awkward))
+    (scan,) = scans_of(plan, "chartevents")
+    assert shuffles_above(plan, scan) == ["icustay_id", "variable", "variable"]
 
 
 @pytest.mark.parametrize(
@@ -71,15 +101,32 @@ def test_typed_values_are_parsed_once_per_scan(spark, awkward, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["hourly_vitals", "events_for_items", "cohort_hourly_vitals", "first_day_summary"]
+    "name",
+    [
+        "hourly_vitals",
+        "events_for_items",
+        "cohort_hourly_vitals",
+        "first_day_summary",
+        "hourly_ventilation_starts",
+        "ventilation_onset_curve",
+    ],
 )
-def test_jobs_on_a_prepared_folder_do_not_touch_the_raw_events(spark, awkward, prepared, name):
+def test_jobs_on_a_prepared_folder_do_not_touch_the_raw_records(spark, awkward, prepared, name):
     result = JOBS[name](spark, prepared)
     plan = physical_plan(result)
-    assert not scans_of(plan, "chartevents") and not scans_of(plan, "labevents")
+    assert not re.search(RAW_RECORDS, plan)
     assert_matches_sql(result, awkward, definition(name))
 
 
+@pytest.mark.parametrize("stage", ["treatment_episodes", "stay_notes", "diagnosis_codes"])
+def test_stored_episodes_notes_and_codes_serve_a_cohort(spark, awkward, prepared, stage):
+    stored, raw = (getattr(Dataset(spark, s).for_cohort(), stage)() for s in (prepared, awkward))
+    if "treatment" in raw.columns:
+        raw = raw.where(F.col("treatment").isin(*DRUG_LISTS, VENTILATION))
+    assert not re.search(RAW_RECORDS, physical_plan(stored))
+    assert_rows(stored, rows_of(raw))
+
+
 def test_a_job_that_needs_more_than_was_prepared_goes_back_to_the_raw_rows(
     spark, awkward, prepared
 ):

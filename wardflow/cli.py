@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.catalog import AREAS, all_jobs, jobs_of
 from wardflow.cohorts.selection import Criteria
+from wardflow.plans.dataset import Source
 from wardflow.plans.jobs import full_extract_run, prepare_stay_tables
 from wardflow.session import build_session
 from wardflow.sources.binding import SchemaError
@@ -39,18 +40,19 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _list(_: argparse.Namespace) -> None:
-    for area in (*AREAS, "incremental", "streaming"):
+    for area in (*AREAS, "studies", "incremental", "streaming"):
         print(area)
         for name, job in jobs_of(area).items():
             print(f"  {name:<30}{inspect.getdoc(job).splitlines()[0]}")
 
 
 def _prepare(options: argparse.Namespace) -> None:
-    _show(prepare_stay_tables(_session(options), options.source, options.output))
+    _show(prepare_stay_tables(_session(options), _source(options), options.output))
 
 
 def _extract(options: argparse.Namespace) -> None:
-    _show(full_extract_run(_session(options), options.source, options.output, **_criteria(options)))
+    spark, source = _session(options), _source(options)
+    _show(full_extract_run(spark, source, options.output, **_criteria(options)))
 
 
 def _run(options: argparse.Namespace) -> None:
@@ -64,7 +66,7 @@ def _run(options: argparse.Namespace) -> None:
         signature.bind(None, options.source, **arguments)
     except TypeError as error:
         raise UsageError(f"{options.job}: {error}") from error
-    result = job(_session(options), options.source, **arguments)
+    result = job(_session(options), _source(options), **arguments)
     if stores_itself:
         _show(result)
     else:
@@ -81,17 +83,21 @@ def _stream(options: argparse.Namespace) -> None:
     every = timedelta(seconds=options.every) if options.every else None
     period = timedelta(days=options.period_days) if options.period_days else None
     run = StreamRun(options.feeds, options.output, options.files_per_batch, every, period)
-    jobs_of("streaming")[options.job](_session(options), options.source, run)
+    jobs_of("streaming")[options.job](_session(options), _source(options), run)
 
 
 def _batch_jobs() -> dict:
-    return all_jobs() | jobs_of("incremental")
+    return all_jobs() | jobs_of("studies") | jobs_of("incremental")
 
 
 def _session(options: argparse.Namespace) -> SparkSession:
     return SparkSession.getActiveSession() or build_session(options.master)
 
 
+def _source(options: argparse.Namespace) -> Source:
+    return Source(options.source, *(getattr(options, field.name) for field in fields(Source)[1:]))
+
+
 def _criteria(options: argparse.Namespace) -> dict[str, Criteria]:
     given = {field.name: getattr(options, field.name) for field in fields(Criteria)}
     changed = {name: value for name, value in given.items() if value is not None}
@@ -140,6 +146,14 @@ def _parser() -> argparse.ArgumentParser:
         cohort.add_argument(
             flag, type=field.type, help=f"cohort criterion (default {field.default})"
         )
+    choices = argparse.ArgumentParser(add_help=False)
+    choices.add_argument("--static-table", help="ready-made table to select cohorts from")
+    choices.add_argument("--lookback-hours", type=float, help="reach of a stay for earlier labs")
+    for flag, purpose in (
+        ("--one-item-per-label", "clean only the highest item of each label"),
+        ("--keep-unitless", "keep readings without a unit in hourly results"),
+    ):
+        choices.add_argument(flag, action="store_true", help=purpose)
     target = argparse.ArgumentParser(add_help=False)
     target.add_argument("--output", help="where to store the result; without it, show a few rows")
     target.add_argument(
@@ -148,15 +162,15 @@ def _parser() -> argparse.ArgumentParser:
     source_help = "folder of raw tables, or catalog:DATABASE"
 
     command("list", _list, "list the jobs")
-    prepare = command("prepare", _prepare, "store the sixteen prepared tables")
+    prepare = command("prepare", _prepare, "store the sixteen prepared tables", choices)
     extract = command(
-        "extract", _extract, "store the cohort, cleaned readings and hourly data", cohort
+        "extract", _extract, "store the cohort, cleaned readings and hourly data", cohort, choices
     )
     for whole_run in (prepare, extract):
         whole_run.add_argument("source", help=source_help)
         whole_run.add_argument("output", help="folder of the run; name it again to resume")
 
-    run = command("run", _run, "run one job", cohort, target)
+    run = command("run", _run, "run one job", cohort, choices, target)
     run.add_argument("job", choices=_batch_jobs(), metavar="job")
     run.add_argument("source", help=source_help)
     run.add_argument("--set", type=_assignment, action="append", default=[], metavar="NAME=VALUE")
@@ -165,7 +179,7 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("statement")
     sql.add_argument("--view", type=_assignment, action="append", default=[], metavar="NAME=PATH")
 
-    stream = command("stream", _stream, "keep a table current from arriving files")
+    stream = command("stream", _stream, "keep a table current from arriving files", choices)
     stream.add_argument("job", choices=jobs_of("streaming"), metavar="job")
     stream.add_argument("source", help=source_help)
     stream.add_argument("feeds", help="folder with a subfolder of arriving files per raw table")

@@ -1,13 +1,25 @@
 """Jobs that turn cleaned readings into time series and summaries."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardflow import vocabulary
 from wardflow.cleaning.outliers import impute_outliers
 from wardflow.cohorts.selection import STUDY_CRITERIA, Criteria
 from wardflow.plans.dataset import Dataset
-from wardflow.series import correlation, findings, hourly, irregular, stay_hours
+from wardflow.series import (
+    correlation,
+    findings,
+    hourly,
+    irregular,
+    organ_scores,
+    stay_hours,
+    timeline,
+)
 from wardflow.sources.tables import save_table
+from wardflow.sources.workspace import materialize
+from wardflow.treatments.courses import treatment_courses
 
 WIDE_VARIABLES = {
     "pulse": vocabulary.PULSE,
@@ -40,7 +52,8 @@ def cohort_hourly_vitals(
 def hourly_labs(spark: SparkSession, source: str) -> DataFrame:
     """Clean lab results and aggregate them per stay, item and clock hour."""
     data = Dataset(spark, source)
-    return hourly.hourly_values(impute_outliers(data.lab_events(), data.ranged_items))
+    cleaned = impute_outliers(data.lab_events(), data.ranged_items)
+    return hourly.hourly_values(cleaned, data.options.keep_unitless)
 
 
 def stay_hour_variables(
@@ -95,7 +108,8 @@ def variable_correlations(
 
 def rolling_vitals(spark: SparkSession, source: str) -> DataFrame:
     """Give every bedside measurement time its trailing six-hour count, mean, low and high."""
-    return irregular.rolling_statistics(Dataset(spark, source).chart_readings())
+    in_place = partial(irregular.rolling_statistics, small_stays=True)
+    return Dataset(spark, source).per_stay(irregular.rolling_statistics, if_gathered=in_place)
 
 
 def time_weighted_means(spark: SparkSession, source: str) -> DataFrame:
@@ -120,3 +134,25 @@ def creatinine_rise(spark: SparkSession, source: str) -> DataFrame:
     """Detect the first sign of kidney injury per stay: a creatinine rise of 0.3 within 48 hours."""
     results = Dataset(spark, source).for_variables(vocabulary.CREATININE).lab_readings()
     return findings.first_rise(results.where("NOT replaced"))
+
+
+def daily_organ_scores(
+    spark: SparkSession, source: str, criteria: Criteria = STUDY_CRITERIA
+) -> DataFrame:
+    """Score the failure of six organ systems for every cohort stay and day."""
+    data = Dataset(spark, source).for_cohort(criteria)
+    gases = (vocabulary.OXYGEN_TENSION, vocabulary.OXYGEN_SHARE)
+    of_gases = materialize(data.for_variables(*gases).readings(["intime"]).distinct())
+    ratios = organ_scores.oxygen_ratios(*(of_gases[of_gases.variable == gas] for gas in gases))
+    readings = data.for_variables(*organ_scores.MEASURED).readings(["intime"])
+    return organ_scores.daily_scores(data.stays, readings, ratios, data.time_on_treatment())
+
+
+def subject_timeline(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Store each subject's admissions, stays, readings and treatments as one numbered sequence."""
+    data = Dataset(spark, source)
+    with_owner = data.stays.selectExpr("*", "struct(subject_id, hadm_id) AS owner")
+    readings = data.with_stays(with_owner).readings(["owner"]).select("*", "owner.*")
+    courses = treatment_courses(data.treatment_episodes())
+    events = timeline.subject_events(data.raw["admissions"], data.stays, readings, courses)
+    return save_table(timeline.numbered(materialize(events)), output)

@@ -1,7 +1,7 @@
 """A folder of outputs that a stopped run can come back to."""
 
 import json
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +25,16 @@ def run_settings(spark: SparkSession, folder: str) -> dict | None:
     return json.loads(record.read_text()) if record.exists() else None
 
 
+def finished_outputs(spark: SparkSession, folder: str) -> dict[str, str]:
+    """The names of the outputs in a folder, each with its format: "parquet" or "csv"."""
+
+    def matches(pattern: str) -> Iterator[str]:
+        return Location(spark, f"{folder}/{pattern}").matching_names()
+
+    names = sorted(matches("[^_.]*"))
+    return {name: "csv" if any(matches(f"{name}/*.csv")) else "parquet" for name in names}
+
+
 class OutputFolder:
     """Outputs by name, each written once. An output that exists is complete and is only read.
 

@@ -28,6 +28,11 @@ OXIMETRY = "Pulse oximetry"
 TEMPERATURE = "Body temperature"
 LACTATE = "Serum lactate"
 CREATININE = "Serum creatinine"
+THROMBOCYTES = "Thrombocyte count"
+BILE_PIGMENT = "Bile pigment"
+ALERTNESS = "Alertness score"
+OXYGEN_TENSION = "Arterial O₂ tension"
+OXYGEN_SHARE = "Oxygen share"
 
 # Mean arterial pressure, in mmHg, below which a reading counts as low.
 LOW_PRESSURE = 65.0
