@@ -37,7 +37,8 @@ CLASHING = """row document size key hash digest node _salt _word spans Score kep
 def prose(seed: int, words: int, lang: str = "aa") -> str:
     """Random words of an invented language."""
     draw = random.Random(seed)
-    return " ".join("".join(draw.choices(SYLLABLES[lang], k=draw.randint(1, 4))) for _ in range(words))
+    syllables = (draw.choices(SYLLABLES[lang], k=draw.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, syllables))
 
 
 def odd_rows() -> list[tuple]:

@@ -26,9 +26,7 @@ def matches_of(text: str | None, items: set[tuple], window: int) -> list[tuple]:
         item = words_of(item_text)
         starts = ((i, j) for j, word in enumerate(item) for i, w in enumerate(own) if w == word)
         for i, j in starts:
-            length = 0
-            while i + length < len(own) and own[i + length : i + length + 1] == item[j + length :][:1]:
-                length += 1
+            length = max(n for n in range(len(item) - j + 1) if own[i : i + n] == item[j : j + n])
             if length >= min(window, len(item)) and not (i and j and own[i - 1] == item[j - 1]):
                 found.append((i, length, item_id, j))
     return sorted(found, key=lambda match: (*match[:2], match[2] or "", match[3]))
@@ -48,8 +46,7 @@ def test_every_maximal_match_is_found_with_its_place(spark, block_bytes):
     draw = random.Random(5)
 
     def text(words: int) -> str:
-        parts = (draw.choice(["a", "A", "b", "é", "É"]) + draw.choice(" _-\n") for _ in range(words))
-        return "".join(parts)
+        return "".join(draw.choice("aAbéÉ") + draw.choice(" _-\n") for _ in range(words))
 
     rows = [(n, text(n % 40)) for n in range(80)] + [(80, "a " * 300)] + odd_rows()
     items = [(str(n), text(n)) for n in (2, 3, 4, 9, 14, 20)]

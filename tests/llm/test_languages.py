@@ -88,5 +88,5 @@ def test_held_out_documents_are_recognised_and_teach_nothing(spark, samples, tmp
     held_out = jobs.language_id(spark, folder).join(truth, "doc_id").where("held_out").toPandas()
     assert len(held_out) > 250
     assert (held_out.lang == held_out.lang_pred).mean() >= 0.98
-    secret = [(int(held_out.doc_id[0]), "abc", "xx")]
-    assert jobs.language_id(spark, write_corpus(tmp_path, documents=secret)).first().lang_pred == "und"
+    all_held_out = write_corpus(tmp_path, documents=[(int(held_out.doc_id[0]), "abc", "xx")])
+    assert jobs.language_id(spark, all_held_out).first().lang_pred == "und"

@@ -1,4 +1,4 @@
-"""The fuzzy lexicon, context and accuracy. All insults and misspellings are made up for the test."""
+"""The fuzzy lexicon, context and accuracy. Insults and misspellings are made up for the test."""
 
 import random
 
@@ -30,7 +30,7 @@ NO_ABUSE = [
 
 
 def flagged(model, docs) -> set:
-    return {doc_id for (doc_id,) in rows_of(model.score(docs).where("score >= 0.7").select("doc_id"))}
+    return {row.doc_id for row in model.score(docs).where("score >= 0.7").collect()}
 
 
 @pytest.mark.parametrize("max_edits", [0, 1, 2])
@@ -55,7 +55,8 @@ def test_without_labels_the_seeds_tell_abuse_from_quotation(spark):
     model = learn_toxicity(documents(spark, []), frame(spark, TABLES["labels"], []))
     docs = documents(spark, [*enumerate(ABUSE + NO_ABUSE), *odd_rows()])
     assert flagged(model, docs) == set(range(len(ABUSE)))
-    assert_rows(model.score(docs).selectExpr("row", "score BETWEEN 0 AND 1").distinct(), [("row", True)])
+    in_range = model.score(docs).selectExpr("row", "score BETWEEN 0 AND 1")
+    assert_rows(in_range.distinct(), [("row", True)])
     assert model.score(documents(spark, [])).collect() == []
 
 
@@ -66,7 +67,8 @@ def test_new_terms_are_learned_from_odd_labels_and_found_in_new_forms(spark):
     rows = [(n, text(n, "zyxwort", f"grum{n}x") if n < 40 else text(n)) for n in range(300)]
     labels = [(n, int(n < 40)) for n in range(300)]
     labels += [(0, 0), (1, 1), (50, None), (None, 1), (777, 1), (900, 0), (904, 0), (908, 0)]
-    model = learn_toxicity(documents(spark, rows + odd_rows()), frame(spark, TABLES["labels"], labels))
+    docs = documents(spark, rows + odd_rows())
+    model = learn_toxicity(docs, frame(spark, TABLES["labels"], labels))
     unseen = [text(500, "zyxwort", "grumble"), text(501, "zyxvort", "zyxwor", "Grumpy"), text(502)]
     assert flagged(model, documents(spark, enumerate(unseen))) == {0, 1}
 

@@ -73,15 +73,16 @@ class Lexicon:
     def _letter_places(self, words: pa.Array) -> tuple[np.ndarray, dict[str, np.ndarray]]:
         """Each word's length, and for each letter a vector with a bit after each place it has."""
         lengths = pc.utf8_length(words).to_numpy().astype(np.int64)
-        joined = "".join(words.to_numpy(zero_copy_only=False))
-        codes, starts = np.frombuffer(joined.encode("utf-32-le"), "<u4"), np.cumsum(lengths) - lengths
+        joined = "".join(words.to_numpy(zero_copy_only=False)).encode("utf-32-le")
+        codes, starts = np.frombuffer(joined, "<u4"), np.cumsum(lengths) - lengths
         rows = np.zeros(0x110000, np.int32)
         rows[[ord(letter) for letter in self.letters]] = np.arange(len(self.letters)) + 1
         places = np.zeros((len(self.letters) + 1, len(words)), np.uint32)
         for place in range(MAX_TERM_LETTERS + MAX_EDITS):
             longer = np.flatnonzero(lengths > place)
             places[rows[codes[starts[longer] + place]], longer] |= np.uint32(2 << place)
-        return np.minimum(lengths, 32), {letter: places[rows[ord(letter)]] for letter in self.letters}
+        by_letter = {letter: places[rows[ord(letter)]] for letter in self.letters}
+        return np.minimum(lengths, 32), by_letter
 
 
 def _step(state: list[np.ndarray], places: np.ndarray) -> list[np.ndarray]:

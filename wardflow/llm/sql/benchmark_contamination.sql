@@ -13,7 +13,8 @@ WITH texts AS (
                      FOR i IN range(1, len(words) - width + 2)] AS phrases
           FROM texts, widths WHERE NOT is_item OR width = least(len(words), 10))
 ), hits AS (
-    SELECT own.id, item.id::VARCHAR AS item, unnest(range(own.start, own.start + own.width)) AS place
+    SELECT own.id, item.id::VARCHAR AS item,
+           unnest(range(own.start, own.start + own.width)) AS place
     FROM runs own JOIN runs item USING (phrase) WHERE item.is_item AND NOT own.is_item
 )
 SELECT id AS doc_id, n_words, count(DISTINCT place) AS n_hit, count(DISTINCT item) AS n_items,

@@ -154,7 +154,7 @@ def _telling_terms(words: DataFrame) -> DataFrame:
 
 def _strengths(terms: DataFrame, counts: str, most: int) -> dict[str, float]:
     """How surely each of the best terms marks a toxic text. A stem must beat its extensions."""
-    named = terms.selectExpr("term", f"{counts}toxic", f"{counts}clean", f"{counts}log_odds AS odds")
+    named = terms.selectExpr("term", f"{counts}toxic", f"{counts}clean", f"{counts}log_odds odds")
     strengths, beaten = {}, set()
     best_first = [F.desc("odds"), F.col("term").endswith(STEM_MARK), F.desc("term")]
     for term, toxic, clean, log_odds in named.where("odds > 0").orderBy(best_first).take(most):
