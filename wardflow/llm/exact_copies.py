@@ -1,7 +1,7 @@
 """Exact deduplication by two-pass Bloom filtering, in DataFrame operations alone.
 
-The first pass reduces each text to its Bloom signature, a word number and four bits, and sets the
-signatures that it sees twice in a filter. The second pass probes that filter. A row that misses is
+The first pass reduces each text to a fingerprint, and sets in a Bloom filter the signatures (a word
+number and four bits) that it sees twice. The second pass probes that filter. A row that misses is
 certainly unique and leaves in the task that read it. Only the possible repeats are shuffled and
 compared by SHA-256, so a false positive costs time but never changes the result.
 """
@@ -31,9 +31,12 @@ def mark_copies(
     """
     text = whole_text(text_column)
     rows = boxed(documents, id=F.col(id_column), hash=F.xxhash64(text), digest=F.sha2(text, 256))
-    words = words_for(documents.count() // 2, max_words=max_filter_words)
-    suspects, unique = _seen_twice(rows, words).split(rows, "hash")
-    groups = suspects.groupBy("digest").agg(F.max("id").alias("keep_id"), F.expr("count(*) size"))
+    fingerprints = materialize(rows.drop("row"))
+    repeats = _seen_twice(fingerprints, max_filter_words)
+    possible, _ = repeats.split(fingerprints, "hash")
+    groups = possible.groupBy("digest").agg(F.max("id").alias("keep_id"), F.expr("count(*) size"))
+
+    suspects, unique = repeats.split(rows, "hash")
     compared = join_groups(suspects, materialize(groups), "digest", spread="id")
     passed = unique.withColumns({"keep_id": F.col("id"), "size": F.lit(1).cast("long")})
     return unboxed(
@@ -45,7 +48,8 @@ def mark_copies(
     )
 
 
-def _seen_twice(rows: DataFrame, words: int) -> BloomFilter:
-    signatures = rows.select(*signature(F.col("hash"), words)).toDF("word", "bits")
+def _seen_twice(fingerprints: DataFrame, max_words: int) -> BloomFilter:
+    words = words_for(fingerprints.count() // 2, max_words=max_words)
+    signatures = fingerprints.select(*signature(F.col("hash"), words)).toDF("word", "bits")
     repeated = signatures.groupBy("word", "bits").count().where("count > 1")
     return BloomFilter.of_signatures(materialize(repeated), words)

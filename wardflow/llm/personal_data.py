@@ -5,7 +5,7 @@ the whole corpus. Expectation-maximisation estimates from their agreement how re
 is (Dawid and Skene, 1979), and the resulting soft labels train a span classifier that also sees the
 span's kind and shape (Ratner et al., "Data Programming", 2016).
 
-Only the table of patterns reaches the driver. Its size depends on the labelers, not on the corpus.
+Only the table of patterns is collected. Its size depends on the labelers, not on the corpus.
 """
 
 from collections.abc import Sequence
