@@ -8,32 +8,35 @@ chain, and no task ever holds a whole component or all neighbours of a node.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardflow.operators.joins import lookup_join
 from wardflow.sources.workspace import materialize
 
 
 def connected_components(edges: DataFrame, one: str, other: str) -> DataFrame:
-    """Map each `node` to the `root` of its component, the least node. Roots have no row."""
+    """Map each `node` to the `root` of its component, the least node. Roots have no row.
+
+    `edges` is read several times and should be stored.
+    """
     graph = edges.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
-    while True:
-        graph = materialize(_small_star(_large_star(graph)))
-        if _is_all_stars(graph):
-            return graph
+    while not _is_all_stars(graph):
+        graph = materialize(_small_star(materialize(_large_star(graph))))
+    return graph
 
 
-def _least_neighbours(graph: DataFrame) -> DataFrame:
-    return graph.groupBy(F.col("node").alias("centre")).agg(F.min("root").alias("least"))
+def _least_neighbours(graph: DataFrame, key: str) -> DataFrame:
+    return graph.groupBy("node").agg(F.min("root")).toDF(key, "least")
 
 
 def _large_star(graph: DataFrame) -> DataFrame:
     """Link the greater neighbours of each node to the least of it and its neighbours."""
-    relinked = graph.join(_least_neighbours(graph), F.expr("root = centre"), "left")
+    relinked = lookup_join(graph, _least_neighbours(graph, "root"), ["root"], "left")
     return relinked.selectExpr("node", "coalesce(least, root) AS root")
 
 
 def _small_star(graph: DataFrame) -> DataFrame:
     """Link each node and its lesser neighbours to the least of them."""
     return (
-        graph.join(_least_neighbours(graph), F.expr("node = centre"))
+        lookup_join(graph, _least_neighbours(graph, "node"), ["node"])
         .selectExpr("explode(array(node, root)) AS node", "least AS root")
         .where("node <> root")
         .distinct()
