@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
 from wardflow.schemas import TIME
@@ -76,7 +77,9 @@ def publish_table(frame: DataFrame, name: str, stay_buckets: int | None = None)
     """
     writer = frame.write
     if stay_buckets:
-        by_stay = frame.repartition(stay_buckets, "icustay_id")
-        writer = by_stay.write.bucketBy(stay_buckets, "icustay_id").sortBy("icustay_id")
+        bucket = F.pmod(F.hash("icustay_id"), F.lit(stay_buckets))
+        # Rebalancing gives a bucket one file, but lets many tasks write that of a very large stay.
+        by_bucket = frame.withColumn("_bucket", bucket).hint("rebalance", "_bucket").drop("_bucket")
+        writer = by_bucket.write.bucketBy(stay_buckets, "icustay_id").sortBy("icustay_id")
     writer.saveAsTable(name, format="parquet")
     return frame.sparkSession.table(name)
