@@ -153,14 +153,19 @@ def _telling_terms(words: DataFrame) -> DataFrame:
 
 
 def _strengths(terms: DataFrame, counts: str, most: int) -> dict[str, float]:
-    """How surely each of the best terms marks a toxic text. A stem must beat its extensions."""
+    """How surely each of the best terms marks a toxic text.
+
+    A stem is left out if a longer term has better evidence, and a term if its stem is as strong.
+    """
     named = terms.selectExpr("term", f"{counts}toxic", f"{counts}clean", f"{counts}log_odds odds")
     strengths, beaten = {}, set()
     best_first = [F.desc("odds"), F.col("term").endswith(STEM_MARK), F.desc("term")]
     for term, toxic, clean, log_odds in named.where("odds > 0").orderBy(best_first).take(most):
-        if term not in beaten:
-            strengths[term] = sigmoid(log_odds) * toxic / (toxic + clean + 1)
-        beaten.update(term[:letters] + STEM_MARK for letters in _STEM_LETTERS)
+        strength = sigmoid(log_odds) * toxic / (toxic + clean + 1)
+        stems = [term[:letters] + STEM_MARK for letters in _STEM_LETTERS]
+        if term not in beaten and all(strength > strengths.get(stem, 0) for stem in stems):
+            strengths[term] = strength
+        beaten.update(stems)
     return strengths
 
 
