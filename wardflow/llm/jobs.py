@@ -8,7 +8,7 @@ from wardflow.llm.exact_copies import mark_copies
 from wardflow.llm.languages import learn_languages
 from wardflow.llm.minhash import Similarity
 from wardflow.llm.near_copies import near_copy_groups
-from wardflow.llm.packing import pack_pieces
+from wardflow.llm.packing import assemble_sequences, pack_pieces
 from wardflow.llm.personal_data import learn_span_classifier
 from wardflow.llm.personal_spans import VERIFIED
 from wardflow.llm.pieces import cut_pieces
@@ -16,6 +16,11 @@ from wardflow.llm.repeated_lines import remove_repeated_lines
 from wardflow.llm.token_counts import count_tokens
 from wardflow.llm.toxicity import learn_toxicity
 
+# How documents are packed: the tokenizer, the id that ends each one and the length of a sequence.
+PACKING_TOKENIZER = "byte_bpe_50k.json"
+END_ID = 2
+SEQUENCE_TOKENS = 1024
+
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of a corpus folder."""
@@ -68,9 +73,9 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
 def packing_plan(
     documents: DataFrame,
-    tokenizer: str = "byte_bpe_50k.json",
-    end_id: int = 2,
-    capacity: int = 1024,
+    tokenizer: str = PACKING_TOKENIZER,
+    end_id: int = END_ID,
+    capacity: int = SEQUENCE_TOKENS,
 ) -> DataFrame:
     """The sequence and offset of each piece of each document, with a checksum of its ids."""
     pieces = cut_pieces(documents, tokenizer, end_id, capacity)
@@ -82,6 +87,12 @@ def best_fit_packing(spark: SparkSession, folder: str) -> DataFrame:
     return packing_plan(_texts(spark, folder))
 
 
+def training_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into sequences, with the token ids themselves."""
+    pieces = cut_pieces(_texts(spark, folder), PACKING_TOKENIZER, END_ID, SEQUENCE_TOKENS)
+    return assemble_sequences(pack_pieces(pieces, SEQUENCE_TOKENS))
+
+
 def benchmark_contamination(spark: SparkSession, folder: str, window: int = 10) -> DataFrame:
     """How many words of each document repeat a benchmark item, and a digest of those items."""
     benchmark = read_corpus_table(spark, folder, "benchmark")
