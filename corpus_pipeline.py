@@ -14,7 +14,7 @@ from wardflow.llm.jobs import packing_plan, read_corpus_table
 from wardflow.llm.languages import UNDETERMINED, learn_languages
 from wardflow.llm.near_copies import drop_near_copies
 from wardflow.llm.repeated_lines import remove_repeated_lines
-from wardflow.sources.workspace import materialize
+from wardflow.sources.workspace import materialize, scratch
 
 MIN_LANGUAGE_SCORE = 0.5
 # A text that no language's model can compress at all is in none of them.
@@ -78,5 +78,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to `documents`, each reading its predecessor's result from Parquet."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        with scratch():
+            docs = materialize(stage(spark, docs, sf_dir), lasting=True)
     return docs
