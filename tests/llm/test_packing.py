@@ -67,8 +67,8 @@ def test_the_bound_sees_more_than_the_total_and_items_take_the_tightest_bin():
 @pytest.mark.parametrize("name", [BYTE_LEVEL, "word_bpe_49k.json"])
 def test_pieces_hold_the_ids_of_the_whole_text(spark, name):
     draw = random.Random(3)
-    bits = [*"   \n\t \u0085 　\x1fa1é.'中😀", "'s", "the", "<|endoftext|>"]
-    rows = [(n, "".join(draw.choices(bits, k=n % 60))) for n in range(300)] + odd_rows()
+    bits = [*"   \n\t \u0085 　\x1fa1é.'中😀", "'s", "the", "\n", ",", "ßŉ", "<|endoftext|>"]
+    rows = [(n, "".join(draw.choices(bits, k=n % 60))) for n in range(1000)] + odd_rows()
     assert_rows(cut_pieces(documents(spark, rows), name, 2, 16), expected_pieces(rows, name, 16))
 
 

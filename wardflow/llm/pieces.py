@@ -1,21 +1,30 @@
 """Turning documents into pieces of token ids that fit a training sequence."""
 
 import json
-from itertools import chain
+import re
+import string
+import struct
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import Model
 
 from wardflow.llm.frames import grouped, per_text, records
 from wardflow.llm.vocabularies import WordVocabulary, vocabulary_path
 from wardflow.llm.words import SPACE, bounds_of, cut_bytes, spans, utf8_bytes
 
 ID_TYPE = np.dtype("<u4")
-_REMEMBERED_WORDS = 500_000
-_WORDS_PER_CALL = 1024
+_REMEMBERED_WORDS, _REMEMBERED_BYTES = 500_000, 64
+_STOPS = ".,;:!?"
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
+# Byte-level vocabularies spell the bytes that do not print as the characters from U+0100 on.
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SPELLINGS = "".join(
+    chr(0x100 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256)
+)
 
 
 def cut_pieces(
@@ -59,7 +68,7 @@ class _Encoder:
         data, bounds = utf8_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         if self.by_word:
-            is_cut[2:-1] = (data[2:] == SPACE) & _ends_visible_character(data[:-2], data[1:-1])
+            is_cut[:-1] = _word_starts(data, bounds)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = cut_bytes(data, cuts).dictionary_encode()
@@ -67,29 +76,28 @@ class _Encoder:
         return packed.view(ID_TYPE), ends[np.searchsorted(cuts, bounds)] // ID_TYPE.itemsize
 
     def _ids_of(self, distinct: pa.Array) -> pa.Array:
-        if len(self.known) > _REMEMBERED_WORDS or not self.by_word:
+        if len(self.known) > _REMEMBERED_WORDS:
             self.known.clear()
-        words = distinct.to_numpy(zero_copy_only=False).tolist()
-        new = [word for word in words if word not in self.known]
-        step = _WORDS_PER_CALL if self.by_word else 1
-        calls = (self._ask(new[first : first + step]) for first in range(0, len(new), step))
-        self.known.update(zip(new, chain.from_iterable(calls)))
-        return pa.array([self.known[word] for word in words], pa.large_binary())
-
-    def _ask(self, words: list[bytes]) -> np.ndarray:
-        encoded = self.tokenizer.encode(
-            [word.decode() for word in words], is_pretokenized=True, add_special_tokens=False
-        )
-        bounds = np.searchsorted(encoded.word_ids, np.arange(len(words) + 1))
-        packed = cut_bytes(np.array(encoded.ids, ID_TYPE), bounds * ID_TYPE.itemsize)
-        return packed.to_numpy(zero_copy_only=False)
+        model, packed = self.tokenizer.model, []
+        for word in distinct.to_numpy(zero_copy_only=False):
+            if (found := self.known.get(word)) is None:
+                ids = self._ask(model, word)
+                found = struct.pack(f"<{len(ids)}I", *ids)
+                if len(word) <= _REMEMBERED_BYTES:
+                    self.known[word] = found
+            packed.append(found)
+        return pa.array(packed, pa.large_binary())
+
+    def _ask(self, model: Model, word: bytes) -> list[int]:
+        """A plain word needs no splitting, and the tokenizer's model alone is far quicker."""
+        if self.by_word and _PLAIN_WORD.fullmatch(word.decode()):
+            spelled = word.decode("latin-1").translate(_BYTE_SPELLINGS)
+            return [token.id for token in model.tokenize(spelled)]
+        return self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
 
 
 def _encodes_words_apart(tokenizer: Tokenizer) -> bool:
-    """Whether a space after a visible character always begins a token, whatever stands around it.
-
-    The byte-level split pattern guarantees that, unless a normaliser or an added token interferes.
-    """
+    """Whether it splits by the byte-level pattern, and no normaliser or added token interferes."""
     settings = json.loads(tokenizer.to_str())
     splitter = settings["pre_tokenizer"] or {}
     return (
@@ -98,12 +106,32 @@ def _encodes_words_apart(tokenizer: Tokenizer) -> bool:
         and splitter["use_regex"]
         and not splitter["add_prefix_space"]
         and not any(
-            " " in token["content"] or token["lstrip"] or token["rstrip"]
+            set(token["content"]) & set(" \n" + _STOPS)
+            or _PLAIN_WORD.fullmatch(token["content"])
+            or any(token[rule] for rule in ("lstrip", "rstrip", "single_word"))
             for token in settings["added_tokens"]
         )
     )
 
 
-def _ends_visible_character(before: np.ndarray, last: np.ndarray) -> np.ndarray:
-    """Whether two bytes end in printable ASCII or are U+00C0 to U+07FF, which has no spaces."""
-    return ((last > SPACE) & (last < 0x7F)) | ((before >= 0xC3) & (before <= 0xDF))
+def _word_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Whether the byte-level split pattern surely cuts before each byte, whatever is around it.
+
+    It does before white space that follows a visible character, before a stop that follows a
+    letter, and after a single line feed between a visible character and a letter.
+    """
+
+    def after(flags: np.ndarray) -> np.ndarray:
+        shifted = np.roll(flags, 1)
+        shifted[bounds[bounds < len(data)]] = False
+        return shifted
+
+    def among(wanted: str) -> np.ndarray:
+        table = bytes(chr(byte) in wanted for byte in range(256))
+        return np.frombuffer(data.tobytes().translate(table), bool)
+
+    # The second test is for the end of a character from U+00C0 to U+07FF, of which none is a space.
+    visible = ((data > SPACE) & (data < 0x7F)) | after((data >= 0xC3) & (data <= 0xDF))
+    letter, line_feed = among(string.ascii_letters), after(visible) & (data == ord("\n"))
+    spaced = after(visible) & (data == SPACE)
+    return spaced | line_feed | (after(letter) & among(_STOPS)) | (after(line_feed) & letter)
