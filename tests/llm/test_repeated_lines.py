@@ -47,7 +47,7 @@ def test_random_edits_of_short_and_repetitive_lines(spark, max_edits, min_chars)
 
 
 def test_odd_rows_and_one_edit_anywhere_in_a_very_long_line(spark):
-    long = prose(1, 20_000)
+    long = prose(1, 200_000)
     changed = {
         1: ("head\n\nhead\n\nheat", "head\n\n", [2], [4]),
         2: (long, long, [], []),

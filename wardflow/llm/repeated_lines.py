@@ -20,6 +20,9 @@ from wardflow.llm.groups import rows_in_groups
 from wardflow.operators.unions import concatenate
 from wardflow.sources.workspace import materialize
 
+# Each part of a window hashes all the rest, so a longer one is narrowed down in further steps.
+_LONG_WINDOW = 2**16
+
 
 def remove_repeated_lines(
     documents: DataFrame, max_edits: int = 1, min_chars: int = 1
@@ -91,7 +94,10 @@ def _near_repeats(lines: DataFrame) -> DataFrame:
     width = (F.col("length") - F.col("spare")).cast("long")
     halves = _shared(_cut(whole.withColumns({"width": width, "context": width}), F.lit(2)))
     distinct = halves.groupBy("context", "window", "width", "spare").agg(F.expr("min(place) place"))
-    short = _shared(_cut(materialize(distinct), F.floor(F.sqrt("width")) + 1))
+    windows, is_long = materialize(distinct), F.col("width") > _LONG_WINDOW
+    while not windows.where(is_long).isEmpty():
+        windows = materialize(_shared(_cut(windows, F.when(is_long, 16).otherwise(1))))
+    short = _shared(_cut(windows, F.floor(F.sqrt("width")) + 1))
     return _matches(_variants(materialize(short)))
 
 
