@@ -10,7 +10,7 @@ from tests.comparison import assert_rows
 from tests.frames import frame
 from tests.llm.corpus import assert_matches_definition, documents, odd_rows, prose
 from wardflow.llm import jobs
-from wardflow.llm.contamination import find_contamination, remove_contaminated
+from wardflow.llm.contamination import find_contamination, leaked_items, remove_contaminated
 from wardflow.llm.suffix_arrays import SuffixArray
 
 ITEMS = "item_id string, text string"
@@ -73,6 +73,12 @@ def test_ten_shared_words_remove_a_document_and_no_match_spans_two(spark):
     assert_rows(clean.select("doc_id", "matches"), [(0, "matches"), (1, "matches")])
 
 
+def test_each_leaked_item_is_reported_with_its_longest_match(spark):
+    docs = documents(spark, [(1, "a b"), (3, "b c d"), (2, "x b c d")])
+    found = find_contamination(docs, frame(spark, ITEMS, [("q", "a b c d"), ("r", "y z")]), 2)
+    assert_rows(leaked_items(found), [("q", 3, 3, 2, 1, 1)])
+
+
 def test_either_table_may_be_empty(spark):
     assert remove_contaminated(documents(spark, [(1, None)]), frame(spark, ITEMS, [])).count() == 1
     assert find_contamination(documents(spark, []), frame(spark, ITEMS, [("q", "a")])).isEmpty()

@@ -56,10 +56,11 @@ def test_code_lengths_are_those_of_a_plain_coder(spark, order):
 
 
 def test_all_bytes_add_up_to_one_after_any_context_of_a_pruned_tree(spark):
-    tree = learn_languages(frame(spark, LABELLED, TRAINING), max_contexts=200).trees["aa"]
+    trees = learn_languages(frame(spark, LABELLED, [*TRAINING, ("z", "rare")]), 3, 200).trees
+    assert "rare" in trees
     for context in (b"ing", b" th", b"zth", b"zzz", b"\xff\xff\xff"):
         grams = int.from_bytes(context, "big") * 256 + np.arange(256)
-        assert np.exp2(-tree.code_lengths(grams)).sum() == pytest.approx(1)
+        assert np.exp2(-trees["aa"].code_lengths(grams)).sum() == pytest.approx(1)
 
 
 def test_odd_rows(spark, model):

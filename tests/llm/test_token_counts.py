@@ -46,3 +46,9 @@ def test_clashing_columns_and_an_empty_table(spark):
     counted = count_tokens(documents(spark, [(1, "two words")]), "byte_bpe_50k.json")
     assert_rows(counted.select("row", "`a.b`", "n_tokens"), [("row", "a.b", 2)])
     assert count_tokens(documents(spark, []), PIECES).collect() == []
+
+
+def test_bytes_that_are_not_utf8_count_as_replacement_characters(spark):
+    # This corrupted text is made up for the test.
+    texts = spark.sql("SELECT explode(array(string(X'61FF62'), 'a\ufffdb')) AS text")
+    assert count_tokens(texts, PIECES).select("n_tokens").distinct().count() == 1

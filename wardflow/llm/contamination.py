@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.llm.frames import boxed, document_key, grouped, per_text, records, unboxed, whole_text
+from wardflow.llm.frames import boxed, document_key, grouped, per_text, records, unboxed, valid_text
 from wardflow.llm.suffix_arrays import ABSENT, SuffixArray
 from wardflow.llm.words import Words, folding, spans, split_words
 from wardflow.operators.unions import concatenate
@@ -39,7 +39,7 @@ def find_contamination(
     without an id still matches. Documents are judged by their text alone, so null ids and repeated
     rows need no rule. Either table may be empty. Input columns named like a result are replaced.
     """
-    items = materialize(benchmark.select("item_id", whole_text().alias("text")).distinct())
+    items = materialize(benchmark.select("item_id", valid_text().alias("text")).distinct())
     size = items.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0
     blocks = size // block_bytes + 1
 
@@ -67,6 +67,21 @@ def remove_contaminated(documents: DataFrame, benchmark: DataFrame, window: int
     return unboxed(find_contamination(rows, benchmark, window).where(F.size("matches") == 0))
 
 
+def leaked_items(found: DataFrame) -> DataFrame:
+    """From `find_contamination`, each matched item with its longest match and where that is.
+
+    Of equally long matches, that in the document with the least id is shown.
+    """
+    longest = "min(struct(-length AS minus_length, doc_id, start, item_start)) AS longest"
+    return (
+        found.select("doc_id", F.inline("matches"))
+        .groupBy("item_id")
+        .agg(F.expr("count(*) AS n_matches"), F.expr("max(length) AS length"), F.expr(longest))
+        .select("item_id", "n_matches", "length", "longest.*")
+        .drop("minus_length")
+    )
+
+
 def _affected(documents: DataFrame, found: Column) -> DataFrame:
     searched = documents.select(document_key().alias("document"), found["matches"].alias("matches"))
     return materialize(searched.where(F.size("matches") > 0))

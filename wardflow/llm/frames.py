@@ -24,6 +24,11 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
+def valid_text(column: str = "text") -> Column:
+    """`whole_text` as Python can decode it: bytes that are not UTF-8 become U+FFFD."""
+    return F.make_valid_utf8(whole_text(column))
+
+
 def document_key() -> Column:
     """A key that orders documents by `doc_id`, null last, and is fit to join on.
 
@@ -70,7 +75,7 @@ def per_text(function: Callable[[pa.Array], pa.Array | list], schema: str) -> Co
                 yield pa.array(function(texts[run]), arrow_type)
 
     # The mark keeps Spark from evaluating the function again for a filter on its result.
-    return F.arrow_udf(apply, spark_type).asNondeterministic()(whole_text())
+    return F.arrow_udf(apply, spark_type).asNondeterministic()(valid_text())
 
 
 def records(**fields: np.ndarray | pa.Array | list) -> pa.StructArray:

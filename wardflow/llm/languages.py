@@ -19,8 +19,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.llm.frames import boxed, per_text, records, text_slices, unboxed, whole_text
+from wardflow.llm.frames import boxed, per_text, records, text_slices, unboxed, valid_text
 from wardflow.llm.words import utf8_bytes
+from wardflow.operators.joins import lookup_join
+from wardflow.sources.workspace import materialize
 
 UNDETERMINED = "und"
 # This byte is not part of UTF-8. It fills the contexts at the start of a text.
@@ -79,7 +81,7 @@ class LanguageModel:
         """
         schema = "struct<lang string, score double, bits_per_byte double>"
         best = per_text(self._best, schema) if self.trees else F.lit(None).cast(schema)
-        rows = boxed(documents, best=best, has_letter=whole_text().rlike(r"\p{L}"))
+        rows = boxed(documents, best=best, has_letter=valid_text().rlike(r"\p{L}"))
         best = F.when(F.col("has_letter"), F.col("best"))
         return unboxed(
             rows,
@@ -115,8 +117,9 @@ def learn_languages(
     """Count the contexts of up to `order` bytes in every whole `text`, by `lang`.
 
     Rows without a language or a text teach nothing, and repeated rows count as often as they occur.
-    Spark adds up the counts of all rows. The model keeps the `max_contexts` most frequent contexts,
-    which bounds its size; a rarer one is coded by its longest suffix that was kept.
+    Spark adds up the counts of all rows. To bound its size, the model keeps the `max_contexts`
+    contexts that cover the largest share of their language; a rarer one is coded by its longest
+    suffix that was kept.
     """
     if not 0 <= order <= 6:
         raise ValueError("order must be from 0 to 6")
@@ -132,8 +135,8 @@ def learn_languages(
 
     gram = F.col("gram")
     keys = [gram.bitwiseAND(256**size - 1).bitwiseOR(256**size) for size in range(1, order + 2)]
-    contexts = (
-        labelled.select(F.col("lang").cast("string"), whole_text().alias("text"))
+    contexts = materialize(
+        labelled.select(F.col("lang").cast("string"), valid_text().alias("text"))
         .where("lang IS NOT NULL")
         .mapInArrow(count_grams, "lang string, gram long, n long")
         .select("lang", F.explode(F.array(*keys)).alias("key"), "n")
@@ -142,8 +145,10 @@ def learn_languages(
         .groupBy("lang", F.shiftright("key", 8).alias("context"))
         .agg(F.sum("n").alias("total"), F.collect_list(F.struct("key", "n")).alias("bytes"))
     )
+    roots = contexts.where("context = 1").selectExpr("lang", "total AS all_bytes")
+    shares = lookup_join(contexts, materialize(roots), ["lang"])
     # A context is never more frequent than its suffix and has a higher number, so trees stay whole.
-    kept = contexts.orderBy(F.desc("total"), "context", "lang").limit(max_contexts)
+    kept = shares.orderBy(F.expr("-total / all_bytes"), "context", "lang").limit(max_contexts)
     table = kept.select("lang", F.inline("bytes")).toArrow()
     trees = {}
     for lang in sorted(table["lang"].unique().to_pylist()):

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from wardflow.llm.abuse_evidence import FEATURES, AbuseEvidence, normalised, words_of
 from wardflow.llm.bloom import BloomFilter
-from wardflow.llm.frames import boxed, document_key, per_text, text_slices, unboxed, whole_text
+from wardflow.llm.frames import boxed, document_key, per_text, text_slices, unboxed, valid_text
 from wardflow.llm.lexicon import MAX_TERM_LETTERS, NO_TERM, STEM_MARK, Lexicon
 from wardflow.llm.logistic import fit_logistic, sigmoid
 from wardflow.llm.minhash import shingle_sets
@@ -102,7 +102,7 @@ def _labelled_texts(documents: DataFrame, labels: DataFrame) -> DataFrame:
     usable = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
     doc_id = F.col("doc_id").cast(documents.schema["doc_id"].dataType).alias("doc_id")
     verdicts = materialize(usable.groupBy(doc_id).agg(F.expr("bool_or(int(toxic) = 1) AS toxic")))
-    texts = documents.select("doc_id", document_key().alias("document"), whole_text().alias("text"))
+    texts = documents.select("doc_id", document_key().alias("document"), valid_text().alias("text"))
     likely, _ = BloomFilter.of_keys(verdicts, "doc_id").split(texts, "doc_id")
     chosen = (
         likely.select("doc_id", "document", per_text(least_shingles, "long").alias("minhash"))

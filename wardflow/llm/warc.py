@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.llm.exact_copies import mark_copies
-from wardflow.llm.frames import SLICE_BYTES, whole_text
+from wardflow.llm.frames import SLICE_BYTES, valid_text
 from wardflow.llm.warc_records import (
     RECORD_END,
     creating_file,
@@ -85,7 +85,7 @@ def write_archives(
                         break
             yield pa.record_batch({"path": [path]})
 
-    plain = pages.select("page_id", F.col("url").cast("string"), whole_text("html").alias("html"))
+    plain = pages.select("page_id", F.col("url").cast("string"), valid_text("html").alias("html"))
     return materialize(mark_copies(plain, "page_id", "html").mapInArrow(write, "path string"))
 
 
