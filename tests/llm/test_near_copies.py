@@ -53,7 +53,8 @@ def test_chains_crowds_and_pairs_that_only_resemble_each_other(spark):
     twins = [reworded(draw, text, 1) for text in crowd[:60]]
     on_the_threshold = [prose(3, 24), prose(3, 21), prose(4, 23), prose(4, 20)]
     short = ["a b", "A\tb ", "b a", "É", "é", "", " ", "a b c d e", "a b c d"]
-    texts = chain + crowd + twins + on_the_threshold + short + [prose(5, 40)] * 100
+    templated = [f"{prose(7, 100)} {prose(100 + n % 80, 15)} {n}" for n in range(90)]
+    texts = templated + chain + crowd + twins + on_the_threshold + short + [prose(5, 40)] * 100
     rows = list(zip(draw.sample(range(1000), len(texts)), texts, strict=True))
     groups = near_copy_groups(documents(spark, rows), Similarity(85), block_weight=60_000)
     assert_rows(groups.drop("document"), exact_groups(rows, 85))

@@ -3,12 +3,12 @@
 1. Documents with the same shingle set collapse into one node, so copies cost nothing further.
 2. Each node falls into one bucket per band. A bucket proposes only a star: an edge from each member
    to its centre. The edges are confirmed on the full sets and joined into components.
-3. Two members may resemble each other but not the centre. So a bucket that still spans several
-   components is settled by further stars, one centre after another, inside tasks that each hold a
-   bounded tile of it. They return only the links that join two components.
+3. Two leaves may resemble each other but not their centre. So a star whose leaves still span
+   several components is settled by further stars, one centre after another, inside tasks that each
+   hold a bounded tile of it. They return only the links that join two components.
 
-No bucket is capped, and the rows that any step makes stay in proportion to the bucket's members
-as long as most of them are alike.
+No bucket is capped. A huge one costs linear work whether its members are all alike or merely share
+a template; only members that narrowly miss the threshold are compared with all the others.
 """
 
 import numpy as np
@@ -22,6 +22,7 @@ from wardflow.llm.groups import join_groups, rows_in_groups
 from wardflow.llm.minhash import Similarity
 from wardflow.llm.words import bounds_of
 from wardflow.operators.components import connected_components
+from wardflow.operators.joins import lookup_join
 from wardflow.operators.unions import concatenate
 from wardflow.sources.workspace import materialize
 
@@ -51,10 +52,11 @@ def near_copy_groups(
     )
     members = _bucket_members(nodes)
     sets = _shingle_sets(documents, members, similarity)
-    roots = connected_components(_star_links(members, sets, similarity), "node", "other")
-    rest = _remaining_links(_with_root(members, roots), sets, similarity, block_weight)
+    stars = _stars(members, sets)
+    roots = connected_components(_confirmed(stars, sets, similarity), "node", "star")
+    rest = _remaining_links(materialize(_with_root(stars, roots)), sets, similarity, block_weight)
     merged = connected_components(rest, "node", "other").toDF("root", "merged")
-    labels = _with_root(nodes.select("digest", "node", "size"), roots).join(merged, "root", "left")
+    labels = lookup_join(_with_root(nodes.drop("buckets"), roots), merged, ["root"], "left")
     labels = materialize(labels.selectExpr("digest", "size", "coalesce(merged, root) AS root"))
     return join_groups(sketches.drop("buckets"), labels, "digest", "document", "left").selectExpr(
         "document.doc_id",
@@ -74,8 +76,9 @@ def drop_near_copies(documents: DataFrame, similarity: Similarity = Similarity()
     affected = materialize(groups.where("NOT kept OR count > 1"))
     rows = boxed(documents, document=document_key())
     doubtful, alone = BloomFilter.of_keys(affected, "document").split(rows, "document")
-    staying = doubtful.join(affected.where("NOT kept"), "document", "left_anti")
-    return unboxed(concatenate(alone, staying.groupBy("document").agg(F.expr("first(row) row"))))
+    once = doubtful.groupBy("document").agg(F.expr("first(row) AS row"))
+    staying = once.join(affected.where("NOT kept"), "document", "left_anti")
+    return unboxed(concatenate(alone, staying))
 
 
 def _bucket_members(nodes: DataFrame) -> DataFrame:
@@ -101,8 +104,8 @@ def _shingle_sets(documents: DataFrame, members: DataFrame, similarity: Similari
     return materialize(found.select("node", "company", similarity.shingles().alias("shingles")))
 
 
-def _star_links(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The confirmed edges to each bucket's centre.
+def _stars(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """An edge from each `node` to the centre of each of its buckets, which names the `star`.
 
     The centre is the member with the most company in all its buckets. That is most often the text
     from which the others were derived, and it is the same in most bands, so edges coincide.
@@ -110,19 +113,22 @@ def _star_links(members: DataFrame, sets: DataFrame, similarity: Similarity) ->
     centres = materialize(
         members.join(sets.select("node", "company"), "node")
         .groupBy("bucket", "size")
-        .agg(F.max(F.struct("company", "node"))["node"].alias("other"))
+        .agg(F.max(F.struct("company", "node"))["node"].alias("star"))
     )
-    stars = join_groups(members.select("bucket", "node"), centres, "bucket", "node")
-    edges = materialize(stars.where("node <> other").select("node", "other").distinct())
+    edges = join_groups(members.drop("size"), centres, "bucket", "node").where("node <> star")
+    return materialize(edges.select("star", "node", "n_shingles").distinct())
+
+
+def _confirmed(stars: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     at_centres = materialize(
-        edges.groupBy("other")
+        stars.groupBy("star")
         .agg(F.expr("count(*) AS size"))
-        .join(sets.selectExpr("node AS other", "shingles AS others"), "other")
+        .join(sets.selectExpr("node AS star", "shingles AS central"), "star")
     )
-    pairs = join_groups(edges.join(sets, "node"), at_centres, "other", "node")
-    arrays = (F.array_intersect("shingles", "others"), "shingles", "others")
+    pairs = join_groups(stars.join(sets, "node"), at_centres, "star", "node")
+    arrays = (F.array_intersect("shingles", "central"), "shingles", "central")
     confirmed = pairs.where(similarity.holds(*(F.size(array).cast("long") for array in arrays)))
-    return materialize(confirmed.select("node", "other"))
+    return materialize(confirmed.select("node", "star"))
 
 
 def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
@@ -130,45 +136,77 @@ def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def _remaining_links(
-    members: DataFrame, sets: DataFrame, similarity: Similarity, block_weight: int
+    leaves: DataFrame, sets: DataFrame, similarity: Similarity, block_weight: int
 ) -> DataFrame:
-    """Links between the roots of components that share a bucket and that the first stars missed."""
-    tiles = _tiles(materialize(members), block_weight).join(sets, "node")
+    """Links between the roots of components that have leaves in the same star."""
+    mixed = _mixed_stars(leaves, block_weight)
+    if not (crowded := mixed.where("other_blocks > 1")).isEmpty():
+        loners = _loners(join_groups(leaves, crowded, "star", "node"), sets, similarity)
+        leaves = materialize(leaves.join(loners, ["star", "node"], "left_anti"))
+        mixed = _mixed_stars(leaves, block_weight)
+    tiles = lookup_join(_tiles(join_groups(leaves, mixed, "star", "node")), sets, ["node"])
     schema = tiles.selectExpr("root AS node", "root AS other").schema
-    per_tile = tiles.select("bucket", "tile", "root", "shingles").groupBy("bucket", "tile")
-    return materialize(per_tile.applyInArrow(lambda tile: _peel_stars(tile, similarity), schema))
+    per_tile = tiles.select(F.xxhash64("star", "tile").alias("tile"), "root", "shingles")
+    links = per_tile.groupBy("tile").applyInArrow(lambda t: _peel_stars(t, similarity), schema)
+    return materialize(links)
 
 
-def _tiles(members: DataFrame, block_weight: int) -> DataFrame:
-    """Deal the members of mixed buckets so that any two from different components share a tile.
-
-    A bucket's main component and its other members are each cut into blocks. A tile is a block of
-    the others with any second block, so the main component is never compared with itself.
-    """
+def _mixed_stars(leaves: DataFrame, block_weight: int) -> DataFrame:
+    """The stars of several components, with the blocks that the `main` one and the others fill."""
 
     def blocks(weight: Column) -> Column:
         return F.ceil(weight / block_weight)
 
-    mixed = materialize(
-        members.groupBy("bucket", "size", "root")
-        .agg(F.sum(F.col("n_shingles") + _MEMBER_WEIGHT).alias("weight"))
-        .groupBy("bucket", "size")
+    return materialize(
+        leaves.groupBy("star", "root")
+        .agg(F.expr("count(*) AS size"), F.expr(f"sum(n_shingles + {_MEMBER_WEIGHT}) AS weight"))
+        .groupBy("star")
         .agg(
+            F.sum("size").alias("size"),
             F.max(F.struct("weight", "root"))["root"].alias("main"),
             blocks(F.max("weight")).alias("main_blocks"),
             blocks(F.sum("weight") - F.max("weight")).alias("other_blocks"),
         )
         .where("other_blocks > 0")
     )
+
+
+def _loners(crowd: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The leaves that have too many shingles of their own to resemble any other in their star.
+
+    At best a partner has all of a leaf's other shingles, and as few of its own as any leaf there.
+    """
+    own = (
+        sets.join(crowd, "node", "left_semi")
+        .select("node", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.expr("count(*) AS holders"), F.expr("min(node) AS node"))
+        .where("holders = 1")
+        .groupBy("node")
+        .agg(F.expr("count(*) AS own"))
+    )
+    leaves = crowd.select("star", "node", "n_shingles").join(own, "node", "left")
+    leaves = materialize(leaves.fillna({"own": 0}))
+    fewest = leaves.groupBy("star").agg(F.expr("count(*) AS size"), F.expr("min(own) AS fewest"))
+    shared = F.col("n_shingles") - F.col("own")
+    can_link = similarity.holds(shared, F.col("n_shingles"), shared + F.col("fewest"))
+    return join_groups(leaves, materialize(fewest), "star", "node").where(~can_link)
+
+
+def _tiles(leaves: DataFrame) -> DataFrame:
+    """Deal the leaves of mixed stars so that any two from different components share a tile.
+
+    A tile is a block of the other components with any second block, so the main component is
+    never compared with itself.
+    """
     block = """if(root = main, other_blocks + pmod(xxhash64(node), main_blocks),
                   pmod(xxhash64(node), other_blocks))"""
     partner = "explode(sequence(0, other_blocks - 1 + if(root = main, 0, main_blocks)))"
     return (
-        join_groups(members.drop("size"), mixed, "bucket", "node")
-        .withColumn("block", F.expr(block))
+        leaves.withColumn("block", F.expr(block))
         .withColumn("partner", F.expr(partner))
         .where("block <> partner")
-        .selectExpr("bucket", "sort_array(array(block, partner)) AS tile", "node", "root")
+        .selectExpr("star", "sort_array(array(block, partner)) AS tile", "node", "root")
     )
 
 
