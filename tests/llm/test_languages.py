@@ -78,9 +78,9 @@ def test_odd_rows(spark, model):
 
 def test_a_tie_goes_to_the_first_name_and_no_labels_give_no_language(spark):
     text = documents(spark, [(1, "abc")])
-    for labelled, verdict in (([("abc", "y"), ("abc", "x")], ("x", 0.5)), ([], ("und", 0.0))):
+    for labelled, answer in (([("abc", "y"), ("abc", "x")], ("x", 0.5)), ([], ("und", 0.0))):
         result = learn_languages(frame(spark, LABELLED, labelled)).identify(text)
-        assert_rows(result.select("lang_pred", "score"), [verdict])
+        assert_rows(result.select("lang_pred", "score"), [answer])
 
 
 def test_held_out_documents_are_recognised_and_teach_nothing(spark, samples, tmp_path):

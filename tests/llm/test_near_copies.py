@@ -12,6 +12,8 @@ from wardflow.llm import jobs
 from wardflow.llm.minhash import Similarity, signatures
 from wardflow.llm.near_copies import drop_near_copies, near_copy_groups
 
+pytestmark = pytest.mark.usefixtures("interpreted")
+
 
 def exact_groups(rows: list[tuple], percent: int) -> list[tuple]:
     sets = {}

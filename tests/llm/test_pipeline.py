@@ -1,10 +1,14 @@
 """Each stage of the corpus pipeline removes what was planted for it, and nothing else."""
 
+import pytest
+
 import corpus_pipeline
 from tests.comparison import assert_rows, rows_of
 from tests.llm.corpus import TABLES, documents, odd_rows, prose, write_corpus
 from wardflow.sources.workspace import materialize
 
+pytestmark = pytest.mark.usefixtures("interpreted")
+
 FOOTER, ITEM = prose(100, 8), prose(101, 25)
 CLEAN = [(n, prose(n, 150, lang), lang) for n, lang in enumerate(["aa", "bb"] * 15)]
 PLANTED = [
