@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows, rows_of
 from tests.frames import physical_plan, settings
-from tests.llm.corpus import assert_matches_definition, documents, odd_rows, prose
+from tests.llm.corpus import assert_matches_definition, documents, odd_rows, prose, write_corpus
 from wardflow.llm import jobs
 from wardflow.llm.bloom import MAX_WORDS, BloomFilter
-from wardflow.llm.exact_copies import mark_copies
+from wardflow.llm.exact_copies import copy_groups, mark_copies
 from wardflow.llm.groups import join_groups
 from wardflow.sources.workspace import materialize
 
@@ -33,18 +33,23 @@ def test_odd_rows_get_the_same_marks_however_full_the_filter(spark, filter_words
     )
 
 
-def test_an_empty_table(spark):
-    assert mark_copies(documents(spark, [])).collect() == []
+@pytest.mark.parametrize("operator", [mark_copies, copy_groups])
+def test_an_empty_table(spark, operator):
+    assert operator(documents(spark, [])).collect() == []
 
 
 @pytest.mark.usefixtures("at_scale")
-def test_the_job_equals_its_statement_and_unique_rows_pass_without_a_shuffle(spark, samples):
-    result = jobs.exact_dedup(spark, str(samples / "sf0.01"))
-    plan = physical_plan(result)
+def test_unique_rows_pass_without_a_shuffle(spark, samples):
+    texts = jobs.read_corpus_table(spark, str(samples / "sf0.01"), "documents")
+    plan = physical_plan(mark_copies(texts))
     assert not any(word in plan for word in ("Python", "Arrow", "Pandas"))
     passing = plan[plan.rindex("Coalesce") :]
     assert "Exchange" not in passing[: passing.index("documents.parquet")]
-    assert_matches_definition(result, samples / "sf0.01", "exact_dedup")
+
+
+def test_the_job_equals_its_statement(spark, samples, tmp_path):
+    for folder in (str(samples / "sf0.01"), write_corpus(tmp_path, documents=odd_rows())):
+        assert_matches_definition(jobs.exact_dedup(spark, folder), folder, "exact_dedup")
 
 
 def test_a_bloom_filter_misses_no_key_and_admits_few_others(spark):

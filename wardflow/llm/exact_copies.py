@@ -29,15 +29,28 @@ def mark_copies(
     the winning id are marked as kept. An empty table gives an empty result, and input columns
     named like a result are replaced.
     """
+    rows = _fingerprinted(documents, id_column, text_column)
+    return _marked(rows, materialize(rows.drop("row")), max_filter_words)
+
+
+def copy_groups(documents: DataFrame) -> DataFrame:
+    """`doc_id` with the marks of `mark_copies`. Its second pass needs only the fingerprints."""
+    fingerprints = materialize(_fingerprinted(documents, "doc_id", "text").drop("row"))
+    rows = fingerprints.withColumn("row", F.expr("struct(id AS doc_id)"))
+    return _marked(rows, fingerprints, MAX_WORDS)
+
+
+def _fingerprinted(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
     text = whole_text(text_column)
-    rows = boxed(documents, id=F.col(id_column), hash=F.xxhash64(text), digest=F.sha2(text, 256))
-    fingerprints = materialize(rows.drop("row"))
-    repeats = _seen_twice(fingerprints, max_filter_words)
+    return boxed(documents, id=F.col(id_column), hash=F.xxhash64(text), digest=F.sha2(text, 256))
+
+
+def _marked(rows: DataFrame, fingerprints: DataFrame, max_words: int) -> DataFrame:
+    repeats = _seen_twice(fingerprints, max_words)
     possible, _ = repeats.split(fingerprints, "hash")
     groups = possible.groupBy("digest").agg(F.max("id").alias("keep_id"), F.expr("count(*) size"))
-
     suspects, unique = repeats.split(rows, "hash")
-    compared = join_groups(suspects, materialize(groups), "digest", spread="id")
+    compared = join_groups(suspects, groups, "digest", spread="id")
     passed = unique.withColumns({"keep_id": F.col("id"), "size": F.lit(1).cast("long")})
     return unboxed(
         concatenate(compared, passed),
@@ -52,4 +65,4 @@ def _seen_twice(fingerprints: DataFrame, max_words: int) -> BloomFilter:
     words = words_for(fingerprints.count() // 2, max_words=max_words)
     signatures = fingerprints.select(*signature(F.col("hash"), words)).toDF("word", "bits")
     repeated = signatures.groupBy("word", "bits").count().where("count > 1")
-    return BloomFilter.of_signatures(materialize(repeated), words)
+    return BloomFilter.of_signatures(repeated, words)

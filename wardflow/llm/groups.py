@@ -13,7 +13,7 @@ _PIECES_PER_TASK = 8
 def join_groups(
     rows: DataFrame, groups: DataFrame, key: str, spread: str, how: str = "inner"
 ) -> DataFrame:
-    """Join rows with the stored table `groups`, whose column `size` counts the rows of each key.
+    """Join rows with `groups`, a table that is read twice and whose `size` counts each key's rows.
 
     The rows of a large group are dealt over many tasks by the column `spread`. Only the largest
     groups are listed and broadcast, eight for each shuffle partition, so any other holds less than

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.llm.contamination import find_contamination
-from wardflow.llm.exact_copies import mark_copies
+from wardflow.llm.exact_copies import copy_groups
 from wardflow.llm.languages import learn_languages
 from wardflow.llm.minhash import Similarity
 from wardflow.llm.near_copies import near_copy_groups
@@ -118,7 +118,7 @@ def near_dedup(spark: SparkSession, folder: str, percent: int = 85) -> DataFrame
 
 def exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, the one that stays of those with the same text."""
-    return mark_copies(_texts(spark, folder)).drop("text")
+    return copy_groups(_texts(spark, folder))
 
 
 def language_id(spark: SparkSession, folder: str) -> DataFrame:
