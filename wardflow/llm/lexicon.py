@@ -7,7 +7,7 @@ letters. The automata of many words walk the trie together, and each leaves a br
 state is empty.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -55,21 +55,29 @@ class Lexicon:
             reached = reached[edits[reached] >= distance]
             terms[reached], edits[reached] = term, distance
 
-        def walk(node: _Node, depth: int, alive: np.ndarray, state: list[np.ndarray]) -> None:
+        for node, depth, alive, state in self._reachable(len(words), places):
             if node.stem != NO_TERM:
                 accept(alive[state[0] != 0], node.stem, 0)
             if node.word != NO_TERM:
                 for distance, bits in enumerate(state[: depth // _LETTERS_PER_EDIT + 1]):
                     accept(alive[(bits >> lengths[alive]) & 1 == 1], node.word, distance)
-            for letter, child in node.children.items():
-                following = _step(state, places[letter][alive])
-                if len(still := np.flatnonzero(following[-1])):
-                    walk(child, depth + 1, alive[still], [bits[still] for bits in following])
-
-        start = [np.full(len(words), (2 << e) - 1, np.uint32) for e in range(self.max_edits + 1)]
-        walk(self.root, 0, np.arange(len(words)), start)
         return terms, edits
 
+    def _reachable(
+        self, words: int, places: dict[str, np.ndarray]
+    ) -> Iterator[tuple[_Node, int, np.ndarray, list[np.ndarray]]]:
+        """Each node that some automata reach, with its depth, their words and their states."""
+        start = [np.full(words, (2 << e) - 1, np.uint32) for e in range(self.max_edits + 1)]
+        every_word = np.arange(words)
+        edges = [(*edge, 1, every_word, start) for edge in self.root.children.items()]
+        while edges:
+            letter, node, depth, alive, state = edges.pop()
+            state = _step(state, places[letter][alive])
+            if len(still := np.flatnonzero(state[-1])):
+                alive, state = alive[still], [bits[still] for bits in state]
+                yield node, depth, alive, state
+                edges += [(*edge, depth + 1, alive, state) for edge in node.children.items()]
+
     def _letter_places(self, words: pa.Array) -> tuple[np.ndarray, dict[str, np.ndarray]]:
         """Each word's length, and for each letter a vector with a bit after each place it has."""
         lengths = pc.utf8_length(words).to_numpy().astype(np.int64)
