@@ -13,7 +13,7 @@ a template; only members that narrowly miss the threshold are compared with all
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardflow.llm.bloom import BloomFilter
@@ -50,11 +50,11 @@ def near_copy_groups(
         .groupBy("digest", "n_shingles")
         .agg(*map(F.expr, ("min(document) node", "count(*) size", "any_value(buckets) buckets")))
     )
-    members = _bucket_members(nodes)
-    sets = _shingle_sets(documents, members, similarity)
-    stars = _stars(members, sets)
-    roots = connected_components(_confirmed(stars, sets, similarity), "node", "star")
-    rest = _remaining_links(materialize(_with_root(stars, roots)), sets, similarity, block_weight)
+    stars = _stars(_bucket_members(nodes))
+    sets = _shingle_sets(documents, stars, similarity)
+    roots = connected_components(_confirmed(sets, similarity), "node", "star")
+    leaves = materialize(_with_root(stars, roots))
+    rest = _remaining_links(leaves, sets.select("node", "shingles"), similarity, block_weight)
     merged = connected_components(rest, "node", "other").toDF("root", "merged")
     labels = lookup_join(_with_root(nodes.drop("buckets"), roots), merged, ["root"], "left")
     labels = materialize(labels.selectExpr("digest", "size", "coalesce(merged, root) AS root"))
@@ -95,23 +95,14 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
     return materialize(rows_in_groups(members, materialize(shared), "bucket", "node"))
 
 
-def _shingle_sets(documents: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
-    """The full `shingles` of each node in a shared bucket, and the `company` that it has there."""
-    wanted = materialize(members.groupBy("node").agg(F.sum("size").alias("company")))
-    texts = documents.select(document_key().alias("node"), "text")
-    likely, _ = BloomFilter.of_keys(wanted, "node").split(texts, "node")
-    found = likely.distinct().join(wanted, "node")
-    return materialize(found.select("node", "company", similarity.shingles().alias("shingles")))
-
-
-def _stars(members: DataFrame, sets: DataFrame) -> DataFrame:
+def _stars(members: DataFrame) -> DataFrame:
     """An edge from each `node` to the centre of each of its buckets, which names the `star`.
 
     The centre is the member with the most company in all its buckets. That is most often the text
     from which the others were derived, and it is the same in most bands, so edges coincide.
     """
     centres = materialize(
-        members.join(sets.select("node", "company"), "node")
+        members.withColumn("company", F.sum("size").over(Window.partitionBy("node")))
         .groupBy("bucket", "size")
         .agg(F.max(F.struct("company", "node"))["node"].alias("star"))
     )
@@ -119,13 +110,24 @@ def _stars(members: DataFrame, sets: DataFrame) -> DataFrame:
     return materialize(edges.select("star", "node", "n_shingles").distinct())
 
 
-def _confirmed(stars: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    at_centres = materialize(
-        stars.groupBy("star")
-        .agg(F.expr("count(*) AS size"))
-        .join(sets.selectExpr("node AS star", "shingles AS central"), "star")
-    )
-    pairs = join_groups(stars.join(sets, "node"), at_centres, "star", "node")
+def _shingle_sets(documents: DataFrame, stars: DataFrame, similarity: Similarity) -> DataFrame:
+    """The full `shingles` of each candidate, with its `stars` and the `size` of its own.
+
+    Sets are the bulkiest data here, so a node learns all its edges before its set is made.
+    """
+    ends = concatenate(stars, stars.selectExpr("star AS node"))
+    roles = F.expr("collect_list(star) AS stars"), F.expr("count_if(star IS NULL) AS size")
+    wanted = materialize(ends.groupBy("node").agg(*roles))
+    texts = documents.select(document_key().alias("node"), "text")
+    likely, _ = BloomFilter.of_keys(wanted, "node").split(texts, "node")
+    found = likely.dropDuplicates(["node"]).join(wanted, "node")
+    return materialize(found.select(*wanted.columns, similarity.shingles().alias("shingles")))
+
+
+def _confirmed(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    leaves = sets.select("node", "shingles", F.explode("stars").alias("star"))
+    centres = sets.where("size > 0").selectExpr("node AS star", "size", "shingles AS central")
+    pairs = join_groups(leaves, centres, "star", "node")
     arrays = (F.array_intersect("shingles", "central"), "shingles", "central")
     confirmed = pairs.where(similarity.holds(*(F.size(array).cast("long") for array in arrays)))
     return materialize(confirmed.select("node", "star"))
@@ -144,7 +146,9 @@ def _remaining_links(
         loners = _loners(join_groups(leaves, crowded, "star", "node"), sets, similarity)
         leaves = materialize(leaves.join(loners, ["star", "node"], "left_anti"))
         mixed = _mixed_stars(leaves, block_weight)
-    tiles = lookup_join(_tiles(join_groups(leaves, mixed, "star", "node")), sets, ["node"])
+    places = materialize(_tiles(join_groups(leaves, mixed, "star", "node")))
+    needed, _ = BloomFilter.of_keys(places, "node").split(sets, "node")
+    tiles = lookup_join(places, needed, ["node"])
     schema = tiles.selectExpr("root AS node", "root AS other").schema
     per_tile = tiles.select(F.xxhash64("star", "tile").alias("tile"), "root", "shingles")
     links = per_tile.groupBy("tile").applyInArrow(lambda t: _peel_stars(t, similarity), schema)
