@@ -10,7 +10,7 @@ import pytest
 from tests.comparison import assert_rows
 from tests.frames import frame
 from tests.llm.corpus import SYLLABLES, documents, odd_rows, prose, write_corpus
-from wardflow.llm import jobs
+from wardflow.llm import jobs, languages
 from wardflow.llm.languages import learn_languages
 
 LABELLED = "text string, lang string"
@@ -51,12 +51,39 @@ def model(spark):
 @pytest.mark.parametrize("order", [0, 3, 6])
 def test_code_lengths_are_those_of_a_plain_coder(spark, order):
     texts = ["", prose(50, 30), "x", "", prose(51, 30, "cc") + " 中文!", "th", ""]
-    bits = learn_languages(frame(spark, LABELLED, TRAINING), order).code_lengths(pa.array(texts))
+    forest = learn_languages(frame(spark, LABELLED, TRAINING), order).forest()
+    bits = forest.code_lengths(pa.array(texts))
     assert np.allclose(bits, [[coded_bits(t, lang, order) for t in texts] for lang in SYLLABLES])
 
 
-def test_all_bytes_add_up_to_one_after_any_context_of_a_pruned_tree(spark):
-    trees = learn_languages(frame(spark, LABELLED, [*TRAINING, ("z", "rare")]), 3, 200).trees
+@pytest.mark.usefixtures("at_scale", "interpreted")
+@pytest.mark.parametrize(("order", "sent_contexts"), [(3, 3), (5, 400)])
+def test_contexts_that_are_not_sent_to_every_task_still_count(
+    spark, monkeypatch, order, sent_contexts
+):
+    monkeypatch.setattr(languages, "_BRANCH_ROWS", 1_000)
+    model = learn_languages(frame(spark, LABELLED, TRAINING), order, sent_contexts)
+    assert 0 < sum(len(tree.contexts) for tree in model.forest().trees.values()) <= sent_contexts
+
+    def judged(text: str) -> tuple:
+        bits = {lang: coded_bits(text, lang, order) for lang in SYLLABLES}
+        best = min(bits, key=bits.get)
+        score = 1 / sum(2 ** (bits[best] - length) for length in bits.values())
+        return text, best, score, bits[best] / len(text.encode())
+
+    texts = [prose(50, 300), "x", "e", "ch", prose(51, 30, "cc") + " 中文!", TRAINING[1][0]]
+    expected = [*map(judged, texts), *[judged("ein ring")] * 200]
+    expected += [(text, "und", 0.0, None) for text in (None, "", "12 + 3")]
+    result = model.identify(documents(spark, [(None, text) for text, *_ in expected]))
+    assert_rows(result.select("text", "lang_pred", "score", "bits_per_byte"), expected)
+    assert model.identify(documents(spark, [])).collect() == []
+
+
+def test_all_bytes_add_up_to_one_after_any_context_of_a_partial_tree(spark):
+    labelled = frame(spark, LABELLED, [*TRAINING, ("z", "rare")])
+    with pytest.raises(ValueError, match="number of languages"):
+        learn_languages(labelled, 3, 3)
+    trees = learn_languages(labelled, 3, 200).forest().trees
     assert "rare" in trees
     for context in (b"ing", b" th", b"zth", b"zzz", b"\xff\xff\xff"):
         grams = int.from_bytes(context, "big") * 256 + np.arange(256)

@@ -1,13 +1,11 @@
 """Language identification by prediction by partial matching (PPM).
 
-Each language has a tree of byte contexts with the counts of the bytes that followed them. A text
-is coded under each frozen tree, and the language with the shortest code wins. A byte is coded in
-the longest known context that has seen it; each longer one costs an escape. Escapes follow method C
-with exclusion (Moffat, "Implementing the PPM Data Compression Scheme", 1990), so the probabilities
-of all 256 bytes add up to one and the lengths are those of an ideal arithmetic coder.
-
-A *gram* is a byte and those before it as one number, the latest byte lowest. A context of `k`
-bytes is numbered by those bytes with bit `8k` set, which tells the orders apart.
+Spark counts the byte contexts of each language in the whole corpus. A text is coded under each
+language's frozen tree of contexts, and the language with the shortest code wins.
+
+The trees grow with the corpus and are never pruned. Their most frequent contexts travel with every
+task, which codes nearly all bytes where they are read. Any further contexts stay in a table, and
+the bytes that may need them are brought there. The code lengths are the same either way.
 """
 
 from collections.abc import Iterator
@@ -16,60 +14,32 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardflow.llm.frames import boxed, per_text, records, text_slices, unboxed, valid_text
-from wardflow.llm.words import utf8_bytes
+from wardflow.llm.context_trees import Forest, grams_of
+from wardflow.llm.frames import boxed, grouped, per_text, text_slices, unboxed, valid_text
+from wardflow.llm.groups import join_groups
 from wardflow.operators.joins import lookup_join
 from wardflow.sources.workspace import materialize
 
 UNDETERMINED = "und"
-# This byte is not part of UTF-8. It fills the contexts at the start of a text.
-_BEFORE_TEXT = 0xFF
-
-
-class ContextTree:
-    """The frozen statistics of one language."""
-
-    def __init__(self, keys: np.ndarray, counts: np.ndarray, order: int) -> None:
-        """Take the `counts` of `keys`, each a context's number followed by a byte."""
-        by_key = np.argsort(keys)
-        self.order, self.keys, self.counts = order, keys[by_key], counts[by_key]
-        self.contexts, firsts, self.escapes = np.unique(
-            self.keys >> 8, return_index=True, return_counts=True
-        )
-        self.totals = np.add.reduceat(self.counts, firsts) + self.escapes
-        in_parent = np.zeros_like(self.counts)
-        for length in range(1, order + 1):
-            level = self.keys >> 8 * (length + 1) == 1
-            parent, _ = _find(self.keys, _key(self.keys[level], length - 1))
-            in_parent[level] = self.counts[parent]
-        # What the next shorter context need not reserve for bytes that an escape has ruled out.
-        self.ruled_out = np.add.reduceat(in_parent, firsts)
-
-    def code_lengths(self, grams: np.ndarray) -> np.ndarray:
-        """The bits that the last byte of each gram takes."""
-        bits, waiting = np.zeros(len(grams)), np.arange(len(grams))
-        ruled_out = np.zeros(len(grams), np.int64)
-        for length in range(self.order, -1, -1):
-            keys = _key(grams[waiting], length)
-            context, known = _find(self.contexts, keys >> 8)
-            entry, seen = _find(self.keys, keys)
-            share = np.where(seen, self.counts[entry], self.escapes[context])
-            bits[waiting] += np.log2(np.where(known, (self.totals[context] - ruled_out) / share, 1))
-            waiting, ruled_out = waiting[~seen], np.where(known, self.ruled_out[context], 0)[~seen]
-        bits[waiting] += np.log2(256 - self.escapes[0])
-        return bits
+# One task takes about so many of the rare contexts and of the grams that wait for them.
+_BRANCH_ROWS = 200_000
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A context tree for each learned language."""
+    """The counts (`lang`, `key`, `n`) in the `frequent` contexts, and in the `rare` ones if any."""
 
-    trees: dict[str, ContextTree]
+    frequent: pa.Table
+    rare: DataFrame | None
     order: int
 
+    def forest(self) -> Forest:
+        """The trees of the frequent contexts."""
+        return Forest.of(self.frequent, self.order, complete=self.rare is None)
+
     def identify(self, documents: DataFrame) -> DataFrame:
         """Add `lang_pred`, `score` and `bits_per_byte` to every row, from its whole text alone.
 
@@ -79,63 +49,110 @@ class LanguageModel:
         was learned. Rows are judged one by one, so null ids, repeated rows and empty tables need
         no rule. Input columns named like a result are replaced.
         """
-        schema = "struct<lang string, score double, bits_per_byte double>"
-        best = per_text(self._best, schema) if self.trees else F.lit(None).cast(schema)
-        rows = boxed(documents, best=best, has_letter=valid_text().rlike(r"\p{L}"))
-        best = F.when(F.col("has_letter"), F.col("best"))
+        forest, least = self.forest(), F.when(F.col("has_letter"), F.array_min("bits"))
+        rows = self._coded(documents, forest).withColumn("least", least)
+        names = F.array(*map(F.lit, forest.trees)).cast("array<string>")
+        winner = F.get(names, F.expr("int(array_position(bits, least)) - 1"))
+        odds = F.expr("aggregate(bits, 0D, (sum, length) -> sum + pow(2, least - length))")
         return unboxed(
             rows,
-            lang_pred=F.coalesce(best["lang"], F.lit(UNDETERMINED)),
-            score=F.coalesce(best["score"], F.lit(0.0)),
-            bits_per_byte=best["bits_per_byte"],
+            lang_pred=F.coalesce(winner, F.lit(UNDETERMINED)),
+            score=F.coalesce(F.try_divide(F.lit(1), odds), F.lit(0.0)),
+            bits_per_byte=F.try_divide("least", "bytes"),
         )
 
-    def code_lengths(self, texts: pa.Array) -> np.ndarray:
-        """The bits that each text (a column) takes under each language (a row)."""
-        grams, bounds = _grams(texts, self.order)
-        numbered = pa.array(grams).dictionary_encode()
-        distinct = numbered.dictionary.to_numpy().astype(np.int64)
-        places, filled = numbered.indices.to_numpy().astype(np.intp), np.diff(bounds) > 0
-        bits = np.zeros((len(self.trees), len(texts)))
-        for row, tree in zip(bits, self.trees.values()):
-            row[filled] = np.add.reduceat(tree.code_lengths(distinct)[places], bounds[:-1][filled])
-        return bits
-
-    def _best(self, texts: pa.Array) -> pa.Array:
-        bits = self.code_lengths(texts)
-        least = bits.min(axis=0)
-        return records(
-            lang=pa.array(list(self.trees)).take(bits.argmin(axis=0)),
-            score=1 / np.exp2(least - bits).sum(axis=0),
-            bits_per_byte=least / np.maximum(pc.binary_length(texts).to_numpy(), 1),
+    def _coded(self, documents: DataFrame, forest: Forest) -> DataFrame:
+        """The boxed rows with the `bits` of their text under each language."""
+        rows = boxed(
+            documents,
+            bits=per_text(lambda texts: _by_column(forest.code_lengths(texts)), "array<double>"),
+            has_letter=valid_text().rlike(r"\p{L}"),
+            bytes=F.octet_length(valid_text()),
+            digest=_digest(),
+        )
+        if self.rare is None:
+            return rows
+        rows = join_groups(rows, self._open_bits(documents, forest), "digest", "digest", "left")
+        total = F.zip_with("bits", "open_bits", lambda settled, rest: settled + rest)
+        return rows.withColumn("bits", F.coalesce(total, "bits"))
+
+    def _open_bits(self, documents: DataFrame, forest: Forest) -> DataFrame:
+        """For each distinct text that has open grams, what they cost under each language."""
+        listed = per_text(forest.open_grams, "array<struct<gram long, n long>>")
+        grams = materialize(
+            documents.select(_digest().alias("digest"), listed.alias("grams"))
+            .where(F.size("grams") > 0)
+            .groupBy("digest")
+            .agg(F.expr("count(*) AS size"), F.expr("any_value(grams) AS grams"))
+            .select("digest", "size", F.inline("grams"))
         )
+        costs = materialize(self._gram_bits(materialize(grams.select("gram").distinct())))
+        sums = (F.sum(F.col("n") * F.col("bits")[lang]) for lang in range(len(forest.trees)))
+        per_digest = lookup_join(grams, costs, ["gram"]).groupBy("digest", "size")
+        return materialize(per_digest.agg(F.array(*sums).alias("open_bits")))
+
+    def _gram_bits(self, grams: DataFrame) -> DataFrame:
+        """Code each gram in the task that holds its branch of the trees.
+
+        All rare contexts of a gram end in the same bytes, as many as the shortest rare one has.
+        """
+        frequent, order = self.frequent, self.order
+
+        def code(waiting: pa.Table, rare: pa.Table) -> pa.Table:
+            counts = pa.concat_tables([frequent, rare.cast(frequent.schema)]) if rare else frequent
+            trees, wanted = Forest.of(counts, order).trees.values(), waiting["gram"].to_numpy()
+            bits = np.array([tree.code_lengths(wanted) for tree in trees])
+            return pa.table({"gram": wanted, "bits": _by_column(bits)})
+
+        least_key, rows = self.rare.selectExpr("min(key)", "count(*)").first()
+        endings = 2 ** ((least_key >> 8).bit_length() - 1)
+        tasks = (rows + grams.count()) // _BRANCH_ROWS + 1
+
+        def branch(column: str) -> Column:
+            return F.pmod(F.xxhash64(F.shiftright(column, 8) % endings), F.lit(tasks))
+
+        branches = grams.groupBy(branch("gram")).cogroup(self.rare.groupBy(branch("key")))
+        return branches.applyInArrow(code, "gram long, bits array<double>")
 
 
 def learn_languages(
-    labelled: DataFrame, order: int = 3, max_contexts: int = 200_000
+    labelled: DataFrame, order: int = 3, sent_contexts: int = 200_000
 ) -> LanguageModel:
     """Count the contexts of up to `order` bytes in every whole `text`, by `lang`.
 
     Rows without a language or a text teach nothing, and repeated rows count as often as they occur.
-    Spark adds up the counts of all rows. To bound its size, the model keeps the `max_contexts`
-    contexts that cover the largest share of their language; a rarer one is coded by its longest
-    suffix that was kept.
+    At most `sent_contexts` contexts, and at least one a language, are sent to every task. That
+    bounds the memory that they take and changes no result.
     """
     if not 0 <= order <= 6:
         raise ValueError("order must be from 0 to 6")
+    contexts = _ranked(materialize(_count_contexts(labelled, order)))
+    first = materialize(contexts.orderBy("rank").limit(sent_contexts + 1))
+    size, last = first.selectExpr("count(*)", "max(rank)").first()
+    if size <= sent_contexts:
+        return LanguageModel(_counts(first).toArrow(), None, order)
+    if last.context == 1:
+        raise ValueError("sent_contexts must be at least the number of languages")
+    sent = F.col("rank") < F.struct(*(F.lit(last[name]).alias(name) for name in last.asDict()))
+    rare = materialize(_counts(contexts.where(~sent)))
+    return LanguageModel(_counts(first.where(sent)).toArrow(), rare, order)
+
+
+def _count_contexts(labelled: DataFrame, order: int) -> DataFrame:
+    """Each `context` of each `lang`, with the `bytes` that followed it and their `total`."""
 
     def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lang in batch["lang"].unique():
                 texts = batch["text"].filter(pc.equal(batch["lang"], lang))
                 for run in text_slices(texts):
-                    grams, counts = np.unique(_grams(texts[run], order)[0], return_counts=True)
+                    grams, counts = np.unique(grams_of(texts[run], order)[0], return_counts=True)
                     langs = pa.repeat(lang, len(grams))
                     yield pa.record_batch({"lang": langs, "gram": grams.astype(int), "n": counts})
 
     gram = F.col("gram")
     keys = [gram.bitwiseAND(256**size - 1).bitwiseOR(256**size) for size in range(1, order + 2)]
-    contexts = materialize(
+    return (
         labelled.select(F.col("lang").cast("string"), valid_text().alias("text"))
         .where("lang IS NOT NULL")
         .mapInArrow(count_grams, "lang string, gram long, n long")
@@ -145,37 +162,26 @@ def learn_languages(
         .groupBy("lang", F.shiftright("key", 8).alias("context"))
         .agg(F.sum("n").alias("total"), F.collect_list(F.struct("key", "n")).alias("bytes"))
     )
+
+
+def _ranked(contexts: DataFrame) -> DataFrame:
+    """Add a `rank`: contexts of up to one byte first, then by their largest share of a language.
+
+    A context is never more frequent than its suffix and has a higher number, so it ranks after it.
+    """
     roots = contexts.where("context = 1").selectExpr("lang", "total AS all_bytes")
-    shares = lookup_join(contexts, materialize(roots), ["lang"])
-    # A context is never more frequent than its suffix and has a higher number, so trees stay whole.
-    kept = shares.orderBy(F.expr("-total / all_bytes"), "context", "lang").limit(max_contexts)
-    table = kept.select("lang", F.inline("bytes")).toArrow()
-    trees = {}
-    for lang in sorted(table["lang"].unique().to_pylist()):
-        own = table.filter(pc.equal(table["lang"], lang))
-        trees[lang] = ContextTree(own["key"].to_numpy(), own["n"].to_numpy(), order)
-    return LanguageModel(trees, order)
-
-
-def _grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The gram that ends in each byte of the texts, and the bounds between the texts."""
-    earlier, bounds = utf8_bytes(texts)
-    starts = bounds[bounds < len(earlier)]
-    grams = earlier.astype(np.uint32 if order < 4 else np.uint64)
-    for distance in range(1, order + 1):
-        earlier = np.roll(earlier, 1)
-        earlier[starts] = _BEFORE_TEXT
-        grams |= earlier.astype(grams.dtype) << 8 * distance
-    return grams, bounds
-
-
-def _key(grams: np.ndarray, length: int) -> np.ndarray:
-    """The number of each gram's context of `length` bytes, followed by its last byte."""
-    marker = 256 ** (length + 1)
-    return grams & (marker - 1) | marker
-
-
-def _find(ordered: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A valid index for each wanted value, and whether the value stands there."""
-    index = np.minimum(np.searchsorted(ordered, wanted), len(ordered) - 1)
-    return index, ordered[index] == wanted
+    rarity = F.min(F.expr("-total / all_bytes")).over(Window.partitionBy("context"))
+    rank = F.struct(F.expr("context >= 65536 AS is_long"), rarity.alias("rarity"), "context")
+    return lookup_join(contexts, materialize(roots), ["lang"]).withColumn("rank", rank)
+
+
+def _counts(contexts: DataFrame) -> DataFrame:
+    return contexts.select("lang", F.inline("bytes"))
+
+
+def _digest() -> Column:
+    return F.unhex(F.sha2(valid_text(), 256))
+
+
+def _by_column(matrix: np.ndarray) -> pa.Array:
+    return grouped(matrix.T.ravel(), np.arange(matrix.shape[1] + 1) * len(matrix))
