@@ -51,6 +51,20 @@ def test_a_stem_matches_every_ending():
     assert found.tolist() == [0, 0, NO_TERM, NO_TERM]
 
 
+def test_a_long_stem_is_found_where_some_beginning_of_a_word_is_close_to_it():
+    draw = random.Random(3)
+    stems = sorted({"".join(draw.choices("abé", k=draw.randint(4, 8))) for _ in range(20)})
+    words = ["".join(draw.choices("abé😀", [5, 5, 5, 1], k=n % 14)) for n in range(700)]
+    words += ["😀" + stem[1:] + "a" * 50 for stem in stems]
+    found, edits = Lexicon([f"{stem}*" for stem in stems]).nearest(pa.array(words))
+    for word, term, distance in zip(words, found, edits, strict=True):
+        closest = {s: min(edit_distance(word[:n], s) for n in range(10)) for s in stems}
+        near = [d for stem, d in closest.items() if d <= len(stem) // 6]
+        assert (term != NO_TERM) == bool(near)
+        assert not near or distance == min(near) == closest[stems[term]]
+    assert 1 in edits
+
+
 def test_without_labels_the_seeds_tell_abuse_from_quotation(spark):
     model = learn_toxicity(documents(spark, []), frame(spark, TABLES["labels"], []))
     docs = documents(spark, [*enumerate(ABUSE + NO_ABUSE), *odd_rows()])

@@ -19,7 +19,8 @@ STEM_MARK = "*"
 MAX_TERM_LETTERS = 28
 MAX_EDITS = 3
 # A term allows one edit for so many of its letters; a short one has too many harmless neighbours.
-_LETTERS_PER_EDIT = 4
+# A stem needs more letters, since each of its neighbours stands for many words.
+_LETTERS_PER_EDIT, _STEM_LETTERS_PER_EDIT = 4, 6
 
 
 @dataclass
@@ -47,7 +48,10 @@ class Lexicon:
                 node.word = number
 
     def nearest(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """For each word, the number of its nearest term or `NO_TERM`, and the edits to it."""
+        """For each word, the number of its nearest term or `NO_TERM`, and the edits to it.
+
+        The edits to a stem are those of the word's closest beginning.
+        """
         lengths, places = self._letter_places(words)
         terms, edits = np.full(len(words), NO_TERM), np.full(len(words), self.max_edits + 1)
 
@@ -57,7 +61,8 @@ class Lexicon:
 
         for node, depth, alive, state in self._reachable(len(words), places):
             if node.stem != NO_TERM:
-                accept(alive[state[0] != 0], node.stem, 0)
+                for distance, bits in enumerate(state[: depth // _STEM_LETTERS_PER_EDIT + 1]):
+                    accept(alive[bits != 0], node.stem, distance)
             if node.word != NO_TERM:
                 for distance, bits in enumerate(state[: depth // _LETTERS_PER_EDIT + 1]):
                     accept(alive[(bits >> lengths[alive]) & 1 == 1], node.word, distance)
