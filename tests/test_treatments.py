@@ -4,10 +4,11 @@ from datetime import date
 
 import pytest
 
-from tests.comparison import assert_rows
+from tests.comparison import assert_matches_sql, assert_rows
 from tests.deliveries import TICK, at, named, write_delivery
-from tests.frames import frame
+from tests.frames import frame, physical_plan
 from wardflow import schemas
+from wardflow.definitions import definition
 from wardflow.treatments import courses, jobs, onset, response, starts
 
 READINGS = "icustay_id long, variable string, charttime timestamp, value double"
@@ -70,10 +71,22 @@ def test_a_reading_under_several_episodes_counts_once(spark):
     rows = [
         (1, "v", at(1), 1.0), (1, "v", at(2.5), 3.0), (1, "v", at(4), 5.0), (2, "v", at(2), 7.0)
     ]
-    phases = response.ventilation_phases(frame(spark, "icustay_id long", [(1,), (2,)]), episodes)
-    readings = frame(spark, READINGS, rows).join(phases, "icustay_id")
-    result = response.readings_by_ventilation(readings)
-    assert_rows(result, [("v", True, 2, 1, 2.0), ("v", False, 2, 2, 6.0)])
+    readings, merged = frame(spark, READINGS, rows), response.ventilation_courses(episodes)
+    stays = frame(spark, "icustay_id long", [(1,), (2,)])
+    for few_courses in (0, 5):
+        phases = response.ventilation_phases(stays, merged, few_courses)
+        paired = readings.join(phases, "icustay_id")
+        assert paired.count() <= (2 * few_courses + 1) * len(rows)
+        sums = response.decide_instants(response.sums_by_phase(paired), merged)
+        result = response.readings_by_ventilation(sums)
+        assert_rows(result, [("v", True, 2, 1, 2.0), ("v", False, 2, 2, 6.0)])
+
+
+@pytest.mark.usefixtures("at_scale")
+def test_stays_with_many_courses_are_compared_without_a_second_scan(spark, awkward):
+    result = jobs.readings_by_ventilation(spark, awkward, few_courses=1)
+    assert "Window" in physical_plan(result) and "chartevents" not in physical_plan(result)
+    assert_matches_sql(result, awkward, definition("readings_by_ventilation"))
 
 
 def test_censored_stays_leave_the_curve_without_lowering_it(spark):

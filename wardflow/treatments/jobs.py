@@ -79,11 +79,19 @@ def drug_start_response(spark: SparkSession, source: str) -> DataFrame:
     return response.start_response(data.drug_episodes(), data.chart_readings())
 
 
-def readings_by_ventilation(spark: SparkSession, source: str) -> DataFrame:
-    """Compare each variable on and off mechanical ventilation."""
+def readings_by_ventilation(spark: SparkSession, source: str, few_courses: int = 32) -> DataFrame:
+    """Compare each variable on and off mechanical ventilation.
+
+    Up to `few_courses`, comparing a reading with each course of its stay is cheaper than sorting.
+    The readings of a stay with more are sorted in among its courses, with the same result.
+    """
     data = Dataset(spark, source)
-    phases = materialize(response.ventilation_phases(data.stays, data.ventilation_episodes()))
-    return response.readings_by_ventilation(data.with_stays(phases).readings(response.PHASE))
+    ventilation = response.ventilation_courses(data.ventilation_episodes())
+    phases = materialize(response.ventilation_phases(data.stays, ventilation, few_courses))
+    sums = response.sums_by_phase(data.with_stays(phases).readings(response.PHASE))
+    if not phases.where("undecided").isEmpty():
+        sums = response.decide_instants(sums, ventilation)
+    return response.readings_by_ventilation(sums)
 
 
 def ventilation_onset_curve(

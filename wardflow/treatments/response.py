@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.times import HOUR, MICROSECOND, shift
 from wardflow.operators.intervals import merge_intervals
-from wardflow.operators.ordered import Total, trailing_totals
+from wardflow.operators.joins import lookup_join
+from wardflow.operators.ordered import WITHIN_STAY, Total, as_of_join, trailing_totals
 from wardflow.operators.unions import concatenate
 from wardflow.sources.workspace import materialize
 
 START_KEYS = ("icustay_id", "drug", "starttime")
-PHASE = ("ventilated", "since", "until")
+PHASE = ("ventilated", "since", "until", "undecided")
+SUM_KEYS = ("variable", "ventilated", "icustay_id")
 
 
 def start_response(
@@ -25,10 +27,7 @@ def start_response(
     """
     ends = F.array(shift("starttime", -MICROSECOND), shift("starttime", span - MICROSECOND))
     probes = episodes.select(*START_KEYS).distinct().withColumn("charttime", F.explode(ends))
-    instants = readings.groupBy("icustay_id", "charttime").agg(
-        F.expr("count(*) AS n"), F.expr("sum(value) AS total")
-    )
-    rows = concatenate(instants, probes)
+    rows = concatenate(_sums(readings, "icustay_id", "charttime"), probes)
     totals = {"n": Total.sum(F.col("n")), "total": Total.sum(F.col("total"))}
     answered = trailing_totals(rows, ["icustay_id"], "charttime", span, totals)
     before, after = "FILTER (WHERE charttime < starttime)", "FILTER (WHERE charttime >= starttime)"
@@ -44,33 +43,66 @@ def start_response(
     )
 
 
-def ventilation_phases(stays: DataFrame, episodes: DataFrame) -> DataFrame:
+def ventilation_courses(episodes: DataFrame) -> DataFrame:
+    """The stored unions of each stay's episodes, with their `number` from 1."""
+    lasting = episodes.where("starttime < endtime")
+    return materialize(merge_intervals(lasting, ["icustay_id"], "starttime", "endtime"))
+
+
+def ventilation_phases(stays: DataFrame, courses: DataFrame, few_courses: int) -> DataFrame:
     """Each stay once for every `PHASE` on or off the ventilator; a null bound is no bound.
 
     The phases of a stay cover all time without overlap. Used in place of the stays, they give each
-    reading its phase in the join that it needs anyway.
+    reading its phase in the join that it needs anyway. So that this join stays linear, a stay with
+    more than `few_courses` has a single phase, which is `undecided`.
     """
-    lasting = episodes.where("starttime < endtime")
-    courses = materialize(merge_intervals(lasting, ["icustay_id"], "starttime", "endtime"))
-    on = courses.selectExpr("icustay_id", "true ventilated", "starttime since", "endtime until")
-    ended = courses.selectExpr("icustay_id", "number", "endtime AS since")
-    begun = courses.selectExpr("icustay_id", "number - 1 AS number", "starttime AS until")
+    eventful = courses.where(F.col("number") == few_courses + 1).select("icustay_id")
+    few = lookup_join(courses, eventful, ["icustay_id"], "left_anti")
+    on = few.selectExpr("icustay_id", "true ventilated", "starttime since", "endtime until")
+    ended = few.selectExpr("icustay_id", "number", "endtime AS since")
+    begun = few.selectExpr("icustay_id", "number - 1 AS number", "starttime AS until")
     off = ended.join(begun, ["icustay_id", "number"], "full").drop("number")
-    return stays.join(concatenate(on, off), "icustay_id", "left").fillna({"ventilated": False})
+    phases = concatenate(on, off, eventful.withColumn("undecided", F.lit(True)))
+    return stays.join(phases, "icustay_id", "left").fillna(False, ["ventilated", "undecided"])
 
 
-def readings_by_ventilation(readings: DataFrame) -> DataFrame:
-    """Count, stays and mean of each variable's readings on and off the ventilator.
+def sums_by_phase(readings: DataFrame) -> DataFrame:
+    """Sums per `SUM_KEYS` of readings that are joined with all `ventilation_phases` of their stay.
 
-    `readings` are joined with all `ventilation_phases` of their stay.
+    Those of an undecided phase are also kept apart by their `instant`, which is otherwise null.
     """
-    per_stay = (
-        readings.where("(since <= charttime) IS NOT FALSE AND (charttime < until) IS NOT FALSE")
-        .groupBy("variable", "ventilated", "icustay_id")
-        .agg(F.expr("count(*) AS n"), F.expr("sum(value) AS total"))
+    own = readings.where("(since <= charttime) IS NOT FALSE AND (charttime < until) IS NOT FALSE")
+    timed = own.withColumn("instant", F.expr("if(undecided, charttime, NULL)"))
+    return _sums(timed, *SUM_KEYS, "instant")
+
+
+def decide_instants(sums: DataFrame, courses: DataFrame) -> DataFrame:
+    """Settle the undecided `sums_by_phase`: an instant meets only the last course begun by then."""
+    stored = materialize(sums)
+    matched = as_of_join(
+        stored.where("instant IS NOT NULL"),
+        courses.select("icustay_id", "starttime", "endtime"),
+        ["icustay_id"],
+        F.unix_micros("instant"),
+        F.unix_micros("starttime"),
+        WITHIN_STAY,
+    )
+    decided = (
+        matched.withColumn("ventilated", F.expr("(instant < match.endtime) IS TRUE"))
+        .groupBy(*SUM_KEYS)
+        .agg(F.expr("sum(n) AS n"), F.expr("sum(total) AS total"))
     )
-    return per_stay.groupBy("variable", "ventilated").agg(
+    return concatenate(stored.where("instant IS NULL"), decided)
+
+
+def readings_by_ventilation(sums: DataFrame) -> DataFrame:
+    """Count, stays and mean of each variable on and off the ventilator, from its sums per stay."""
+    return sums.groupBy("variable", "ventilated").agg(
         F.expr("sum(n) AS reading_count"),
         F.expr("count(*) AS stay_count"),
         F.expr("sum(total) / sum(n) AS value_mean"),
     )
+
+
+def _sums(readings: DataFrame, *keys: str) -> DataFrame:
+    return readings.groupBy(*keys).agg(F.expr("count(*) AS n"), F.expr("sum(value) AS total"))
