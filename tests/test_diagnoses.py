@@ -1,6 +1,8 @@
 """Frequent sets and code families on admissions that are hard on their pruning."""
 
 import random
+from collections import defaultdict
+from fractions import Fraction
 from math import comb
 
 import pytest
@@ -12,7 +14,7 @@ from tests.frames import frame
 from wardflow import schemas
 from wardflow.definitions import definition
 from wardflow.diagnoses import jobs
-from wardflow.diagnoses.clusters import code_clusters, tiled_pairs
+from wardflow.diagnoses.clusters import code_clusters, code_prefixes, tiled_pairs
 from wardflow.diagnoses.frequent_sets import frequent_sets
 
 
@@ -57,3 +59,31 @@ def test_the_pairs_of_two_very_long_admissions_are_made_by_all_tasks(spark):
     per_task = [count for _, count in rows_of(pairs.groupBy(F.spark_partition_id()).count())]
     assert sum(per_task) == 2 * comb(3000, 2)
     assert max(per_task) < sum(per_task) / 4
+
+
+@pytest.mark.parametrize(("short", "n_out", "cut"), [(9, 2, (3000, 0)), (8, 1, (3000, 1))])
+def test_a_code_sits_out_long_admissions_that_are_under_a_fifth_of_all(spark, short, n_out, cut):
+    members = spark.range(2 + short).selectExpr(
+        "id AS hadm_id", "'a' AS icd9_code", "if(id < 2, 3000, 5) AS size"
+    )
+    prefixes = code_prefixes(members, 2, Fraction(1, 5)).select("n", "n_out", "cut.*")
+    assert_rows(prefixes, [(2 + short, n_out, *cut)])
+
+
+@pytest.mark.usefixtures("at_scale")
+def test_admissions_that_were_sat_out_still_count_towards_links(spark):
+    draw = random.Random(5)
+    codes = [f"{number:03d}" for number in range(330)]
+    admissions = [draw.sample(codes, size) for size in (260, 280, 280)]
+    admissions += [codes[start : start + 3] for start in draw.choices(range(330), k=1200)]
+    having = defaultdict(set)
+    for _, number, _, code in coded(admissions):
+        having[code].add(number)
+
+    def link_count(own: set) -> int:
+        others = (other for other in having.values() if other is not own)
+        return sum(len(own & other) >= max(2, len(own | other) / 5) for other in others)
+
+    clusters = code_clusters(frame(spark, schemas.DIAGNOSES, coded(admissions)))
+    expected = [(code, link_count(own)) for code, own in having.items()]
+    assert_rows(clusters.select("icd9_code", "link_count"), expected)

@@ -11,6 +11,9 @@ from wardflow.operators.sizing import shuffle_partitions
 from wardflow.preparation.codes import admission_codes
 from wardflow.sources.workspace import materialize
 
+# An admission with more codes is long: its pairs are avoided where possible, and else tiled.
+_TILE_SIDE = 256
+
 
 def code_clusters(
     diagnoses: DataFrame, min_shared: int = 2, min_overlap: Fraction = Fraction(1, 5)
@@ -25,7 +28,7 @@ def code_clusters(
     members = materialize(admission_codes(diagnoses).distinct())
     sizes = members.groupBy("hadm_id").agg(F.expr("count(*) AS size"))
     members = materialize(lookup_join(members, sizes, ["hadm_id"]))
-    codes = materialize(_code_statistics(members))
+    codes = materialize(code_prefixes(members, min_shared, min_overlap))
     links = materialize(_links(members, codes, min_shared, min_overlap))
     link_counts = (
         links.selectExpr("explode(array(code_a, code_b)) AS icd9_code")
@@ -48,14 +51,34 @@ def code_clusters(
     )
 
 
-def _code_statistics(members: DataFrame) -> DataFrame:
-    """Per code, its number of admissions `n` and the one of them with the most codes."""
-    return members.groupBy("icd9_code").agg(
-        F.expr("count(*) AS n"), F.expr("max(struct(size, hadm_id)).hadm_id AS largest")
+def code_prefixes(members: DataFrame, min_shared: int, min_overlap: Fraction) -> DataFrame:
+    """Per code, its `n` admissions, of which the `n_out` from `cut` on need not be paired.
+
+    Admissions are ordered by (`size`, `hadm_id`). A code may sit out its last ones as long as they
+    are too few to make a link, for two linked codes then both keep the first that they share. It
+    sits out all its long admissions if it may, and otherwise its largest.
+    """
+    place, is_long = F.struct("size", "hadm_id"), F.col("size") > _TILE_SIDE
+    codes = members.groupBy("icd9_code").agg(
+        F.expr("count(*) AS n"),
+        F.count_if(is_long).alias("n_long"),
+        F.min(F.when(is_long, place)).alias("first_long"),
+        F.max(place).alias("largest"),
+    )
+    n_long = F.col("n_long")
+    small_share = n_long * min_overlap.denominator < F.col("n") * min_overlap.numerator
+    skips_long = (n_long > 0) & ((n_long < min_shared) | small_share)
+    return codes.select(
+        "icd9_code",
+        "n",
+        F.when(skips_long, n_long).otherwise(1).alias("n_out"),
+        F.when(skips_long, F.col("first_long")).otherwise(F.col("largest")).alias("cut"),
     )
 
 
-def tiled_pairs(rows: DataFrame, group: str, size: str, member: str, side: int = 256) -> DataFrame:
+def tiled_pairs(
+    rows: DataFrame, group: str, size: str, member: str, side: int = _TILE_SIDE
+) -> DataFrame:
     """The ordered pairs of rows in each group, with `_a` and `_b` after their other columns.
 
     The members of a group of the given `size` are dealt into blocks of about `side`. Each pair of
@@ -80,9 +103,9 @@ def _links(
     """The linked codes, by an exact similarity join that tests only plausible candidates.
 
     Codes whose frequencies differ by more than `min_overlap` cannot be linked and are not paired.
-    Each code also sits out its largest admission, so a catch-all admission with every code yields
-    no pairs: linked codes always share a smaller one too. The admissions sat out are then looked
-    up for the few candidates that could still qualify.
+    Pairs come only from the `code_prefixes`, so catch-all admissions with every code mostly yield
+    none. For the candidates that could still qualify, the admissions that the code with the earlier
+    cut sat out are then looked up among those of its partner.
     """
 
     def is_enough(shared: Column) -> Column:
@@ -90,19 +113,24 @@ def _links(
         overlaps = shared * min_overlap.denominator >= either * min_overlap.numerator
         return (shared >= min_shared) & overlaps
 
-    taking_part = lookup_join(members, codes, ["icd9_code"]).where("hadm_id <> largest")
-    candidates = (
-        tiled_pairs(taking_part.withColumnRenamed("icd9_code", "code"), "hadm_id", "size", "code")
-        .where(F.expr("code_a < code_b") & is_enough(F.least("n_a", "n_b")))
-        .groupBy("code_a", "n_a", "largest_a", "code_b", "n_b", "largest_b")
+    coded = lookup_join(members, codes, ["icd9_code"]).withColumnRenamed("icd9_code", "code")
+    takes_part = F.struct("size", "hadm_id") < F.col("cut")
+    candidates = materialize(
+        tiled_pairs(coded.where(takes_part), "hadm_id", "size", "code")
+        .where("cut_a < cut_b OR (cut_a = cut_b AND code_a < code_b)")
+        .where(is_enough(F.least("n_a", "n_b")))
+        .groupBy("code_a", "n_a", "n_out_a", "code_b", "n_b")
         .count()
-        .where(is_enough(F.col("count") + 2))
+        .where(is_enough(F.col("count") + F.col("n_out_a")))
+    )
+    sat_out = materialize(coded.where(~takes_part).selectExpr("hadm_id", "code AS code_a"))
+    partners = lookup_join(members, sat_out.select("hadm_id"), ["hadm_id"], "left_semi")
+    found = partners.selectExpr("hadm_id", "icd9_code AS code_b", "true AS found")
+    return (
+        lookup_join(candidates, sat_out, ["code_a"])
+        .join(found, ["hadm_id", "code_b"], "left")
+        .groupBy(*candidates.columns)
+        .agg(F.count("found").alias("found"))
+        .where(is_enough(F.col("count") + F.col("found")))
+        .select("code_a", "code_b")
     )
-    largest = codes.selectExpr("largest AS hadm_id")
-    sat_out = lookup_join(members.select("hadm_id", "icd9_code"), largest, ["hadm_id"], "left_semi")
-    for own, partner in ("ab", "ba"):
-        keys = [f"largest_{own}", f"code_{partner}"]
-        found = sat_out.toDF(*keys).withColumn(f"in_largest_{own}", F.lit(True))
-        candidates = candidates.join(found, keys, "left")
-    shared = "count + if(in_largest_a, 1, 0) + if(in_largest_b AND largest_a <> largest_b, 1, 0)"
-    return candidates.where(is_enough(F.expr(shared))).select("code_a", "code_b")
