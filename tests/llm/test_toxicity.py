@@ -33,6 +33,19 @@ def flagged(model, docs) -> set:
     return {row.doc_id for row in model.score(docs).where("score >= 0.7").collect()}
 
 
+def learned_from(spark, toxic: list[str], clean: list[str], **options):
+    labels = [(n, int(n < len(toxic))) for n in range(len(toxic + clean))]
+    docs = documents(spark, enumerate(toxic + clean))
+    return learn_toxicity(docs, frame(spark, TABLES["labels"], labels), **options)
+
+
+def with_hits(spark, model, texts: list[str]) -> set[str]:
+    """The texts that score higher than an empty one."""
+    scored = model.score(documents(spark, enumerate(["", *texts]))).collect()
+    scores = {row.text: row.score for row in scored}
+    return {text for text in texts if scores[text] > scores[""]}
+
+
 @pytest.mark.parametrize("max_edits", [0, 1, 2])
 def test_the_automata_find_what_comparing_with_every_term_finds(max_edits):
     draw = random.Random(max_edits)
@@ -87,6 +100,13 @@ def test_new_terms_are_learned_from_odd_labels_and_found_in_new_forms(spark):
     assert flagged(model, documents(spark, enumerate(unseen))) == {0, 1}
 
 
+def test_a_word_learned_in_two_forms_is_found_with_a_misspelled_beginning(spark):
+    toxic = [f"{prose(n, 30)} {'clown' if n else 'clowns'}" for n in range(85)]
+    model = learned_from(spark, toxic, [prose(n, 30) for n in range(100, 400)])
+    insults = {"clown", "clownish", "klown", "clwn"}
+    assert with_hits(spark, model, [*insults, "table"]) == insults
+
+
 def test_held_out_accuracy_does_not_come_from_held_out_labels(spark, samples, tmp_path):
     folder = str(samples / "sf0.01")
     labels = jobs.read_corpus_table(spark, folder, "labels").toPandas()

@@ -155,7 +155,8 @@ def _telling_terms(words: DataFrame) -> DataFrame:
 def _strengths(terms: DataFrame, counts: str, most: int) -> dict[str, float]:
     """How surely each of the best terms marks a toxic text.
 
-    A stem is left out if a longer term has better evidence, and a term if its stem is as strong.
+    A stem is left out if a longer term has better evidence or a shorter stem is as strong. A word
+    always stays, as strong as its best stem, since a short stem matches none of its misspellings.
     """
     named = terms.selectExpr("term", f"{counts}toxic", f"{counts}clean", f"{counts}log_odds odds")
     strengths, beaten = {}, set()
@@ -163,8 +164,9 @@ def _strengths(terms: DataFrame, counts: str, most: int) -> dict[str, float]:
     for term, toxic, clean, log_odds in named.where("odds > 0").orderBy(best_first).take(most):
         strength = sigmoid(log_odds) * toxic / (toxic + clean + 1)
         stems = [term[:letters] + STEM_MARK for letters in _STEM_LETTERS]
-        if term not in beaten and all(strength > strengths.get(stem, 0) for stem in stems):
-            strengths[term] = strength
+        inherited = max(strengths.get(stem, 0) for stem in stems)
+        if not term.endswith(STEM_MARK) or term not in beaten and strength > inherited:
+            strengths[term] = max(strength, inherited)
         beaten.update(stems)
     return strengths
 
