@@ -107,6 +107,29 @@ def test_a_word_learned_in_two_forms_is_found_with_a_misspelled_beginning(spark)
     assert with_hits(spark, model, [*insults, "table"]) == insults
 
 
+def test_every_telling_term_counts_however_many_there_are(spark):
+    draw = random.Random(5)
+    insults = ["".join(draw.choices("bdfgjkmpqvxz", k=9)) for _ in range(1_200)]
+    toxic = [" ".join(draw.sample(insults, len(insults))) for _ in range(8)]
+    model = learned_from(spark, toxic, [prose(n, 30) for n in range(600)])
+    wanted = {*insults, *("y" + word[1:] for word in insults)}
+    assert with_hits(spark, model, [*wanted, prose(700, 30)]) == wanted
+
+
+@pytest.mark.parametrize("bound", [{"sent_terms": 3}, {"sent_harmless": 1}])
+def test_a_joined_lexicon_scores_like_one_that_is_sent(spark, bound):
+    harmless = ["blown", "crown", "flown"]
+    toxic = [f"{prose(n, 30)} clown grum{n}x" for n in range(40)]
+    clean = [f"{prose(n, 30)} {harmless[n % 3]}" for n in range(100, 300)]
+    joined = learned_from(spark, toxic, clean, **bound)
+    texts = [*ABUSE, *NO_ABUSE, *harmless, "you klown", "you klown", "grumpy clown", "idiom"]
+    docs = documents(spark, [*enumerate(texts), *odd_rows()])
+    scored = joined.score(docs)
+    scores = {row.text: row.score for row in scored.collect()}
+    assert {scores[word] for word in harmless} == {scores[""]} and scores["you klown"] > scores[""]
+    assert_rows(scored, rows_of(learned_from(spark, toxic, clean).score(docs)))
+
+
 def test_held_out_accuracy_does_not_come_from_held_out_labels(spark, samples, tmp_path):
     folder = str(samples / "sf0.01")
     labels = jobs.read_corpus_table(spark, folder, "labels").toPandas()

@@ -1,6 +1,6 @@
 """Measuring how much a text uses the terms of a lexicon, as opposed to mentioning them."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -42,11 +42,21 @@ def words_of(normalised_texts: pa.Array) -> tuple[Words, pa.Array]:
     return words, words.vocabulary.cast(pa.large_string())
 
 
-class AbuseEvidence:
-    """Terms with their strength from 0 to 1, and words known to resemble a term only by chance.
+def word_holders(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """The distinct pairs of a text and a word in it, as numbers in order, and the vocabulary."""
+    words, vocabulary = words_of(normalised(texts))
+    pairs = np.sort(words.owners() * len(vocabulary) + words.ids)
+    text, word = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(vocabulary))
+    return text, word, vocabulary.cast(pa.string())
 
-    A term with many known harmless neighbours has unknown ones too, so its misspellings count less.
-    """
+
+def misspelled_strength(strength, neighbours):
+    """A term with many known harmless neighbours has unknown ones, so misspellings count less."""
+    return strength * _MISSPELLED_STRENGTH / (1 + neighbours)
+
+
+class AbuseEvidence:
+    """Terms with their strength from 0 to 1, and words known to resemble a term only by chance."""
 
     def __init__(
         self, strengths: Mapping[str, float], harmless: Collection[str], max_edits: int
@@ -56,42 +66,53 @@ class AbuseEvidence:
         resembled, _ = self.lexicon.nearest(pa.array(self.harmless, pa.string()))
         neighbours = np.bincount(resembled[resembled != NO_TERM], minlength=len(self.terms))
         self.if_exact = np.array(list(strengths.values()))
-        self.if_misspelled = self.if_exact * _MISSPELLED_STRENGTH / (1 + neighbours)
+        self.if_misspelled = misspelled_strength(self.if_exact, neighbours)
 
     def measure(self, texts: pa.Array) -> np.ndarray:
-        """One row of `FEATURES` for each text.
-
-        The window around a hit decides how it counts. Inside a quotation, or after a word of its
-        clause that reports or denies, it is only `mentioned`. Otherwise it is `used`, and also
-        `addressed` if a second person stands near. `burst` is the most used within a hundred
-        words, so that a long clean text does not hide an abusive passage.
-        """
-        texts = normalised(texts)
-        words, vocabulary = words_of(texts)
+        """One row of `FEATURES` for each text."""
+        return measure_hits(texts, self._weigh)
+
+    def _weigh(self, vocabulary: pa.Array) -> np.ndarray:
         terms, edits = self.lexicon.nearest(vocabulary)
-        hits = np.flatnonzero(((terms != NO_TERM) & ~_among(vocabulary, self.harmless))[words.ids])
-        owners = np.searchsorted(words.bounds, hits, "right") - 1
-        term, misspelled = terms[words.ids[hits]], edits[words.ids[hits]] > 0
-        strength = np.where(misspelled, self.if_misspelled[term], self.if_exact[term])
-
-        def has_cue(cues: list[str], first: np.ndarray, end: np.ndarray) -> np.ndarray:
-            places = np.flatnonzero(_among(vocabulary, cues)[words.ids])
-            first = np.maximum(first, hits - _CUE_WORDS)
-            end = np.minimum(end, hits + _CUE_WORDS + 1)
-            return np.searchsorted(places, first) < np.searchsorted(places, end)
-
-        def total(counted: np.ndarray) -> np.ndarray:
-            return np.bincount(owners, strength * counted, len(texts))
-
-        clauses, quoted = _surroundings(texts, words.byte_starts[hits])
-        used = ~quoted & ~has_cue(DISTANCING, np.searchsorted(words.byte_starts, clauses), hits)
-        addressed = used & has_cue(ADDRESSING, words.bounds[owners], words.bounds[owners + 1])
-        running = np.concatenate([[0], np.cumsum(strength * used)])
-        since = np.searchsorted(hits, np.maximum(hits - _BURST_WORDS, words.bounds[owners]))
-        burst = np.zeros(len(texts))
-        np.maximum.at(burst, owners, running[1:] - running[since])
-        density = 100 * total(used) / np.maximum(np.diff(words.bounds), 10)
-        return np.log1p([total(used), density, burst, total(addressed), total(~used)]).T
+        hit = (terms != NO_TERM) & ~_among(vocabulary, self.harmless)
+        strengths, term = np.zeros(len(vocabulary)), terms[hit]
+        strengths[hit] = np.where(edits[hit] > 0, self.if_misspelled[term], self.if_exact[term])
+        return strengths
+
+
+def measure_hits(texts: pa.Array, weigh: Callable[[pa.Array], np.ndarray]) -> np.ndarray:
+    """One row of `FEATURES` for each text, whose hits are the words that `weigh` puts above 0.
+
+    The window around a hit decides how it counts. Inside a quotation, or after a word of its
+    clause that reports or denies, it is only `mentioned`. Otherwise it is `used`, and also
+    `addressed` if a second person stands near. `burst` is the most used within a hundred
+    words, so that a long clean text does not hide an abusive passage.
+    """
+    texts = normalised(texts)
+    words, vocabulary = words_of(texts)
+    strengths = weigh(vocabulary)
+    hits = np.flatnonzero((strengths > 0)[words.ids])
+    owners = np.searchsorted(words.bounds, hits, "right") - 1
+    strength = strengths[words.ids[hits]]
+
+    def has_cue(cues: list[str], first: np.ndarray, end: np.ndarray) -> np.ndarray:
+        places = np.flatnonzero(_among(vocabulary, cues)[words.ids])
+        first = np.maximum(first, hits - _CUE_WORDS)
+        end = np.minimum(end, hits + _CUE_WORDS + 1)
+        return np.searchsorted(places, first) < np.searchsorted(places, end)
+
+    def total(counted: np.ndarray) -> np.ndarray:
+        return np.bincount(owners, strength * counted, len(texts))
+
+    clauses, quoted = _surroundings(texts, words.byte_starts[hits])
+    used = ~quoted & ~has_cue(DISTANCING, np.searchsorted(words.byte_starts, clauses), hits)
+    addressed = used & has_cue(ADDRESSING, words.bounds[owners], words.bounds[owners + 1])
+    running = np.concatenate([[0], np.cumsum(strength * used)])
+    since = np.searchsorted(hits, np.maximum(hits - _BURST_WORDS, words.bounds[owners]))
+    burst = np.zeros(len(texts))
+    np.maximum.at(burst, owners, running[1:] - running[since])
+    density = 100 * total(used) / np.maximum(np.diff(words.bounds), 10)
+    return np.log1p([total(used), density, burst, total(addressed), total(~used)]).T
 
 
 def _among(vocabulary: pa.Array, words: list[str]) -> np.ndarray:

@@ -20,7 +20,7 @@ MAX_TERM_LETTERS = 28
 MAX_EDITS = 3
 # A term allows one edit for so many of its letters; a short one has too many harmless neighbours.
 # A stem needs more letters, since each of its neighbours stands for many words.
-_LETTERS_PER_EDIT, _STEM_LETTERS_PER_EDIT = 4, 6
+_LETTERS_PER_EDIT, STEM_LETTERS_PER_EDIT = 4, 6
 
 
 @dataclass
@@ -50,18 +50,19 @@ class Lexicon:
     def nearest(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """For each word, the number of its nearest term or `NO_TERM`, and the edits to it.
 
-        The edits to a stem are those of the word's closest beginning.
+        The edits to a stem are those of the word's closest beginning. A tie goes to the first term.
         """
         lengths, places = self._letter_places(words)
         terms, edits = np.full(len(words), NO_TERM), np.full(len(words), self.max_edits + 1)
 
         def accept(reached: np.ndarray, term: int, distance: int) -> None:
-            reached = reached[edits[reached] >= distance]
+            so_far = edits[reached]
+            reached = reached[(so_far > distance) | (so_far == distance) & (terms[reached] > term)]
             terms[reached], edits[reached] = term, distance
 
         for node, depth, alive, state in self._reachable(len(words), places):
             if node.stem != NO_TERM:
-                for distance, bits in enumerate(state[: depth // _STEM_LETTERS_PER_EDIT + 1]):
+                for distance, bits in enumerate(state[: depth // STEM_LETTERS_PER_EDIT + 1]):
                     accept(alive[bits != 0], node.stem, distance)
             if node.word != NO_TERM:
                 for distance, bits in enumerate(state[: depth // _LETTERS_PER_EDIT + 1]):

@@ -12,15 +12,17 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.llm.abuse_evidence import FEATURES, AbuseEvidence, normalised, words_of
+from wardflow.llm.abuse_evidence import FEATURES, word_holders
 from wardflow.llm.bloom import BloomFilter
-from wardflow.llm.frames import boxed, document_key, per_text, text_slices, unboxed, valid_text
-from wardflow.llm.lexicon import MAX_TERM_LETTERS, NO_TERM, STEM_MARK, Lexicon
-from wardflow.llm.logistic import fit_logistic, sigmoid
+from wardflow.llm.frames import document_key, per_text, text_slices, unboxed, valid_text
+from wardflow.llm.lexicon import MAX_TERM_LETTERS, STEM_LETTERS_PER_EDIT, STEM_MARK, Lexicon
+from wardflow.llm.logistic import fit_logistic
 from wardflow.llm.minhash import shingle_sets
+from wardflow.llm.stored_evidence import StoredEvidence, StoredLexicon, each_string
+from wardflow.operators.joins import lookup_join
 from wardflow.operators.unions import concatenate
 from wardflow.sources.workspace import materialize
 
@@ -43,7 +45,7 @@ _COUNTS = ("toxic", "clean", "draft_toxic", "draft_clean")
 class ToxicityModel:
     """A lexicon with its context rules, and the weights of a bias and of their features."""
 
-    evidence: AbuseEvidence
+    evidence: StoredEvidence
     weights: np.ndarray
 
     def score(self, documents: DataFrame) -> DataFrame:
@@ -53,11 +55,9 @@ class ToxicityModel:
         one and never shuffled, so null ids, repeated rows and empty tables need no rule. An input
         column named `score` is replaced.
         """
-
-        def scores(texts: pa.Array) -> np.ndarray:
-            return sigmoid(self.weights[0] + self.evidence.measure(texts) @ self.weights[1:])
-
-        return unboxed(boxed(documents, score=per_text(scores, "double")), score=F.col("score"))
+        bias, *weights = self.weights.tolist()
+        log_odds = sum((F.col("features")[n] * weight for n, weight in enumerate(weights)), bias)
+        return unboxed(self.evidence.measured(documents), score=_sigmoid(log_odds))
 
 
 def learn_toxicity(
@@ -65,28 +65,33 @@ def learn_toxicity(
     labels: DataFrame,
     seed_terms: Sequence[str] = SEED_TERMS,
     max_edits: int = 1,
-    max_terms: int = 1_000,
-    max_harmless: int = 100_000,
+    sent_terms: int = 1_000,
+    sent_harmless: int = 100_000,
     max_examples: int = 200_000,
 ) -> ToxicityModel:
     """Learn from the documents that have a `toxic` label of 0 or 1 in `labels`.
 
     Words are counted in all of them, with copies and near copies counting once. The model holds
-    the `max_terms` most telling terms and the `max_harmless` most frequent of their harmless
-    neighbours, and its few weights are fitted on a sample of at most `max_examples` texts. Of
-    conflicting labels, toxic wins; a null label or id teaches nothing. Without any label, the
-    model consists of the seeds.
+    every telling term and every harmless neighbour, and its few weights are fitted on a sample of
+    at most `max_examples` texts. Of conflicting labels, toxic wins; a null label or id teaches
+    nothing. Without any label, the model consists of the seeds.
+
+    Up to `sent_terms` terms and `sent_harmless` neighbours are sent to every task; a larger lexicon
+    is joined instead. That bounds the memory that it takes and changes no result.
     """
+    if sent_terms < 1:
+        raise ValueError("sent_terms must be at least 1")
+    # Unusable seeds and edit bounds are refused before any work is done.
+    Lexicon(seed_terms, max_edits)
     examples = materialize(_labelled_texts(documents, labels))
     schema = ", ".join(["term string", *(f"{name} long" for name in _COUNTS)])
     words = materialize(_add_up(examples.mapInArrow(_count_words, schema)))
     terms = _telling_terms(words)
 
-    def evidence_from(counts: str) -> AbuseEvidence:
-        strengths = _strengths(terms, counts, max_terms) | dict.fromkeys(seed_terms, 1.0)
-        lexicon = Lexicon(list(strengths), max_edits)
-        harmless = {*_harmless_neighbours(words, counts, lexicon, max_harmless), *SEED_NEIGHBOURS}
-        return AbuseEvidence(strengths, harmless - set(strengths), max_edits)
+    def evidence_from(counts: str) -> StoredEvidence:
+        lexicon = StoredLexicon(_strengths(terms, counts, seed_terms), max_edits, sent_terms)
+        ordinary = words.where(f"{counts}clean > {counts}toxic").selectExpr("term AS word")
+        return StoredEvidence.of(lexicon, ordinary, SEED_NEIGHBOURS, sent_harmless)
 
     # The texts that the draft has not seen show the fit how a lexicon errs on new texts.
     weights = _fit_weights(examples, evidence_from("draft_"), max_examples)
@@ -119,13 +124,11 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many toxic and clean texts each word occurs, of all and of those in the draft."""
     for batch in batches:
         for run in text_slices(batch["text"]):
-            words, vocabulary = words_of(normalised(batch["text"][run]))
-            pairs = np.sort(words.owners() * len(vocabulary) + words.ids)
-            text, word = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(vocabulary))
+            text, word, vocabulary = word_holders(batch["text"][run])
             toxic, draft = (np.array(batch[name][run])[text] for name in ("toxic", "in_draft"))
             kinds = (toxic, ~toxic, draft & toxic, draft & ~toxic)
             counts = [np.bincount(word[kind], minlength=len(vocabulary)) for kind in kinds]
-            yield pa.record_batch([vocabulary.cast(pa.string()), *counts], ["term", *_COUNTS])
+            yield pa.record_batch([vocabulary, *counts], ["term", *_COUNTS])
 
 
 def _add_up(counts: DataFrame) -> DataFrame:
@@ -152,40 +155,46 @@ def _telling_terms(words: DataFrame) -> DataFrame:
     return materialize(terms.withColumns(log_odds).where("log_odds > 0 OR draft_log_odds > 0"))
 
 
-def _strengths(terms: DataFrame, counts: str, most: int) -> dict[str, float]:
-    """How surely each of the best terms marks a toxic text.
+def _strengths(terms: DataFrame, counts: str, seed_terms: Sequence[str]) -> DataFrame:
+    """Each seed and telling `term`, with the `strength` with which it marks a toxic text.
 
-    A stem is left out if a longer term has better evidence or a shorter stem is as strong. A word
-    always stays, as strong as its best stem, since a short stem matches none of its misspellings.
+    A stem is left out if a longer term has as good evidence, or if a shorter stem is as strong and
+    allows as many edits. A word always stays, since a short stem matches none of its misspellings.
+    A term is at least as strong as its stems.
     """
-    named = terms.selectExpr("term", f"{counts}toxic", f"{counts}clean", f"{counts}log_odds odds")
-    strengths, beaten = {}, set()
-    best_first = [F.desc("odds"), F.col("term").endswith(STEM_MARK), F.desc("term")]
-    for term, toxic, clean, log_odds in named.where("odds > 0").orderBy(best_first).take(most):
-        strength = sigmoid(log_odds) * toxic / (toxic + clean + 1)
-        stems = [term[:letters] + STEM_MARK for letters in _STEM_LETTERS]
-        inherited = max(strengths.get(stem, 0) for stem in stems)
-        if not term.endswith(STEM_MARK) or term not in beaten and strength > inherited:
-            strengths[term] = max(strength, inherited)
-        beaten.update(stems)
-    return strengths
-
-
-def _harmless_neighbours(words: DataFrame, counts: str, lexicon: Lexicon, most: int) -> list[str]:
-    """Words that look like a misspelled term but mostly occur in clean texts."""
-
-    def looks_misspelled(texts: pa.Array) -> np.ndarray:
-        nearest, edits = lexicon.nearest(texts)
-        return (nearest != NO_TERM) & (edits > 0)
-
-    ordinary = words.where(f"{counts}clean > {counts}toxic").selectExpr("term AS text", "clean")
-    similar = ordinary.withColumn("similar", per_text(looks_misspelled, "boolean")).where("similar")
-    return [row.text for row in similar.orderBy(F.desc("clean"), "text").take(most)]
-
-
-def _fit_weights(examples: DataFrame, evidence: AbuseEvidence, most: int) -> np.ndarray:
-    measured = per_text(lambda texts: evidence.measure(texts).tolist(), "array<double>")
-    drawn = examples.select("toxic", measured.alias("features"), F.xxhash64("text").alias("draw"))
+    share = F.expr(f"{counts}toxic / ({counts}toxic + {counts}clean + 1)")
+    odds = F.col(f"{counts}log_odds")
+    strength = (_sigmoid(odds) * share).alias("strength")
+    telling = terms.where(odds > 0).select("term", odds.alias("odds"), strength)
+
+    def with_stems(rows: DataFrame) -> DataFrame:
+        stems = (F.concat(F.substring("term", 1, n), F.lit(STEM_MARK)) for n in _STEM_LETTERS)
+        return rows.withColumn("stem", F.explode(F.array(*stems))).where("stem <> term")
+
+    def edits(stem: str) -> Column:
+        return F.floor((F.length(stem) - len(STEM_MARK)) / STEM_LETTERS_PER_EDIT)
+
+    longer = with_stems(telling).groupBy("stem").max("odds").toDF("term", "longer")
+    standing = telling.join(longer, "term", "left").where("longer IS NULL OR odds > longer")
+    standing = materialize(standing.select("term", "strength"))
+    covered = lookup_join(with_stems(standing), standing.toDF("stem", "cover"), ["stem"], "left")
+    is_alike = F.col("term").endswith(STEM_MARK) & (edits("stem") == edits("term"))
+    learned = covered.groupBy("term").agg(
+        F.max(F.greatest("strength", "cover")).alias("strength"),
+        F.count_if(is_alike & F.expr("cover >= strength")).alias("substitutes"),
+    )
+    seeds = terms.sparkSession.range(1).select(each_string(seed_terms).alias("term"))
+    every = concatenate(learned.where("substitutes = 0"), seeds.withColumn("strength", F.lit(1.0)))
+    return materialize(every.groupBy("term").agg(F.max("strength").alias("strength")))
+
+
+def _sigmoid(log_odds: Column) -> Column:
+    return (1 + F.tanh(log_odds / 2)) / 2
+
+
+def _fit_weights(examples: DataFrame, evidence: StoredEvidence, most: int) -> np.ndarray:
+    measured = evidence.measured(examples)
+    drawn = measured.selectExpr("row.toxic", "features", "xxhash64(row.text) AS draw")
     sample = drawn.orderBy("draw").limit(most).toArrow()
     features = pc.list_flatten(sample["features"]).to_numpy().reshape(-1, len(FEATURES))
     ones, prior = np.ones(len(features)), np.array([_PRIOR[name] for name in ("bias", *FEATURES)])
