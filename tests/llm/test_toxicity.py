@@ -10,6 +10,7 @@ from tests.frames import frame
 from tests.llm.corpus import TABLES, documents, edit_distance, odd_rows, prose, write_corpus
 from wardflow.llm import jobs
 from wardflow.llm.lexicon import NO_TERM, Lexicon
+from wardflow.llm.minhash import shingle_sets
 from wardflow.llm.toxicity import learn_toxicity
 
 ABUSE = [
@@ -130,6 +131,20 @@ def test_a_joined_lexicon_scores_like_one_that_is_sent(spark, bound):
     assert_rows(scored, rows_of(learned_from(spark, toxic, clean).score(docs)))
 
 
+def test_texts_that_share_a_passage_all_count_but_near_copies_count_once(spark):
+    def least_shingle(text: str) -> int:
+        return shingle_sets(pa.array([text]), 4)[0][0]
+
+    passage = prose(1_000, 20)
+    candidates = (f"{passage}\n{prose(n, 20)} zyxwort" for n in range(2_000, 4_000))
+    unrelated = [text for text in candidates if least_shingle(text) == least_shingle(passage)][:12]
+    copies = [f"{prose(1_001, 200)} quaffle {prose(n, 1)}" for n in range(12)]
+    assert len(unrelated) == 12
+    toxic = [*unrelated, *copies, *(f"{prose(n, 30)} grumble" for n in range(400, 500))]
+    model = learned_from(spark, toxic, [prose(n, 30) for n in range(300)])
+    assert with_hits(spark, model, ["zyxwort", "quaffle"]) == {"zyxwort"}
+
+
 def test_held_out_accuracy_does_not_come_from_held_out_labels(spark, samples, tmp_path):
     folder = str(samples / "sf0.01")
     labels = jobs.read_corpus_table(spark, folder, "labels").toPandas()

@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from wardflow.llm.abuse_evidence import FEATURES, word_holders
 from wardflow.llm.bloom import BloomFilter
-from wardflow.llm.frames import document_key, per_text, text_slices, unboxed, valid_text
+from wardflow.llm.frames import text_slices, unboxed, valid_text
 from wardflow.llm.lexicon import MAX_TERM_LETTERS, STEM_LETTERS_PER_EDIT, STEM_MARK, Lexicon
 from wardflow.llm.logistic import fit_logistic
-from wardflow.llm.minhash import shingle_sets
+from wardflow.llm.near_copies import near_copy_groups
 from wardflow.llm.stored_evidence import StoredEvidence, StoredLexicon, each_string
 from wardflow.operators.joins import lookup_join
 from wardflow.operators.unions import concatenate
@@ -71,7 +71,7 @@ def learn_toxicity(
 ) -> ToxicityModel:
     """Learn from the documents that have a `toxic` label of 0 or 1 in `labels`.
 
-    Words are counted in all of them, with copies and near copies counting once. The model holds
+    Words are counted in all of them, with confirmed near copies counting once. The model holds
     every telling term and every harmless neighbour, and its few weights are fitted on a sample of
     at most `max_examples` texts. Of conflicting labels, toxic wins; a null label or id teaches
     nothing. Without any label, the model consists of the seeds.
@@ -99,22 +99,23 @@ def learn_toxicity(
 
 
 def _labelled_texts(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """One text for each label and MinHash value, or all words of a copied text would seem toxic."""
-
-    def least_shingles(texts: pa.Array) -> list[int]:
-        return [shingles[0] if len(shingles) else 0 for shingles in shingle_sets(texts, 4)]
-
+    """One text for each label and group of near copies, or all their words would seem toxic."""
     usable = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
     doc_id = F.col("doc_id").cast(documents.schema["doc_id"].dataType).alias("doc_id")
     verdicts = materialize(usable.groupBy(doc_id).agg(F.expr("bool_or(int(toxic) = 1) AS toxic")))
-    texts = documents.select("doc_id", document_key().alias("document"), valid_text().alias("text"))
+    # Rows may share an id, so a group is named by a number that depends on the text too.
+    document = F.xxhash64("doc_id", valid_text()).alias("document")
+    texts = documents.select("doc_id", document, valid_text().alias("text"))
     likely, _ = BloomFilter.of_keys(verdicts, "doc_id").split(texts, "doc_id")
-    chosen = (
-        likely.select("doc_id", "document", per_text(least_shingles, "long").alias("minhash"))
+    groups = near_copy_groups(likely.selectExpr("document AS doc_id", "text"))
+    chosen = materialize(
+        likely.select("doc_id", "document")
+        .distinct()
         .join(verdicts, "doc_id")
-        .groupBy("minhash", "toxic")
+        .join(groups.selectExpr("doc_id AS document", "component_id").distinct(), "document")
+        .groupBy("component_id", "toxic")
         .agg(F.min("document").alias("document"))
-        .selectExpr("document", "toxic", f"pmod(minhash, {_SPARE_ONE_IN}) > 0 AS in_draft")
+        .selectExpr("document", "toxic", f"pmod(component_id, {_SPARE_ONE_IN}) > 0 AS in_draft")
     )
     once = likely.select("document", "text").join(chosen.hint("shuffle_hash"), "document")
     return once.distinct().drop("document")
