@@ -5,15 +5,16 @@ the last return the columns that they were given. An empty table stays empty, an
 docstrings say what becomes of nulls, ties and repeated rows.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.llm.contamination import remove_contaminated
-from wardflow.llm.frames import boxed, unboxed
+from wardflow.llm.frames import boxed, unboxed, valid_text
 from wardflow.llm.jobs import packing_plan, read_corpus_table
 from wardflow.llm.languages import UNDETERMINED, learn_languages
 from wardflow.llm.near_copies import drop_near_copies
 from wardflow.llm.repeated_lines import remove_repeated_lines
+from wardflow.operators.unions import concatenate
 from wardflow.sources.workspace import materialize, scratch
 
 MIN_LANGUAGE_SCORE = 0.5
@@ -24,10 +25,23 @@ MAX_BITS_PER_BYTE = 8.0
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the `lang` labels, and keep the documents that read as one of them.
 
+    The texts fall into two folds, equal ones together, and each fold is judged by trees learned
+    from the other, so a foreign text cannot teach itself under a wrong label. A language whose
+    texts all lie in one fold is learned from them for both, or it would be lost for being rare.
+
     Null texts and texts without a letter go. A null label does no harm, but a corpus without any
     label has no known language and keeps nothing.
     """
-    identified = learn_languages(docs).identify(boxed(docs, text=F.col("text")))
+    lang, in_first = F.col("lang").cast("string"), F.xxhash64(valid_text()) % 2 == 0
+    labelled = docs.where(lang.isNotNull() & valid_text().rlike(r"\p{L}"))
+    folds = labelled.groupBy(lang.alias("lang")).agg(F.count_distinct(in_first).alias("folds"))
+    undivided = lang.isin([row.lang for row in folds.where("folds = 1").collect()])
+
+    def judged(in_fold: Column) -> DataFrame:
+        model = learn_languages(docs.where(~in_fold | undivided))
+        return model.identify(boxed(docs.where(in_fold), text=F.col("text")))
+
+    identified = concatenate(judged(in_first), judged(~in_first))
     return unboxed(
         identified.where(F.col("lang_pred") != UNDETERMINED)
         .where(F.col("score") >= MIN_LANGUAGE_SCORE)

@@ -41,5 +41,14 @@ def test_every_stage_acts_on_what_its_predecessor_kept(spark, tmp_path):
     assert_rows(packed.where("piece = 0").select("doc_id"), rows_of(docs.select("doc_id")))
 
 
+def test_a_foreign_text_goes_despite_a_wrong_label_and_a_rare_language_stays(spark, tmp_path):
+    # Both sentences are made up for the test.
+    greek, russian = "Ελληνικό κείμενο με λάθος ετικέτα. " * 5, "Это текст на редком языке. " * 5
+    staying = [*CLEAN, (50, russian, "ru")]
+    docs = documents(spark, [*staying, (51, greek, "aa"), (52, greek, "aa")], TABLES["documents"])
+    kept = corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path))
+    assert_rows(kept.select("doc_id", "text", "lang"), staying)
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).collect() == []
