@@ -1,5 +1,6 @@
 """Small DataFrames, session settings and plans for tests."""
 
+import uuid
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 
@@ -32,3 +33,39 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 def physical_plan(result: DataFrame) -> str:
     """The plan as `explain` prints it."""
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def stages_run(spark: SparkSession) -> Iterator[list]:
+    """Yield a list that holds, once the block has ended, the metrics of the stages that it ran."""
+    context, tag, stages = spark.sparkContext._jsc.sc(), uuid.uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield stages
+    finally:
+        context.removeJobTag(tag)
+    context.listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = (tracker.getJobInfo(job).get() for job in tracker.getJobIdsForTag(tag))
+    numbers = {number for job in jobs for number in job.stageIds()}
+    stages.extend(context.statusStore().lastStageAttempt(number) for number in numbers)
+
+
+def shuffled_rows(stages: Iterable) -> int:
+    """How many rows the `stages_run` wrote to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in stages)
+
+
+def pulses(spark: SparkSession, count: int) -> DataFrame:
+    """Made-up raw readings of one stay, ten items an hour from 1970 on."""
+    return spark.range(count, numPartitions=2).selectExpr(
+        "id AS row_id",
+        "1L AS subject_id",
+        f"id div {count} + 1 AS icustay_id",
+        *(f"timestamp_seconds(id div 10 * 3600) AS {name}" for name in ("charttime", "storetime")),
+        "id % 10 + 1 AS itemid",
+        "'60' AS value",
+        "60d AS valuenum",
+        "'bpm' AS valueuom",
+        "0 AS error",
+    )

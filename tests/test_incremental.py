@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_matches_sql, assert_rows, rows_of
 from tests.deliveries import RANGES, at, named, write_delivery, write_table
-from tests.frames import frame
+from tests.frames import frame, pulses, shuffled_rows, stages_run
 from tests.stops import Stopped, stop_before_receipt
 from wardflow import schemas
 from wardflow.definitions import definition
@@ -250,3 +250,17 @@ def test_later_deliveries_use_revised_ranges_which_may_drop_an_item(spark, awkwa
     )
     vitals.apply(2, rows)
     assert_rows(vitals.read().select("value_sum", "value_count", "last_delivery"), [(600.0, 2, 2)])
+
+
+@pytest.mark.usefixtures("either_size")
+def test_an_entry_is_shuffled_once_and_again_only_if_it_may_be_corrected(spark, empty, tmp_path):
+    readings, rows = CurrentReadings(Dataset(spark, empty), str(tmp_path)), pulses(spark, 2000)
+    with stages_run(spark) as storing:
+        readings.apply(1, rows)
+    corrections = {"row_id": F.col("row_id") + 2000, "value": F.lit("61")}
+    readings.apply(2, rows.where("row_id % 100 = 0").withColumns(corrections).union(rows))
+    with stages_run(spark) as reading:
+        current = readings.read().select("value", "entry_count")
+        assert_rows(current, [("60", 1)] * 1980 + [("61", 2)] * 20)
+    assert shuffled_rows(storing) == 2000
+    assert shuffled_rows(reading) < 200

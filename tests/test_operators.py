@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_rows, rows_of
 from tests.deliveries import TICK, at
 from tests.frames import frame, physical_plan, settings
-from wardflow.operators import joins
+from wardflow.operators import gathering, joins, screening
 from wardflow.operators.components import connected_components
 from wardflow.operators.intervals import merge_intervals
 from wardflow.operators.ordered import (
@@ -215,3 +215,21 @@ def test_too_many_names_for_a_pivot_fail_instead_of_being_cut(spark):
     limit = {"spark.sql.pivotMaxValues": "2"}
     with settings(spark, limit), pytest.raises(ValueError, match="more"):
         distinct_names(names, "name")
+
+
+@pytest.mark.parametrize("words", [1, 1000])
+def test_screening_loses_no_row_and_no_match_however_full_its_filter(spark, monkeypatch, words):
+    monkeypatch.setattr(screening, "_MOST_WORDS", words)
+    rows, others = points(5), points(6, 60)
+    sides = frame(spark, POINT, rows), frame(spark, POINT, others)
+    met, alone = screening.screen(*sides, ["key", "position"])
+    assert_rows(met.union(alone), rows)
+    ruled_out = {row[:2] for row in rows_of(alone)}
+    assert ruled_out and ruled_out.isdisjoint(row[:2] for row in others)
+
+
+def test_twice_the_input_is_gathered_into_twice_the_tasks(spark, monkeypatch):
+    monkeypatch.setattr(gathering, "TASK_BYTES", 800)
+    for tasks in (factor * spark.sparkContext.defaultParallelism for factor in (2, 4)):
+        gathered = gathering.gather_ranges(spark.range(100 * tasks), "id")
+        assert gathered.rdd.getNumPartitions() == tasks

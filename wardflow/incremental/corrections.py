@@ -5,13 +5,16 @@ from pyspark.sql import functions as F
 
 from wardflow.incremental.live import LiveResult
 from wardflow.incremental.table import Layout
+from wardflow.operators.gathering import gather_ranges
 from wardflow.preparation.events import NOT_MARKED_WRONG
 from wardflow.schemas import INT, LONG, TEXT, TIME, record
 
 READING = record(icustay_id=LONG, itemid=LONG, charttime=TIME)
 ENTRY = record(READING, row_id=LONG, storetime=TIME, value=TEXT, valueuom=TEXT, error=INT)
 
-LEDGER = Layout(ENTRY, "charttime", key=["row_id"], order="row_id")
+LEDGER = Layout(
+    record(charttime=TIME, row_id=LONG), "charttime", key=["row_id"], order="row_id", divided=False
+)
 
 
 def _winners(entries: DataFrame) -> DataFrame:
@@ -24,19 +27,21 @@ def _winners(entries: DataFrame) -> DataFrame:
 class CurrentReadings(LiveResult):
     """The latest entry for each stay, item and `charttime`, whatever the order of deliveries.
 
-    A ledger of entries tells new rows from redelivered ones. Withdrawn readings stay stored,
+    A ledger of entry ids tells new rows from redelivered ones. Withdrawn readings stay stored,
     though hidden, so that an older entry that arrives late cannot bring them back.
     """
 
-    layout = Layout(record(ENTRY, entry_count=LONG), "charttime", _winners)
+    layout = Layout(record(ENTRY, entry_count=LONG), "charttime", _winners, READING.names)
 
     def _apply(self, delivery: int, rows: DataFrame) -> None:
         """Insert, update and withdraw readings."""
-        entries = rows.dropna(subset=READING.names).select(*ENTRY.names).distinct()
+        entries = rows.dropna(subset=READING.names).select(*ENTRY.names)
         ledger = self.side_table("entries", LEDGER)
-        ledger.insert_new(delivery, entries)
-        unseen = ledger.written_by(delivery).withColumn("entry_count", F.lit(1))
-        self.table.append(delivery, _winners(unseen))
+        unseen = ledger.unknown_before(delivery, entries)
+        ledger.append(delivery, unseen)
+        once = gather_ranges(unseen, "charttime", "icustay_id", "itemid").distinct()
+        winners = _winners(once.withColumn("entry_count", F.lit(1)))
+        self.table.append(delivery, winners, gathered=True)
         ledger.compact()
 
     def read(self) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardflow.functions.times import DAY, HOUR, MICROSECOND, micros, period_number
+from wardflow.operators.screening import screen
 from wardflow.operators.unions import concatenate
 from wardflow.sources.files import Location
 from wardflow.sources.workspace import materialize
@@ -53,6 +54,9 @@ class Layout:
     `key` tells new rows from known ones; only its `nullable` columns may be null, and there null
     equals null. Rows that combine or share a key have the same time. Files are sorted by time, or
     by `order`, so that a search for known rows skips most of them.
+
+    With both `combine` and `key`, a row that is alone with its key must need no combining. A table
+    that is not `divided` takes rows as they come, into one period, without a shuffle or a sort.
     """
 
     schema: StructType
@@ -61,6 +65,7 @@ class Layout:
     key: Sequence[str] = ()
     nullable: Sequence[str] = ()
     order: str | None = None
+    divided: bool = True
 
 
 class DeliveryTable:
@@ -100,10 +105,19 @@ class DeliveryTable:
 
     def read_around(self, rows: DataFrame) -> DataFrame:
         """The stored rows in the periods of `rows` and within their range of the sort order."""
-        extent = F.collect_set(self._period_of_row), F.min(self._order), F.max(self._order)
-        touched, first, last = (part[0].as_py() for part in rows.agg(*extent).toArrow().columns)
-        periods = {p: data for p, data in self._latest().periods.items() if int(p) in touched}
-        return self._combined(periods).where(F.col(self._order).between(first, last))
+        return self._around(self._latest().periods, rows)
+
+    def unknown_before(self, delivery: Delivery, rows: DataFrame) -> DataFrame:
+        """Those of `rows` whose key was not stored before a delivery, be it applied yet or not.
+
+        Only keys are shuffled, unless the known ones among them are too many to broadcast.
+        """
+        applied = self._receipt_of(delivery)
+        number = applied.number - 1 if applied else self.deliveries()
+        if not (number and (periods := self._receipt(number).periods)):
+            return rows
+        known = self._by_key(self._around(periods, rows), rows, "left_semi")
+        return self._by_key(rows, materialize(known.select(*self.layout.key)), "left_anti")
 
     def written_by(self, delivery: Delivery) -> DataFrame:
         """The rows that an applied delivery wrote; after `insert_new`, those that were new."""
@@ -111,11 +125,17 @@ class DeliveryTable:
         periods = (period for period, data in receipt.periods.items() if receipt.wrote in data)
         return self._scan({period: [receipt.wrote] for period in periods})
 
-    def append(self, delivery: Delivery, rows: DataFrame | None, /, **notes: str) -> None:
-        """Add combined rows, if any, and notes in one step. No stored row is read or rewritten."""
+    def append(
+        self, delivery: Delivery, rows: DataFrame | None, /, *, gathered: bool = False, **notes: str
+    ) -> None:
+        """Add combined rows, if any, and notes in one step. No stored row is read or rewritten.
+
+        Rows that a shuffle has `gathered` are written where they are, one file for each task and
+        period. Gathering by ranges of time gives the fewest.
+        """
         before = self._latest()
         if not self.has(delivery):
-            after = before if rows is None else self._write(before, rows, level=0)
+            after = before if rows is None else self._write(before, rows, 0, gathered)
             self._commit(delivery, replace(after, notes=before.notes | notes))
 
     def insert_new(self, delivery: Delivery, rows: DataFrame) -> None:
@@ -151,19 +171,40 @@ class DeliveryTable:
         )
         return rows.join(keys, F.expr(same_key), how)
 
+    def _around(self, periods: Periods, rows: DataFrame) -> DataFrame:
+        extent = F.collect_set(self._period_of_row), F.min(self._order), F.max(self._order)
+        touched, first, last = (part[0].as_py() for part in rows.agg(*extent).toArrow().columns)
+        if self.layout.divided:
+            near = self._combined({p: data for p, data in periods.items() if int(p) in touched})
+        else:
+            period = period_number(self.layout.time, self.period)
+            near = self._combined(periods).where(period.isin(touched))
+        return near.where(F.col(self._order).between(first, last))
+
     def _combined(self, periods: Periods) -> DataFrame:
         several = {period: data for period, data in periods.items() if len(data) > 1}
         if not (several and self.layout.combine):
             return self._scan(periods)
         single = self._scan({p: data for p, data in periods.items() if p not in several})
+        if self.layout.key:
+            oldest = self._scan({period: data[:1] for period, data in several.items()})
+            later = self._scan({period: data[1:] for period, data in several.items()})
+            met, alone = screen(oldest, later, self.layout.key)
+            return concatenate(single, alone, self.layout.combine(concatenate(met, later)))
         return concatenate(single, self.layout.combine(self._scan(several)))
 
-    def _write(self, before: Receipt, rows: DataFrame, level: int) -> Receipt:
+    def _write(
+        self, before: Receipt, rows: DataFrame, level: int, gathered: bool = False
+    ) -> Receipt:
         """Rows are brought together by period, for few files; Spark splits a large period."""
         data = f"{level}-{uuid.uuid4().hex}"
-        dated = rows.select(*self.layout.schema.names, self._period_of_row)
-        ordered = dated.hint("rebalance", "period").sortWithinPartitions("period", self._order)
-        ordered.write.parquet(f"{self.folder}/data/{data}", partitionBy="period")
+        if self.layout.divided:
+            dated = rows.select(*self.layout.schema.names, self._period_of_row)
+            together = dated if gathered else dated.hint("rebalance", "period")
+            ordered = together.sortWithinPartitions("period", self._order)
+            ordered.write.parquet(f"{self.folder}/data/{data}", partitionBy="period")
+        else:
+            rows.select(*self.layout.schema.names).write.parquet(self._path(data, "0"))
         added = {p: [*before.periods.get(p, []), data] for p in self._periods_in(data)}
         return replace(before, wrote=data, periods=before.periods | added)
 
