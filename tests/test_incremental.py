@@ -1,7 +1,7 @@
 """Stored tables under late, repeated, reordered and interrupted deliveries."""
 
 import random
-from datetime import timedelta
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -264,3 +264,32 @@ def test_an_entry_is_shuffled_once_and_again_only_if_it_may_be_corrected(spark,
         assert_rows(current, [("60", 1)] * 1980 + [("61", 2)] * 20)
     assert shuffled_rows(storing) == 2000
     assert shuffled_rows(reading) < 200
+
+
+@pytest.mark.usefixtures("either_size")
+def test_readings_are_shuffled_once_and_revisions_restate_only_affected_hours(
+    spark, awkward_tables, tmp_path
+):
+    start, hour = datetime(1970, 1, 1), timedelta(hours=1)
+    stays = named("icustays", (1, 1, 10, None, start, start + 300 * hour))
+    data = Dataset(spark, write_delivery(tmp_path / "raw", **awkward_tables | {"icustays": stays}))
+    vitals = HourlyVitals(data, str(tmp_path / "out"))
+    vitals.start()
+    rows = pulses(spark, 2000).withColumn("value", F.expr("if(row_id = 0, '1e6', value)"))
+    with stages_run(spark) as storing:
+        vitals.apply(1, rows)
+    wider = data.ranged_items.withColumn("valid_high", F.expr("if(itemid < 3, 1e6, valid_high)"))
+    with stages_run(spark) as revising:
+        report = vitals.revise_ranges("wider", wider)
+    shorter = data.stays.withColumn("outtime", F.expr("timestamp_seconds(198 * 3600)"))
+    vitals.revise_stays("shorter", shorter)
+
+    assert_rows(report.select("itemid", "charttime_start", "new_avg"), [(1, start, 1e6)])
+    assert_rows(
+        vitals.read().select("itemid", "charttime_start", "value_count"),
+        [(item, start + number * hour, 1) for item in range(1, 11) for number in range(199)],
+    )
+    restated = vitals.table.written_by("stays-shorter").select("charttime_start").distinct()
+    assert_rows(restated, [(start + number * hour,) for number in (0, 198, 199)])
+    assert shuffled_rows(storing) < 2200
+    assert shuffled_rows(revising) < 200

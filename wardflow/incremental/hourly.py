@@ -3,17 +3,29 @@
 import uuid
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardflow.cleaning import outliers
+from wardflow.functions.times import HOUR, period_number
 from wardflow.incremental.live import LiveResult
 from wardflow.incremental.table import Delivery, DeliveryTable, Layout
+from wardflow.operators.gathering import gather_ranges
+from wardflow.operators.screening import screen
+from wardflow.operators.sizing import is_small
 from wardflow.operators.unions import concatenate
 from wardflow.preparation.events import normalize_units, parse_values, valid_chart_rows
-from wardflow.preparation.stays import join_within_stay
+from wardflow.preparation.stays import attach_stays, join_within_stay, spread_within_stay
 from wardflow.schemas import DOUBLE, FLAG, HOURLY_VALUES, INT, LONG, TEXT, TIME, record
-from wardflow.series.hourly import HOUR_KEYS, add_up_hours, per_hour, with_mean
+from wardflow.series.hourly import (
+    HOUR_KEYS,
+    HOUR_NUMBER,
+    SERIES_HOUR,
+    add_up_hours,
+    per_hour,
+    with_hour,
+    with_mean,
+)
 from wardflow.sources.tables import read_table, save_table
 from wardflow.sources.workspace import materialize, scratch
 
@@ -35,7 +47,8 @@ _READING = record(
 
 def _standing_sums(hours: DataFrame) -> DataFrame:
     """Add up the rows of each hour, from the last one on that restates the whole hour."""
-    since = F.max(F.when(F.col("restates"), F.col("version"))).over(Window.partitionBy(*HOUR_KEYS))
+    hour = Window.partitionBy(*SERIES_HOUR)
+    since = F.max(F.when(F.col("restates"), F.col("version"))).over(hour)
     return add_up_hours(
         hours.withColumn("since", since).where("since IS NULL OR version >= since"),
         last_delivery=F.max("last_delivery"),
@@ -76,8 +89,8 @@ class HourlyVitals(LiveResult):
     def revise_ranges(self, name: str, revised_items: DataFrame) -> DataFrame:
         """Put other `item_ranges` in force, once for each `name`, and list the changed hours.
 
-        Only the readings of items whose range differs are joined and added up. `changed_count` is
-        the number of an hour's readings that are now treated differently.
+        `changed_count` is the number of an hour's readings that are now treated differently. Hours
+        without such a reading are screened out before readings are joined and added up.
         """
         change = f"ranges-{name}"
         with scratch():
@@ -85,7 +98,10 @@ class HourlyVitals(LiveResult):
             if not self.table.has(change):
                 rules = materialize(_differing_rules(self._noted("ranges"), revised_items))
                 readings = outliers.of_ranged_items(self._readings.read(), rules)
-                events = join_within_stay(readings, self._noted("stays"))
+                differing = outliers.with_ranges(readings, rules).where(_treated_differently())
+                hour = ["icustay_id", "itemid", period_number("charttime", HOUR)]
+                affected, _ = screen(readings, differing, hour)
+                events = join_within_stay(affected, self._noted("stays"))
                 changed = materialize(_revised_hours(outliers.with_ranges(events, rules)))
                 notes = {"ranges": self._keep(revised_items), "changed": self._keep(changed)}
                 self._add(change, changed, restates=True, **notes)
@@ -96,7 +112,8 @@ class HourlyVitals(LiveResult):
     def revise_stays(self, name: str, stays: DataFrame) -> None:
         """Add or correct the given stays, once for each `name`; the others remain as they are.
 
-        Hours of those stays may appear, change or vanish.
+        Hours of those stays may appear, change or vanish. An hour that lies well within both the
+        old and the new bounds, under the same admission, is left as it is stored.
         """
         change = f"stays-{name}"
         with scratch():
@@ -106,12 +123,18 @@ class HourlyVitals(LiveResult):
             changed = materialize(stays.select(*_STAY).subtract(self._noted("stays")))
             span = changed.agg(F.min("intime"), F.max("outtime")).toArrow().columns
             during = F.col("charttime").between(*(end[0].as_py() for end in span))
-            stored = self.read().join(changed, "icustay_id", "left_semi")
-            emptied = stored.selectExpr(*HOUR_KEYS, "0L AS value_count")
-            hours = concatenate(self._hours(self._readings.read().where(during), changed), emptied)
-            hours = add_up_hours(hours, last_delivery=F.max("last_delivery"))
+            revised = materialize(_with_settled_hours(changed, self._noted("stays")))
+            stored = attach_stays(self.table.read_parts().select(*HOUR_KEYS), revised)
+            outdated = stored.where(_unsettled("charttime_start")).select(*HOUR_KEYS).distinct()
+            emptied = outdated.withColumn("value_count", F.lit(0).cast("long"))
+            readings = self._readings.read().where(during)
+            hours = concatenate(
+                self._hours(readings, revised, _unsettled("charttime")),
+                emptied.repartitionByRange("charttime_start", "icustay_id"),
+            )
             others = self._noted("stays").join(changed, "icustay_id", "left_anti")
-            self._add(change, hours, restates=True, stays=self._keep(concatenate(others, changed)))
+            in_force = self._keep(concatenate(others, changed))
+            self._add(change, hours, restates=True, gathered=True, stays=in_force)
 
     def _apply(self, delivery: int, rows: DataFrame) -> None:
         self._catch_up()
@@ -129,19 +152,32 @@ class HourlyVitals(LiveResult):
         newest = self._readings.notes().get("newest")
         if newest is not None and not self.table.has(newest):
             hours = self._hours(self._readings.written_by(newest), self._noted("stays"))
-            self._add(newest, hours, restates=False)
+            self._add(newest, hours, restates=False, gathered=True)
 
-    def _hours(self, readings: DataFrame, stays: DataFrame) -> DataFrame:
-        events = join_within_stay(readings, stays)
+    def _hours(
+        self, readings: DataFrame, stays: DataFrame, wanted: Column | str = "true"
+    ) -> DataFrame:
+        """Hourly sums, ready to be written after one shuffle: that of the join, if it needs one."""
+        hour = period_number("charttime", HOUR)
+        events = spread_within_stay(readings, stays, F.xxhash64("itemid", hour)).where(wanted)
+        if is_small(stays):
+            events = gather_ranges(with_hour(events), HOUR_NUMBER, "icustay_id", "itemid")
         return _summed(outliers.impute_outliers(events, self._noted("ranges")))
 
-    def _add(self, change: Delivery, hours: DataFrame, restates: bool, **notes: str) -> None:
+    def _add(
+        self,
+        change: Delivery,
+        hours: DataFrame,
+        restates: bool,
+        gathered: bool = False,
+        **notes: str,
+    ) -> None:
         marks = {"version": F.lit(self.table.deliveries()), "restates": F.lit(restates)}
-        self.table.append(change, hours.withColumns(marks), **notes)
+        self.table.append(change, hours.withColumns(marks), gathered=gathered, **notes)
 
     @cached_property
     def _readings(self) -> DeliveryTable:
-        return self.side_table("readings", Layout(_READING, "charttime"))
+        return self.side_table("readings", Layout(_READING, "charttime", divided=False))
 
     def _keep(self, rows: DataFrame) -> str:
         """Store rows with the table, under a name that takes effect once a receipt notes it."""
@@ -164,19 +200,53 @@ def _summed(events: DataFrame, *aggregates: str) -> DataFrame:
     return with_mean(per_hour(numbers, *map(F.expr, (*sums, *aggregates))))
 
 
+def _with_settled_hours(changed: DataFrame, old_stays: DataFrame) -> DataFrame:
+    """Add to changed stays the two hours between which nothing changes, counted from `intime`.
+
+    They are null where the stay is new or listed twice, lacks a bound or changes its admission.
+    """
+    olds = old_stays.join(changed, "icustay_id", "left_semi").withColumn("old", F.lit(True))
+    comparable = """count(*) = 2 AND count(old) = 1 AND count(hadm_id, intime, outtime) = 2
+        AND min(hadm_id) = max(hadm_id)"""
+    shared = (
+        concatenate(changed, olds)
+        .groupBy("icustay_id")
+        .agg(
+            F.expr(f"if({comparable}, max(intime), NULL) AS settled_after"),
+            F.expr(f"if({comparable}, min(outtime), NULL) AS settled_before"),
+        )
+    )
+    bounds = {name: _hour_of_stay(name) for name in ("settled_after", "settled_before")}
+    return changed.join(shared, "icustay_id").withColumns(bounds)
+
+
+def _hour_of_stay(time: str) -> Column:
+    return period_number(time, HOUR) - period_number("intime", HOUR)
+
+
+def _unsettled(time: str) -> Column:
+    """Whether the change of a stay from `_with_settled_hours` can affect the hour of `time`."""
+    hour = _hour_of_stay(time)
+    return ~((hour > F.col("settled_after")) & (hour < F.col("settled_before"))).eqNullSafe(True)
+
+
 def _differing_rules(old_items: DataFrame, new_items: DataFrame) -> DataFrame:
     old_rules = old_items.select("itemid", *_RULE).toDF("itemid", *_OLD_RULE)
     both = new_items.select("itemid", *_RULE).join(old_rules, "itemid", "full")
     return both.where(F.array(*_RULE) != F.array(*_OLD_RULE))
 
 
+def _treated_differently() -> Column:
+    before, now = (outliers.is_implausible(*r[:2]).eqNullSafe(True) for r in (_OLD_RULE, _RULE))
+    return (before != now) | (now & F.expr("impute <> old_impute"))
+
+
 def _revised_hours(events: DataFrame) -> DataFrame:
     """The hours in which the old and the new rule of some event disagree."""
-    before, now = (outliers.is_implausible(*r[:2]).eqNullSafe(True) for r in (_OLD_RULE, _RULE))
     judged_twice = events.withColumns(
         {
             "old": F.nanvl(outliers.cleaned_value(*_OLD_RULE), F.lit(None)),
-            "differs": (before != now) | (now & F.expr("impute <> old_impute")),
+            "differs": _treated_differently(),
         }
     )
     hours = _summed(

@@ -103,6 +103,10 @@ class DeliveryTable:
         """The rows as of the latest delivery. Later deliveries do not change the result."""
         return self._combined(self._latest().periods)
 
+    def read_parts(self) -> DataFrame:
+        """The rows as they are stored, before those of several deliveries are combined."""
+        return self._scan(self._latest().periods)
+
     def read_around(self, rows: DataFrame) -> DataFrame:
         """The stored rows in the periods of `rows` and within their range of the sort order."""
         return self._around(self._latest().periods, rows)
@@ -191,6 +195,9 @@ class DeliveryTable:
             later = self._scan({period: data[1:] for period, data in several.items()})
             met, alone = screen(oldest, later, self.layout.key)
             return concatenate(single, alone, self.layout.combine(concatenate(met, later)))
+        if 2 * len(several) > len(periods):
+            # In one piece the rows stay partitioned, which spares a later join its shuffle.
+            return self.layout.combine(self._scan(periods)).select(*self.layout.schema.names)
         return concatenate(single, self.layout.combine(self._scan(several)))
 
     def _write(

@@ -4,14 +4,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.cleaning.outliers import impute_outliers
-from wardflow.functions.times import HOUR, hour_bounds, period_number
+from wardflow.functions.times import HOUR, hour_bounds, period_number, shift
 from wardflow.operators.joins import SALT
 from wardflow.preparation.events import as_events, valid_chart_rows
 from wardflow.preparation.stays import spread_within_stay
 from wardflow.schemas import EVENTS, HOURLY_VALUES, STAY_KEYS
 
 SERIES_KEYS = (*STAY_KEYS, "itemid", "valueuom")
-HOUR_KEYS = (*SERIES_KEYS, "charttime_start", "charttime_end")
+SERIES_HOUR = (*SERIES_KEYS, "charttime_start")
+HOUR_KEYS = (*SERIES_HOUR, "charttime_end")
+HOUR_NUMBER = "_hour"
 
 
 def drop_incomplete(events: DataFrame, keep_unitless: bool = False) -> DataFrame:
@@ -20,14 +22,22 @@ def drop_incomplete(events: DataFrame, keep_unitless: bool = False) -> DataFrame
     return events.dropna(subset=[name for name in EVENTS.names if name not in optional])
 
 
+def with_hour(events: DataFrame) -> DataFrame:
+    """Add the `HOUR_NUMBER` of each event, unless it is there already."""
+    if HOUR_NUMBER in events.columns:
+        return events
+    return events.withColumn(HOUR_NUMBER, period_number("charttime", HOUR))
+
+
 def per_hour(events: DataFrame, *aggregates: Column) -> DataFrame:
     """Aggregate events per series and clock hour [charttime_start, charttime_end).
 
     Events that still carry the `SALT` of a join that kept their hours whole are not moved again.
+    Nor are those that were gathered by their `HOUR_NUMBER`.
     """
-    hour = period_number("charttime", HOUR).alias("_hour")
-    totals = events.groupBy(*SERIES_KEYS, hour, *{SALT} & set(events.columns)).agg(*aggregates)
-    start, end = hour_bounds(F.col("_hour"))
+    keys = (*SERIES_KEYS, HOUR_NUMBER, *{SALT} & set(events.columns))
+    totals = with_hour(events).groupBy(*keys).agg(*aggregates)
+    start, end = hour_bounds(F.col(HOUR_NUMBER))
     results = totals.columns[-len(aggregates) :]
     return totals.select(*SERIES_KEYS, start, end, *results).toDF(*HOUR_KEYS, *results)
 
@@ -61,12 +71,13 @@ def hourly_vitals(
 
 def add_up_hours(partial_hours: DataFrame, **others: Column) -> DataFrame:
     """Fold several `hourly_values` rows of the same hour into one, with further aggregates."""
-    totals = partial_hours.groupBy(*HOUR_KEYS).agg(
+    totals = partial_hours.groupBy(*SERIES_HOUR).agg(
         F.expr("sum(value_sum) AS value_sum"),
         F.expr("sum(value_count) AS value_count"),
         *(aggregate.alias(name) for name, aggregate in others.items()),
     )
-    return with_mean(totals).select(*HOURLY_VALUES.names, *others)
+    bounded = totals.withColumn("charttime_end", shift("charttime_start", HOUR))
+    return with_mean(bounded).select(*HOURLY_VALUES.names, *others)
 
 
 def with_mean(totals: DataFrame) -> DataFrame:
