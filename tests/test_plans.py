@@ -10,6 +10,7 @@ from tests.comparison import assert_matches_sql, assert_rows, rows_of
 from tests.frames import physical_plan, settings
 from wardflow.catalog import all_jobs
 from wardflow.definitions import definition
+from wardflow.operators.sizing import source_bytes
 from wardflow.plans.dataset import Dataset
 from wardflow.plans.jobs import prepare_stay_tables
 from wardflow.series import hourly, irregular
@@ -84,6 +85,16 @@ def test_rolling_vitals_shuffle_the_readings_of_ordinary_stays_once(spark, awkwa
     assert shuffles_above(plan, scans_of(plan, "chartevents")[-1]) == ["icustay_id"]
 
 
+@pytest.mark.parametrize("name", ["rolling_vitals", "time_weighted_means", "low_pressure_runs"])
+def test_many_readings_of_few_stays_are_shuffled_once_too(spark, awkward, name):
+    only_the_stays = str(source_bytes(Dataset(spark, awkward).stays))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": only_the_stays}):
+        result = JOBS[name](spark, awkward)
+        plan = physical_plan(result)
+        assert shuffles_above(plan, scans_of(plan, "chartevents")[-1]) == ["icustay_id"]
+        assert_matches_sql(result, awkward, definition(name))
+
+
 @pytest.mark.usefixtures("at_scale")
 def test_readings_meet_their_ventilation_in_the_stay_join(spark, awkward):
     plan = physical_plan(JOBS["readings_by_ventilation"](spark, awkward))

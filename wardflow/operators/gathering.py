@@ -12,6 +12,11 @@ _MOST_TASKS = 20_000
 _UNKNOWN_BYTES = 2**63 - 1
 
 
+def gather_keys(rows: DataFrame, *keys: str) -> DataFrame:
+    """Give each task whole keys, none of them hot. Joins and groups by them move nothing more."""
+    return rows.repartition(*_task_count(rows), *keys)
+
+
 def gather_ranges(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Give each task one range of `keys`. Groups that include them need no further shuffle."""
     return rows.repartitionByRange(*_task_count(rows), *keys)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.functions.times import period_number
+from wardflow.operators.gathering import gather_keys
 from wardflow.operators.sizing import DICTIONARY_BYTES, is_small, shuffle_partitions, source_bytes
 from wardflow.sources.workspace import materialize
 
@@ -54,18 +55,20 @@ def lookup_join_parts(
     """An inner `lookup_join` in up to two parts, by whether their rows are gathered by key.
 
     Facts of hot keys are read apart and joined in place. That costs a scan more than salting, and
-    pays where whole keys are needed next: the gathered part need not be shuffled again.
+    pays where whole keys are needed next: the gathered part need not be shuffled again. Large
+    facts are therefore gathered even if the lookup table is broadcast.
     """
-    if is_small(lookup):
-        return {False: facts.join(F.broadcast(lookup), list(keys))}
+    joined = F.broadcast(lookup) if is_small(lookup) else lookup
+    if is_small(lookup) and is_small(facts):
+        return {False: facts.join(joined, list(keys))}
     key = F.col(keys[0])
     hot_keys = [value for value in _hot_shares(facts, key) if value is not None]
     if not hot_keys:
-        return {True: facts.join(lookup, list(keys))}
+        return {True: gather_keys(facts, *keys).join(joined, list(keys))}
     is_hot = key.isin(hot_keys)
     return {
         False: dictionary_join(facts.where(is_hot), materialize(lookup.where(is_hot)), keys),
-        True: facts.where(~is_hot).join(lookup, list(keys)),
+        True: gather_keys(facts.where(~is_hot), *keys).join(joined, list(keys)),
     }
 
 
