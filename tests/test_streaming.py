@@ -2,14 +2,14 @@
 
 import os
 import random
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.comparison import assert_matches_sql, assert_rows
-from tests.deliveries import TICK, at, write_table
-from tests.frames import frame
+from tests.deliveries import TICK, at, named, write_delivery, write_table
+from tests.frames import frame, pulses, shuffled_rows, stages_run
 from tests.stops import stop_before_receipt
 from wardflow import schemas
 from wardflow.catalog import jobs_of
@@ -18,6 +18,7 @@ from wardflow.operators.unions import concatenate
 from wardflow.plans.dataset import Dataset
 from wardflow.sources.binding import SchemaError
 from wardflow.streaming.alerts import PressureBeforeDrug
+from wardflow.streaming.events import CleanChartEvents
 from wardflow.streaming.runs import StreamRun, follow
 from wardflow.streaming.sessions import ChartingSessions
 
@@ -108,3 +109,20 @@ def test_a_stream_refuses_a_table_whose_deliveries_it_did_not_make(spark, awkwar
     write_table(tmp_path / "feeds" / "chartevents" / "a.parquet", "chartevents", [])
     with pytest.raises(ValueError, match="did not come from this stream"):
         follow(sessions, run_in(tmp_path).feed(spark, "chartevents"))
+
+
+@pytest.fixture
+def long_stay(spark, awkward_tables, tmp_path) -> Dataset:
+    stays = named("icustays", (1, 1, 10, None, datetime(1970, 1, 1), at(0)))
+    return Dataset(spark, write_delivery(tmp_path / "raw", **awkward_tables | {"icustays": stays}))
+
+
+def test_a_batch_of_cleaned_events_is_shuffled_and_written_once(spark, long_stay, tmp_path):
+    events, rows = CleanChartEvents(long_stay, str(tmp_path / "out")), pulses(spark, 2000)
+    with stages_run(spark) as first:
+        events.apply(0, rows.where("row_id < 1000"))
+    with stages_run(spark) as second:
+        events.apply(1, concatenate(rows.where("row_id >= 990"), rows.where("row_id >= 1990")))
+    assert_rows(events.read().select("row_id"), [(number,) for number in range(2000)])
+    assert shuffled_rows(first) < 1100
+    assert sum(stage.outputRecords() for stage in second) < 1100

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardflow.functions.times import DAY, HOUR, MICROSECOND, micros, period_number
+from wardflow.operators.gathering import gather_ranges
 from wardflow.operators.screening import screen
 from wardflow.operators.unions import concatenate
 from wardflow.sources.files import Location
@@ -111,16 +112,20 @@ class DeliveryTable:
         """The stored rows in the periods of `rows` and within their range of the sort order."""
         return self._around(self._latest().periods, rows)
 
-    def unknown_before(self, delivery: Delivery, rows: DataFrame) -> DataFrame:
+    def unknown_before(
+        self, delivery: Delivery, rows: DataFrame, origin: DataFrame | None = None
+    ) -> DataFrame:
         """Those of `rows` whose key was not stored before a delivery, be it applied yet or not.
 
         Only keys are shuffled, unless the known ones among them are too many to broadcast.
+        They are taken from `origin`, if given: cheaper rows with at least the same keys and times.
         """
         applied = self._receipt_of(delivery)
         number = applied.number - 1 if applied else self.deliveries()
         if not (number and (periods := self._receipt(number).periods)):
             return rows
-        known = self._by_key(self._around(periods, rows), rows, "left_semi")
+        keys = rows if origin is None else origin
+        known = self._by_key(self._around(periods, keys), keys, "left_semi")
         return self._by_key(rows, materialize(known.select(*self.layout.key)), "left_anti")
 
     def written_by(self, delivery: Delivery) -> DataFrame:
@@ -142,13 +147,21 @@ class DeliveryTable:
             after = before if rows is None else self._write(before, rows, 0, gathered)
             self._commit(delivery, replace(after, notes=before.notes | notes))
 
-    def insert_new(self, delivery: Delivery, rows: DataFrame) -> None:
-        """Add those of `rows`, one per key, whose key is not stored yet."""
-        if self._latest().periods and not self.has(delivery):
+    def insert_new(
+        self, delivery: Delivery, rows: DataFrame, origin: DataFrame | None = None
+    ) -> None:
+        """Add the distinct `rows` whose key is not stored yet; see `unknown_before` for `origin`.
+
+        One shuffle serves both to drop copies and to write few files.
+        """
+        if self.has(delivery):
+            return
+        if origin is None and self._latest().periods:
             rows = materialize(rows)
-            known = self._by_key(self.read_around(rows), rows, "left_semi")
-            rows = self._by_key(rows, known, "left_anti")
-        self.append(delivery, rows)
+        time, nullable = self.layout.time, self.layout.nullable
+        within_time = [name for name in self.layout.key if name not in (time, *nullable)]
+        new = gather_ranges(self.unknown_before(delivery, rows, origin), time, *within_time)
+        self.append(delivery, new.distinct(), gathered=True)
 
     def compact(self, fan_in: int = 8) -> None:
         """Wherever a period ends in `fan_in` folders of one level, make them one of the next."""

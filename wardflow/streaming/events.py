@@ -19,8 +19,7 @@ class CleanChartEvents(LiveResult):
     def _apply(self, delivery: int, rows: DataFrame) -> None:
         """Store the readings of a batch that are not stored yet."""
         events = chart_events(rows, self.data.stays, ["row_id"])
-        cleaned = impute_outliers(events, self.ranged_items).distinct()
-        self.table.insert_new(delivery, cleaned)
+        self.table.insert_new(delivery, impute_outliers(events, self.ranged_items), origin=rows)
 
 
 class LabEvents(LiveResult):
