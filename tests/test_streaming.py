@@ -14,10 +14,12 @@ from tests.stops import stop_before_receipt
 from wardflow import schemas
 from wardflow.catalog import jobs_of
 from wardflow.definitions import definition
+from wardflow.operators import gathering
 from wardflow.operators.unions import concatenate
 from wardflow.plans.dataset import Dataset
 from wardflow.sources.binding import SchemaError
 from wardflow.streaming.alerts import PressureBeforeDrug
+from wardflow.streaming.board import LatestReadings
 from wardflow.streaming.events import CleanChartEvents
 from wardflow.streaming.runs import StreamRun, follow
 from wardflow.streaming.sessions import ChartingSessions
@@ -126,3 +128,18 @@ def test_a_batch_of_cleaned_events_is_shuffled_and_written_once(spark, long_stay
     assert_rows(events.read().select("row_id"), [(number,) for number in range(2000)])
     assert shuffled_rows(first) < 1100
     assert sum(stage.outputRecords() for stage in second) < 1100
+
+
+def test_a_larger_batch_gives_the_board_more_tasks_and_not_larger_ones(
+    spark, long_stay, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(gathering, "TASK_BYTES", 8 * 200)
+    board = LatestReadings(long_stay, str(tmp_path / "out"))
+    for batch in (1, 2):
+        count = 400 * batch * spark.sparkContext.defaultParallelism
+        with stages_run(spark) as stages:
+            board.apply(batch, pulses(spark, count))
+        largest = max(stages, key=lambda stage: stage.shuffleReadRecords())
+        assert largest.shuffleReadRecords() / largest.numTasks() <= 200
+    last, previous = (datetime(1970, 1, 1) + timedelta(hours=count // 10 - n) for n in (1, 2))
+    assert_rows(board.read().select("charttime", "previous_time").distinct(), [(last, previous)])

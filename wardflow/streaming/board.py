@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wardflow.cleaning.readings import chart_readings
 from wardflow.incremental.live import LiveResult
 from wardflow.incremental.table import Layout
+from wardflow.operators.gathering import gather_ranges
 from wardflow.schemas import DOUBLE, FLAG, LONG, TEXT, TIME, record
 
 SERIES = record(icustay_id=LONG, intime=TIME, variable=TEXT)
@@ -32,9 +33,14 @@ class LatestReadings(LiveResult):
     layout = Layout(SCHEMA, "intime", _two_latest)
 
     def _apply(self, delivery: int, rows: DataFrame) -> None:
-        """Update the board with a batch of raw readings."""
+        """Update the board with a batch of raw readings.
+
+        Nearly every reading is an instant of its own, so grouping them where they are read would
+        hold a whole input split in memory. They are first cut into ranges of a fixed size.
+        """
         readings = chart_readings(rows, self.data.stays, self.ranged_items, ["intime", "row_id"])
-        self.table.append(delivery, _two_latest(readings))
+        in_ranges = gather_ranges(readings.select(*SCHEMA.names), "icustay_id", "charttime")
+        self.table.append(delivery, _two_latest(in_ranges))
 
     def read(self) -> DataFrame:
         """One row per stay and variable, with its latest and its previous reading."""
